@@ -1,0 +1,56 @@
+"""A naive Bayes text classifier whose model is a table.
+
+The model has one row per feature and label that were seen together, so it can grow with the vocabulary,
+where a dense matrix would need hashing and would have to fit on one machine.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from wordwake.operators.joins import Lookup
+from wordwake.operators.ranking import strongest_first, top_k
+
+# Evidence is stored in whole millionths. Its sums are then exact, so equal texts get equal scores.
+_EVIDENCE_UNIT = 1e-6
+# Every text has this feature. It brings in the commonest labels for a text without known words.
+_ALWAYS = ""
+
+
+def train(examples: DataFrame, answers: int, smoothing: float) -> DataFrame:
+    """Learn ``feature, label, evidence, prior`` from rows of a ``label`` and distinct ``features``.
+
+    Each feature's label counts are smoothed with `smoothing` examples that follow the priors, so a
+    rare word says little and an unseen one nothing. The model can always give `answers` labels.
+    """
+    label_counts = Lookup.stored(examples.groupBy("label").count())
+    prior = F.col("count") / label_counts.rows.agg(F.sum("count")).scalar()
+    priors = label_counts.bounding(label_counts.rows.select("label", prior.alias("prior")))
+
+    together = examples.select(F.explode("features").alias("feature"), "label").groupBy("feature", "label").count()
+    evidence = (F.log1p(F.col("count") / (smoothing * F.col("prior"))) / _EVIDENCE_UNIT).cast("long")
+    learned = priors.join(together, "label").select("feature", "label", evidence.alias("evidence"), "prior")
+    commonest = priors.rows.orderBy(*strongest_first("label", "prior")).limit(answers)
+    return learned.union(commonest.select(F.lit(_ALWAYS), "label", F.lit(0), "prior"))
+
+
+def predict(model: DataFrame, rows: DataFrame, key: str, answers: int) -> DataFrame:
+    """The likeliest labels for each row's ``features``: ``<key>, rank, label, probability``."""
+    features = rows.select(key, F.explode(F.array_append("features", _ALWAYS)).alias("feature"))
+    log_score = F.log(F.max("prior")) + F.sum("evidence") * _EVIDENCE_UNIT
+    scores = (
+        Lookup(model)
+        .join(features, "feature")
+        .groupBy(key, "label")
+        .agg(F.max("prior").alias("prior"), log_score.alias("log_score"))
+    )
+
+    # A row has one score per label at most. Labels without evidence are not listed and weigh their prior.
+    best_first = strongest_first("label", "log_score")
+    all_labels = Window.partitionBy(key).orderBy(*best_first)
+    all_labels = all_labels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    relative = F.exp(F.col("log_score") - F.col("best"))
+    unlisted = F.greatest(1 - F.sum("prior").over(all_labels), F.lit(0.0)) * F.exp(-F.col("best"))
+    normalised = scores.withColumn("best", F.max("log_score").over(all_labels)).withColumn(
+        "probability", relative / (F.sum(relative).over(all_labels) + unlisted)
+    )
+    return top_k(normalised, [key], best_first, answers).select(key, "rank", "label", "probability")

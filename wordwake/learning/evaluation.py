@@ -1,0 +1,15 @@
+"""Reporting how a model does on data that it has not seen."""
+
+import logging
+
+from pyspark.sql import DataFrame
+
+from wordwake.sources.tables import replace_table
+
+_log = logging.getLogger(__name__)
+
+
+def report(measures: DataFrame, output: str) -> None:
+    """Save a one-row summary as JSON under ``<output>/evaluation``, and log it."""
+    saved = replace_table(measures, f"{output}/evaluation", "json")
+    _log.info("held-out results of %s: %s", output, saved.read().first().asDict())

@@ -1,0 +1,153 @@
+"""Grouping the words of the connection graph: connected components and modularity communities.
+
+Both methods shrink the graph step by step. A step maps every ``node`` to a ``leader`` and merges the
+nodes that share one, so most of the work happens in the first few steps.
+"""
+
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wordwake.operators.association import mutual_connections
+from wordwake.operators.joins import Lookup, RepeatedJoin
+from wordwake.operators.ranking import TOP
+from wordwake.workspace import materialize
+
+# One node in this many sits out each sweep, so that neighbours do not swap communities for ever.
+_RESTING_ONE_IN = 4
+
+
+def topic_components(connections: DataFrame, k: int = TOP) -> DataFrame:
+    """Chain the words that have each other in their top `k` into topics: ``word, topic, topic_size``."""
+    links = mutual_connections(connections, k).select(F.col("word_a").alias("a"), F.col("word_b").alias("b"))
+    return _named_groups(connections.select("word").distinct(), connected_components(links), "topic")
+
+
+def topic_communities(connections: DataFrame, sweeps: int = 4, min_gain: float = 0.02) -> DataFrame:
+    """Split the stored words into densely connected groups: ``word, community, community_size``.
+
+    This is the Louvain method (Blondel et al., 2008) with nodes moving in parallel. After `sweeps`
+    sweeps each community becomes one node of a smaller graph, until such a level adds less than
+    `min_gain` to the modularity. Communities that parallel moves left in pieces are split at the end,
+    which can only raise the modularity. The same input always gives the same split.
+    """
+    words = Lookup.stored(connections.select("word").distinct())
+    weighted = connections.where((F.col("total") > 0) & (F.col("word") != F.col("term")))
+    between_words = words.renamed("term").join(weighted, "term", "left_semi")
+    links = materialize(between_words.select("word", "term", "total").toDF("a", "b", "weight"))
+
+    graph = materialize(_both_ways(links).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+    levels: list[Lookup] = []
+    degrees, total_weight, quality = _measure(graph)
+    while total_weight:
+        leaders = _move_nodes(graph, degrees, total_weight, sweeps, seed=len(levels))
+        graph = materialize(_relabel(graph, leaders).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        previous_quality = quality
+        degrees, total_weight, quality = _measure(graph)
+        if quality > previous_quality:
+            levels.append(leaders)
+        if quality < previous_quality + min_gain:
+            break
+
+    communities = _compose(levels, links)
+    ends = communities.renamed("b", "of_b").join(communities.renamed("a", "of_a").join(links, "a"), "b")
+    inner_links = ends.where(F.col("of_a") == F.col("of_b")).select("a", "b")
+    return _named_groups(words.rows, connected_components(inner_links), "community")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """For undirected links ``a, b``, give each ``node`` the ``leader`` that stands for its component.
+
+    Randomised contraction (Bögeholz et al., 2020): every node follows the one with the lowest hash
+    among itself and its neighbours. Each step removes a steady share of the nodes, so even one long
+    chain takes only logarithmically many steps.
+    """
+    steps: list[Lookup] = []
+    remaining = links
+    for step in count():
+        remaining = materialize(remaining.where(F.col("a") != F.col("b")))
+        lowest = F.min(F.least(_ticket("a", step), _ticket("b", step)))["node"]
+        leaders = Lookup.stored(_both_ways(remaining).groupBy("a").agg(lowest).toDF("node", "leader"))
+        if not leaders.count:
+            break
+        steps.append(leaders)
+        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+        remaining = _relabel(remaining, leaders).select(*ends).distinct()
+    return _compose(steps, links).rows
+
+
+def _measure(graph: DataFrame) -> tuple[Lookup, float, float]:
+    """Each node's degree, their sum, and the modularity of leaving every node on its own."""
+    loop = F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)
+    degrees = Lookup.stored(
+        graph.groupBy(F.col("a").alias("node"), F.col("a").alias("leader")).agg(
+            F.sum("weight").alias("degree"), F.sum(loop).alias("inner")
+        )
+    )
+    total, inner, squares = degrees.rows.agg(F.sum("degree"), F.sum("inner"), F.sum(F.col("degree") ** 2)).first()
+    quality = inner / total - squares / total**2 if total else 0.0
+    # The last digits depend on the order of summing and must not decide whether a level is kept.
+    return degrees.bounding(degrees.rows.drop("inner")), float(total or 0), round(quality, 9)
+
+
+def _move_nodes(graph: DataFrame, degrees: Lookup, total_weight: float, sweeps: int, seed: int) -> Lookup:
+    """Start with every node alone and let each join the neighbouring community that gains most."""
+    own, degree = F.col("own"), F.col("degree")
+    # With a weightless loop, a node's own community is always among its options.
+    loops = degrees.rows.select("node", "node", F.lit(0))
+    edges = graph.where(F.col("a") != F.col("b")).select("a", "b", "weight").union(loops)
+    edges = degrees.renamed("a", "leader", "degree").join(edges, "a").drop("leader")
+    state = degrees
+    with RepeatedJoin(edges, "b") as neighbours:
+        for sweep in range(sweeps):
+            volumes = state.bounding(state.rows.groupBy("leader").agg(F.sum("degree").alias("volume")))
+            resting = F.pmod(F.xxhash64("a", F.lit(f"{seed}/{sweep}")), F.lit(_RESTING_ONE_IN)) == 0
+            options = (
+                neighbours.join(state.bounding(state.rows.select(F.col("node").alias("b"), "leader")))
+                .groupBy("a", "degree", "leader")
+                .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("a") == F.col("b")).alias("own"))
+                .where(own | ~resting)
+            )
+            volume_of_others = F.col("volume") - F.when(own, degree).otherwise(0)
+            gain = F.col("weight") - degree / total_weight * volume_of_others
+            best = F.max(F.struct(gain, own, "leader"))["leader"].alias("leader")
+            moved = volumes.join(options, "leader").groupBy(F.col("a").alias("node"), "degree").agg(best)
+            state = state.bounding(materialize(moved))
+    return state.bounding(state.rows.select("node", "leader"))
+
+
+def _ticket(node: str, step: int) -> Column:
+    return F.struct(F.xxhash64(node, F.lit(str(step))).alias("draw"), F.col(node).alias("node"))
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    return links.union(links.select("b", "a", *links.columns[2:]))
+
+
+def _relabel(links: DataFrame, leaders: Lookup) -> DataFrame:
+    """Replace both ends of each link by their leaders."""
+    for end in ("a", "b"):
+        links = leaders.renamed(end, "leader").join(links, end).withColumn(end, F.col("leader")).drop("leader")
+    return links
+
+
+def _compose(steps: list[Lookup], links: DataFrame) -> Lookup:
+    """Map the first step's nodes to their last leaders, starting from the smallest step."""
+    if not steps:
+        return Lookup(links.select("a", "b").toDF("node", "leader").limit(0))
+    final = steps[-1]
+    for step in reversed(steps[:-1]):
+        followed = final.renamed("leader", "last").join(step.rows, "leader", "left")
+        final = Lookup.stored(followed.select("node", F.coalesce("last", "leader").alias("leader")))
+    return final
+
+
+def _named_groups(words: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
+    """Name each group after its smallest word and add its size. A word without a leader is alone."""
+    members = leaders.toDF("word", "leader")
+    size = f"{name}_size"
+    groups = members.groupBy("leader").agg(F.min("word").alias(name), F.count("*").alias(size))
+    return words.join(Lookup(groups).join(members, "leader"), "word", "left").select(
+        "word", F.coalesce(name, "word").alias(name), F.coalesce(size, F.lit(1)).alias(size)
+    )
