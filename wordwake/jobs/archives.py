@@ -1,5 +1,6 @@
 """Looking after stored posts: cleaning, cutting out topics, compacting and publishing."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from wordwake.sources.topics import FolderTopic, Topic
 PUBLISHED_POSTS = f"{schemas.ARCHIVED_POSTS}, id_str string"
 UNKNOWN_DAY = "unknown"
 
+_log = logging.getLogger(__name__)
+
 
 class CleaningReport(NamedTuple):
     """How much of its input `clean_archive` could use."""
@@ -34,7 +37,9 @@ def clean_archive(spark: SparkSession, source: str | list[str], output: str) ->
     read, kept = Observation(), Observation()
     lines = read_lines(spark, source, "payload").observe(read, F.count("*").alias("lines"))
     cleaned_posts(output).publish(clean_messages(lines).observe(kept, F.count("*").alias("lines")))
-    return CleaningReport(read.get["lines"], kept.get["lines"])
+    report = CleaningReport(read.get["lines"], kept.get["lines"])
+    _log.info("read %d lines and kept %d", *report)
+    return report
 
 
 def extract_subset(spark: SparkSession, fragments: Sequence[str], source: Topic, output: Topic) -> None:

@@ -1,6 +1,6 @@
 """Maintaining the count tables from stored posts."""
 
-from datetime import datetime, time, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from wordwake.functions.times import MICROS, utc_day
 from wordwake.operators.counts import StopList, place_counts, term_counts
 from wordwake.operators.expiry import COUNT_TTL_SECONDS, merge_expiring
-from wordwake.operators.matching import Matcher
+from wordwake.operators.matching import match_keywords
 from wordwake.operators.ranking import ranked_view
 from wordwake.sources.count_tables import CountTables
 from wordwake.sources.tables import Change, Table, replace_table
-from wordwake.workspace import cached
+from wordwake.workspace import cached, materialize
 
 
 def rebuild(posts: DataFrame, keywords: DataFrame, stop: StopList, location: str) -> CountTables:
     """Drop and recreate both count tables at `location`, then count all the posts into them."""
     tables = CountTables(posts.sparkSession, location)
     tables.recreate()
-    with cached(Matcher.of(keywords).matches(posts.select("text", "place"))) as matches:
+    with cached(match_keywords(posts.select("text", "place"), keywords)) as matches:
         tables.connections.replace(term_counts(matches, stop))
         tables.places.replace(place_counts(matches))
     return tables
@@ -28,14 +28,13 @@ def rebuild(posts: DataFrame, keywords: DataFrame, stop: StopList, location: str
 def merge_days(posts: DataFrame, keywords: DataFrame, stop: StopList, connections: Table) -> None:
     """Add the connections of flat posts to a table of totals, one whole UTC day of arrival at a time.
 
-    The table remembers the days it holds, so after a stop the job can simply be run again.
+    The posts are counted in one pass, into a folder per day. The table remembers the days it holds, so
+    after a stop the job can simply be run again.
     """
-    matcher = Matcher.of(keywords)
-    for day in sorted(posts.agg(F.collect_set(utc_day("arrived_at"))).first()[0]):
-        midnight = datetime.combine(day, time(), timezone.utc)
-        that_day = (F.col("arrived_at") >= midnight) & (F.col("arrived_at") < midnight + timedelta(days=1))
-        counts = term_counts(matcher.matches(posts.where(that_day).select("text")), stop)
-        connections.upsert(counts, Change(f"day-{day}"))
+    dated = posts.select("text", utc_day("arrived_at").alias("day"))
+    daily = materialize(term_counts(match_keywords(dated, keywords), stop, by=["day"]), partition_by=["day"])
+    for day in sorted(daily.agg(F.collect_set("day")).first()[0]):
+        connections.upsert(daily.where(F.col("day") == day), Change(f"day-{day}"))
 
 
 def merge_expiring_batch(counts: DataFrame, table: Table, at: datetime, ttl: int = COUNT_TTL_SECONDS) -> None:

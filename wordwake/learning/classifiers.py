@@ -1,47 +1,49 @@
 """Guessing from a post's text where it comes from and which hashtags suit it.
 
-Both jobs train on the posts before a cut-off, save the model under ``<output>/model``, predict all
-other posts from the saved model, and report how often they were right where the answer is known.
+Both jobs train naive Bayes on the posts before a cut-off, save the model, predict all other posts and
+report how often they were right where the answer is known. Words are hashed, so the model's size does
+not depend on the vocabulary, and predicting needs no shuffle.
 """
 
 from datetime import datetime
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwake.functions.text import distinct_tags, terms, tokens
 from wordwake.functions.times import from_epoch_millis
-from wordwake.learning import bayes
-from wordwake.learning.evaluation import report
+from wordwake.learning.artifacts import report, save_model
 from wordwake.operators.joins import Lookup
 from wordwake.operators.ranking import strongest_first
-from wordwake.sources.tables import replace_table
 from wordwake.workspace import materialize
 
-SMOOTHING = 50.0
+_HASHED_FEATURES = 2**16
+# Most hash slots are empty for most labels, so adding a whole count to each would drown the real ones.
+_SMOOTHING = 0.1
 
 
 def predict_countries(posts: DataFrame, cutoff: datetime, output: str) -> DataFrame:
     """``post_id, country_code, predicted, confidence`` for the archived posts that were not trained on."""
     country = F.nullif(F.col("place.country_code"), F.lit(""))
-    is_early = from_epoch_millis(F.col("timestamp_ms")) < cutoff
+    is_training = (country.isNotNull() & (from_epoch_millis(F.col("timestamp_ms")) < cutoff)).eqNullSafe(True)
     distinct_posts = materialize(
         posts.where(F.col("text").isNotNull())
-        .select(
-            "post_id",
-            "text",
-            country.alias("label"),
-            (country.isNotNull() & is_early).eqNullSafe(True).alias("training"),
-        )
+        .select("post_id", tokens("text").alias("words"), country.alias("answer"), is_training.alias("training"))
         .distinct()
-        .select("post_id", tokens("text").alias("features"), "label", "training")
     )
-    model = replace_table(bayes.train(distinct_posts.where("training"), 1, SMOOTHING), f"{output}/model")
+    model = _train(distinct_posts.where("training"), output)
 
-    others = distinct_posts.where(~F.col("training")).withColumnRenamed("label", "country_code")
+    best = F.get("guesses", 0)
     predictions = materialize(
-        others.join(bayes.predict(model.read(), others, "post_id", 1), "post_id", "left").select(
-            "post_id", "country_code", F.col("label").alias("predicted"), F.col("probability").alias("confidence")
+        guess(model, distinct_posts.where(~F.col("training")), 1).select(
+            "post_id",
+            F.col("answer").alias("country_code"),
+            best["answer"].alias("predicted"),
+            best["probability"].alias("confidence"),
         )
     )
     correct = (F.col("predicted") == F.col("country_code")).cast("int")
@@ -56,27 +58,54 @@ def suggest_hashtags(
 
     Suggestions come from the `labels` commonest tags. Words with a ``#`` are hidden from the model.
     """
-    described = posts.where(F.col("text").isNotNull()).select(
-        "message_id",
-        "arrived_at",
-        F.filter(terms("text"), lambda term: ~term.contains("#")).alias("features"),
-        distinct_tags("hashtags").alias("tags"),
-    )
-    earlier, later = described.where(F.col("arrived_at") < cutoff), described.where(F.col("arrived_at") >= cutoff)
+    visible = F.filter(terms("text"), lambda term: ~term.contains("#"))
+    texts = posts.where(F.col("text").isNotNull())
+    earlier, later = texts.where(F.col("arrived_at") < cutoff), texts.where(F.col("arrived_at") >= cutoff)
 
     def by_tag(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("label", F.explode("tags"))
+        return rows.withColumn("answer", F.explode(distinct_tags("hashtags")))
 
-    commonest = by_tag(earlier).groupBy("label").count().orderBy(*strongest_first("label", "count"))
-    known = Lookup.stored(commonest.limit(labels).select("label"))
-    model = replace_table(bayes.train(known.join(by_tag(earlier), "label"), suggestions, SMOOTHING), f"{output}/model")
-    suggested = materialize(bayes.predict(model.read(), later, "message_id", suggestions))
+    commonest = by_tag(earlier).groupBy("answer").count().orderBy(*strongest_first("answer", "count"))
+    known = Lookup.stored(commonest.limit(labels).select("answer"))
+    model = _train(known.join(by_tag(earlier), "answer").withColumn("words", visible), output)
 
+    suggested = materialize(
+        guess(model, later.withColumn("words", visible), suggestions)
+        .select("message_id", F.posexplode_outer("guesses").alias("position", "guess"))
+        .dropna()
+        .select("message_id", (F.col("position") + 1).alias("rank"), "guess.answer", "guess.probability")
+    )
     outcomes = (
-        known.join(by_tag(later), "label")
-        .join(suggested, ["message_id", "label"], "left")
+        known.join(by_tag(later), "answer")
+        .join(suggested, ["message_id", "answer"], "left")
         .groupBy("message_id")
         .agg((F.count("rank") > 0).cast("int").alias("hit"))
     )
     report(outcomes.agg(F.count("*").alias("labelled_posts"), F.avg("hit").alias("hit_rate")), output)
     return suggested.toDF("message_id", "rank", "tag", "score")
+
+
+def guess(model: PipelineModel | None, rows: DataFrame, count: int) -> DataFrame:
+    """Add ``guesses``: the `count` likeliest ``answer`` values for a row's ``words``, with their ``probability``.
+
+    Without a model, because there was nothing to train on, the lists are empty.
+    """
+    if model is None:
+        return rows.withColumn("guesses", F.array().cast("array<struct<probability: double, answer: string>>"))
+    answers, hashing, bayes = model.stages
+    scored = F.arrays_zip(vector_to_array("probability").alias("probability"), F.lit(answers.labels).alias("answer"))
+    likeliest = F.slice(F.sort_array(scored, asc=False), 1, count)
+    return bayes.transform(hashing.transform(rows)).select(*rows.columns, likeliest.alias("guesses"))
+
+
+def _train(examples: DataFrame, output: str) -> PipelineModel | None:
+    if examples.isEmpty():
+        return None
+    stages = [
+        StringIndexer(inputCol="answer", outputCol="label"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES),
+        NaiveBayes(smoothing=_SMOOTHING),
+    ]
+    model = Pipeline(stages=stages).fit(examples.select("answer", "words"))
+    save_model(examples.sparkSession, model, output)
+    return model

@@ -4,7 +4,6 @@ One linear model serves all keywords. It works on the square roots of the counts
 noise between busy and quiet keywords and keeps a few bursts from dominating the fit.
 """
 
-import uuid
 from datetime import datetime
 
 from pyspark.ml import Pipeline
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwake.functions.times import HOUR, periods_since_epoch
-from wordwake.learning.evaluation import report
+from wordwake.learning.artifacts import report, save_model
 from wordwake.operators.counts import mention_counts
 from wordwake.operators.matching import match_keywords
 from wordwake.workspace import materialize
@@ -31,7 +30,7 @@ def forecast_volume(
     """Train on the hours before `cutoff` and forecast the next `hours`: ``word, hour_start, actual, forecast``.
 
     Each forecast uses only posts from before its hour. Keywords never mentioned in training get none.
-    The fitted pipeline is saved in a new folder under ``<output>/models``.
+    The model and its mean absolute error are saved under `output`.
     """
     first_forecast = int(cutoff.timestamp()) // HOUR
     history = materialize(_with_features(_hourly_grid(posts, keywords, first_forecast, hours)))
@@ -42,7 +41,7 @@ def forecast_volume(
     else:
         stages = [VectorAssembler(inputCols=_FEATURES, outputCol="features"), LinearRegression(regParam=_RIDGE)]
         model = Pipeline(stages=stages).fit(training)
-        model.save(f"{output}/models/{cutoff:%Y%m%dT%H}-{uuid.uuid4().hex}")
+        save_model(posts.sparkSession, model, output)
         predicted = model.transform(held_out)
 
     forecasts = predicted.select(
@@ -76,9 +75,7 @@ def _hourly_grid(posts: DataFrame, keywords: DataFrame, first_forecast: int, hou
 def _with_features(grid: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("word").orderBy("hour")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    on_earlier_days = (
-        Window.partitionBy("word", F.pmod("hour", F.lit(24))).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    on_earlier_days = so_far.partitionBy("word", F.pmod("hour", F.lit(24)))
     level = F.avg("label").over(so_far)
 
     def level_at(traffic: Column) -> Column:

@@ -29,8 +29,8 @@ def learn_topics(
     stop: StopList,
     output: str,
     topics: int = 20,
-    iterations: int = 10,
-    vocabulary_size: int = 50_000,
+    iterations: int = 8,
+    vocabulary_size: int = 20_000,
     seed: int = 0,
 ) -> DataFrame:
     """Give each flat post with a usable term its likeliest topic: ``message_id, topic, weight``.
@@ -63,8 +63,8 @@ def _fit(bags: DataFrame, codes: np.ndarray, topics: int, iterations: int, seed:
     for _ in range(iterations if len(codes) else 0):
         counts = _expected_counts(bags, codes, log_probability) + _SMOOTHING
         log_probability = np.log(counts / counts.sum(axis=0))
-    columns = {"code": pa.array(codes, pa.int64()), "log_probability": pa.array(list(log_probability), pa.list_(pa.float64()))}
-    return bags.sparkSession.createDataFrame(pa.table(columns))
+    rows = pa.array(list(log_probability), pa.list_(pa.float64()))
+    return bags.sparkSession.createDataFrame(pa.table({"code": pa.array(codes, pa.int64()), "log_probability": rows}))
 
 
 def _expected_counts(bags: DataFrame, codes: np.ndarray, log_probability: np.ndarray) -> np.ndarray:

@@ -113,15 +113,21 @@ def _neighbour_sums(bags: DataFrame) -> DataFrame:
         for batch in batches:
             *hashes, weight = (column.to_numpy() for column in batch["members"].flatten().flatten())
             post = batch["members"].value_parent_indices().to_numpy()
-            codes, first, token, posts = np.unique(hashes[0], return_index=True, return_inverse=True, return_counts=True)
+            codes, first, token = np.unique(hashes[0], return_index=True, return_inverse=True)
             bits = np.unpackbits(np.column_stack(hashes)[first].view(np.uint8), axis=1)
-            signatures = (bits.T * 2.0 - 1) * weight[first]
-            share = 1 / (np.bincount(post)[post] - 1)
-            sums = np.empty((len(codes), DIMENSIONS), np.float32)
-            for dimension, signature in enumerate(signatures):
-                own = signature[token]
-                sums[:, dimension] = np.bincount(token, (np.bincount(post, own)[post] - own) * share)
-            lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1) * DIMENSIONS, sums.ravel())
+            signatures = np.ascontiguousarray(np.where(bits.T, weight[first], -weight[first]))
+
+            lengths, posts = np.bincount(post), np.bincount(token)
+            post_starts, token_starts = np.cumsum(lengths) - lengths, np.cumsum(posts) - posts
+            share = (1 / (lengths - 1)).astype(np.float32)
+            posts_by_token = post[np.argsort(token, kind="stable")]
+            # A token gets the sum of each of its posts, less its own part in it.
+            sums = -signatures * np.bincount(token, share[post]).astype(np.float32)
+            for total, signature in zip(sums, signatures):
+                post_sums = np.add.reduceat(signature[token], post_starts) * share
+                total += np.add.reduceat(post_sums[posts_by_token], token_starts)
+
+            lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1) * DIMENSIONS, sums.T.ravel())
             yield pa.record_batch([codes, posts, lists], names=["hash_0", "posts", "sum"])
 
     return bags.select("members").mapInArrow(add_up, "hash_0 long, posts long, sum array<float>")

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.functions.text import distinct_tags
-from wordwake.operators.counts import StopList, mention_counts, place_counts, post_terms, term_counts
+from wordwake.functions.text import distinct_tags, terms
+from wordwake.operators.counts import StopList, place_counts, post_terms
 from wordwake.operators.joins import Lookup
-from wordwake.operators.matching import Matcher, match_keywords
+from wordwake.operators.matching import match_keywords
 from wordwake.operators.ranking import TOP, strongest_first, top_items, top_k
 from wordwake.operators.reports import for_words
 from wordwake.workspace import materialize
@@ -18,18 +18,22 @@ _SIMILARITY_DECIMALS = 9
 def connection_lift(posts: DataFrame, keywords: DataFrame, stop: StopList, min_together: int = 5) -> DataFrame:
     """How many times more often a keyword and a term are together than chance would have it."""
     texts = posts.select("text").dropna()
-    matches = Matcher.of(keywords).matches(texts)
-    pairs = term_counts(matches, stop).withColumnRenamed("total", "together")
-    word_posts = mention_counts(matches).withColumnRenamed("posts", "word_posts")
-    term_posts = post_terms(texts, stop).groupBy("term").agg(F.count("*").alias("term_posts"))
-    # A term has one pair per keyword at most, so only the join on the keyword can be skewed.
-    frequent = pairs.where(F.col("together") >= min_together).join(
-        term_posts.where(F.col("term_posts") >= min_together), "term"
+    # No term is empty, so counting an empty one with every post gives the keyword's posts in the same pass.
+    pairs = match_keywords(texts, keywords).select("word", F.explode(F.array_append(terms("text"), "")).alias("term"))
+    frequent = materialize(
+        stop.remove_from(pairs)
+        .groupBy("word", "term")
+        .agg(F.count("*").alias("together"))
+        .where(F.col("together") >= min_together)
     )
+    word_posts = frequent.where(F.col("term") == "").select("word", F.col("together").alias("word_posts"))
+    term_posts = post_terms(texts, stop).groupBy("term").agg(F.count("*").alias("term_posts"))
     lift = _over_chance("together", "word_posts", "term_posts", texts)
+    # A term has one pair per keyword at most, so only the join on the keyword can be skewed.
     return (
-        Lookup.stored(word_posts)
+        Lookup(word_posts)
         .join(frequent, "word")
+        .join(term_posts.where(F.col("term_posts") >= min_together), "term")
         .select("word", "term", "together", "word_posts", "term_posts", lift.alias("lift"))
     )
 
@@ -57,19 +61,21 @@ def co_occurrence(sets: DataFrame, item: str) -> DataFrame:
     items after it, which merges equal lists into one weighted row and deals the items of a long
     list out to different tasks. Only then are the rows expanded.
     """
-    a, b = f"{item}_a", f"{item}_b"
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     tails = materialize(
         sets.select(F.sort_array("items").alias("items"))
-        .select("items", F.posexplode_outer("items").alias("position", a))
-        .where(F.col(a).isNotNull())
-        .groupBy(a, later_items.alias("later"))
+        .select("items", F.posexplode_outer("items").alias("position", "a"))
+        .where(F.col("a").isNotNull())
+        .groupBy("a", later_items.alias("later"))
         .agg(F.count("*").alias("posts"))
     )
-    pairs = tails.withColumn(b, F.explode("later")).groupBy(a, b).agg(F.sum("posts").alias("together"))
-    totals = Lookup.stored(tails.groupBy(a).agg(F.sum("posts").alias("posts_a")))
-    with_both = totals.renamed(b, "posts_b").join(totals.join(pairs, a), b)
-    return with_both.select(a, b, "together", "posts_a", "posts_b")
+    pairs = tails.withColumn("b", F.explode("later")).groupBy("a", "b").agg(F.sum("posts").alias("together"))
+    totals = Lookup.stored(tails.groupBy("a").agg(F.sum("posts").alias("posts_a")))
+    return (
+        totals.select(b="a", posts_b="posts_a")
+        .join(totals.join(pairs, "a"), "b")
+        .select(F.col("a").alias(f"{item}_a"), F.col("b").alias(f"{item}_b"), "together", "posts_a", "posts_b")
+    )
 
 
 def hashtag_graph(posts: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def similar_words(connections: DataFrame, keywords: DataFrame, k: int = TOP) ->
     norms = Lookup.stored(profiles.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")))
     wanted = Lookup.stored(norms.join(for_words(profiles, keywords), "word"))
     products = (
-        wanted.join(profiles.toDF("other_word", "term", "other_weight"), "term")
+        wanted.join(profiles.withColumnsRenamed({"word": "other_word", "weight": "other_weight"}), "term")
         .where(F.col("word") != F.col("other_word"))
         .groupBy("word", "other_word")
         .agg(
@@ -121,7 +127,7 @@ def similar_words(connections: DataFrame, keywords: DataFrame, k: int = TOP) ->
         )
     )
     cosine = F.least(F.col("projection") / F.col("norm"), F.lit(1.0))
-    scored = norms.renamed("other_word", "norm").join(products, "other_word").withColumn("similarity", cosine)
+    scored = norms.select("norm", other_word="word").join(products, "other_word").withColumn("similarity", cosine)
     order = strongest_first("other_word", F.round("similarity", _SIMILARITY_DECIMALS))
     return top_k(scored, ["word"], order, k).select("word", "rank", "other_word", "similarity", "shared_terms")
 

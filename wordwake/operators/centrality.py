@@ -1,6 +1,6 @@
 """Which words are central to the whole connection graph."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwake.operators.joins import Lookup, RepeatedJoin
@@ -23,13 +23,13 @@ def pagerank(connections: DataFrame, iterations: int = 20, damping: float = 0.85
     edges = edges.union(senders.rows.select("word", "word", F.lit(0.0)))
 
     def next_scores(flows: DataFrame, scores: DataFrame) -> DataFrame:
-        spread_evenly: Column = 1 - damping * scores.agg(F.sum("score")).scalar()
+        spread_evenly = 1 - damping * scores.agg(F.sum("score")).scalar()
         received = flows.groupBy("term").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
         score = spread_evenly * even_share + damping * F.col("received")
         return received.select(F.col("term").alias("word"), score.alias("score"))
 
     scores = senders.bounding(senders.rows.select("word", F.lit(even_share).alias("score")))
-    between_senders = materialize(senders.renamed("term", "outgoing").join(edges, "term", "left_semi"))
+    between_senders = materialize(senders.select(term="word").join(edges, "term", "left_semi"))
     with RepeatedJoin(between_senders, "word") as inner_edges:
         for _ in range(iterations - 1):
             scores = senders.bounding(materialize(next_scores(inner_edges.join(scores), scores.rows)))

@@ -34,7 +34,7 @@ def topic_communities(connections: DataFrame, sweeps: int = 4, min_gain: float =
     """
     words = Lookup.stored(connections.select("word").distinct())
     weighted = connections.where((F.col("total") > 0) & (F.col("word") != F.col("term")))
-    between_words = words.renamed("term").join(weighted, "term", "left_semi")
+    between_words = words.select(term="word").join(weighted, "term", "left_semi")
     links = materialize(between_words.select("word", "term", "total").toDF("a", "b", "weight"))
 
     graph = materialize(_both_ways(links).groupBy("a", "b").agg(F.sum("weight").alias("weight")))
@@ -51,8 +51,8 @@ def topic_communities(connections: DataFrame, sweeps: int = 4, min_gain: float =
             break
 
     communities = _compose(levels, links)
-    ends = communities.renamed("b", "of_b").join(communities.renamed("a", "of_a").join(links, "a"), "b")
-    inner_links = ends.where(F.col("of_a") == F.col("of_b")).select("a", "b")
+    from_community = communities.select("leader", a="node").join(links, "a")
+    inner_links = communities.select("leader", b="node").join(from_community, ["b", "leader"]).select("a", "b")
     return _named_groups(words.rows, connected_components(inner_links), "community")
 
 
@@ -88,7 +88,7 @@ def _measure(graph: DataFrame) -> tuple[Lookup, float, float]:
     total, inner, squares = degrees.rows.agg(F.sum("degree"), F.sum("inner"), F.sum(F.col("degree") ** 2)).first()
     quality = inner / total - squares / total**2 if total else 0.0
     # The last digits depend on the order of summing and must not decide whether a level is kept.
-    return degrees.bounding(degrees.rows.drop("inner")), float(total or 0), round(quality, 9)
+    return degrees.select("node", "leader", "degree"), float(total or 0), round(quality, 9)
 
 
 def _move_nodes(graph: DataFrame, degrees: Lookup, total_weight: float, sweeps: int, seed: int) -> Lookup:
@@ -97,14 +97,14 @@ def _move_nodes(graph: DataFrame, degrees: Lookup, total_weight: float, sweeps:
     # With a weightless loop, a node's own community is always among its options.
     loops = degrees.rows.select("node", "node", F.lit(0))
     edges = graph.where(F.col("a") != F.col("b")).select("a", "b", "weight").union(loops)
-    edges = degrees.renamed("a", "leader", "degree").join(edges, "a").drop("leader")
+    edges = degrees.select("degree", a="node").join(edges, "a")
     state = degrees
     with RepeatedJoin(edges, "b") as neighbours:
         for sweep in range(sweeps):
             volumes = state.bounding(state.rows.groupBy("leader").agg(F.sum("degree").alias("volume")))
             resting = F.pmod(F.xxhash64("a", F.lit(f"{seed}/{sweep}")), F.lit(_RESTING_ONE_IN)) == 0
             options = (
-                neighbours.join(state.bounding(state.rows.select(F.col("node").alias("b"), "leader")))
+                neighbours.join(state.select("leader", b="node"))
                 .groupBy("a", "degree", "leader")
                 .agg(F.sum("weight").alias("weight"), F.bool_or(F.col("a") == F.col("b")).alias("own"))
                 .where(own | ~resting)
@@ -114,7 +114,7 @@ def _move_nodes(graph: DataFrame, degrees: Lookup, total_weight: float, sweeps:
             best = F.max(F.struct(gain, own, "leader"))["leader"].alias("leader")
             moved = volumes.join(options, "leader").groupBy(F.col("a").alias("node"), "degree").agg(best)
             state = state.bounding(materialize(moved))
-    return state.bounding(state.rows.select("node", "leader"))
+    return state.select("node", "leader")
 
 
 def _ticket(node: str, step: int) -> Column:
@@ -122,14 +122,14 @@ def _ticket(node: str, step: int) -> Column:
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
-    return links.union(links.select("b", "a", *links.columns[2:]))
+    return links.unionByName(links.withColumns({"a": F.col("b"), "b": F.col("a")}))
 
 
 def _relabel(links: DataFrame, leaders: Lookup) -> DataFrame:
     """Replace both ends of each link by their leaders."""
-    for end in ("a", "b"):
-        links = leaders.renamed(end, "leader").join(links, end).withColumn(end, F.col("leader")).drop("leader")
-    return links
+    half_done = leaders.select(a="node", new_a="leader").join(links, "a")
+    done = leaders.select(b="node", new_b="leader").join(half_done, "b")
+    return done.drop("a", "b").withColumnsRenamed({"new_a": "a", "new_b": "b"})
 
 
 def _compose(steps: list[Lookup], links: DataFrame) -> Lookup:
@@ -138,14 +138,14 @@ def _compose(steps: list[Lookup], links: DataFrame) -> Lookup:
         return Lookup(links.select("a", "b").toDF("node", "leader").limit(0))
     final = steps[-1]
     for step in reversed(steps[:-1]):
-        followed = final.renamed("leader", "last").join(step.rows, "leader", "left")
+        followed = final.select(leader="node", last="leader").join(step.rows, "leader", "left")
         final = Lookup.stored(followed.select("node", F.coalesce("last", "leader").alias("leader")))
     return final
 
 
 def _named_groups(words: DataFrame, leaders: DataFrame, name: str) -> DataFrame:
     """Name each group after its smallest word and add its size. A word without a leader is alone."""
-    members = leaders.toDF("word", "leader")
+    members = leaders.withColumnRenamed("node", "word")
     size = f"{name}_size"
     groups = members.groupBy("leader").agg(F.min("word").alias(name), F.count("*").alias(size))
     return words.join(Lookup(groups).join(members, "leader"), "word", "left").select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordwake.functions.text import terms
 from wordwake.functions.times import HOUR, floor_time, from_epoch_millis, utc_day
 from wordwake.operators.counts import StopList, mention_counts, post_terms, term_counts
 from wordwake.operators.joins import Lookup
@@ -46,7 +47,7 @@ def reach(sketches: DataFrame) -> DataFrame:
 
 
 def heavy_connections(
-    posts: DataFrame, keywords: DataFrame, stop: StopList, k: int = TOP, error: float = 0.005, slots: int = 2**14
+    posts: DataFrame, keywords: DataFrame, stop: StopList, k: int = TOP, error: float = 0.005, slots: int = 2**15
 ) -> DataFrame:
     """Each keyword's `k` most frequent terms from a sketch of `slots` counters: ``word, rank, term, estimate``.
 
@@ -54,16 +55,25 @@ def heavy_connections(
     long those posts are, so it is checked per keyword, and one that misses it is counted exactly.
     """
     capacity = int(slots * _SKETCH_LOAD)
-    matches = match_keywords(posts.select("text"), keywords)
+    pairs = (
+        match_keywords(posts.select("text"), keywords)
+        .select("word", terms("text").alias("terms"))
+        .select("word", (1 / F.greatest(F.size("terms"), F.lit(1))).alias("share"), "terms")
+        .withColumn("term", F.explode_outer("terms"))
+        .dropna(subset="term")
+    )
     sketched = (
-        post_terms(matches, stop)
+        stop.remove_from(pairs)
         .groupBy("word")
-        .agg(F.expr(f"approx_top_k(term, {k}, {capacity})").alias("heaviest"), F.count("*").alias("seen"))
-    )
-    within_bound = (F.col("seen") * _SKETCH_ERROR / slots <= error * F.col("posts")) & (F.size("heaviest") == k)
-    checked = materialize(
-        sketched.join(mention_counts(matches), "word").withColumn("good", (F.col("seen") <= capacity) | within_bound)
+        .agg(
+            F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(capacity)).alias("heaviest"),
+            F.count("*").alias("seen"),
+            F.sum("share").alias("posts_at_least"),
+        )
     )
+    worst_error = F.col("seen") * _SKETCH_ERROR / slots
+    within_bound = (worst_error <= error * F.col("posts_at_least")) & (F.size("heaviest") == k)
+    checked = materialize(sketched.withColumn("good", (F.col("seen") <= capacity) | within_bound))
     counts = checked.where("good").select("word", F.inline("heaviest").alias("term", "total"))
     unsure = checked.where(~F.col("good")).select("word")
     if not unsure.isEmpty():

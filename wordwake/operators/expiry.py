@@ -81,12 +81,16 @@ def snapshots(events: DataFrame, keys: Sequence[str], every: int, ttl: int = COU
     )
 
 
+def unlapsed(stored: DataFrame, now: Column, ttl: int = COUNT_TTL_SECONDS) -> DataFrame:
+    """The stored rows whose ``written_at`` is recent enough for them to exist at `now`."""
+    return stored.where(~has_lapsed("written_at", now, ttl))
+
+
 def merge_expiring(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], now: Column, ttl: int = COUNT_TTL_SECONDS
 ) -> DataFrame:
     """Add a batch of totals, written at `now`, to the stored rows that have not lapsed by then."""
-    surviving = stored.where(~has_lapsed("written_at", now, ttl))
-    rows = surviving.unionByName(batch.withColumn("_rewritten_at", now), allowMissingColumns=True)
+    rows = unlapsed(stored, now, ttl).unionByName(batch.withColumn("_rewritten_at", now), allowMissingColumns=True)
     return rows.groupBy(*keys).agg(
         F.zeroifnull(F.sum("total")).alias("total"),
         F.coalesce(F.max("_rewritten_at"), F.max("written_at")).alias("written_at"),

@@ -58,14 +58,15 @@ def locate_unplaced(posts: DataFrame, places: DataFrame) -> DataFrame:
 
     Each place is filed on the finest grid whose cells are as large as the place, so it covers four
     cells at most, and a point only meets places of about the size of the cell it looks in. Equal
-    points, such as the many at (0, 0), are looked up once.
+    extents are filed once, and equal points, such as the many at (0, 0), are looked up once.
     """
     area, lon, lat = F.col("area"), F.col("lon"), F.col("lat")
     width, height = area["east"] - area["west"], area["north"] - area["south"]
     fitting = F.ceil(F.log(_GRID_BASE, F.greatest(width, height, F.lit(_GRID_BASE ** _GRID_LEVELS[0]))))
     level = F.least(F.greatest(fitting, F.lit(_GRID_LEVELS[0])), F.lit(_GRID_LEVELS[-1])).cast("int")
     size = F.pow(F.lit(_GRID_BASE), "level")
-    filed = Lookup.stored(_with_cells(places.withColumn("level", level), area, size))
+    areas = places.groupBy("area").agg(F.min("place_id").alias("place_id"), F.count("*").alias("places"))
+    filed = Lookup.stored(_with_cells(areas.withColumn("level", level), area, size))
 
     unplaced = (
         posts.where(F.col("place").isNull())
@@ -85,7 +86,7 @@ def locate_unplaced(posts: DataFrame, places: DataFrame) -> DataFrame:
         filed.join(probes, ["level", "x", "y"])
         .where(overlaps(area, rectangle(lon, lat, lon, lat)))
         .groupBy("lon", "lat")
-        .agg(smallest.alias("place_id"), F.count("*").alias("candidates"))
+        .agg(smallest.alias("place_id"), F.sum("places").alias("candidates"))
     )
     return (
         Lookup.stored(located)

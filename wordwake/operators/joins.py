@@ -40,9 +40,9 @@ class Lookup:
         other.rows = rows
         return other
 
-    def renamed(self, *columns: str) -> "Lookup":
-        """The same rows under other column names."""
-        return self.bounding(self.rows.toDF(*columns))
+    def select(self, *columns: str, **renamed: str) -> "Lookup":
+        """A lookup over some of the columns. ``new="old"`` takes a column under another name."""
+        return self.bounding(self.rows.select(*columns, *[F.col(old).alias(new) for new, old in renamed.items()]))
 
     def join(self, rows: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)`` for inner, left, semi and anti joins."""

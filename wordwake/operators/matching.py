@@ -32,16 +32,16 @@ class Matcher:
     def matches(self, posts: DataFrame) -> DataFrame:
         """One row for each post and each keyword row that matches its ``text``."""
         tokenized = posts.withColumn("_tokens", self._tokenizer("text"))
-        # An inner explode would make Spark tokenize a second time, to filter out empty lists.
+        # Both are worded so that Spark infers no filter on the token list, which would tokenize twice.
         token = F.explode_outer("_tokens").alias("_token")
+        is_first_hit = (F.size("_earlier") == 0) | ~F.arrays_overlap("_earlier", "_tokens")
         if self._index.is_small or posts.isStreaming:
             hits = self._index.join(tokenized.select("*", token), "_token")
         else:
             # Tokens have to be shuffled, so they travel with a row number and not with the whole post.
             numbered = materialize(tokenized.withColumn("_row", F.monotonically_increasing_id()))
             hits = self._index.join(numbered.select("_row", token), "_token").join(numbered, "_row")
-        first_hits = hits.where(~F.arrays_overlap("_earlier", "_tokens"))
-        return first_hits.drop("_row", "_token", "_tokens", "_earlier")
+        return hits.where(is_first_hit).drop("_row", "_token", "_tokens", "_earlier")
 
 
 def match_keywords(posts: DataFrame, keywords: DataFrame, tokenizer: Tokenizer = tokens) -> DataFrame:

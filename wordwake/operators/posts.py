@@ -110,13 +110,6 @@ def placed_posts(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("place.name").isNotNull() & F.col("place.country_code").isNotNull())
 
 
-def encode_flat(posts: DataFrame) -> DataFrame:
-    """Flat posts as JSON messages: ``message_id, arrived_at, payload``."""
-    document = F.struct("text", "hashtags", "place", F.col("time_ms").alias("time"))
-    payload = F.to_json(document, {"ignoreNullFields": "false"})
-    return posts.select("message_id", "arrived_at", payload.alias("payload"))
-
-
 def parse_flat(messages: DataFrame) -> DataFrame:
     """Replace each flat JSON payload by lower-cased ``text`` and ``place``, ``hashtags`` and ``posted_at``."""
     return messages.withColumn("post", F.from_json("payload", FLAT_FIELDS)).select(
@@ -177,7 +170,8 @@ def _feed_fields(messages: DataFrame) -> DataFrame:
 
 def _clean(fields: DataFrame, keep: Sequence[str]) -> DataFrame:
     # Deleting non-ASCII letters can leave a "#" without its word, so that check comes second.
-    stripped = fields.withColumn("text", ascii_only("text")).dropna(subset=["text", "place_name", "country_code"])
+    complete = fields.dropna(subset=["text", "place_name", "country_code"])
+    stripped = complete.withColumn("text", once(ascii_only("text")))
     return stripped.where(~has_dangling_hash("text")).select(
         *keep,
         "text",

@@ -20,11 +20,10 @@ def thread_roots(posts: DataFrame) -> DataFrame:
         .select("post_id", "user_id", F.col("reply_to_id").alias("ancestor"))
         .distinct()
     )
-    answered = replies.select("ancestor").distinct().join(posts.select("post_id").distinct().toDF("ancestor"), "ancestor")
-    linked = Lookup.stored(answered).join(replies, "ancestor", "left_semi")
-    pointers = Lookup.stored(
-        linked.select("post_id", "user_id", "ancestor", F.lit(1).cast("long").alias("depth"), F.lit(False).alias("home"))
-    )
+    post_ids = posts.select(F.col("post_id").alias("ancestor")).distinct()
+    answered = Lookup.stored(replies.select("ancestor").distinct().join(post_ids, "ancestor"))
+    linked = answered.join(replies, "ancestor", "left_semi")
+    pointers = Lookup.stored(linked.withColumns({"depth": F.lit(1).cast("long"), "home": F.lit(False)}))
 
     under_way = pointers.count
     while under_way:
@@ -57,7 +56,7 @@ def reply_cascades(posts: DataFrame, keywords: DataFrame) -> DataFrame:
 
 def _jump(pointers: Lookup) -> DataFrame:
     """Move every reply that is not home yet on to where its ancestor points."""
-    ahead = pointers.bounding(pointers.rows.drop("user_id")).renamed("ancestor", "next", "further", "next_home")
+    ahead = pointers.select(ancestor="post_id", next="ancestor", further="depth", next_home="home")
     moved = ahead.join(pointers.rows.where(~F.col("home")), "ancestor", "left").select(
         "post_id",
         "user_id",

@@ -46,23 +46,28 @@ def snowball(posts: DataFrame, seeds: DataFrame, stop: StopList, hops: int = 3,
 def degrees_of_separation(connections: DataFrame, seeds: DataFrame) -> DataFrame:
     """Breadth-first search from all seeds at once, to any depth: ``word, degree, origin``.
 
-    ``origin`` is the nearest seed, the smallest on ties. Only the newest level is joined with the
-    edges, so while it is small enough to broadcast, the edges are never shuffled.
+    ``origin`` is the nearest seed, the smallest on ties. Most terms are dead ends, so the search runs
+    on the edges between stored words and the dead ends are attached in one last hop. Only the newest
+    level is joined with the edges; while it is small enough to broadcast, they are never shuffled.
     """
     edges = connections.where((F.col("total") > 0) & (F.col("word") != F.col("term"))).select("word", "term")
-    level = Lookup.stored(seeds.select("word", F.lit(0).alias("degree"), F.col("word").alias("origin")))
+    passable = Lookup.stored(edges.select(F.col("word").alias("term")).distinct())
+    level = Lookup(seeds.select("word", F.lit(0).alias("degree"), F.col("word").alias("origin")))
     reached = level.rows
-    with RepeatedJoin(edges, "word") as outgoing:
+    with RepeatedJoin(materialize(passable.join(edges, "term", "left_semi")), "word") as outgoing:
         for degree in count(1):
-            neighbours = (
-                outgoing.join(level)
-                .groupBy(F.col("term").alias("word"))
-                .agg((F.min("degree") + 1).alias("degree"), F.min("origin").alias("origin"))
-            )
-            level = Lookup.stored(neighbours.join(reached, "word", "left_anti"))
+            level = Lookup.stored(_nearest(_one_hop(outgoing.join(level))).join(reached, "word", "left_anti"))
             if not level.count:
                 break
             reached = reached.unionByName(level.rows)
             if degree % _LEVELS_PER_MERGE == 0:
                 reached = materialize(reached)
-    return reached
+    return _nearest(reached.unionByName(_one_hop(Lookup(reached).join(edges, "word"))))
+
+
+def _one_hop(paths: DataFrame) -> DataFrame:
+    return paths.select(F.col("term").alias("word"), (F.col("degree") + 1).alias("degree"), "origin")
+
+
+def _nearest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("word").agg(F.min(F.struct("degree", "origin")).alias("best")).select("word", "best.*")

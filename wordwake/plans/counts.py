@@ -9,7 +9,7 @@ from wordwake.functions.text import counted_hashtags
 from wordwake.functions.times import HOUR
 from wordwake.jobs import counts as jobs
 from wordwake.operators import counts
-from wordwake.operators.expiry import snapshots
+from wordwake.operators.expiry import live_counts, snapshots
 from wordwake.operators.matching import Matcher, match_keywords
 from wordwake.operators.posts import placed_posts
 from wordwake.plans import shared_sql as sql
@@ -99,6 +99,21 @@ WHERE as_of < arrived_at + INTERVAL 1200 SECOND GROUP BY ALL
 """
 
 
+def expiring_term_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The connection counts that are live when the last post arrives, worked out without running a stream."""
+    data = Dataset(spark, folder)
+    posts = data["flat_posts"].select("arrived_at", "text")
+    pairs = counts.post_terms(match_keywords(posts, data.keywords()), data.stop_list())
+    return live_counts(pairs, ["word", "term"], now=posts.agg(F.max("arrived_at")).scalar())
+
+
+EXPIRING_TERM_COUNTS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT word, term, min(arrived_at) AS first_seen, max(arrived_at) AS last_seen, count(*) AS total
+FROM {sql.runs("flat_pairs", "word, term")} GROUP BY word, term, run
+HAVING last_seen + INTERVAL 1200 SECOND > (SELECT max(arrived_at) FROM flat)
+"""
+
+
 def rebuild_count_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Both count tables after working copies of the stored ones were dropped and refilled from the posts."""
     data, location = Dataset(spark, folder), new_folder(spark, "counts")

@@ -6,6 +6,9 @@ from wordwake.operators import geography
 from wordwake.plans import shared_sql as sql
 from wordwake.sources.dataset import Dataset
 
+# West, south, east, north.
+WHOLE_WORLD = (-180.0, -90.0, 180.0, 90.0)
+
 _WITH_POSITIONS = f"""{sql.WITH_DEFINITIONS},
 positions AS (
     SELECT *, coalesce(len(xy) = 2 AND xy[1] BETWEEN -180 AND 180 AND xy[2] BETWEEN -90 AND 90, false) AS exact,
@@ -32,6 +35,17 @@ FROM positions p JOIN feed_boxes b ON CASE
 """
 
 
+def geotagged_posts(spark: SparkSession, folder: str, box: tuple[float, ...] = WHOLE_WORLD) -> DataFrame:
+    """The rows that a subscription to one area delivers, repeats included; by default all that are geotagged."""
+    return geography.within_box(Dataset(spark, folder)["archived_posts"], *box).select("post_id", "text")
+
+
+GEOTAGGED_POSTS_SQL = f"""{_WITH_POSITIONS}
+SELECT post_id, text FROM archived_posts WHERE post_id IN (
+    SELECT post_id FROM positions WHERE exact OR (west <= 180 AND east >= -180 AND south <= 90 AND north >= -90))
+"""
+
+
 def keyword_heat_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Each keyword's posts on a one-degree map grid."""
     data = Dataset(spark, folder)

@@ -29,7 +29,7 @@ def collect_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 COLLECT_FEED_SQL = f"""{sql.WITH_DEFINITIONS}
-SELECT message_id, id_str, doc ->> '$.created_at' AS created_at, text FROM feed WHERE is_post
+SELECT message_id, id_str, doc ->> '$.created_at' AS created_at, doc ->> '$.text' AS text FROM feed WHERE is_post
 """
 
 
@@ -55,7 +55,7 @@ def stream_unique_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 STREAM_UNIQUE_POSTS_SQL = f"""{sql.WITH_DEFINITIONS}
-SELECT message_id, arrived_at, id_str, text FROM feed WHERE is_post
+SELECT message_id, arrived_at, id_str, doc ->> '$.text' AS text FROM feed WHERE is_post
 QUALIFY id_str IS NULL OR row_number() OVER (PARTITION BY id_str ORDER BY arrived_at, message_id) = 1
 """
 
@@ -88,6 +88,22 @@ FROM (
 """
 
 
+def clean_archived_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived posts in the flat ASCII form that the clean job takes, without those it cannot use."""
+    cleaned = posts.clean_archived(Dataset(spark, folder)["archived_posts"])
+    return cleaned.withColumn("hashtags", F.array_join("hashtags", " ")).withColumnRenamed("time", "time_ms")
+
+
+CLEAN_ARCHIVED_POSTS_SQL = f"""{sql.WITH_DEFINITIONS}
+SELECT text, coalesce(array_to_string({sql.tags("text")}, ' '), '') AS hashtags, label AS place, time_ms
+FROM (
+    SELECT {sql.ascii_only("text")} AS text, timestamp_ms AS time_ms,
+           {sql.ascii_only("place.name || ', ' || place.country_code")} AS label
+    FROM placed_posts)
+WHERE NOT {sql.dangling("text")}
+"""
+
+
 def extract_topic_subset(spark: SparkSession, folder: str, words: tuple[str, ...] = SUBSET_WORDS) -> DataFrame:
     """The flat posts that contain any of some words, read back from the topic file written for them."""
     subset = FolderTopic(new_folder(spark, "subset"), schemas.FLAT_POSTS)

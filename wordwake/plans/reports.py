@@ -1,5 +1,7 @@
 """Queries behind the results page: top tens, lookups, chart series and second-degree connections."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from wordwake.jobs.counts import write_ranked_view
 from wordwake.jobs.exports import export_report, export_series
 from wordwake.operators import reports
 from wordwake.operators.counts import stack_kinds, term_counts
+from wordwake.operators.expiry import unlapsed
 from wordwake.operators.matching import match_keywords
 from wordwake.operators.posts import clean_archived
 from wordwake.operators.ranking import top_items
@@ -74,6 +77,24 @@ UNION ALL SELECT 'place', place, total FROM stored_places WHERE word = 'rain'
 """
 
 
+def unexpired_top_tens(spark: SparkSession, folder: str, at: datetime = counts.MERGE_INSTANT) -> DataFrame:
+    """Each stored word's top ten terms and places as a reader sees them at an instant, without lapsed rows."""
+    data = Dataset(spark, folder)
+    connections, places = (unlapsed(data[table], F.lit(at)) for table in ("stored_connections", "stored_places"))
+    return stack_kinds(top_items(connections, "term"), top_items(places, "place"))
+
+
+def _unexpired(table: str) -> str:
+    return f"(FROM {table} WHERE {sql.utc('written_at')} > TIMESTAMP '2024-03-02' - INTERVAL 1200 SECOND)"
+
+
+UNEXPIRED_TOP_TENS_SQL = f"""
+SELECT 'connection' AS kind, word, rank, term AS item, total
+FROM {sql.top_ten(_unexpired("stored_connections"), "term")}
+UNION ALL SELECT 'place', * FROM {sql.top_ten(_unexpired("stored_places"), "place")}
+"""
+
+
 def ranked_count_views(spark: SparkSession, folder: str) -> DataFrame:
     """Both stored count tables, ranked within each word and read back from the written views."""
     data, output = Dataset(spark, folder), new_folder(spark, "views")

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording a Python call site for every column expression adds a good part of a second to each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Never-expiring totals outgrow the heap, so streaming state lives on disk.

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordwake.functions.times import HOUR
 from wordwake.operators.counts import stack_kinds
 from wordwake.operators.expiry import COUNT_TTL_SECONDS, has_lapsed, merge_runs, run_pieces
 from wordwake.sources import schemas
+from wordwake.sources.files import Folder
 from wordwake.sources.tables import Change, Manifest, Table
 from wordwake.workspace import cached
 
@@ -71,13 +73,14 @@ class ExpiringTable:
         pieces = self._runs.read().unionByName(run_pieces(events, self._keys, self._ttl))
         runs = merge_runs(pieces, self._keys, self._ttl)
         gone = has_lapsed("last_seen", F.timestamp_micros(F.lit(clock)), self._ttl + self._disorder)
+        notes |= {"clock": clock, "ttl": self._ttl}
         if self.removals is None:
-            self._runs.replace(runs.where(~gone), change, clock=clock, **notes)
+            self._runs.replace(runs.where(~gone), change, **notes)
             return
         # Notices go first: a retry can work them out again only while the old totals are in place.
         with cached(runs):
             self.removals.upsert(runs.where(gone), change)
-            self._runs.replace(runs.where(~gone), change, clock=clock, **notes)
+            self._runs.replace(runs.where(~gone), change, **notes)
 
     def read(self) -> DataFrame:
         """The live totals: ``word, <item>, total, last_seen``."""
@@ -94,16 +97,24 @@ class ExpiringTable:
         return merge_runs(pieces, self._keys, self._ttl).withColumn("expired", self._has_lapsed(current))
 
     def _has_lapsed(self, version: Manifest) -> Column:
-        return has_lapsed("last_seen", F.timestamp_micros(F.lit(version.notes.get("clock", 0))), self._ttl)
+        """Whether a run had lapsed when a version was written, by the writer's clock and time-to-live."""
+        clock = F.timestamp_micros(F.lit(version.notes.get("clock", 0)))
+        return has_lapsed("last_seen", clock, version.notes.get("ttl", self._ttl))
 
 
 class ExpiringCountTables:
     """A connection and a place `ExpiringTable` side by side."""
 
-    def __init__(self, spark: SparkSession, path: str, ttl: int = COUNT_TTL_SECONDS, disorder: int = 0):
+    def __init__(self, spark: SparkSession, path: str, ttl: int = COUNT_TTL_SECONDS, disorder: int = HOUR):
         self.connections = ExpiringTable(spark, f"{path}/connections", "term", ttl, disorder)
         self.places = ExpiringTable(spark, f"{path}/places", "place", ttl, disorder)
 
     def read(self) -> DataFrame:
         """The live rows of both tables as ``kind, word, item, total, last_seen``."""
         return stack_kinds(self.connections.read(), self.places.read())
+
+
+def open_counts(spark: SparkSession, path: str) -> CountTables | ExpiringCountTables:
+    """The count tables at `path`, for reading, whichever kind of job fills them."""
+    expiring = Folder(spark, path).has("connections/live")
+    return ExpiringCountTables(spark, path) if expiring else CountTables(spark, path)

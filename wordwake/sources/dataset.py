@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordwake.operators.counts import StopList, list_entries
 from wordwake.operators.keywords import distinct_words, in_force, request_entries, with_ending_reset
 from wordwake.sources import schemas
+from wordwake.sources.files import Folder
 from wordwake.sources.registry import KeywordRegistry
 from wordwake.sources.topics import FolderTopic
 from wordwake.workspace import new_folder
@@ -23,6 +24,11 @@ TABLE_SCHEMAS = {
     "stored_connections": schemas.STORED_CONNECTIONS,
     "stored_places": schemas.STORED_PLACES,
 }
+_POST_TABLES = {"flat_posts", "feed_messages", "archived_posts"}
+_CONTROL_TABLES = {"keyword_requests", "keyword_resets", "stop_lines", "feed_boxes"}
+
+_BYTES_WORTH_A_TASK = 2**17
+_SMALLEST_SPLIT_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -33,7 +39,22 @@ class Dataset:
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        """A table, partitioned to suit its size. A large table is simply scanned.
+
+        Spark gives each few megabytes of files to one task, which leaves most cores idle while a small
+        post table is tokenized, so such a table is dealt out first. A tiny control table stays in one
+        partition, where grouping it needs no shuffle.
+        """
+        folder, name = Folder(self.spark, self.folder), f"{table}.parquet"
+        rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(folder / name)
+        if table in _CONTROL_TABLES and folder.size(name) <= _BYTES_WORTH_A_TASK:
+            return rows.coalesce(1)
+        if table in _POST_TABLES:
+            size, cores = folder.size(name), self.spark.sparkContext.defaultParallelism
+            tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+            if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES:
+                return rows.repartition(tasks, rows.columns[0])
+        return rows
 
     def as_topic(self, table: str) -> FolderTopic:
         """A table as a topic to read from."""

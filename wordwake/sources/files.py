@@ -26,6 +26,10 @@ class Folder:
         """Whether a file or folder exists."""
         return self._files.exists(self._locate(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all the files of a folder."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The name that sorts last among those matching a glob pattern."""
         matches = self._files.globStatus(self._locate(pattern))

@@ -24,7 +24,6 @@ VERSIONS_KEPT = 20
 
 # The tier of a whole table's part, which later upserts never rewrite.
 _BASE_TIER = -1
-_UNCOMMITTED = -1
 
 
 class Change(NamedTuple):
@@ -72,14 +71,19 @@ class Table:
         self._partition_by = list(partition_by)
         self._data = Folder(spark, path)
         self._manifests = Folder(spark, self._data / "_manifests")
+        self._last_seen = Manifest()
+        # The parts that this object wrote, each with the last version that needed it.
         self._own_parts: dict[str, int] = {}
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The latest version, or a given one. Version 0 is the table before its first write."""
+        if version is None:
+            version = self._latest_version()
         if version == 0:
             return Manifest()
-        name = self._manifests.last_match("[0-9]*.json") if version is None else _manifest_name(version)
-        return Manifest(**json.loads(self._manifests.read_text(name))) if name else Manifest()
+        if version != self._last_seen.version:
+            self._last_seen = Manifest(**json.loads(self._manifests.read_text(_manifest_name(version))))
+        return self._last_seen
 
     def locations(self) -> list[str]:
         """The folders that hold the current rows, for consumers that read the files themselves."""
@@ -117,6 +121,15 @@ class Table:
         """Drop the table, if there is one, and start again with no rows and no memory of past changes."""
         self._commit(Manifest(self.manifest().version), {}, None, {})
 
+    def _latest_version(self) -> int:
+        """The manifests are listed only once; a long-running job then just looks for the next one."""
+        version = self._last_seen.version
+        if not version and (name := self._manifests.last_match("[0-9]*.json")):
+            version = int(name.removesuffix(".json"))
+        while self._manifests.has(_manifest_name(version + 1)):
+            version += 1
+        return version
+
     def _read_parts(self, parts: list[str], wanted: DataFrame | None = None) -> DataFrame:
         if parts:
             rows = self.spark.read.load([self._data / part for part in parts], self._format, self.schema)
@@ -134,19 +147,20 @@ class Table:
         part = f"part-{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
         typed.write.save(self._data / part, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
-        self._own_parts[part] = _UNCOMMITTED
+        self._own_parts[part] = self._last_seen.version + 1
         return part
 
     def _commit(self, current: Manifest, parts: dict[str, int], change: Change | None, notes: dict) -> None:
         changes = current.changes | ({change.source: change.number} if change else {})
         new = Manifest(current.version + 1, parts, changes, current.notes | notes)
         self._manifests.write_text(_manifest_name(new.version), json.dumps(asdict(new)))
+        self._last_seen = new
         self._remove_old_parts(new)
 
     def _remove_old_parts(self, latest: Manifest) -> None:
         """Remove parts that this very object wrote and that recent versions no longer list."""
         for part, last_listed in list(self._own_parts.items()):
-            if part in latest.parts or last_listed == _UNCOMMITTED:
+            if part in latest.parts:
                 self._own_parts[part] = latest.version
             elif last_listed + VERSIONS_KEPT < latest.version:
                 self._data.remove(part)

@@ -7,15 +7,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from wordwake.sources import schemas
 from wordwake.sources.files import Folder
+from wordwake.sources.payloads import LOSSLESS_JSON, from_messages, to_messages
 from wordwake.sources.tables import Change
 
-# Left to its defaults, the JSON writer omits null fields and cuts timestamps to milliseconds.
-_LOSSLESS_JSON = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
-
 
 class Topic(Protocol):
     """An append-only series of messages with a declared schema."""
@@ -60,21 +57,55 @@ class FolderTopic:
         if not folder.has(name):
             # Readers skip names that start with an underscore.
             draft = f"_draft-{uuid.uuid4().hex}"
-            rows.write.save(folder / draft, self.file_format, maxRecordsPerFile=rows_per_file, **_LOSSLESS_JSON)
+            rows.write.save(folder / draft, self.file_format, maxRecordsPerFile=rows_per_file, **LOSSLESS_JSON)
             folder.rename(draft, name)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.format(self.file_format).options(path=self.path, **_LOSSLESS_JSON)
+        return stream.writeStream.format(self.file_format).options(path=self.path, **LOSSLESS_JSON)
 
 
 @dataclass(frozen=True)
-class KafkaTopic:
-    """A Kafka topic; the session needs the ``spark-sql-kafka`` package. Publishing is at least once.
+class LinesTopic:
+    """A folder of text files with one bare payload per line, as other tools write them.
 
-    The first two columns of the schema are a message's id and time, which come from the broker. The
-    record's value is the ``payload`` column if there is one, and else a JSON object of the others.
+    A message's time is when its file was written, and its id is a hash of the file's name and the line.
     """
 
+    path: str
+    schema: str = schemas.MESSAGES
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._decode(self._lines.read(spark))
+
+    def stream(self, spark: SparkSession, intake_cap: int | None = None) -> DataFrame:
+        return self._decode(self._lines.stream(spark, intake_cap))
+
+    def publish(self, rows: DataFrame, change: Change | None = None) -> None:
+        self._lines.publish(self._encode(rows), change)
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return self._lines.writer(self._encode(stream))
+
+    @property
+    def _lines(self) -> FolderTopic:
+        return FolderTopic(self.path, "value string", "text")
+
+    def _decode(self, lines: DataFrame) -> DataFrame:
+        messages = lines.select(
+            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
+            F.col("_metadata.file_modification_time").alias("arrived_at"),
+            F.col("value").alias("payload"),
+        )
+        return from_messages(messages, self.schema)
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        return to_messages(rows, self.schema).select(F.translate("payload", "\r\n", "  ").alias("value"))
+
+
+@dataclass(frozen=True)
+class KafkaTopic:
+    """A Kafka topic; the session needs the ``spark-sql-kafka`` package. Publishing is at least once."""
+
     servers: str
     name: str
     schema: str = schemas.MESSAGES
@@ -98,20 +129,16 @@ class KafkaTopic:
 
     def decode(self, records: DataFrame) -> DataFrame:
         """Kafka records as rows of the topic's schema."""
-        identifier, time, *body = StructType.fromDDL(self.schema).fields
-        value = F.col("value").cast("string")
-        is_raw = [column.name for column in body] == ["payload"]
-        return records.select(
-            (F.shiftleft("offset", self.PARTITION_BITS) + F.col("partition")).alias(identifier.name),
-            F.col("timestamp").alias(time.name),
-            (F.struct(value.alias("payload")) if is_raw else F.from_json(value, StructType(body))).alias("body"),
-        ).select(identifier.name, time.name, "body.*")
+        messages = records.select(
+            (F.shiftleft("offset", self.PARTITION_BITS) + F.col("partition")).alias("message_id"),
+            F.col("timestamp").alias("arrived_at"),
+            F.col("value").cast("string").alias("payload"),
+        )
+        return from_messages(messages, self.schema)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Rows of the topic's schema as Kafka records, keyed by their id."""
-        identifier, _, *body = StructType.fromDDL(self.schema).names
-        value = F.col("payload") if body == ["payload"] else F.to_json(F.struct(*body), _LOSSLESS_JSON)
-        return rows.select(F.col(identifier).cast("string").alias("key"), value.alias("value"))
+        return to_messages(rows, self.schema).select(F.col("message_id").cast("string"), "payload").toDF("key", "value")
 
     @property
     def _connection(self) -> dict[str, str]:
@@ -119,10 +146,13 @@ class KafkaTopic:
 
 
 def open_topic(address: str, schema: str = schemas.MESSAGES) -> Topic:
-    """The topic at ``kafka://host:port/name``, at ``parquet:folder``, or in a folder of JSON lines."""
-    if address.startswith("kafka://"):
-        servers, _, name = address.removeprefix("kafka://").partition("/")
+    """The topic at ``kafka://host:port/name``, ``lines:FOLDER``, ``parquet:FOLDER`` or just ``FOLDER`` (JSON)."""
+    kind, _, location = address.partition(":")
+    if kind == "kafka":
+        servers, _, name = location.removeprefix("//").partition("/")
         return KafkaTopic(servers, name, schema)
-    if address.startswith("parquet:"):
-        return FolderTopic(address.removeprefix("parquet:"), schema, "parquet")
+    if kind == "lines":
+        return LinesTopic(location, schema)
+    if kind == "parquet":
+        return FolderTopic(location, schema, "parquet")
     return FolderTopic(address, schema)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwake.functions.times import utc_day
-from wordwake.operators.posts import classify_feed, clean_messages, document_field
-from wordwake.operators.ranking import top_k
+from wordwake.operators.joins import Lookup
+from wordwake.operators.posts import classify_feed, clean_messages
 from wordwake.sources import schemas
-from wordwake.sources.tables import Change, Table
+from wordwake.sources.tables import Change
 from wordwake.sources.topics import Topic
 from wordwake.streaming.runner import StreamOptions, start, start_batches
 from wordwake.workspace import cached
@@ -51,18 +51,28 @@ def clean(spark: SparkSession, folder: str, options: StreamOptions, *, cleaned:
 def pass_on_once(spark: SparkSession, feed: Topic, options: StreamOptions, *, posts: Topic) -> StreamingQuery:
     """Publish the first delivery of each ``id_str``, however much later it comes again.
 
-    Posts without an id are all kept. Spark's own de-duplication would keep an arbitrary delivery of
-    a batch and not the earliest, so the ids seen so far are a table that lives with the checkpoint.
+    Posts without an id are all kept. Spark's own de-duplication would keep an arbitrary delivery of a
+    batch and not the earliest. So the state store holds each post's first delivery, without its payload,
+    and a batch gets the messages together with the ids of those that have just come first.
     """
-    seen = Table(spark, f"{options.checkpoint}/seen", "identity string")
-    identity = F.coalesce(F.concat(F.lit("post "), "id_str"), F.concat(F.lit("message "), "message_id"))
+    messages = feed.stream(spark, options.intake_cap)
+    anonymous = F.when(F.col("document.id_str").isNull(), F.col("message_id"))
+    # In a stream, the current time is the time of the batch, and stays the same if the batch is retried.
+    first_deliveries = (
+        classify_feed(messages)
+        .where(F.col("kind") == "post")
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("document.id_str", anonymous)
+        .agg(F.min(F.struct("batch", "arrived_at", "message_id")).alias("first"))
+        .where(F.col("first.batch") == F.current_timestamp())
+        .select(F.col("first.message_id").alias("first_id"))
+    )
 
     def forward(batch: DataFrame, change: Change) -> None:
-        deliveries = classify_feed(batch).where(F.col("kind") == "post")
-        identified = deliveries.select(*batch.columns, document_field("id_str")).withColumn("identity", identity)
-        with cached(top_k(identified, ["identity"], [F.asc("arrived_at"), F.asc("message_id")], 1)) as firsts:
-            fresh = firsts.join(seen.rows_for(firsts.select("identity")), "identity", "left_anti")
-            posts.publish(fresh.select(*batch.columns), change)
-            seen.upsert(fresh.where(F.col("id_str").isNotNull()), change)
-
-    return start_batches(feed.stream(spark, options.intake_cap), forward, options)
+        with cached(batch):
+            first_ids = Lookup(batch.select(F.col("first_id").alias("message_id")).dropna())
+            delivered = batch.where(F.col("first_id").isNull()).drop("first_id")
+            posts.publish(first_ids.join(delivered, "message_id", "left_semi").distinct(), change)
+
+    both = messages.unionByName(first_deliveries, allowMissingColumns=True)
+    return start_batches(both, forward, options, output_mode="update")

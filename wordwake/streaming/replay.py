@@ -16,6 +16,9 @@ StreamingJob = Callable[[Topic, StreamOptions], StreamingQuery | Sequence[Stream
 
 BACKLOG_SECONDS = 40
 
+_FILES_PER_CORE = 2
+_FEWEST_ROWS_PER_FILE = 6000
+
 
 def replay(
     messages: DataFrame,
@@ -30,10 +33,18 @@ def replay(
     stops, so every run after the first resumes from the checkpoint. With `files_per_batch` a span may
     take several batches, which then come in no particular order.
     """
-    folder = new_folder(messages.sparkSession, "replay")
+    spark = messages.sparkSession
+    folder = new_folder(spark, "replay")
     topic = FolderTopic(f"{folder}/topic", messages.schema.toDDL(), "parquet")
-    for span in _time_spans(messages, runs, time):
-        topic.publish(span)
+    micros = F.unix_micros(time)
+    first, last, count = messages.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros)), F.count("*")).first()
+    # A span may lie in a few of the input's splits; files of even size give its batch to all cores.
+    files = runs * _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows_per_file = max(count // files, _FEWEST_ROWS_PER_FILE)
+
+    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * run // runs)) for run in range(runs + 1)]
+    for start, end in pairwise(borders):
+        topic.publish(messages.where((F.col(time) >= start) & (F.col(time) < end)), rows_per_file=rows_per_file)
         wait_for(job(topic, StreamOptions(f"{folder}/checkpoint", files_per_batch)) or [])
 
 
@@ -60,11 +71,3 @@ def replay_paced(
         query.processAllAvailable()
     finally:
         query.stop()
-
-
-def _time_spans(messages: DataFrame, spans: int, time: str) -> list[DataFrame]:
-    first, last = messages.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return [messages]
-    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * n // spans)) for n in range(spans + 1)]
-    return [messages.where((F.col(time) >= low) & (F.col(time) < high)) for low, high in pairwise(borders)]

@@ -38,7 +38,7 @@ def start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Change], None], options: StreamOptions
+    stream: DataFrame, handle: Callable[[DataFrame, Change], None], options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call `handle` with each batch and the `Change` to write it under.
 
@@ -52,7 +52,7 @@ def start_batches(
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         handle(batch, Change(query_id(), batch_id))
 
-    return start(stream.writeStream.foreachBatch(handle_batch), options)
+    return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch), options)
 
 
 def start_upserts(totals: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:

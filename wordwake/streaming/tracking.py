@@ -5,7 +5,6 @@ arrival, so the totals do not depend on where batches begin and end.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwake.operators.counts import (
