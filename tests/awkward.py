@@ -59,7 +59,7 @@ def _feed_messages(pick: random.Random) -> list[tuple]:
     payloads += [payload(text) for text in (None, 5, True, ["rain"], {"text": "rain"})]
     payloads += [payload("rain", place=place) for place in (None, "Oslo", [], {"name": "Oslo"})]
     payloads += [payload("rain", name=5), payload("rain", country_code=None), payload("rain", "", "")]
-    payloads += [payload("rain", timestamp_ms=time) for time in [1708992000000, -1, *JUNK_TIMES]]
+    payloads += [payload("rain", timestamp_ms=time) for time in [1708992000000, -1, 10**20, *JUNK_TIMES]]
     payloads += [payload("rain", created_at=None, id_str=None), post.replace("timestamp_ms", "stamp")]
     payloads += [json.dumps({"user": {"created_at": "today"}}), json.dumps({"limit": {"track": 3}})]
     payloads += [delete_notice(id_str) for id_str in ("3", "3", "4", "7", "11", "none")]

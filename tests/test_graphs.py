@@ -6,7 +6,8 @@ import pytest
 
 from tests.helpers import frame, read_table, rows, word_frame
 from wordwake.operators.centrality import pagerank
-from wordwake.operators.clusters import connected_components, topic_communities
+from wordwake.operators.communities import topic_communities
+from wordwake.operators.components import connected_components
 from wordwake.operators.threads import thread_roots
 from wordwake.operators.traversal import degrees_of_separation
 from wordwake.sources import schemas

@@ -38,6 +38,11 @@ def test_a_usable_message_is_lower_cased_and_timed(spark):
     assert rows(posts.parse_raw(feed), "text", "place", "posted_at") == [("é rain ", "so paulo, br", at(5))]
 
 
+def test_a_bare_time_must_be_a_whole_number(spark):
+    feed = messages(spark, [payload("rain", timestamp_ms=time) for time in (1708992000000.0, 1e300, True, [1])])
+    assert rows(posts.parse_raw(feed), "reject_reason", "posted_at") == [(None, None)] * 4
+
+
 def test_only_a_top_level_created_at_key_makes_a_post(spark):
     feed = ['{"created_at": null}', '{"user": {"created_at": "x"}}', '{"Created_at": "x"}', '"created_at"']
     kinds = rows(posts.classify_feed(messages(spark, feed)), "message_id", "kind")

@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.helpers import at, frame, messages, rows
 from wordwake.sources import schemas, tables
 from wordwake.sources.count_tables import CountTables, totals_table
+from wordwake.sources.files import Folder
 from wordwake.sources.tables import Change
 from wordwake.sources.text_files import read_stop_list, read_word_list
 from wordwake.sources.topics import FolderTopic, KafkaTopic, LinesTopic, open_topic
@@ -38,6 +40,20 @@ def test_a_write_that_fails_leaves_the_last_version_readable(spark, table):
     assert not table.manifest().holds(Change("job"))
 
 
+def test_an_upsert_that_loses_a_race_takes_the_next_version(spark, table, tmp_path):
+    rival, write_text = totals_table(spark, str(tmp_path), TOTALS), Folder.write_text
+
+    def overtaken(folder, name, text):
+        interference.stop()
+        rival.upsert(frame(spark, TOTALS, [("rain", 10)]))
+        write_text(folder, name, text)
+
+    interference = patch.object(Folder, "write_text", overtaken)
+    interference.start()
+    table.upsert(frame(spark, TOTALS, [("rain", 1)]))
+    assert rows(table.read()) == rows(rival.read()) == [("rain", 11)]
+
+
 def test_parts_are_merged_and_only_the_writers_own_are_ever_removed(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "PARTS_PER_TIER", 2)
     monkeypatch.setattr(tables, "VERSIONS_KEPT", 0)

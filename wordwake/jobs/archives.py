@@ -51,7 +51,7 @@ def compact_archive(posts: DataFrame, output: str) -> Table:
     """Replace the table at `output` by one copy of each archived post, partitioned by ``post_day``.
 
     ``copies`` records how many rows each post had, also across repeated compactions. Copies merge before
-    the shuffle, and the write is rebalanced so that a busy day is split over several tasks.
+    the shuffle. The write goes by ranges, so a task covers few days and a busy day takes many tasks.
     """
     weight = F.col("copies") if "copies" in posts.columns else F.lit(1)
     day = F.coalesce(utc_day(from_epoch_millis(F.col("timestamp_ms"))).cast("string"), F.lit(UNKNOWN_DAY))
@@ -61,7 +61,7 @@ def compact_archive(posts: DataFrame, output: str) -> Table:
         .agg(F.first(content).alias("content"), F.sum(weight).alias("copies"))
         .select("post_id", "content.*", "copies")
     )
-    filed = unique.withColumn("post_day", day).hint("rebalance", "post_day")
+    filed = unique.withColumn("post_day", day).repartitionByRange("post_day", "post_id")
     return replace_table(filed, output, partition_by=["post_day"])
 
 

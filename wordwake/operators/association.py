@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordwake.functions.text import distinct_tags, terms
 from wordwake.operators.counts import StopList, place_counts, post_terms
+from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup
 from wordwake.operators.matching import match_keywords
 from wordwake.operators.ranking import TOP, strongest_first, top_items, top_k
@@ -112,9 +113,7 @@ def similar_words(connections: DataFrame, keywords: DataFrame, k: int = TOP) ->
 
     Profiles meet through their shared terms, so words with nothing in common are never compared.
     """
-    profiles = connections.where((F.col("total") > 0) & (F.col("word") != F.col("term"))).select(
-        "word", "term", F.col("total").cast("double").alias("weight")
-    )
+    profiles = weighted_edges(connections).select("word", "term", F.col("total").cast("double").alias("weight"))
     norms = Lookup.stored(profiles.groupBy("word").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm")))
     wanted = Lookup.stored(norms.join(for_words(profiles, keywords), "word"))
     products = (

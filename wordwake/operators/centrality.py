@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup, RepeatedJoin
 from wordwake.workspace import materialize
 
@@ -14,7 +15,7 @@ def pagerank(connections: DataFrame, iterations: int = 20, damping: float = 0.85
     being terms that were never tracked, and only the sum of their scores matters: whatever the
     others leave of 1. So all iterations but the last run on the far smaller graph of those others.
     """
-    weighted = connections.where((F.col("total") > 0) & (F.col("word") != F.col("term")))
+    weighted = weighted_edges(connections)
     node_count = weighted.select(F.explode(F.array("word", "term"))).distinct().count()
     even_share = 1.0 / max(node_count, 1)
     senders = Lookup.stored(weighted.groupBy("word").agg(F.sum("total").alias("outgoing")))

@@ -63,12 +63,14 @@ def parse_raw(messages: DataFrame) -> DataFrame:
         .when(F.col("place_name").isNull() | F.col("country_code").isNull(), "no_place")
     )
     usable = F.col("reject_reason").isNull()
+    # As text, a bare 5.0 would pass for 5.
+    is_fraction = F.schema_of_variant("document.timestamp_ms").startswith("DECIMAL")
     return fields.withColumn("reject_reason", reason).select(
         *messages.drop("payload").columns,
         "reject_reason",
         F.when(usable, F.lower("text")).alias("text"),
         F.when(usable, F.lower(place_label("place_name", "country_code"))).alias("place"),
-        F.when(usable, from_epoch_millis(F.col("timestamp_ms"))).alias("posted_at"),
+        F.when(usable & ~is_fraction, from_epoch_millis(F.col("timestamp_ms"))).alias("posted_at"),
         document_field("id_str"),
         F.try_variant_get("document.delete", "$.status.id_str", "string").alias("deletes"),
     )

@@ -19,8 +19,8 @@ def strongest_first(item: str, strength: Column | str = "total") -> list[Column]
 def top_k(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int = TOP) -> DataFrame:
     """The first `k` rows of each group, with their ``rank`` from 1.
 
-    Spark plans this as a group limit on both sides of the shuffle, so each map task passes on
-    at most `k` rows per group however large the group is.
+    For `k` up to 1000, Spark plans this as a group limit on both sides of the shuffle, so each map task
+    passes on at most `k` rows per group however large the group is.
     """
     rank = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

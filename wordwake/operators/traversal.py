@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordwake.operators.counts import StopList, mention_counts, term_counts
+from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup, RepeatedJoin
 from wordwake.operators.matching import match_keywords
 from wordwake.operators.ranking import TOP, top_items
@@ -50,7 +51,7 @@ def degrees_of_separation(connections: DataFrame, seeds: DataFrame) -> DataFrame
     on the edges between stored words and the dead ends are attached in one last hop. Only the newest
     level is joined with the edges; while it is small enough to broadcast, they are never shuffled.
     """
-    edges = connections.where((F.col("total") > 0) & (F.col("word") != F.col("term"))).select("word", "term")
+    edges = weighted_edges(connections).drop("total")
     passable = Lookup.stored(edges.select(F.col("word").alias("term")).distinct())
     level = Lookup(seeds.select("word", F.lit(0).alias("degree"), F.col("word").alias("origin")))
     reached = level.rows

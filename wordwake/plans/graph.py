@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordwake.operators import centrality, clusters, threads, traversal
+from wordwake.operators import centrality, communities, components, threads, traversal
 from wordwake.plans import shared_sql as sql
 from wordwake.sources.dataset import Dataset
 
@@ -70,7 +70,7 @@ SELECT word, score FROM scores WHERE step = 20
 
 def topic_components(spark: SparkSession, folder: str) -> DataFrame:
     """The stored words, grouped into topics by chains of mutual top-ten connections."""
-    return clusters.topic_components(Dataset(spark, folder)["stored_connections"])
+    return components.topic_components(Dataset(spark, folder)["stored_connections"])
 
 
 TOPIC_COMPONENTS_SQL = f"""{sql.WITH_DEFINITIONS},
@@ -86,7 +86,7 @@ FROM (SELECT word, min(topic) AS topic FROM reach GROUP BY word)
 
 def topic_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The stored words, split into densely connected communities."""
-    return clusters.topic_communities(Dataset(spark, folder)["stored_connections"])
+    return communities.topic_communities(Dataset(spark, folder)["stored_connections"])
 
 
 def reply_cascades(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,6 +92,7 @@ class ExpiringTable:
         """Every run, live or removed, and whether it has ``expired``. Needs `log_removals`."""
         if self.removals is None:
             raise ValueError("this table keeps no log of removals")
+        # Each batch adds one version to both tables, so equal numbers give a consistent pair.
         current = self.manifest()
         pieces = self._runs.read(current.version).unionByName(self.removals.read(current.version))
         return merge_runs(pieces, self._keys, self._ttl).withColumn("expired", self._has_lapsed(current))

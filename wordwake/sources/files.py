@@ -55,8 +55,11 @@ class Folder:
 
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
-        if self.has(new_name) or not self._files.rename(self._locate(name), self._locate(new_name)):
+        if not self.has(new_name) and self._files.rename(self._locate(name), self._locate(new_name)):
+            return
+        if self.has(new_name):
             raise FileExistsError(f"another writer has already created {self / new_name}")
+        raise OSError(f"could not rename {self / name} to {new_name}")
 
     def remove(self, name: str) -> None:
         """Remove a file or folder that the caller made itself."""

@@ -33,15 +33,17 @@ class KeywordRegistry:
 
     def register(self, requests: DataFrame, change: Change | None = None) -> None:
         """Add the words of some requests. Null and blank requests add nothing."""
-        self._entries.upsert(with_ending_reset(request_entries(requests), self.resets()), change)
+        known_resets = self._resets.manifest().version
+        self._entries.upsert(with_ending_reset(request_entries(requests), self._resets.read(known_resets)), change)
+        # A reset from another process may have come in between, too early to see these entries.
+        if self._resets.manifest().version != known_resets:
+            self._close_periods()
 
     def reset(self, resets: DataFrame) -> None:
         """Record some resets and close the periods that were open at their times."""
         self._resets.upsert(resets)
-        if not self.version():
-            return
-        entries = with_ending_reset(self.entries().withColumnRenamed("ended", "ended_before"), self.resets())
-        self._entries.upsert(entries.where(~F.col("ended").eqNullSafe(F.col("ended_before"))))
+        if self.version():
+            self._close_periods()
 
     def version(self) -> int:
         """A number that names the registry's present state, to read the same state again later."""
@@ -66,3 +68,7 @@ class KeywordRegistry:
     def typed_words(self) -> DataFrame:
         """The words that someone has typed since the last reset."""
         return distinct_words(in_force(self.entries()).where("typed"))
+
+    def _close_periods(self) -> None:
+        entries = with_ending_reset(self.entries().withColumnRenamed("ended", "ended_before"), self.resets())
+        self._entries.upsert(entries.where(~F.col("ended").eqNullSafe(F.col("ended_before"))))

@@ -7,6 +7,7 @@ each write goes to a folder of its own, a *part*, and only counts once a small m
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -48,7 +49,7 @@ class Manifest:
 
 
 class Table:
-    """A table with one writer and any number of readers, who always see a complete version.
+    """A table whose readers always see a complete version.
 
     `merge` maps each value column to the aggregate that combines two rows with the same key; all
     other columns form the key. An upsert writes only its own rows and the merging happens on
@@ -107,15 +108,16 @@ class Table:
         """Merge `rows`, which hold each key at most once, into the table."""
         if self._partition_by:
             raise ValueError("a partitioned table can only be replaced")
-        current = self.manifest()
-        if current.holds(change):
+        if self.manifest().holds(change):
             return
-        parts, tier = {**current.parts, self._write(rows): 0}, 0
-        while len(piled := [part for part in parts if parts[part] == tier]) >= PARTS_PER_TIER:
-            tier += 1
-            parts = {part: parts[part] for part in parts if part not in piled}
-            parts[self._write(self._read_parts(piled))] = tier
-        self._commit(current, parts, change, notes)
+        part = self._write(rows)
+        # Upserts give the same result in any order, so one that loses a race for a version takes the next.
+        while True:
+            current = self.manifest()
+            if current.holds(change):
+                return
+            with suppress(FileExistsError):
+                return self._commit(current, self._merge_piled_parts({**current.parts, part: 0}), change, notes)
 
     def recreate(self) -> None:
         """Drop the table, if there is one, and start again with no rows and no memory of past changes."""
@@ -130,6 +132,14 @@ class Table:
             version += 1
         return version
 
+    def _merge_piled_parts(self, parts: dict[str, int]) -> dict[str, int]:
+        tier = 0
+        while len(piled := [part for part in parts if parts[part] == tier]) >= PARTS_PER_TIER:
+            tier += 1
+            parts = {part: parts[part] for part in parts if part not in piled}
+            parts[self._write(self._read_parts(piled))] = tier
+        return parts
+
     def _read_parts(self, parts: list[str], wanted: DataFrame | None = None) -> DataFrame:
         if parts:
             rows = self.spark.read.load([self._data / part for part in parts], self._format, self.schema)

@@ -1,13 +1,15 @@
 """Running a streaming job over stored messages, to backfill its tables or to try out new keywords."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordwake.sources.files import Folder
 from wordwake.sources.topics import FolderTopic, Topic
 from wordwake.streaming.runner import StreamOptions, wait_for
 from wordwake.workspace import new_folder
@@ -33,19 +35,17 @@ def replay(
     stops, so every run after the first resumes from the checkpoint. With `files_per_batch` a span may
     take several batches, which then come in no particular order.
     """
-    spark = messages.sparkSession
-    folder = new_folder(spark, "replay")
-    topic = FolderTopic(f"{folder}/topic", messages.schema.toDDL(), "parquet")
     micros = F.unix_micros(time)
     first, last, count = messages.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros)), F.count("*")).first()
+    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * run // runs)) for run in range(runs + 1)]
     # A span may lie in a few of the input's splits; files of even size give its batch to all cores.
-    files = runs * _FILES_PER_CORE * spark.sparkContext.defaultParallelism
+    files = runs * _FILES_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max(count // files, _FEWEST_ROWS_PER_FILE)
 
-    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * run // runs)) for run in range(runs + 1)]
-    for start, end in pairwise(borders):
-        topic.publish(messages.where((F.col(time) >= start) & (F.col(time) < end)), rows_per_file=rows_per_file)
-        wait_for(job(topic, StreamOptions(f"{folder}/checkpoint", files_per_batch)) or [])
+    with _own_topic(messages) as (topic, checkpoint):
+        for start, end in pairwise(borders):
+            topic.publish(messages.where((F.col(time) >= start) & (F.col(time) < end)), rows_per_file=rows_per_file)
+            wait_for(job(topic, StreamOptions(checkpoint, files_per_batch)) or [])
 
 
 def replay_paced(
@@ -60,14 +60,22 @@ def replay_paced(
     Each of the `receivers` takes in at most `rate` messages a second. By default there is one for every
     `BACKLOG_SECONDS` worth of messages, as an operator would add receivers to clear a long backlog.
     """
-    spark = messages.sparkSession
     receivers = receivers or max(1, math.ceil(messages.count() / (rate * BACKLOG_SECONDS)))
-    files_per_batch = min(receivers, spark.sparkContext.defaultParallelism)
-    folder = new_folder(spark, "replay")
-    topic = FolderTopic(f"{folder}/topic", messages.schema.toDDL(), "parquet")
-    topic.publish(messages, rows_per_file=receivers * rate * seconds // files_per_batch)
-    query = job(topic, StreamOptions(f"{folder}/checkpoint", files_per_batch, f"{seconds} seconds"))
+    files_per_batch = min(receivers, messages.sparkSession.sparkContext.defaultParallelism)
+    with _own_topic(messages) as (topic, checkpoint):
+        topic.publish(messages, rows_per_file=receivers * rate * seconds // files_per_batch)
+        query = job(topic, StreamOptions(checkpoint, files_per_batch, f"{seconds} seconds"))
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+
+@contextmanager
+def _own_topic(messages: DataFrame) -> Iterator[tuple[FolderTopic, str]]:
+    """A new topic and checkpoint in the shared folder. The topic, a whole copy of the input, goes afterwards."""
+    folder = Folder(messages.sparkSession, new_folder(messages.sparkSession, "replay"))
     try:
-        query.processAllAvailable()
+        yield FolderTopic(folder / "topic", messages.schema.toDDL(), "parquet"), folder / "checkpoint"
     finally:
-        query.stop()
+        folder.remove("topic")
