@@ -3,8 +3,11 @@ import shlex
 
 import pytest
 
-from tests.helpers import lines_in, payload
+from tests.helpers import at, flat_posts, frame, lines_in, payload
 from wordwake.cli import main
+from wordwake.sources.registry import KeywordRegistry
+from wordwake.sources.schemas import KEYWORD_REQUESTS
+from wordwake.sources.topics import FolderTopic
 
 
 @pytest.fixture
@@ -42,6 +45,22 @@ def test_from_typing_a_word_to_its_report_and_a_reset(run, tmp_path):
     run("reset --registry ~/registry")
     assert run("typed-words --registry ~/registry") == ""
     assert "oslo, no" in run("top --counts ~/counts rain")
+    run("clear-counts --counts ~/counts")
+    assert "oslo, no" not in run("top --counts ~/counts rain")
+
+
+def test_counts_are_rebuilt_from_a_subset_and_expanded_hop_by_hop(spark, run, tmp_path):
+    KeywordRegistry(spark, f"{tmp_path}/registry").register(frame(spark, KEYWORD_REQUESTS, [(1, at(0), False, "rain")]))
+    FolderTopic(f"{tmp_path}/flat").publish(flat_posts(spark, [(0, "rain wind", "Oslo"), (0, "rain hail", "Rome")]))
+    run("subset --posts ~/flat --output parquet:~/windy wind")
+    run("rebuild --posts parquet:~/windy --registry ~/registry --counts ~/counts")
+    run("expand --counts ~/counts --registry ~/registry --requests ~/requests --hops 1")
+    assert [json.loads(line)["words"] for line in lines_in(f"{tmp_path}/requests")] == ["wind"]
+
+
+def test_a_mistyped_counts_folder_is_an_error(run):
+    with pytest.raises(FileNotFoundError):
+        run("top --counts ~/nothing-here rain")
 
 
 def test_a_ready_made_query_can_be_saved(spark, run, tmp_path, data_dir):

@@ -52,6 +52,11 @@ def test_terms_count_posts_and_ties_go_to_the_later_term(rain, stop):
     assert ranking == [(1, "rain", 3), (2, "wind", 2), (3, "#storm", 2), (4, "rain,", 1), (5, "city", 1)]
 
 
+def test_counts_of_any_split_merge_to_the_counts_of_the_whole(rain, stop):
+    first, rest = (counts.term_counts(rain.where(part), stop) for part in ("message_id = 2", "message_id <> 2"))
+    assert rows(counts.merge_counts(first, rest, ["word", "term"])) == rows(counts.term_counts(rain, stop))
+
+
 def test_self_pairs_can_be_left_out(rain, stop):
     terms = rows(counts.term_counts(rain, stop, include_self=False), "term")
     assert terms == [("#storm",), ("city",), ("rain,",), ("wind",)]

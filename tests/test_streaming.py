@@ -201,10 +201,11 @@ def test_words_are_added_at_the_first_midnight_even_after_a_silent_day(spark, fl
     assert rows(registry.tracked_words()) == []
 
     flat.publish(flat_posts(spark, [(2 * DAY, "wind farm", None), (2 * DAY, "rain hail", None)]))
-    with crash_before_commit_of("seed_connections"):
+    with crash_before_commit_of("seed_counts"):
         wait_for(expansion.start(flat, options))
     wait_for(expansion.start(flat, options))
     assert rows(expansion.added_words()) == [("wind", at(DAY), 1, 2)]
+    assert rows(expansion.connections().where("word = 'wind'"), "term") == [("farm",), ("wind",)]
 
 
 def test_an_alert_is_raised_once_while_its_hour_goes_on(spark, flat, options, rain, output):

@@ -108,6 +108,11 @@ def track_clean(spark: SparkSession, args: Namespace) -> None:
     wait_for(tracking.track_clean(spark, source, _stream_options(args), registry=registry, stop=stop, tables=tables))
 
 
+def clear_counts(spark: SparkSession, args: Namespace) -> None:
+    """Empty both count tables. The keywords stay."""
+    open_counts(spark, args.counts).recreate()
+
+
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Drop the lasting count tables and refill them for the tracked words from stored flat posts."""
     posts, words = open_topic(args.posts, FLAT_POSTS).read(spark), KeywordRegistry(spark, args.registry).tracked_words()
@@ -191,6 +196,7 @@ _COMMANDS = {
     expand: "--counts --registry --requests --top --hops",
     track_raw: f"--feed --registry --counts {_STREAMING}",
     track_clean: f"--posts --registry --counts --stop-list --ttl {_STREAMING}",
+    clear_counts: "--counts",
     rebuild: "--posts --registry --counts --stop-list",
     chain: "--feed --registry --output --stop-list --checkpoint --intake-cap",
     top: "--counts --top word",

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.functions.text import distinct_tags, terms
-from wordwake.operators.counts import StopList, place_counts, post_terms
+from wordwake.functions.text import distinct_tags
+from wordwake.operators.counts import EVERY_POST, StopList, place_counts, post_terms, term_counts
 from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup
 from wordwake.operators.matching import match_keywords
@@ -19,15 +19,9 @@ _SIMILARITY_DECIMALS = 9
 def connection_lift(posts: DataFrame, keywords: DataFrame, stop: StopList, min_together: int = 5) -> DataFrame:
     """How many times more often a keyword and a term are together than chance would have it."""
     texts = posts.select("text").dropna()
-    # No term is empty, so counting an empty one with every post gives the keyword's posts in the same pass.
-    pairs = match_keywords(texts, keywords).select("word", F.explode(F.array_append(terms("text"), "")).alias("term"))
-    frequent = materialize(
-        stop.remove_from(pairs)
-        .groupBy("word", "term")
-        .agg(F.count("*").alias("together"))
-        .where(F.col("together") >= min_together)
-    )
-    word_posts = frequent.where(F.col("term") == "").select("word", F.col("together").alias("word_posts"))
+    pairs = term_counts(match_keywords(texts, keywords), stop, mark_posts=True).withColumnRenamed("total", "together")
+    frequent = materialize(pairs.where(F.col("together") >= min_together))
+    word_posts = frequent.where(F.col("term") == EVERY_POST).select("word", F.col("together").alias("word_posts"))
     term_posts = post_terms(texts, stop).groupBy("term").agg(F.count("*").alias("term_posts"))
     lift = _over_chance("together", "word_posts", "term_posts", texts)
     # A term has one pair per keyword at most, so only the join on the keyword can be skewed.

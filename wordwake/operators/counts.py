@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from wordwake.functions.text import counted_hashtags, terms, trim_space
 from wordwake.operators.joins import Lookup
 
+# No real term is empty. Counting this one with every post gives a keyword's posts in the same pass as its terms.
+EVERY_POST = ""
+
 
 def list_entries(lines: DataFrame) -> DataFrame:
     """The trimmed, non-empty ``line`` values of a word list, as ``word``. There is no comment syntax."""
@@ -22,23 +25,34 @@ class StopList:
     """Words that are never counted as terms. They are compared exactly, so ``the,`` is not ``the``."""
 
     def __init__(self, words: DataFrame):
-        self._terms = Lookup(words.select(F.col("word").alias("term")))
+        self._terms = Lookup(words.where(F.col("word") != EVERY_POST)).select(term="word")
 
     def remove_from(self, rows: DataFrame) -> DataFrame:
         """The rows whose ``term`` is not a stop word."""
         return self._terms.join(rows, "term", "left_anti").select(*rows.columns)
 
 
-def post_terms(posts: DataFrame, stop: StopList) -> DataFrame:
-    """Each row once per distinct non-stop ``term`` of its text."""
-    return stop.remove_from(posts.withColumn("term", F.explode(terms("text"))).drop("text"))
+def split_ahead(posts: DataFrame) -> DataFrame:
+    """Split each post into terms before it is matched, where `post_terms` would split each match.
+
+    That pays when there are so many keywords that the average post matches several.
+    """
+    return posts.withColumn("_terms", terms("text"))
+
+
+def post_terms(posts: DataFrame, stop: StopList, mark_posts: bool = False) -> DataFrame:
+    """Each row once per distinct non-stop ``term`` of its text, and with `mark_posts` once as `EVERY_POST`."""
+    found = F.col("_terms") if "_terms" in posts.columns else terms("text")
+    # An inner explode of a column would make Spark split the text again, to filter out empty lists.
+    term = F.explode_outer(F.array_append(found, EVERY_POST) if mark_posts else found)
+    return stop.remove_from(posts.withColumn("term", term).drop("text", "_terms").dropna(subset="term"))
 
 
 def term_counts(
-    matches: DataFrame, stop: StopList, by: Sequence[str] = (), include_self: bool = True
+    matches: DataFrame, stop: StopList, by: Sequence[str] = (), include_self: bool = True, mark_posts: bool = False
 ) -> DataFrame:
     """The number of posts that hold each word together with each term: ``word, term, total``."""
-    counts = _totals(post_terms(matches.select(*by, "word", "text"), stop), [*by, "word", "term"])
+    counts = _totals(post_terms(matches, stop, mark_posts), [*by, "word", "term"])
     return counts if include_self else counts.where(F.col("term") != F.lower("word"))
 
 
@@ -68,6 +82,12 @@ def mention_counts(matches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return matches.groupBy("word", *by).agg(F.count("*").alias("posts"))
 
 
+def merge_counts(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a batch's counts to the stored ones and insert its new keys. Null and missing counts are 0."""
+    rows = stored.unionByName(batch, allowMissingColumns=True)
+    return rows.groupBy(*keys).agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in rows.drop(*keys).columns])
+
+
 def count_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Compare two states of a growing count table: each key's ``total``, ``added`` and ``change``."""
     earlier = before.select(*keys, F.zeroifnull("total").alias("_before"))

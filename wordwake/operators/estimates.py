@@ -55,15 +55,11 @@ def heavy_connections(
     long those posts are, so it is checked per keyword, and one that misses it is counted exactly.
     """
     capacity = int(slots * _SKETCH_LOAD)
-    pairs = (
-        match_keywords(posts.select("text"), keywords)
-        .select("word", terms("text").alias("terms"))
-        .select("word", (1 / F.greatest(F.size("terms"), F.lit(1))).alias("share"), "terms")
-        .withColumn("term", F.explode_outer("terms"))
-        .dropna(subset="term")
-    )
+    split = match_keywords(posts.select("text"), keywords).select("word", terms("text").alias("terms"))
+    # A post's shares add up to 1 before its stop words are taken out.
+    share = F.try_divide(F.lit(1), F.size("terms")).alias("share")
     sketched = (
-        stop.remove_from(pairs)
+        stop.remove_from(split.select("word", share, F.explode_outer("terms").alias("term")).dropna())
         .groupBy("word")
         .agg(
             F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(capacity)).alias("heaviest"),

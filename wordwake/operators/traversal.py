@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.operators.counts import StopList, mention_counts, term_counts
+from wordwake.operators.counts import StopList, mention_counts, split_ahead, term_counts
 from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup, RepeatedJoin
 from wordwake.operators.matching import match_keywords
@@ -37,7 +37,7 @@ def frontiers(
 
 def snowball(posts: DataFrame, seeds: DataFrame, stop: StopList, hops: int = 3, k: int = TOP) -> DataFrame:
     """Grow a keyword set by counting each hop's new words over all the posts: ``word, degree, posts``."""
-    texts = posts.select("text")
+    texts = split_ahead(posts.select("text"))
     found = frontiers(seeds, lambda words: term_counts(match_keywords(texts, words), stop), hops, k)
     words = reduce(DataFrame.unionByName, found)
     mentions = mention_counts(match_keywords(texts, words.select("word")))

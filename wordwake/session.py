@@ -7,12 +7,15 @@ from pyspark.sql import SparkSession
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression adds a good part of a second to each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy default, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Never-expiring totals outgrow the heap, so streaming state lives on disk.
@@ -22,6 +25,11 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Without `master`, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("wordwake").config(map=DEFAULT_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. The master and SQL settings given to ``spark-submit`` are kept."""
+    builder = SparkSession.builder.appName("wordwake").config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in _SQL_DEFAULTS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark

@@ -23,6 +23,8 @@ class CountTables:
     """Never-expiring totals. `period` declares a leading key column, for tables that are time series."""
 
     def __init__(self, spark: SparkSession, path: str, period: str | None = None):
+        if _holds_expiring_counts(spark, path):
+            raise ValueError(f"{path} holds expiring counts; lasting ones need a folder of their own")
         lead = f"{period}, " if period else ""
         self.connections = totals_table(spark, f"{path}/connections", lead + schemas.CONNECTIONS)
         self.places = totals_table(spark, f"{path}/places", lead + schemas.PLACES)
@@ -97,6 +99,12 @@ class ExpiringTable:
         pieces = self._runs.read(current.version).unionByName(self.removals.read(current.version))
         return merge_runs(pieces, self._keys, self._ttl).withColumn("expired", self._has_lapsed(current))
 
+    def recreate(self) -> None:
+        """Drop the totals, the log of removals and the clock."""
+        if self.removals is not None:
+            self.removals.recreate()
+        self._runs.recreate()
+
     def _has_lapsed(self, version: Manifest) -> Column:
         """Whether a run had lapsed when a version was written, by the writer's clock and time-to-live."""
         clock = F.timestamp_micros(F.lit(version.notes.get("clock", 0)))
@@ -114,8 +122,18 @@ class ExpiringCountTables:
         """The live rows of both tables as ``kind, word, item, total, last_seen``."""
         return stack_kinds(self.connections.read(), self.places.read())
 
+    def recreate(self) -> None:
+        """Drop both tables, whether or not they exist, and leave them empty and readable."""
+        self.connections.recreate()
+        self.places.recreate()
+
 
 def open_counts(spark: SparkSession, path: str) -> CountTables | ExpiringCountTables:
-    """The count tables at `path`, for reading, whichever kind of job fills them."""
-    expiring = Folder(spark, path).has("connections/live")
-    return ExpiringCountTables(spark, path) if expiring else CountTables(spark, path)
+    """The existing count tables at `path`, whichever kind of job fills them."""
+    if not Folder(spark, path).has("connections"):
+        raise FileNotFoundError(f"no job has written count tables to {path}")
+    return ExpiringCountTables(spark, path) if _holds_expiring_counts(spark, path) else CountTables(spark, path)
+
+
+def _holds_expiring_counts(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).has("connections/live")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwake.functions.times import DAY, add_seconds, floor_time
-from wordwake.operators.counts import StopList, mention_counts, term_counts
+from wordwake.operators.counts import EVERY_POST, StopList, split_ahead, term_counts
 from wordwake.operators.keywords import automatic_requests
 from wordwake.operators.matching import Matcher, match_tracked
 from wordwake.operators.ranking import TOP, strongest_first, top_k
@@ -37,9 +37,9 @@ class AutoExpansion:
         spark = seeds.sparkSession
         self._seeds, self._stop, self._registry, self._k = seeds, stop, registry, k
         self._seed_matcher = Matcher.of(seeds)
-        self.seed_connections = totals_table(spark, f"{output}/seed_connections", schemas.CONNECTIONS)
-        self.added_connections = totals_table(spark, f"{output}/added_connections", schemas.CONNECTIONS)
-        self.added_posts = totals_table(spark, f"{output}/added_posts", "word string, posts bigint", ["posts"])
+        self._seed_counts = totals_table(spark, f"{output}/seed_counts", schemas.CONNECTIONS)
+        # This table also holds each word's number of posts, under the term EVERY_POST.
+        self._added_counts = totals_table(spark, f"{output}/added_counts", schemas.CONNECTIONS)
 
     def start(self, posts: Topic, options: StreamOptions) -> StreamingQuery:
         """Follow a topic of flat posts."""
@@ -48,12 +48,24 @@ class AutoExpansion:
     def added_words(self) -> DataFrame:
         """Each added word with ``added_at``, its ``posts`` since then and their distinct ``connections``."""
         words = self._added_periods().groupBy("word").agg(F.min("valid_from").alias("added_at"))
-        breadth = self.added_connections.read().groupBy("word").agg(F.count("*").alias("connections"))
-        return words.join(self.added_posts.read(), "word", "left").join(breadth, "word", "left").fillna(0)
+        is_post_count = F.col("term") == EVERY_POST
+        summary = (
+            self._added_counts.read()
+            .groupBy("word")
+            .agg(
+                F.sum(F.when(is_post_count, F.col("total"))).alias("posts"),
+                F.count_if(~is_post_count).alias("connections"),
+            )
+        )
+        return words.join(summary, "word", "left").fillna(0)
+
+    def connections(self) -> DataFrame:
+        """``word, term, total`` for the seeds and the added words."""
+        return self._seed_counts.read().union(self._added_counts.read().where(F.col("term") != EVERY_POST))
 
     def _count(self, batch: DataFrame, change: Change) -> None:
         # The seeds' counts are written last, so a retry still finds them as they were before this batch.
-        counted = self.seed_connections.manifest()
+        counted = self._seed_counts.manifest()
         if counted.holds(change):
             return
         day_end = F.unix_seconds(add_seconds(floor_time("arrived_at", DAY), DAY)).alias("day_end")
@@ -62,15 +74,14 @@ class AutoExpansion:
         with cached(term_counts(self._seed_matcher.matches(posts), self._stop, by=["day_end"])) as daily:
             if passed := day_ends[:-1]:
                 self._registry.register(self._new_requests(daily, passed), change)
-            with cached(match_tracked(posts, self._added_periods()).select("word", "text")) as matches:
-                self.added_connections.upsert(term_counts(matches, self._stop), change)
-                self.added_posts.upsert(mention_counts(matches), change)
+            matches = match_tracked(split_ahead(posts), self._added_periods())
+            self._added_counts.upsert(term_counts(matches, self._stop, mark_posts=True), change)
             totals = daily.groupBy("word", "term").agg(F.sum("total").alias("total"))
-            self.seed_connections.upsert(totals, change, open_day=day_ends[-1:])
+            self._seed_counts.upsert(totals, change, open_day=day_ends[-1:])
 
     def _new_requests(self, daily: DataFrame, midnights: list[int]) -> DataFrame:
         """Request each seed's top terms at each midnight. A day without posts changes no ranking."""
-        so_far = daily.unionByName(self.seed_connections.read(), allowMissingColumns=True)
+        so_far = daily.unionByName(self._seed_counts.read(), allowMissingColumns=True)
         standings = (
             so_far.withColumn("midnight", F.explode(F.lit(midnights)))
             .where(F.col("day_end").isNull() | (F.col("day_end") <= F.col("midnight")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwake.operators.counts import StopList, place_counts, place_mentions, post_terms
+from wordwake.operators.counts import StopList, merge_counts, place_counts, place_mentions, post_terms
 from wordwake.operators.matching import Matcher, match_keywords
 from wordwake.operators.posts import parse_raw, usable_posts
 from wordwake.sources import schemas
@@ -90,9 +90,5 @@ class RetractingCounts:
             .join(known.union(new_notices), "id_str", "left_semi")
             .unionByName(self._ledger.rows_for(new_notices))
         )
-        return (
-            mentions.withColumn("deleted", F.lit(0))
-            .unionByName(withdrawn.withColumns({"total": -F.col("total"), "deleted": F.col("total")}))
-            .groupBy("word", "place")
-            .agg(F.sum("total").alias("total"), F.sum("deleted").alias("deleted"))
-        )
+        moved = withdrawn.withColumns({"total": -F.col("total"), "deleted": F.col("total")})
+        return merge_counts(mentions.drop("id_str"), moved.drop("id_str"), ["word", "place"])
