@@ -42,7 +42,7 @@ def test_counting_takes_one_shuffle_and_reads_only_the_text(plan_of):
 def test_matching_needs_no_shuffle_and_tokenizes_once(plan_of):
     text = plan_of("match_tracked_keywords")
     assert count_nodes(text, "Exchange") == 0
-    assert text.count("regexp_extract_all(lower(text") == 1
+    assert text.count("array_distinct(CASE WHEN (octet_length(text") == 1
 
 
 def test_a_payload_is_decoded_once(plan_of):

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -16,8 +17,8 @@ from wordwake.sources.topics import FolderTopic
 from wordwake.streaming import feed, totals, tracking, windows
 from wordwake.streaming.chain import ReportChain
 from wordwake.streaming.keywords import AutoExpansion
-from wordwake.streaming.replay import replay_paced
-from wordwake.streaming.runner import StreamOptions, wait_for
+from wordwake.streaming.replay import replay, replay_paced
+from wordwake.streaming.runner import StreamOptions, start_batches, wait_for
 
 HOUR, DAY = 3600, 86_400
 
@@ -118,6 +119,7 @@ def test_a_key_lapses_with_one_notice_when_any_post_moves_the_clock(spark, flat,
     flat.publish(flat_posts(spark, [(0, "rain", "Oslo"), (1199, "rain", "Oslo")]))
     wait_for(run())
     assert (rows(places.read()), rows(places.removals.read())) == ([("rain", "oslo", 2, at(1199))], [])
+    assert (places.read(now=at(2398)).count(), places.read(now=at(2399)).count()) == (1, 0)
 
     flat.publish(flat_posts(spark, [(2399, "sun", None)]))
     with crash_before_commit_of("live"):
@@ -228,6 +230,19 @@ def test_untimely_posts_are_set_aside_with_their_reason(spark, flat, options, ra
     assert rows(windows.mention_table(spark, output).read()) == [(at(n), "rain", 1) for n in (-900, -600, -300, 0)]
 
 
+def test_a_replay_delivers_every_message_once_in_order_and_removes_its_copy(spark):
+    posts = flat_posts(spark, [(time, "rain", None) for time in (299.9, 0, 99.9, 200, 0)])
+    batches, topics = [], set()
+
+    def job(topic, options):
+        topics.add(topic.path)
+        return start_batches(topic.stream(spark), lambda batch, _: batches.append(rows(batch, "message_id")), options)
+
+    replay(posts, job, runs=3)
+    assert batches == [[(2,), (3,), (5,)], [], [(1,), (4,)]]
+    assert not any(Path(path).exists() for path in topics)
+
+
 def test_paced_batches_respect_the_cap_and_lose_nothing(spark, rain, output):
     job = partial(windows.batch_counts, spark, keywords=rain, output=output)
     replay_paced(messages(spark, [payload("rain #storm")] * 10).coalesce(1), job, seconds=1, rate=4)

@@ -1,3 +1,5 @@
+from itertools import product
+
 import pytest
 import regex
 from hypothesis import given, settings
@@ -34,6 +36,12 @@ def test_text_is_taken_apart_as_plain_python_would(spark, texts):
         assert found["trim_space"] == value.strip()
 
 
+@pytest.mark.parametrize("ending", ["", " é"], ids=["ascii", "unicode"])
+def test_every_short_mix_of_letters_digits_and_marks_is_tokenized_by_the_rule(spark, ending):
+    texts = ["".join(characters) + ending for characters in product("A1_.:, ", repeat=5)]
+    assert list(map(frozenset, apply(spark, text.tokens, texts))) == list(map(brute_force.tokens, texts))
+
+
 def test_terms_keep_punctuation_and_tokens_do_not(spark):
     post = ["Rain rain, #RAIN rain", None]
     assert apply(spark, text.terms, post) == [["rain", "rain,", "#rain"], None]
@@ -59,7 +67,7 @@ def test_place_labels_lose_non_ascii_letters_and_keep_nulls(spark):
 
 @pytest.mark.parametrize("word", ["x" * 200_000, "a.b" * 60_000, "a1_" * 60_000], ids=["plain", "dotted", "mixed"])
 def test_a_huge_word_is_tokenized_whole(spark, word):
-    assert apply(spark, text.tokens, [word]) == [[word]]
+    assert apply(spark, text.tokens, [word, f"é{word}"]) == [[word], [f"é{word}"]]
     pieces = {word[start : start + 255] for start in range(0, len(word), 255)}
     assert set(apply(spark, boundary_tokens, [word])[0]) == pieces
 

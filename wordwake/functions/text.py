@@ -18,6 +18,8 @@ _SPACE_CHARACTERS = "".join(chr(code) for code in range(0x3001) if chr(code).iss
 
 # The groups repeat possessively: a backtracking group overflows the JVM stack on a very long word.
 _TOKEN = r"(?:\pL+(?:['’.:]\pL+)*+|\pN+(?:['’.,;]\pN+)*+|_+)++"
+# The same rule for lower-cased ASCII text, which is most text, without the cost of Unicode classes.
+_ASCII_TOKEN = r"\w+(?:['.:,;](?:(?<=[a-z]['.:])(?=[a-z])|(?<=\d['.,;])(?=\d))\w+)*+"
 
 # What a post with a dangling "#" is counted under, in place of its tags.
 NO_HASHTAGS = "nohashtags"
@@ -38,7 +40,8 @@ def tokens(text: Column | str) -> Column:
 
     A run carries on across one inner mark, so ``rain's``, ``x.co`` and ``3,5`` are one token each.
     """
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TOKEN), 0))
+    in_ascii, in_unicode = (F.regexp_extract_all(F.lower(text), F.lit(rule), 0) for rule in (_ASCII_TOKEN, _TOKEN))
+    return F.array_distinct(F.when(_is_ascii(text), in_ascii).otherwise(in_unicode))
 
 
 def hashtags(text: Column | str) -> Column:
@@ -64,8 +67,7 @@ def distinct_tags(tags: Column | str) -> Column:
 def ascii_only(text: Column | str) -> Column:
     """The text with its non-ASCII characters deleted, not transliterated: ``São`` becomes ``So``."""
     text = F.col(text) if isinstance(text, str) else text
-    already_ascii = F.octet_length(text) == F.length(text)
-    return F.when(already_ascii, text).otherwise(F.regexp_replace(text, r"[^\x00-\x7F]+", ""))
+    return F.when(_is_ascii(text), text).otherwise(F.regexp_replace(text, r"[^\x00-\x7F]+", ""))
 
 
 def trim_space(text: Column | str) -> Column:
@@ -76,3 +78,7 @@ def trim_space(text: Column | str) -> Column:
 def place_label(name: Column | str, country_code: Column | str) -> Column:
     """The ASCII label ``Name, CC`` under which a place is counted; null if either part is null."""
     return ascii_only(F.concat(name, F.lit(", "), country_code))
+
+
+def _is_ascii(text: Column | str) -> Column:
+    return F.octet_length(text) == F.length(text)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wordwake.functions.times import MICROS, add_seconds, ceil_time
 
+# How long a count outlives its last write.
 COUNT_TTL_SECONDS = 1200
 
 

@@ -13,6 +13,7 @@ from wordwake.operators.expiry import runs
 from wordwake.operators.matching import is_within, match_keywords, match_tracked
 from wordwake.operators.ranking import rank_all
 
+# How long a word is tracked after it was last entered, where words lapse by themselves.
 KEYWORD_TTL_SECONDS = 600
 
 

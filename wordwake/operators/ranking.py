@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordwake.operators.joins import Lookup
 from wordwake.workspace import materialize
 
+# How many items a keyword's charts and leaderboards show.
 TOP = 10
 
 

@@ -19,6 +19,7 @@ from wordwake.sources.dataset import Dataset
 from wordwake.sources.tables import replace_table
 from wordwake.workspace import new_folder
 
+# The default "now" of the queries on stored counts: the midnight that closes the sample datasets.
 MERGE_INSTANT = datetime(2024, 3, 2, tzinfo=timezone.utc)
 
 

@@ -15,6 +15,7 @@ from wordwake.streaming import feed
 from wordwake.streaming.replay import replay
 from wordwake.workspace import new_folder
 
+# The default topic of `extract_topic_subset`.
 SUBSET_WORDS = ("rain", "Goal", "#vote")
 
 

@@ -8,6 +8,7 @@ from wordwake.learning import classifiers, forecast, topics, vectors
 from wordwake.sources.dataset import Dataset
 from wordwake.workspace import new_folder
 
+# By default, the last day of the sample datasets is held out.
 TRAINING_CUTOFF = datetime(2024, 3, 1, tzinfo=timezone.utc)
 
 

@@ -1,6 +1,7 @@
 """The two tables that every counting job fills: connections and places per keyword."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,13 @@ class ExpiringTable:
             self.removals.upsert(runs.where(gone), change)
             self._runs.replace(runs.where(~gone), change, **notes)
 
-    def read(self) -> DataFrame:
-        """The live totals: ``word, <item>, total, last_seen``."""
+    def read(self, now: datetime | None = None) -> DataFrame:
+        """The live totals: ``word, <item>, total, last_seen``.
+
+        The table's clock stands still while no posts arrive. With `now`, keys lapse meanwhile too.
+        """
         current = self.manifest()
-        live = self._runs.read(current.version).where(~self._has_lapsed(current))
+        live = self._runs.read(current.version).where(~self._has_lapsed(current, now))
         return live.select(*self._keys, "total", "last_seen")
 
     def history(self) -> DataFrame:
@@ -105,9 +109,9 @@ class ExpiringTable:
             self.removals.recreate()
         self._runs.recreate()
 
-    def _has_lapsed(self, version: Manifest) -> Column:
-        """Whether a run had lapsed when a version was written, by the writer's clock and time-to-live."""
-        clock = F.timestamp_micros(F.lit(version.notes.get("clock", 0)))
+    def _has_lapsed(self, version: Manifest, now: datetime | None = None) -> Column:
+        """Whether a run has lapsed, by the writer's time-to-live and the later of its clock and `now`."""
+        clock = F.greatest(F.timestamp_micros(F.lit(version.notes.get("clock", 0))), F.lit(now))
         return has_lapsed("last_seen", clock, version.notes.get("ttl", self._ttl))
 
 

@@ -137,7 +137,8 @@ class Table:
         while len(piled := [part for part in parts if parts[part] == tier]) >= PARTS_PER_TIER:
             tier += 1
             parts = {part: parts[part] for part in parts if part not in piled}
-            parts[self._write(self._read_parts(piled))] = tier
+            # Sorted files let a lookup by the first column skip most row groups.
+            parts[self._write(self._read_parts(piled).sortWithinPartitions(self.schema.names[0]))] = tier
         return parts
 
     def _read_parts(self, parts: list[str], wanted: DataFrame | None = None) -> DataFrame:

@@ -16,8 +16,10 @@ from wordwake.workspace import new_folder
 
 StreamingJob = Callable[[Topic, StreamOptions], StreamingQuery | Sequence[StreamingQuery] | None]
 
+# A paced replay adds receivers until it can clear its messages in about this long.
 BACKLOG_SECONDS = 40
 
+_MOST_ROWS_PER_CORE = 2_000_000
 _FILES_PER_CORE = 2
 _FEWEST_ROWS_PER_FILE = 6000
 
@@ -29,22 +31,29 @@ def replay(
     time: str = "arrived_at",
     files_per_batch: int | None = None,
 ) -> None:
-    """Pass the messages, unchanged, through a job in `runs` consecutive spans of their arrival time.
+    """Pass the messages, unchanged, through a job in at least `runs` consecutive spans of their arrival time.
 
-    Each span is published to a topic of the replay's own. The job is then started, catches up and
-    stops, so every run after the first resumes from the checkpoint. With `files_per_batch` a span may
-    take several batches, which then come in no particular order.
+    The spans are written in one pass and then appear one by one in a topic of the replay's own. Each time,
+    the job is started, catches up and stops, so every run after the first resumes from the checkpoint. A large
+    table gets more spans. With `files_per_batch` a span may take several batches, in no particular order.
     """
-    micros = F.unix_micros(time)
-    first, last, count = messages.agg(F.zeroifnull(F.min(micros)), F.zeroifnull(F.max(micros)), F.count("*")).first()
-    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * run // runs)) for run in range(runs + 1)]
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    second = F.unix_seconds(time)
+    first, last, count = messages.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second)), F.count("*")).first()
+    runs = max(runs, math.ceil(count / (cores * _MOST_ROWS_PER_CORE)))
+    spans = messages.withColumn("span", F.floor((second - first) * runs / (last + 1 - first)))
     # A span may lie in a few of the input's splits; files of even size give its batch to all cores.
-    files = runs * _FILES_PER_CORE * messages.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max(count // files, _FEWEST_ROWS_PER_FILE)
+    rows_per_file = max(count // (runs * cores * _FILES_PER_CORE), _FEWEST_ROWS_PER_FILE)
 
     with _own_topic(messages) as (topic, checkpoint):
-        for start, end in pairwise(borders):
-            topic.publish(messages.where((F.col(time) >= start) & (F.col(time) < end)), rows_per_file=rows_per_file)
+        folder = Folder(messages.sparkSession, topic.path)
+        # Readers skip names that start with an underscore.
+        spans.write.option("maxRecordsPerFile", rows_per_file).parquet(folder / "_waiting", partitionBy="span")
+        for run in range(runs):
+            if folder.has(waiting := f"_waiting/span={run}"):
+                folder.rename(waiting, f"span-{run}")
+            else:
+                topic.publish(messages.limit(0))
             wait_for(job(topic, StreamOptions(checkpoint, files_per_batch)) or [])
 
 
