@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup, RepeatedJoin
-from wordwake.workspace import materialize
+from wordwake.workspace import checkpoint, materialize
 
 
 def pagerank(connections: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -23,15 +23,16 @@ def pagerank(connections: DataFrame, iterations: int = 20, damping: float = 0.85
     # A loop that carries nothing keeps a sender in the result even if no edge leads to it.
     edges = edges.union(senders.rows.select("word", "word", F.lit(0.0)))
 
+    passed_on = damping * F.sum(F.col("score") * F.col("share"))
+    spread_evenly = even_share * (1 - damping * F.sum("score"))
+
     def next_scores(flows: DataFrame, scores: DataFrame) -> DataFrame:
-        spread_evenly = 1 - damping * scores.agg(F.sum("score")).scalar()
-        received = flows.groupBy("term").agg(F.sum(F.col("score") * F.col("share")).alias("received"))
-        score = spread_evenly * even_share + damping * F.col("received")
-        return received.select(F.col("term").alias("word"), score.alias("score"))
+        received = flows.groupBy(F.col("term").alias("word")).agg(passed_on.alias("received"))
+        return received.select("word", (scores.agg(spread_evenly).scalar() + F.col("received")).alias("score"))
 
     scores = senders.bounding(senders.rows.select("word", F.lit(even_share).alias("score")))
     between_senders = materialize(senders.select(term="word").join(edges, "term", "left_semi"))
     with RepeatedJoin(between_senders, "word") as inner_edges:
         for _ in range(iterations - 1):
-            scores = senders.bounding(materialize(next_scores(inner_edges.join(scores), scores.rows)))
+            scores = senders.bounding(checkpoint(next_scores(inner_edges.join(scores), scores.rows)))
     return next_scores(scores.join(edges, "word"), scores.rows)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from wordwake.workspace import materialize
+from wordwake.workspace import checkpoint
 
 BROADCAST_BYTES_SETTING = "spark.wordwake.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.wordwake.hotKeyRows"
@@ -32,7 +32,7 @@ class Lookup:
     @classmethod
     def stored(cls, rows: DataFrame) -> "Lookup":
         """A lookup over rows that are too costly to compute once for measuring and again for joining."""
-        return cls(materialize(rows))
+        return cls(checkpoint(rows))
 
     def bounding(self, rows: DataFrame) -> "Lookup":
         """A lookup over rows that are no more and no wider than these, so need no measuring."""

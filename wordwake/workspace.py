@@ -17,9 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="wordwake-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wordwake-"))
+        folder = context.getCheckpointDir()
     return folder
 
 
@@ -28,11 +27,20 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/wordwake/{purpose}-{uuid.uuid4().hex}"
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and cut their lineage, through the shared folder. Suits the state of a loop."""
+    context = rows.sparkSession.sparkContext
+    folder = shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute the rows now and read them back from the shared folder, which cuts their lineage.
+    """Like `checkpoint`, but as a Parquet table.
 
-    A written table also gives the optimizer true sizes, where the estimates that a checkpoint
-    inherits would multiply with every join of an iterative job.
+    That takes a little longer to set up. In return it is compact, can be read column by column, and gives
+    the optimizer true sizes, where the estimates that a checkpoint inherits multiply with every join.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "step")
