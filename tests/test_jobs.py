@@ -1,6 +1,8 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
+
 from tests.helpers import at, flat_posts, frame, lines_in, millis, payload, rows, stop_list, word_frame
 from wordwake.jobs import archives, counts, keywords
 from wordwake.sources import schemas
@@ -50,6 +52,14 @@ def test_an_expiring_batch_drops_lapsed_rows_first_and_is_merged_once(spark, tmp
     assert rows(table.read()) == [("rain", "lapsed", 1, at(1200)), ("rain", "live", 6, at(1200))]
 
 
+def test_ranked_views_are_stored_in_order_of_word_and_rank(spark, tmp_path):
+    totals = [(word, f"t{n}", n % 3) for n in range(20) for word in ("wind", "rain", "goal")]
+    (location,) = counts.write_ranked_view(frame(spark, schemas.CONNECTIONS, totals), "term", str(tmp_path)).locations()
+    files = [pq.read_table(file) for file in Path(location).glob("*.parquet")]
+    assert sum(map(len, files)) == 60
+    assert all(file == file.sort_by([("word", "ascending"), ("rank", "ascending")]) for file in files)
+
+
 def test_a_reset_closes_periods_and_clears_the_typed_list_even_if_it_is_recorded_late(spark, tmp_path):
     registry = KeywordRegistry(spark, str(tmp_path))
     requests = [(1, at(0), True, "old rain"), (2, at(20), True, "wind rain"), (3, at(30), False, "storm")]

@@ -1,6 +1,7 @@
 """The plan shapes and hot-key handling that the jobs rely on at scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,13 @@ def test_a_hot_key_is_spread_over_tasks(spark, skewed):
             assert max(sizes) < 7_500
 
 
+def test_a_repeated_join_shuffles_its_large_side_only_once(spark, skewed):
+    with settings(spark, NO_BROADCAST), RepeatedJoin(skewed, "key") as repeated:
+        text = plan(repeated.join(Lookup(spark.range(30_000).toDF("key"))))
+    above_the_cache = text[text.index("SortMergeJoin") : text.index("InMemoryTableScan")]
+    assert "Exchange" not in above_the_cache
+
+
 def test_identical_posts_each_match_when_keywords_are_too_many_to_broadcast(spark):
     posts = spark.range(500).select(F.lit("acid rain").alias("text"))
     with settings(spark, NO_BROADCAST):
@@ -102,3 +110,11 @@ def test_a_hot_group_is_ranked_exactly_across_ranges(spark, skewed):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark) in name for name in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

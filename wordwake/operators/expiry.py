@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordwake.functions.times import MICROS, add_seconds, ceil_time
+from wordwake.operators.joins import Lookup
 
 # How long a count outlives its last write.
 COUNT_TTL_SECONDS = 1200
@@ -56,9 +57,13 @@ def runs(
 
 
 def live_counts(events: DataFrame, keys: Sequence[str], now: Column, ttl: int = COUNT_TTL_SECONDS) -> DataFrame:
-    """The runs that an expiring count table showed at one instant."""
+    """The runs that an expiring count table showed at one instant.
+
+    Few keys are live at a time, so they are found first and only their events are traced back.
+    """
     known = events.where(F.col("arrived_at") <= now)
-    return runs(known, keys, ttl).where(~has_lapsed("last_seen", now, ttl))
+    live_keys = Lookup.stored(known.where(~has_lapsed("arrived_at", now, ttl)).select(*keys).distinct())
+    return runs(live_keys.join(known, keys, "left_semi"), keys, ttl).where(~has_lapsed("last_seen", now, ttl))
 
 
 def snapshots(events: DataFrame, keys: Sequence[str], every: int, ttl: int = COUNT_TTL_SECONDS) -> DataFrame:

@@ -83,6 +83,8 @@ class RepeatedJoin:
             self._salts = _Salts(self._rows, [self._key])
             spread = self._salts.spread(self._rows).repartition(self._key, "_salt")
             self._partitioned = spread.sortWithinPartitions(self._key, "_salt").persist()
+            # The planner learns how a cache is partitioned only once it is filled.
+            self._partitioned.count()
         return self._salts.join(self._partitioned, lookup.rows, "inner")
 
 

@@ -51,8 +51,8 @@ class Dataset:
             return rows.coalesce(1)
         if table in _POST_TABLES:
             size, cores = folder.size(name), self.spark.sparkContext.defaultParallelism
-            tasks = min(size // _BYTES_WORTH_A_TASK, cores)
-            if tasks > 1 and size < cores * _SMALLEST_SPLIT_BYTES:
+            tasks, splits = min(size // _BYTES_WORTH_A_TASK, cores), size // _SMALLEST_SPLIT_BYTES + 1
+            if tasks >= 2 * splits:
                 return rows.repartition(tasks, rows.columns[0])
         return rows
 
