@@ -35,24 +35,36 @@ class Folder:
         matches = self._files.globStatus(self._locate(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        """The content of a small UTF-8 file."""
+    def uri(self) -> str:
+        """The folder's absolute address, with its scheme."""
+        return self._files.makeQualified(self._new_path(self.path)).toUri().toASCIIString()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._files.open(self._locate(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
-        """Add a small UTF-8 file that readers see whole or not at all. Fails if the name is taken."""
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        return self.read_bytes(name).decode()
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Add a small file that readers see whole or not at all. Fails if the name is taken."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)
 
+    def write_text(self, name: str, text: str) -> None:
+        """Like `write_bytes`, in UTF-8."""
+        self.write_bytes(name, text.encode())
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is not taken yet."""
         if not self.has(new_name) and self._files.rename(self._locate(name), self._locate(new_name)):
