@@ -3,16 +3,26 @@
 The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwake.llm import mixing, quality_rules
 from wordwake.llm.columns import in_fold
 from wordwake.llm.decontamination import contamination
+from wordwake.llm.language_model import LanguageModel
 from wordwake.llm.quality_classifier import score_quality
+from wordwake.llm.repeats import remove_repeats
 from wordwake.llm.simhash import near_duplicates
 from wordwake.llm.statistics import with_statistics
+from wordwake.llm.token_store import TokenStore
+from wordwake.llm.toxicity import score_toxicity
 from wordwake.llm.url_filter import DigestIndex, judge_urls
+from wordwake.workspace import new_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 2
 
 # The crawl's own rules, as host, path prefix and verdict.
 URL_RULES = [
@@ -56,6 +66,23 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The `stored_tokens` of all documents."""
+    return stored_tokens(read_table(spark, folder, "documents"))
+
+
+def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write a token store in the shared folder and read back each document's position, length and checksum.
+
+    The tokenizer is in `tokenizer_dir`, by default the folder that the variable ``TOKENIZER_DIR`` names.
+    """
+    tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
+    path = new_folder(docs.sparkSession, "tokens")
+    return TokenStore.write(docs, path, tokenizer, END_ID).read().select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "n_bytes"
+    )
+
+
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near duplicates."""
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
@@ -80,6 +107,24 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of three quarters of the ids."""
+    held_out = in_fold(4, 2)
+    labels = read_table(spark, folder, "labels").where(~held_out)
+    return _predictions(score_toxicity(read_table(spark, folder, "documents"), labels), held_out, 0.3)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when every repeated passage of 400 bytes goes, and a digest of what is left."""
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether it passes both its own rules and those of its source."""
     base = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -87,6 +132,21 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(measured).select("doc_id", *base, "base_failed", "kept", "host_rate")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under unigram counts and a neural model, learned from four fifths of them."""
+    docs, held_out = read_table(spark, folder, "documents"), in_fold(5, 1)
+    model = LanguageModel.fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

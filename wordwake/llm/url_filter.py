@@ -30,12 +30,12 @@ class DigestIndex:
     """A list of hosts with path prefixes, in files that each hold one range of its sorted 64-bit XXH64 digests.
 
     Each executor fetches the files to its disk once. Its tasks map them into memory and share the pages, so
-    a list of hundreds of millions of entries takes no heap, and the URLs are never shuffled.
+    a list of hundreds of millions of entries takes no heap, and the URLs are never shuffled. A URL is probed
+    once for each of the entries' `shapes`: a number of host labels with a length of path.
     """
 
     files: tuple[str, ...]
-    host_depths: tuple[int, ...]
-    path_lengths: tuple[int, ...]
+    shapes: list[list[int]]
     digest_bits: int
 
     @classmethod
@@ -55,10 +55,9 @@ class DigestIndex:
             .agg(F.bool_or(verdict == "block").alias("blocks"))
         )
         entry = F.concat("host", "path")
-        size, depths, lengths = entries.agg(
+        size, shapes = entries.agg(
             F.coalesce(F.sum(F.octet_length(entry) + _ENTRY_OVERHEAD_BYTES), F.lit(0)),
-            F.collect_set(F.size(F.split("host", r"\."))),
-            F.collect_set(F.length("path")),
+            F.collect_set(F.array(F.size(F.split("host", r"\.")), F.length("path"))),
         ).first()
         if size > max_bytes:
             raise ValueError(f"the list would take {size} bytes on every executor, more than {max_bytes}")
@@ -76,17 +75,18 @@ class DigestIndex:
         files = tuple(row.file for row in written.collect())
         for file in files:
             spark.sparkContext.addFile(f"{uri}/{file}")
-        return cls(files, tuple(sorted(depths)), tuple(sorted(lengths)), digest_bits)
+        return cls(files, sorted(shapes), digest_bits)
 
     def longest_fit(self, host: Column, path: Column) -> Column:
         """The longest ``entry`` that fits and whether it ``blocks``, or null. A tie goes to ``block``."""
-        depths, lengths = (F.lit(list(values)).cast("array<int>") for values in (self.host_depths, self.path_lengths))
-        domains = F.array_distinct(F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)))
-        prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.left(path, n))
-        candidates = F.flatten(F.transform(domains, lambda domain: F.transform(prefixes, lambda p: F.concat(domain, p))))
-        probes = F.transform(
-            candidates, lambda entry: F.struct(_digest(entry, self.digest_bits).alias("digest"), entry.alias("entry"))
-        )
+
+        def probe(shape: Column) -> Column:
+            domain = F.call_function("substring_index", host, F.lit("."), -shape[0])
+            entry = F.concat(domain, F.substring(path, F.lit(1), shape[1]))
+            return F.struct(_digest(entry, self.digest_bits).alias("digest"), entry.alias("entry"))
+
+        shapes = F.from_json(F.lit(str(self.shapes)), "array<array<int>>")
+        probes = F.transform(F.filter(shapes, lambda shape: shape[1] <= F.length(path)), probe)
 
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             arrays = [pa.ipc.open_file(pa.memory_map(SparkFiles.get(file))).get_batch(0) for file in self.files]
