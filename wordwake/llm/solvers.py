@@ -21,16 +21,15 @@ def support_vector_machine(features: np.ndarray, positive: np.ndarray, cost: flo
     return _minimize(features, loss, 1 / cost)
 
 
-def platt_scaling(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn margins into log odds (Platt, 1999)."""
+def platt_scaling(evidence: np.ndarray, positive: np.ndarray) -> tuple[np.ndarray, float]:
+    """The slopes and offset that turn rows of evidence into log odds (Platt, 1999)."""
     targets = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
 
     def loss(log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         chances = sigmoid(log_odds)
         return np.logaddexp(0, log_odds) - targets * log_odds, chances - targets, chances * (1 - chances)
 
-    (slope,), offset = _minimize(margins[:, None], loss, 1e-3)
-    return float(slope), offset
+    return _minimize(evidence, loss, 0.1)
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

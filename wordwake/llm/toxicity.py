@@ -1,20 +1,20 @@
 """Toxicity scores from a support vector machine over the subsequences in a sentence's words.
 
 The kernel of two sentences is the sum of the subsequence kernel over their pairs of words. A sentence's margin
-is therefore a sum over its words, each distinct word is evaluated once, and a text is as toxic as its worst
-sentence, however much harmless text surrounds that.
+is therefore a sum over its words, and each distinct word is evaluated once. A text's score comes from its three
+worst sentences, so harmless text around them hides nothing, and from how many sentences had the chance to look bad.
 """
 
 import math
 import string
 from collections import Counter
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wordwake.llm.blocks import Block, binary_array, bounds_of, list_array, owners_of, per_text, ranges, struct_array
@@ -33,6 +33,8 @@ _WORD_BYTES = 48
 _BLOCK_BYTES = 8 * 2**20
 _STEM_BYTES = (4, 6, _WORD_BYTES)
 _SEED_STEMS = 20_000
+_WORST_SENTENCES = 3
+_LONG_WORD_BYTES = 8
 _PUNCTUATION = string.punctuation.encode()
 
 _WordScores = Callable[[pa.BinaryArray], np.ndarray]
@@ -40,11 +42,11 @@ _WordScores = Callable[[pa.BinaryArray], np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A kernel expansion over landmarks, and the line that turns its margins into log odds."""
+    """A kernel expansion over landmarks, and the `slopes` and `offset` that turn its evidence into log odds."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
-    slope: float = 0.0
+    slopes: np.ndarray = field(default_factory=lambda: np.zeros(_WORST_SENTENCES + 1))
     offset: float = 0.0
 
     def word_scores(self, words: pa.BinaryArray) -> np.ndarray:
@@ -52,13 +54,13 @@ class ToxicityModel:
         return self.landmarks.expansion(words, self.coefficients)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, from 0 to 1, for each whole ``text``. A null text is empty, and has the margin 0."""
+        """Add ``score``, from 0 to 1, for each whole ``text``. A null text is empty."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def compute(block: Block) -> pa.Array:
             model = shared.value
-            margins = _worst_sentences(block, model.word_scores).field("margin").to_numpy()
-            return pa.array(sigmoid(model.slope * margins + model.offset))
+            evidence = _worst_sentences(block, model.word_scores).field("evidence").flatten().to_numpy()
+            return pa.array(sigmoid((evidence.reshape(len(block), -1) * model.slopes).sum(axis=1) + model.offset))
 
         return docs.withColumn("score", per_text(compute, "double", _BLOCK_BYTES))
 
@@ -87,7 +89,7 @@ def fit(
     examples: DataFrame,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = LANDMARKS,
-    cost: float = 1.0,
+    cost: float = 0.03,
     passes: int = 3,
 ) -> ToxicityModel:
     """Train on a bounded sample of ``text, label``, where a text is a sentence or a whole document.
@@ -101,7 +103,8 @@ def fit(
     with cached(examples.select("text", "label").repartition(spark.sparkContext.defaultParallelism)) as texts:
         total, toxic = texts.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
         if toxic in (0, total):
-            return ToxicityModel(Landmarks(kernel, []), np.zeros(0), 0.0, math.log((toxic + 1) / (total - toxic + 1)))
+            prior = math.log((toxic + 1) / (total - toxic + 1))
+            return ToxicityModel(Landmarks(kernel, []), np.zeros(0), offset=prior)
 
         word_scores, harmless = _stem_scores(texts, toxic / total), set()
         for _ in range(passes):
@@ -117,8 +120,9 @@ def fit(
             word_scores = model.word_scores
 
         worst = _collect_worst(texts, word_scores)
-    slope, offset = platt_scaling(np.array([row.margin for row in worst]), np.array([row.label == 1 for row in worst]))
-    return replace(model, slope=slope, offset=offset)
+    evidence, labels = np.array([row.evidence for row in worst]), np.array([row.label == 1 for row in worst])
+    slopes, offset = platt_scaling(evidence, labels)
+    return replace(model, slopes=slopes, offset=offset)
 
 
 def _sentences(block: Block) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
@@ -155,34 +159,37 @@ def _subdivided(bounds: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _worst_sentences(block: Block, word_scores: _WordScores) -> pa.StructArray:
-    """Each text's ``sentence`` with the highest ``margin``, and that sentence's worst ``word``."""
+    """Each text's worst ``sentence``, that one's worst ``word``, and the ``evidence`` that its score rests on."""
     words, sentences, texts = _sentences(block)
     encoded = words.dictionary_encode()
     scores = word_scores(encoded.dictionary)[encoded.indices.to_numpy()]
-    margins = np.add.reduceat(scores, sentences[:-1])
+    margins, texts = np.add.reduceat(scores, sentences[:-1]), np.searchsorted(sentences, texts)
 
-    spoken = np.diff(texts) > 0
-    worst = _argmax_by_group(margins, np.unique(np.searchsorted(sentences, texts)))
-    sizes = np.diff(sentences)[worst]
-    members = ranges(sentences[worst], sizes)
-    places = pa.array(np.cumsum(spoken) - 1, mask=~spoken)
+    ranked, counts = _ranked(margins, texts), np.diff(texts)
+    evidence = np.column_stack([np.zeros((len(block), _WORST_SENTENCES)), np.log1p(counts)])
+    for rank in range(_WORST_SENTENCES):
+        evidence[counts > rank, rank] = margins[ranked[texts[:-1][counts > rank] + rank]]
+
+    worst = ranked[texts[:-1][counts > 0]]
+    members, bounds = ranges(sentences[worst], np.diff(sentences)[worst]), bounds_of(np.diff(sentences)[worst])
+    places = pa.array(np.cumsum(counts > 0) - 1, mask=counts == 0)
     return struct_array(
-        margin=pa.array(margins[worst]).take(places).fill_null(0.0),
-        sentence=pc.binary_join(list_array(words.take(members), bounds_of(sizes)), b" ").take(places).fill_null(b""),
-        word=words.take(members[_argmax_by_group(scores[members], bounds_of(sizes))]).take(places).fill_null(b""),
+        evidence=pa.array(list(evidence)),
+        sentence=pc.binary_join(list_array(words.take(members), bounds), b" ").take(places).fill_null(b""),
+        word=words.take(members[_ranked(scores[members], bounds)[bounds[:-1]]]).take(places).fill_null(b""),
     )
 
 
-def _argmax_by_group(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    highest = np.flatnonzero(values == np.repeat(np.maximum.reduceat(values, bounds[:-1]), np.diff(bounds)))
-    return highest[np.searchsorted(highest, bounds[:-1])]
+def _ranked(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The indices that put each group's highest values first."""
+    return np.lexsort((-values, owners_of(bounds)))
 
 
-def _collect_worst(texts: DataFrame, word_scores: _WordScores) -> list:
-    kind = "margin double, sentence binary, word binary"
+def _collect_worst(texts: DataFrame, word_scores: _WordScores) -> list[Row]:
+    kind = "evidence array<double>, sentence binary, word binary"
     worst = per_text(lambda block: _worst_sentences(block, word_scores), kind, _BLOCK_BYTES)
     rows = texts.select("label", worst.alias("worst")).select("label", "worst.*")
-    return sorted(rows.toArrow().to_pandas().itertuples(index=False))
+    return sorted(Row(**row) for row in rows.toArrow().to_pylist())
 
 
 def _stem_scores(texts: DataFrame, toxic_share: float) -> _WordScores:
@@ -219,9 +226,15 @@ def _commonest_words(classes: list, each: int) -> list[bytes]:
 
 
 def _disguised(examples: list[tuple[bytes, bytes]]) -> list[bytes]:
-    """The sentences with a stray character inside their worst word."""
-    places = np.random.default_rng(0).integers(1, [max(len(word), 2) for _, word in examples])
-    return [sentence.replace(word, word[:n] + b"\xff" + word[n:], 1) for (sentence, word), n in zip(examples, places)]
+    """The sentences with a stray character inside their worst word. In a long word it may hide a letter."""
+    random = np.random.default_rng(0)
+
+    def disguise(word: bytes) -> bytes:
+        place = random.integers(1, max(len(word), 2))
+        hidden = random.integers(2) if len(word) >= _LONG_WORD_BYTES else 0
+        return word[:place] + b"\xff" + word[place + hidden :]
+
+    return [sentence.replace(word, disguise(word), 1) for sentence, word in examples]
 
 
 def _nystrom_features(
