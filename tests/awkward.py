@@ -172,4 +172,6 @@ def awkward_tables() -> dict[str, list]:
         "stored_queries": list(enumerate(queries)),
         "stored_connections": connections,
         "stored_places": places,
+        "multilingual_posts": [(1, "今日は雨rain"), (1, "今日は雨rain"), (2, None), (3, " ")],
+        "multilingual_keywords": [(1, "雨 rain"), (2, None), (3, "雨")],
     }

@@ -3,8 +3,10 @@ import shlex
 
 import pytest
 
-from tests.helpers import at, flat_posts, frame, lines_in, payload
+from tests.helpers import at, flat_posts, frame, lines_in, messages, payload
 from wordwake.cli import main
+from wordwake.jobs.serving import lookup
+from wordwake.sources.count_tables import open_counts
 from wordwake.sources.registry import KeywordRegistry
 from wordwake.sources.schemas import KEYWORD_REQUESTS
 from wordwake.sources.topics import FolderTopic
@@ -58,6 +60,41 @@ def test_counts_are_rebuilt_from_a_subset_and_expanded_hop_by_hop(spark, run, tm
     assert [json.loads(line)["words"] for line in lines_in(f"{tmp_path}/requests")] == ["wind"]
 
 
+def test_counts_lapse_for_every_reader_while_the_feed_is_silent(spark, run, tmp_path):
+    KeywordRegistry(spark, f"{tmp_path}/registry").register(frame(spark, KEYWORD_REQUESTS, [(1, at(0), True, "rain")]))
+    FolderTopic(f"{tmp_path}/flat").publish(flat_posts(spark, [(0, "rain wind", "Oslo")]))
+    run("track-clean --posts ~/flat --registry ~/registry --counts ~/counts --checkpoint ~/state")
+    for when, live in (("", False), ("--at 2024-02-27T00:19:59", True)):
+        assert ("wind" in run(f"top --counts ~/counts {when} rain")) == live
+        (page,) = lines_in(run(f"report --counts ~/counts --registry ~/registry --output ~/report {when}").strip())
+        run(f"expand --counts ~/counts --registry ~/registry --requests ~/requests {when}")
+        assert ("wind" in page, len(lines_in(f"{tmp_path}/requests"))) == (live, live)
+
+
+def test_a_lookup_reads_the_ranked_views_as_long_as_they_are_current(spark, run, tmp_path):
+    KeywordRegistry(spark, f"{tmp_path}/registry").register(frame(spark, KEYWORD_REQUESTS, [(1, at(0), True, "rain")]))
+    FolderTopic(f"{tmp_path}/feed").publish(messages(spark, [payload("rain #hail #wind"), payload("rain #hail")]))
+    run("track-raw --feed ~/feed --registry ~/registry --counts ~/counts --checkpoint ~/state --ranked --intake-cap 1")
+    assert "|1   |hail    |2    |" in run("top --counts ~/counts rain")
+    assert all("/ranked_" in file for file in lookup(open_counts(spark, f"{tmp_path}/counts"), "rain").inputFiles())
+    run("clear-counts --counts ~/counts")
+    assert "hail" not in run("top --counts ~/counts rain")
+
+
+def test_a_subset_keeps_every_field_of_raw_and_of_cleaned_posts(run, tmp_path):
+    wanted = payload("Rain and wind", extra=[1.50, {"é": None}]).replace("1.5", "1.50") + " "
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/posts.txt").write_text("\n".join([wanted, payload("sun", name="wind"), "wind"]))
+    assert run("subset --posts ~/raw --output ~/raw-subset wind") == "kept 1 of 3 lines\n"
+    assert lines_in(f"{tmp_path}/raw-subset") == [wanted]
+
+    run("clean --input ~/raw --output ~/flat")
+    run("subset --posts ~/flat --output ~/flat-subset wind")
+    assert lines_in(f"{tmp_path}/flat-subset") == [line for line in lines_in(f"{tmp_path}/flat") if "Rain" in line]
+    with pytest.raises(Exception, match="as lines:FOLDER"):
+        run("subset --posts ~/flat --output parquet:~/typed wind")
+
+
 def test_a_mistyped_counts_folder_is_an_error(run):
     with pytest.raises(FileNotFoundError):
         run("top --counts ~/nothing-here rain")

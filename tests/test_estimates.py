@@ -8,7 +8,7 @@ import pytest
 
 from tests.brute_force import Tables
 from tests.helpers import flat_posts, rows, stop_list, word_frame
-from wordwake.operators.estimates import heavy_connections, sample_posts
+from wordwake.operators.estimates import connection_breadth, heavy_connections, sample_posts
 from wordwake.plans import estimates
 
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
@@ -66,13 +66,33 @@ def test_heavy_connections_keep_their_error_bound(spark, tables):
     assert not listed
 
 
-def test_a_keyword_that_overflows_its_sketch_is_counted_exactly(spark):
+def test_a_keyword_with_long_posts_gets_enough_sketches_for_its_bound(spark):
     texts = [" ".join(["rain", *(f"w{post}-{n}" for n in range(50)), "wind" * (post % 2)]) for post in range(20)]
     posts = flat_posts(spark, [(0, text, None) for text in texts])
     found = heavy_connections(posts, word_frame(spark, "rain"), stop_list(spark), k=3, slots=16)
     assert rows(found) == [("rain", 1, "rain", 20), ("rain", 2, "wind", 10), ("rain", 3, "w9-9", 1)]
 
 
+def test_overflowing_sketches_merge_within_the_bound_and_still_fill_the_list(spark):
+    texts = [f"rain {'wind' * (n % 2)} a{n} b{n}" for n in range(4000)]
+    posts = flat_posts(spark, [(0, text, None) for text in texts]).repartition(5)
+    found = rows(heavy_connections(posts, word_frame(spark, "rain"), stop_list(spark), error=0.05, slots=1024))
+    assert [term for _, _, term, _ in found[:2]] == ["rain", "wind"]
+    assert [estimate for *_, estimate in found] == pytest.approx([4000, 2000, *[1] * 8], abs=200)
+    assert len({term for _, _, term, _ in found}) == 10
+
+
+def test_replays_do_not_change_the_breadth(spark):
+    text = " ".join(f"w{n}" for n in range(600))
+
+    def breadth(*texts):
+        found = connection_breadth(flat_posts(spark, [(0, text, None) for text in texts]), stop_list(spark, "w0"))
+        return set(rows(found, "posts", "connections"))
+
+    ((_, estimate),) = breadth(text)
+    assert breadth(text, text, text.upper()) == {(3, estimate)}
+
+
 def test_lag_quantiles_stand_at_the_right_positions(spark, tables):
     lags = defaultdict(list)
     for post in tables.flat:

@@ -86,11 +86,21 @@ def test_two_vocabularies_become_two_topics(spark, tmp_path):
     posts = flat_posts(spark, [(0, text, None) for text in texts])
     *common, rare = rows(learn_topics(posts, stop_list(spark, "the"), str(tmp_path), topics=2, iterations=4))
     assert len({topic for _, topic, _ in common}) == len({(n % 2, topic) for n, topic, _ in common}) == 2
-    assert (rare[0], rare[2]) == (21, 0.5)
+    assert rare[0] == 21 and rare[2] > 0.5
     strongest = Table(spark, f"{tmp_path}/top_terms", "topic int, rank int, term string").read().where("rank <= 3")
     assert rows(strongest.where(f"topic = {common[0][1]}"), "term") == [("rain",), ("storm",), ("wind",)]
 
 
+def test_the_model_holds_every_term_however_many_and_however_rare(spark, tmp_path):
+    texts = [" ".join(f"w{post}-{n}" for n in range(50)) for post in range(500)]
+    posts = flat_posts(spark, [(0, text, None) for text in texts])
+    assert learn_topics(posts, stop_list(spark), str(tmp_path), topics=3, iterations=1).count() == 500
+    model = Table(spark, f"{tmp_path}/model", "term string, log_probability array<double>").read()
+    terms, log_probabilities = zip(*rows(model))
+    assert list(terms) == sorted(" ".join(texts).split())
+    assert np.exp(log_probabilities).sum(axis=0) == pytest.approx([1, 1, 1])
+
+
 def test_related_words_are_together_more_often_than_chance(spark, tables):
     texts = [post["text"] for post in tables.flat if post["text"] is not None]
     posts_with = defaultdict(set)

@@ -43,6 +43,34 @@ def test_a_bare_time_must_be_a_whole_number(spark):
     assert rows(posts.parse_raw(feed), "reject_reason", "posted_at") == [(None, None)] * 4
 
 
+def test_repeated_nested_keys_and_bare_fractions_fool_no_job(spark):
+    good = payload("rain", timestamp_ms=1708992000000.0)
+    feed = messages(
+        spark,
+        [
+            good.replace('"name"', '"name": "Rome", "box": {"a": 1, "a": 2}, "name"'),
+            good.replace("{", '{"place": "first", "delete": 5, ', 1).replace("000.0", "e3"),
+            good[:-1] + ', "place": "last"}',
+            payload("rain", place='{"name": "Oslo", "country_code": "NO"}'),
+            payload("rain", place=[{"name": "Oslo", "country_code": "NO"}]),
+            payload("rain", place="Oslo")[:-1],
+            delete_notice("2").replace('"id_str"', '"id_str": "1", "id_str"'),
+        ],
+    )
+    parsed = posts.parse_raw(feed)
+    assert rows(parsed, "message_id", "reject_reason", "place", "posted_at", "deletes") == [
+        *[(n, None, "oslo, no", None, None) for n in (1, 2)],
+        *[(n, "no_place", None, None, None) for n in (3, 4, 5)],
+        (6, "not_json", None, None, None),
+        (7, "no_text", None, None, "2"),
+    ]
+    tally = [("no_place", 3), ("no_text", 1), ("not_json", 1), ("usable", 2)]
+    assert rows(posts.reject_counts(parsed), "reason", "messages") == tally
+    kinds = [kind for _, kind in rows(posts.classify_feed(feed), "message_id", "kind")]
+    assert kinds == ["post"] * 5 + ["broken", "notice"]
+    assert rows(posts.clean_messages(feed), "message_id", "time") == [(1, "1708992000000.0"), (2, "1708992000e3")]
+
+
 def test_only_a_top_level_created_at_key_makes_a_post(spark):
     feed = ['{"created_at": null}', '{"user": {"created_at": "x"}}', '{"Created_at": "x"}', '"created_at"']
     kinds = rows(posts.classify_feed(messages(spark, feed)), "message_id", "kind")

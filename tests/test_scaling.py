@@ -46,8 +46,18 @@ def test_matching_needs_no_shuffle_and_tokenizes_once(plan_of):
     assert text.count("array_distinct(CASE WHEN (octet_length(text") == 1
 
 
-def test_a_payload_is_decoded_once(plan_of):
-    assert plan_of("reject_counts").count("from_json(") == 1
+def test_filtering_posts_by_keywords_needs_no_shuffle(plan_of):
+    assert "Exchange" not in plan_of("matching_posts")
+
+
+def test_term_sets_are_shuffled_once_and_their_sketches_once(plan_of):
+    assert count_nodes(plan_of("approx_connection_breadth"), "Exchange") == 2
+
+
+def test_a_payload_is_decoded_once_and_again_only_if_that_failed(plan_of):
+    first, second = (line for line in plan_of("reject_counts").splitlines() if "from_json(" in line)
+    assert first.count("from_json(") == 1
+    assert "explode(array(CASE WHEN isnull(_typed" in second
 
 
 def test_top_tens_are_cut_before_the_shuffle_and_read_few_nested_fields(plan_of):

@@ -71,6 +71,16 @@ def test_parts_are_merged_and_only_the_writers_own_are_ever_removed(spark, table
     assert Path(from_earlier_run).exists() and not Path(superseded).exists()
 
 
+def test_a_long_run_keeps_few_files_and_a_reader_that_fell_behind_catches_up(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_KEPT", 2)
+    table.replace(frame(spark, TOTALS, [("rain", 0)]))
+    writer = totals_table(spark, str(tmp_path), TOTALS)
+    for total in range(1, 9):
+        writer.replace(frame(spark, TOTALS, [("rain", total)]))
+    assert len(list(tmp_path.glob("part-*"))) == len(list(tmp_path.glob("_manifests/*.json"))) == 1 + 3
+    assert rows(table.read()) == [("rain", 8)]
+
+
 def test_recreated_tables_are_empty_and_forget_their_changes(spark, tmp_path):
     counts = CountTables(spark, str(tmp_path))
     counts.recreate()

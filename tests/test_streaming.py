@@ -1,21 +1,25 @@
 """What the streaming jobs do between batches: restarts, retries, late posts and changing keywords."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.helpers import at, delete_notice, flat_posts, frame, messages, payload, rows, stop_list, word_frame
 from wordwake.sources import schemas
 from wordwake.sources.count_tables import CountTables, ExpiringCountTables, ExpiringTable
 from wordwake.sources.files import Folder
 from wordwake.sources.registry import KeywordRegistry
+from wordwake.sources.tables import Table
 from wordwake.sources.topics import FolderTopic
 from wordwake.streaming import feed, totals, tracking, windows
 from wordwake.streaming.chain import ReportChain
+from wordwake.streaming.intake import follow
 from wordwake.streaming.keywords import AutoExpansion
 from wordwake.streaming.replay import replay, replay_paced
 from wordwake.streaming.runner import StreamOptions, start_batches, wait_for
@@ -114,7 +118,7 @@ def test_an_overtaken_post_still_joins_two_runs(spark, flat, options, registry,
 
 
 def test_a_key_lapses_with_one_notice_when_any_post_moves_the_clock(spark, flat, options, rain, output):
-    places = ExpiringTable(spark, output, "place", log_removals=True)
+    places = ExpiringTable(spark, output, "place", prompt=True)
     run = partial(totals.expiring_counts, spark, flat, options, keywords=rain, places=places)
     flat.publish(flat_posts(spark, [(0, "rain", "Oslo"), (1199, "rain", "Oslo")]))
     wait_for(run())
@@ -129,6 +133,25 @@ def test_a_key_lapses_with_one_notice_when_any_post_moves_the_clock(spark, flat,
     assert (rows(places.read()), rows(places.removals.read())) == ([], [("rain", "oslo", at(0), at(1199), 2)])
 
 
+def test_a_late_post_takes_a_notice_back_and_a_key_lapses_between_sweeps(spark, flat, options, rain, output):
+    places = ExpiringTable(spark, output, "place", prompt=True)
+    run = partial(totals.expiring_counts, spark, flat, options, keywords=rain, places=places)
+
+    def live_and_removed_after(*posts, crash=False):
+        flat.publish(flat_posts(spark, [(time, text, "Oslo") for time, text in posts]))
+        if crash:
+            with crash_before_commit_of("live"):
+                wait_for(run())
+        wait_for(run())
+        return rows(places.read(), "total"), rows(places.removals.read(), "total")
+
+    assert live_and_removed_after((0, "rain"), (1201, "rain"), (2400, "sun")) == ([(1,)], [(1,)])
+    swept = set(places.manifest().parts)
+    assert live_and_removed_after((1199, "rain"), crash=True) == ([(3,)], [])
+    assert live_and_removed_after((2401, "sun")) == ([], [(3,)])
+    assert swept < set(places.manifest().parts)
+
+
 def test_running_totals_survive_a_crash_and_take_late_posts(spark, flat, options, rain, output):
     run = partial(totals.running_counts, spark, flat, options, keywords=rain, stop=stop_list(spark), output=output)
     flat.publish(flat_posts(spark, [(DAY, "rain", None)]))
@@ -147,7 +170,7 @@ def test_notices_withdraw_earlier_and_later_posts_once(spark, raw, options, rain
     assert rows(counts.places.read(), "total", "deleted") == [(2, 0)]
 
     raw.publish(messages(spark, [delete_notice("1"), delete_notice("2"), payload("rain", id_str="2")]))
-    with crash_before_commit_of("notices"):
+    with crash_before_commit_of("places"):
         wait_for(counts.start(raw, options))
     wait_for(counts.start(raw, options))
     raw.publish(messages(spark, [delete_notice("1"), payload("rain", id_str="1")]))
@@ -196,6 +219,20 @@ def test_a_term_that_enters_the_leaderboard_late_brings_its_whole_total(spark, f
     assert leader_after("rain hail", "rain hail") == [("hail", 3)]
 
 
+def test_a_batch_touches_only_its_own_keys_however_long_the_history(spark, raw, flat, options, registry, rain, output):
+    request_words(registry, "rain")
+    board, counts = tracking.Leaderboard(registry, stop_list(spark), output), totals.RetractingCounts(rain, output)
+    for size in (500, 1):
+        flat.publish(flat_posts(spark, [(1, f"rain w{n}", None) for n in range(size)]))
+        raw.publish(messages(spark, [payload("rain", id_str=str(n)) for n in range(size)]))
+        queries = [*board.start(flat, options.stage("board")), counts.start(raw, options.stage("deletes"))]
+        wait_for(queries)
+    for progress in (query.lastProgress for query in queries[1:]):
+        assert progress.numInputRows <= 3
+        assert sum(state.numRowsUpdated for state in progress.stateOperators) == 1
+        assert sum(state.numRowsTotal for state in progress.stateOperators) >= 500
+
+
 def test_words_are_added_at_the_first_midnight_even_after_a_silent_day(spark, flat, options, rain, registry, output):
     expansion = AutoExpansion(rain, stop_list(spark), registry, output)
     flat.publish(flat_posts(spark, [(5, "rain wind", None)]))
@@ -203,21 +240,25 @@ def test_words_are_added_at_the_first_midnight_even_after_a_silent_day(spark, fl
     assert rows(registry.tracked_words()) == []
 
     flat.publish(flat_posts(spark, [(2 * DAY, "wind farm", None), (2 * DAY, "rain hail", None)]))
-    with crash_before_commit_of("seed_counts"):
+    with crash_before_commit_of("added_counts"):
         wait_for(expansion.start(flat, options))
     wait_for(expansion.start(flat, options))
     assert rows(expansion.added_words()) == [("wind", at(DAY), 1, 2)]
     assert rows(expansion.connections().where("word = 'wind'"), "term") == [("farm",), ("wind",)]
 
 
-def test_an_alert_is_raised_once_while_its_hour_goes_on(spark, flat, options, rain, output):
+def test_an_alert_is_raised_once_and_retracted_if_late_posts_disprove_it(spark, flat, options, rain, output):
     watch = windows.BurstAlerts(rain, output)
     for posts in ([(0, "rain", None)] * 3 + [(6 * HOUR, "rain", None)] * 3, [(6 * HOUR + 1, "rain", None)]):
         flat.publish(flat_posts(spark, posts))
         wait_for(watch.start(flat, options))
-    assert rows(watch.alerts.read()) == [("rain", at(6 * HOUR), 3, 0.5)]
+    assert rows(watch.alerts.read().drop("batch")) == [("rain", at(6 * HOUR), 3, 0.5, False)]
     assert rows(watch.read()) == [("rain", at(6 * HOUR), 4, 0.5)]
 
+    flat.publish(flat_posts(spark, [(HOUR, "rain", None)] * 5))
+    wait_for(watch.start(flat, options))
+    assert (rows(watch.alerts.read(), "retracted"), rows(watch.read())) == ([(False,), (True,)], [])
+
 
 def test_untimely_posts_are_set_aside_with_their_reason(spark, flat, options, rain, output):
     posted = str(int(at(0).timestamp() * 1000))
@@ -231,7 +272,7 @@ def test_untimely_posts_are_set_aside_with_their_reason(spark, flat, options, ra
 
 
 def test_a_replay_delivers_every_message_once_in_order_and_removes_its_copy(spark):
-    posts = flat_posts(spark, [(time, "rain", None) for time in (299.9, 0, 99.9, 200, 0)])
+    posts = flat_posts(spark, [(time, "rain", None) for time in (299.9, 0, 99.9, 200, 0, 10**8)])
     batches, topics = [], set()
 
     def job(topic, options):
@@ -239,16 +280,54 @@ def test_a_replay_delivers_every_message_once_in_order_and_removes_its_copy(spar
         return start_batches(topic.stream(spark), lambda batch, _: batches.append(rows(batch, "message_id")), options)
 
     replay(posts, job, runs=3)
-    assert batches == [[(2,), (3,), (5,)], [], [(1,), (4,)]]
+    assert batches == [[(2,), (5,)], [(3,), (4,)], [(1,), (6,)]]
     assert not any(Path(path).exists() for path in topics)
 
 
-def test_paced_batches_respect_the_cap_and_lose_nothing(spark, rain, output):
-    job = partial(windows.batch_counts, spark, keywords=rain, output=output)
-    replay_paced(messages(spark, [payload("rain #storm")] * 10).coalesce(1), job, seconds=1, rate=4)
-    batches = rows(windows.batch_table(spark, output).read(), "started_at", "batch_messages", "total")
-    assert sorted(intake for _, intake, _ in batches) == [2, 4, 4]
-    assert sum(total for _, _, total in batches) == 10
+def test_paced_batches_take_the_oldest_messages_in_turn(spark, rain, output):
+    feed = messages(spark, [payload("rain #storm")] * 4 + ["not json"] * 5 + [payload("rain #hail")]).repartition(3)
+    replay_paced(feed, partial(windows.batch_counts, spark, keywords=rain, output=output), rate=2, seconds=2)
+    batches = rows(windows.batch_table(spark, output).read())
+    expected = [(0, 4, "rain", "storm", 4), (1, 4, "", "", 0), (2, 2, "rain", "hail", 1)]
+    assert [(number, *rest) for number, _, *rest in batches] == expected
+    assert (batches[2][1] - batches[0][1]).total_seconds() >= 2
+
+
+def test_the_cap_binds_in_one_large_file_and_a_retry_keeps_it(spark, raw, options):
+    backlog = spark.range(20_500).select(F.col("id").alias("message_id"), F.timestamp_seconds(-F.col("id")).alias("arrived_at"))
+    raw.publish(backlog.coalesce(1))
+    taken = {}
+
+    def take(batch, change, crash_at=None):
+        if len(taken) == crash_at:
+            raise OSError("the machine went down")
+        taken[change] = tuple(batch.agg(F.count("*"), F.max("message_id")).first())
+
+    with pytest.raises(StreamingQueryException, match="went down"):
+        wait_for(follow(spark, raw, partial(take, crash_at=2), replace(options, intake_cap=1000)))
+    wait_for(follow(spark, raw, take, options))
+    assert list(taken.values()) == [(min(left, 1000), left - 1) for left in range(20_500, 0, -1000)]
+
+
+def test_the_cap_binds_in_the_counting_jobs(spark, raw, flat, options, registry, rain, output):
+    request_words(registry, "rain")
+    raw.publish(messages(spark, [payload("rain")] * 3).coalesce(1))
+    flat.publish(flat_posts(spark, [(0, "rain", "Oslo")] * 3).coalesce(1))
+    capped, expiring = replace(options, intake_cap=2), ExpiringCountTables(spark, f"{output}/clean")
+    jobs = [
+        tracking.track_raw(spark, raw, capped.stage("raw"), registry=registry, output=f"{output}/raw"),
+        tracking.track_clean(spark, flat, capped.stage("clean"), registry=registry, stop=stop_list(spark), tables=expiring),
+        windows.interval_counts(spark, flat, capped.stage("intervals"), keywords=rain, output=f"{output}/intervals"),
+    ]
+    wait_for(jobs)
+    for table in ("raw/places", "clean/places/live", "intervals"):
+        parts = Table(spark, f"{output}/{table}", "total long").locations()
+        assert [rows(spark.read.parquet(part), "total") for part in parts] == [[(2,)], [(1,)]]
+
+
+def test_a_job_that_takes_whole_files_refuses_a_cap_in_messages(spark, raw, options, output):
+    with pytest.raises(ValueError, match="whole files"):
+        feed.archive(spark, raw, replace(options, intake_cap=2), folder=output)
 
 
 def test_the_chain_carries_on_from_the_stage_that_was_interrupted(spark, raw, options, rain, output):

@@ -12,19 +12,17 @@ from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
-from wordwake.jobs import archives, counts, exports, keywords
-from wordwake.operators.counts import stack_kinds
+from wordwake.jobs import archives, counts, keywords, serving
 from wordwake.operators.expiry import COUNT_TTL_SECONDS
 from wordwake.operators.keywords import typed_list
-from wordwake.operators.ranking import TOP, top_items
-from wordwake.operators.reports import for_keyword
+from wordwake.operators.ranking import TOP
 from wordwake.plans.catalog import QUERIES
 from wordwake.session import build_session
 from wordwake.sources.count_tables import ExpiringCountTables, open_counts
 from wordwake.sources.registry import KeywordRegistry
 from wordwake.sources.schemas import ARCHIVED_POSTS, FLAT_POSTS, KEYWORD_REQUESTS
 from wordwake.sources.text_files import read_stop_list
-from wordwake.sources.topics import open_topic
+from wordwake.sources.topics import holds_json_lines, open_topic
 from wordwake.streaming import feed, tracking
 from wordwake.streaming.chain import ReportChain
 from wordwake.streaming.keywords import register_requests
@@ -39,7 +37,8 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 
 def dedupe(spark: SparkSession, args: Namespace) -> None:
     """Publish each post of the feed once, however often it is delivered."""
-    wait_for(feed.pass_on_once(spark, open_topic(args.feed), _stream_options(args), posts=open_topic(args.posts)))
+    outputs = {"posts": open_topic(args.posts), "corrections": args.corrections and open_topic(args.corrections)}
+    wait_for(feed.pass_on_once(spark, open_topic(args.feed), _stream_options(args), **outputs))
 
 
 def archive(spark: SparkSession, args: Namespace) -> None:
@@ -54,8 +53,13 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 
 def subset(spark: SparkSession, args: Namespace) -> None:
-    """Copy the flat posts that contain any of some words to another topic."""
-    archives.extract_subset(spark, args.words, open_topic(args.posts, FLAT_POSTS), open_topic(args.output, FLAT_POSTS))
+    """Copy the posts that contain any of some words. Between folders of JSON, each line stays exactly as it is."""
+    source, output = open_topic(args.posts, FLAT_POSTS), open_topic(args.output, FLAT_POSTS)
+    if holds_json_lines(source) and holds_json_lines(output):
+        report = archives.subset_lines(spark, args.words, source.path, output.path)
+        print(f"kept {report.lines_kept} of {report.lines_read} lines")
+    else:
+        archives.extract_subset(spark, args.words, source, output)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -87,18 +91,15 @@ def reset(spark: SparkSession, args: Namespace) -> None:
 
 def expand(spark: SparkSession, args: Namespace) -> None:
     """Request the top connections of the typed words as keywords too."""
-    connections, registry = open_counts(spark, args.counts).connections.read(), KeywordRegistry(spark, args.registry)
-    requests = open_topic(args.requests, KEYWORD_REQUESTS)
-    if args.hops:
-        keywords.expand_frontier(connections, registry.tracked_words(), requests, args.hops, args.top)
-    else:
-        keywords.expand(connections, registry.typed_words(), requests, f"{registry.path}/added_words", args.top)
+    tables, registry = open_counts(spark, args.counts), KeywordRegistry(spark, args.registry)
+    serving.expand(tables, registry, open_topic(args.requests, KEYWORD_REQUESTS), args.hops, args.top, args.at)
 
 
 def track_raw(spark: SparkSession, args: Namespace) -> None:
     """Keep lasting hashtag and place counts of raw JSON posts."""
     source, registry = open_topic(args.feed), KeywordRegistry(spark, args.registry)
-    wait_for(tracking.track_raw(spark, source, _stream_options(args), registry=registry, output=args.counts))
+    options = _stream_options(args)
+    wait_for(tracking.track_raw(spark, source, options, registry=registry, output=args.counts, ranked=args.ranked))
 
 
 def track_clean(spark: SparkSession, args: Namespace) -> None:
@@ -127,17 +128,14 @@ def chain(spark: SparkSession, args: Namespace) -> None:
 
 def top(spark: SparkSession, args: Namespace) -> None:
     """Show one keyword's strongest connections and places."""
-    tables = open_counts(spark, args.counts)
-    connections = top_items(for_keyword(tables.connections.read(), args.word), "term", args.top)
-    places = top_items(for_keyword(tables.places.read(), args.word), "place", args.top)
-    stack_kinds(connections, places).orderBy("kind", "rank").show(2 * args.top, truncate=False)
+    found = serving.lookup(open_counts(spark, args.counts), args.word, args.top, args.at)
+    found.orderBy("kind", "rank").show(2 * args.top, truncate=False)
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write the results page's JSON for the typed words, and print where it is."""
-    tables, seeds = open_counts(spark, args.counts), KeywordRegistry(spark, args.registry).typed_words()
-    written = exports.export_report(tables.connections.read(), tables.places.read(), seeds, args.output, args.top)
-    print(*written.locations())
+    tables, registry = open_counts(spark, args.counts), KeywordRegistry(spark, args.registry)
+    print(*serving.report(tables, registry, args.output, args.top, args.at).locations())
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -155,7 +153,7 @@ def _utc_time(text: str) -> datetime:
 
 
 def _stream_options(args: Namespace) -> StreamOptions:
-    return StreamOptions(args.checkpoint, args.intake_cap, args.interval)
+    return StreamOptions(args.checkpoint, args.intake_cap, args.interval, args.files_per_batch)
 
 
 _ARGUMENTS = {
@@ -165,13 +163,16 @@ _ARGUMENTS = {
     "--feed": {"required": True, "help": "topic of raw messages"},
     "--posts": {"required": True, "help": "topic of posts"},
     "--set-aside": {"required": True, "help": "topic for notices and broken messages"},
+    "--corrections": {"help": "topic for deliveries that turn out to be earlier than the one passed on"},
     "--requests": {"required": True, "help": "topic of keyword requests"},
     "--registry": {"required": True, "help": "folder of the keyword registry"},
     "--counts": {"required": True, "help": "folder of the count tables"},
     "--input": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "where to write"},
     "--checkpoint": {"required": True, "help": "folder for the job's restart state"},
-    "--intake-cap": {"type": int, "help": "most files, or Kafka messages, in one batch"},
+    "--intake-cap": {"type": int, "help": "most messages in one batch"},
+    "--files-per-batch": {"type": int, "help": "most files of a folder to take up at once"},
+    "--ranked": {"action": "store_true", "help": "keep ranked views up to date, for lookups to read"},
     "--interval": {"help": "keep running, with a batch this often (such as '5 seconds'); else stop when caught up"},
     "--stop-list": {"help": "file with one stop word per line (default: common English words)"},
     "--ttl": {"type": int, "default": COUNT_TTL_SECONDS, "help": "idle seconds after which a count lapses"},
@@ -181,10 +182,10 @@ _ARGUMENTS = {
     "--save": {"help": "write the result to this new Parquet folder and do not show it"},
 }
 
-_STREAMING = "--checkpoint --intake-cap --interval"
+_STREAMING = "--checkpoint --intake-cap --files-per-batch --interval"
 _COMMANDS = {
     collect: f"--feed --posts --set-aside {_STREAMING}",
-    dedupe: f"--feed --posts {_STREAMING}",
+    dedupe: f"--feed --posts --corrections {_STREAMING}",
     archive: f"--feed --output {_STREAMING}",
     clean: "--input --output",
     subset: "--posts --output words",
@@ -193,14 +194,14 @@ _COMMANDS = {
     register: f"--requests --registry {_STREAMING}",
     typed_words: "--registry",
     reset: "--registry --at",
-    expand: "--counts --registry --requests --top --hops",
-    track_raw: f"--feed --registry --counts {_STREAMING}",
+    expand: "--counts --registry --requests --top --hops --at",
+    track_raw: f"--feed --registry --counts --ranked {_STREAMING}",
     track_clean: f"--posts --registry --counts --stop-list --ttl {_STREAMING}",
     clear_counts: "--counts",
     rebuild: "--posts --registry --counts --stop-list",
     chain: "--feed --registry --output --stop-list --checkpoint --intake-cap",
-    top: "--counts --top word",
-    report: "--counts --registry --output --top",
+    top: "--counts --top --at word",
+    report: "--counts --registry --output --top --at",
     query: "--input --save name",
 }
 

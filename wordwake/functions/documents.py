@@ -32,10 +32,15 @@ def decode_sealed(payload: Column, fields: str) -> Column:
 
 
 def unseal(decoded: Column, payload: Column) -> Column:
-    """The struct of declared fields if the payload was one valid JSON object; otherwise null."""
-    before, document, after = (F.get(decoded["items"], index) for index in range(3))
+    """The declared fields if the payload was one valid JSON object and each had its type; otherwise null."""
+    before, after = (F.get(decoded["items"], index) for index in (0, 2))
     intact = (before["_seal"] == after["_seal"]) & (after["_seal"] == _checksum(payload))
-    return F.when(decoded["malformed"].isNull() & intact, document)
+    return F.when(decoded["malformed"].isNull() & intact, unchecked(decoded))
+
+
+def unchecked(decoded: Column) -> Column:
+    """Those declared fields that could be decoded, whatever was wrong with the others."""
+    return F.get(decoded["items"], 1)
 
 
 def json_string(value: Column) -> Column:
@@ -43,5 +48,13 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def as_written(value: Column, key: str, payload: Column) -> Column:
+    """The variant under a key as text. A variant forgets that 5 was written ``5.0``, so that is looked up."""
+    numbers = F.regexp_extract_all(payload, F.lit(rf'"{key}"\s*:\s*([-\d][-+.\deE]*)'), 1)
+    spellings = F.filter(numbers, lambda number: number.try_cast("double") == value.try_cast("double"))
+    spelling = F.coalesce(F.try_element_at(spellings, F.lit(-1)), value.try_cast("double").cast("string"))
+    return F.when(F.schema_of_variant(value).rlike("^(DECIMAL|DOUBLE)"), spelling).otherwise(value.try_cast("string"))
+
+
 def _checksum(payload: Column) -> Column:
     return F.xxhash64(payload).cast("string")

@@ -1,14 +1,14 @@
 """Looking after stored posts: cleaning, cutting out topics, compacting and publishing."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordwake.functions.times import from_epoch_millis, utc_day
-from wordwake.operators.posts import FLAT_FIELDS, clean_messages, containing_any
+from wordwake.operators.posts import FLAT_FIELDS, clean_messages, containing_any, messages_containing_any
 from wordwake.sources import schemas
 from wordwake.sources.tables import Table, replace_table
 from wordwake.sources.text_files import read_lines
@@ -20,8 +20,8 @@ UNKNOWN_DAY = "unknown"
 _log = logging.getLogger(__name__)
 
 
-class CleaningReport(NamedTuple):
-    """How much of its input `clean_archive` could use."""
+class LineReport(NamedTuple):
+    """How much of its input a job over lines passed on."""
 
     lines_read: int
     lines_kept: int
@@ -32,14 +32,15 @@ def cleaned_posts(folder: str) -> FolderTopic:
     return FolderTopic(folder, FLAT_FIELDS)
 
 
-def clean_archive(spark: SparkSession, source: str | list[str], output: str) -> CleaningReport:
+def clean_archive(spark: SparkSession, source: str | list[str], output: str) -> LineReport:
     """Append the raw JSON-lines posts under `source` to `output` as flat posts. Bad lines are dropped."""
-    read, kept = Observation(), Observation()
-    lines = read_lines(spark, source, "payload").observe(read, F.count("*").alias("lines"))
-    cleaned_posts(output).publish(clean_messages(lines).observe(kept, F.count("*").alias("lines")))
-    report = CleaningReport(read.get["lines"], kept.get["lines"])
-    _log.info("read %d lines and kept %d", *report)
-    return report
+    return _copy_lines(spark, source, clean_messages, cleaned_posts(output))
+
+
+def subset_lines(spark: SparkSession, fragments: Sequence[str], source: str | list[str], output: str) -> LineReport:
+    """Append the JSON lines whose text holds any of the fragments to `output`, character for character."""
+    lines = FolderTopic(output, "payload string", "text")
+    return _copy_lines(spark, source, lambda messages: messages_containing_any(messages, fragments), lines)
 
 
 def extract_subset(spark: SparkSession, fragments: Sequence[str], source: Topic, output: Topic) -> None:
@@ -68,3 +69,14 @@ def compact_archive(posts: DataFrame, output: str) -> Table:
 def publish_posts(posts: DataFrame, topic: Topic) -> None:
     """Publish archived posts whole, adding ``id_str`` for consumers whose numbers cannot hold the id."""
     topic.publish(posts.withColumn("id_str", F.col("post_id").cast("string")))
+
+
+def _copy_lines(
+    spark: SparkSession, source: str | list[str], convert: Callable[[DataFrame], DataFrame], output: Topic
+) -> LineReport:
+    read, kept = Observation(), Observation()
+    lines = read_lines(spark, source, "payload").observe(read, F.count("*").alias("lines"))
+    output.publish(convert(lines).observe(kept, F.count("*").alias("lines")))
+    report = LineReport(read.get["lines"], kept.get["lines"])
+    _log.info("read %d lines and kept %d", *report)
+    return report

@@ -2,109 +2,83 @@
 
 A post of a dozen words is mostly about one thing, so the model is a mixture of unigrams (Nigam et
 al., 2000) and not LDA, which is several times slower here and no better. It is fitted by
-expectation-maximisation over all posts: each task adds up expected counts for its own posts, and
-only those sums, which are the size of the model, are shuffled.
+expectation-maximisation over all posts and all their terms. The model is a table keyed by term,
+which each iteration joins with the posts; only the topics' totals leave the executors.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.operators.counts import StopList, post_terms
-from wordwake.operators.joins import Lookup
+from wordwake.functions.documents import once
+from wordwake.operators.counts import StopList
+from wordwake.operators.joins import Lookup, RepeatedJoin
 from wordwake.operators.ranking import strongest_first, top_k
 from wordwake.sources.tables import replace_table
 from wordwake.workspace import cached, materialize
 
-# A term in fewer posts than this would only tie those posts to whichever topic they started in.
-_MIN_POSTS = 5
 _SMOOTHING = 0.1
+# A term in this many posts has half its full say. A rarer one mostly repeats where its own posts stand.
+_HALF_SAY_POSTS = 5
 
 
 def learn_topics(
-    posts: DataFrame,
-    stop: StopList,
-    output: str,
-    topics: int = 20,
-    iterations: int = 8,
-    vocabulary_size: int = 20_000,
-    seed: int = 0,
+    posts: DataFrame, stop: StopList, output: str, topics: int = 20, iterations: int = 8, seed: int = 0
 ) -> DataFrame:
     """Give each flat post with a usable term its likeliest topic: ``message_id, topic, weight``.
 
-    Terms with a ``#`` are hidden from the model, which describes the `vocabulary_size` commonest
-    others. It is saved under ``<output>/model``, and each topic's ten strongest terms under
-    ``<output>/top_terms``.
+    Terms with a ``#`` are hidden from the model, which describes every other term. It is saved under
+    ``<output>/model``, and each topic's ten strongest terms under ``<output>/top_terms``.
     """
-    used = post_terms(posts.select("message_id", "text"), stop).where(~F.col("term").contains("#"))
-    bags = used.groupBy("message_id").agg(F.collect_list(F.xxhash64("term")).alias("codes"))
-    vocabulary = materialize(
-        used.groupBy("term")
-        .count()
-        .where(F.col("count") >= _MIN_POSTS)
-        .orderBy(*strongest_first("term", "count"))
-        .limit(vocabulary_size)
-        .select("term", F.xxhash64("term").alias("code"))
-    )
-    with cached(bags):
-        fitted = _fit(bags, np.unique(vocabulary.select("code").toArrow()["code"]), topics, iterations, seed)
-        model = replace_table(vocabulary.join(fitted, "code"), f"{output}/model").read()
-        strengths = model.select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
-        replace_table(top_k(strengths, ["topic"], strongest_first("term", "log_probability")), f"{output}/top_terms")
-        return materialize(_assign(bags, model, topics))
-
-
-def _fit(bags: DataFrame, codes: np.ndarray, topics: int, iterations: int, seed: int) -> DataFrame:
-    """Each term ``code`` with its ``log_probability`` in every topic."""
-    log_probability = np.random.default_rng(seed).normal(scale=0.5, size=(len(codes), topics))
-    for _ in range(iterations if len(codes) else 0):
-        counts = _expected_counts(bags, codes, log_probability) + _SMOOTHING
-        log_probability = np.log(counts / counts.sum(axis=0))
-    rows = pa.array(list(log_probability), pa.list_(pa.float64()))
-    return bags.sparkSession.createDataFrame(pa.table({"code": pa.array(codes, pa.int64()), "log_probability": rows}))
-
-
-def _expected_counts(bags: DataFrame, codes: np.ndarray, log_probability: np.ndarray) -> np.ndarray:
-    """How often each term occurs in each topic, if posts are shared out by the present model."""
-    terms, topics = log_probability.shape
     names = [f"topic_{topic}" for topic in range(topics)]
-    shared = bags.sparkSession.sparkContext.broadcast((codes, np.ascontiguousarray(log_probability.T)))
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_codes, by_topic = shared.value
-        sums = np.zeros((topics, terms))
-        for batch in batches:
-            code = batch["codes"].flatten().to_numpy()
-            slot = np.minimum(np.searchsorted(known_codes, code), terms - 1)
-            known = known_codes[slot] == code
-            post, slot = batch["codes"].value_parent_indices().to_numpy()[known], slot[known]
-            scores = np.stack([np.bincount(post, row[slot], len(batch)) for row in by_topic])
-            shares = np.exp(scores - scores.max(axis=0))
-            shares /= shares.sum(axis=0)
-            sums += np.stack([np.bincount(slot, row[post], terms) for row in shares])
-        yield pa.record_batch([np.arange(terms), *sums], names=["slot", *names])
-
-    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
-    totals = bags.select("codes").mapInArrow(add_up, schema).groupBy("slot").sum(*names).toArrow().sort_by("slot")
-    shared.destroy()
-    return np.column_stack(totals.columns[1:])
-
-
-def _assign(bags: DataFrame, model: DataFrame, topics: int) -> DataFrame:
-    scores = F.array(*[F.zeroifnull(F.sum(F.col("log_probability")[topic])) for topic in range(topics)])
-    scored = (
-        Lookup(model.drop("term"))
-        .join(bags.select("message_id", F.explode("codes").alias("code")), "code", "left")
-        .groupBy("message_id")
-        .agg(scores.alias("scores"), F.count("log_probability").alias("known"), F.min("code").alias("code"))
-        .withColumn("best", F.array_max("scores"))
-    )
-    # A post of rare words fits every topic equally well; such posts are spread evenly over the topics.
-    topic = F.when(F.col("known") > 0, F.array_position("scores", F.col("best")) - 1).otherwise(
-        F.pmod("code", F.lit(topics))
+    visible = once(F.filter("terms", lambda term: ~term.contains("#"))).alias("terms")
+    bags = stop.term_lists(posts).select("message_id", visible).where(F.size("terms") > 0)
+    with cached(bags.repartition("message_id")) as bags:
+        # The planner learns how a cache is partitioned only once it is filled.
+        bags.count()
+        occurrences = bags.select("message_id", F.explode("terms").alias("term"))
+        # At first, each term's posts are dealt to the topics in random proportions.
+        draws = [F.pmod(F.xxhash64("term", F.lit(f"{seed} {name}")), F.lit(1000)) / 500 for name in names]
+        dealt = [(F.count("*") * draw / topics).alias(name) for draw, name in zip(draws, names)]
+        model = _model(occurrences.groupBy("term").agg(F.count("*").alias("posts"), *dealt), names)
+
+        with RepeatedJoin(occurrences, "term") as by_term:
+            for _ in range(iterations):
+                shared_out = bags.join(_shares(by_term.join(model), names), "message_id")
+                sums = [F.sum(name).alias(name) for name in names]
+                counts = shared_out.withColumn("term", F.explode("terms")).groupBy("term")
+                model = _model(counts.agg(F.count("*").alias("posts"), *sums), names)
+            shares = F.array(*names)
+            topic = (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic")
+            assigned = _shares(by_term.join(model), names).select("message_id", topic, F.array_max(shares).alias("weight"))
+            assigned = materialize(assigned)
+
+    saved = replace_table(model.rows.select("term", "posts", F.array(*names).alias("log_probability")), f"{output}/model")
+    strengths = saved.read().select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
+    replace_table(top_k(strengths, ["topic"], strongest_first("term", "log_probability")), f"{output}/top_terms")
+    return assigned
+
+
+def _model(counts: DataFrame, names: list[str]) -> Lookup:
+    """Turn each term's expected count in each topic into its log probability there."""
+    stored = Lookup(materialize(counts))
+    totals = F.lit([total or 1.0 for total in stored.rows.agg(*[F.sum(F.col(name) + _SMOOTHING) for name in names]).first()])
+    log_probabilities = {name: F.log((F.col(name) + _SMOOTHING) / totals[n]) for n, name in enumerate(names)}
+    return stored.bounding(stored.rows.withColumns(log_probabilities))
+
+
+def _shares(evidence: DataFrame, names: list[str]) -> DataFrame:
+    """Each post's share in each topic, from the model's rows for its terms."""
+
+    def each(value) -> dict[str, Column]:
+        return {name: value(F.col(name)) for name in names}
+
+    say = F.col("posts") / (F.col("posts") + _HALF_SAY_POSTS)
+    return (
+        evidence.groupBy("message_id")
+        .agg(*[F.sum(say * F.col(name)).alias(name) for name in names])
+        .withColumn("best", F.array_max(F.array(*names)))
+        .withColumns(each(lambda score: F.exp(score - F.col("best"))))
+        .withColumn("all", sum(map(F.col, names)))
+        .withColumns(each(lambda odds: odds / F.col("all")))
+        .drop("best", "all")
     )
-    odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - F.col("best")))
-    return scored.select("message_id", topic.cast("int").alias("topic"), (1 / odds).alias("weight"))

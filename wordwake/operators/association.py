@@ -7,7 +7,7 @@ from wordwake.functions.text import distinct_tags
 from wordwake.operators.counts import EVERY_POST, StopList, place_counts, post_terms, term_counts
 from wordwake.operators.edges import weighted_edges
 from wordwake.operators.joins import Lookup
-from wordwake.operators.matching import match_keywords
+from wordwake.operators.matching import match_keywords, matching_posts
 from wordwake.operators.ranking import TOP, strongest_first, top_items, top_k
 from wordwake.operators.reports import for_words
 from wordwake.workspace import materialize
@@ -80,8 +80,8 @@ def hashtag_graph(posts: DataFrame) -> DataFrame:
 
 def keyword_overlap(posts: DataFrame, keywords: DataFrame) -> DataFrame:
     """The `co_occurrence` of keywords, with the ``jaccard`` index of their posts."""
-    matches = match_keywords(posts.select("message_id", "text"), keywords)
-    pairs = co_occurrence(matches.groupBy("message_id").agg(F.collect_list("word").alias("items")), "word")
+    matched = matching_posts(posts.select("message_id", "text"), keywords)
+    pairs = co_occurrence(matched.select(F.col("words").alias("items")), "word")
     either = F.col("posts_a") + F.col("posts_b") - F.col("together")
     return pairs.withColumn("jaccard", F.col("together") / either)
 

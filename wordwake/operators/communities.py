@@ -70,7 +70,7 @@ class _Level:
         with RepeatedJoin(self.nodes.select("degree", a="node").join(edges, "a"), "b") as neighbours:
             for sweep in range(sweeps):
                 ties = neighbours.join(members.select("leader", b="node"))
-                members = members.bounding(materialize(self._move(members, ties, upwards=sweep % 2 == 0)))
+                members = Lookup(materialize(self._move(members, ties, upwards=sweep % 2 == 0)))
         return members.select("node", "leader")
 
     def _move(self, members: Lookup, ties: DataFrame, upwards: bool) -> DataFrame:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwake.functions.documents import once
 from wordwake.functions.text import counted_hashtags, terms, trim_space
 from wordwake.operators.joins import Lookup
 
@@ -31,6 +32,17 @@ class StopList:
         """The rows whose ``term`` is not a stop word."""
         return self._terms.join(rows, "term", "left_anti").select(*rows.columns)
 
+    def term_lists(self, posts: DataFrame) -> DataFrame:
+        """``message_id, terms`` for the posts that have terms other than stop words.
+
+        A short stop list is applied within the row. A long one is joined, and the terms are then regrouped.
+        """
+        if (entries := self._terms.literals()) is None:
+            kept = post_terms(posts.select("message_id", "text"), self)
+            return kept.groupBy("message_id").agg(F.collect_list("term").alias("terms"))
+        kept = F.filter(terms("text"), lambda term: ~term.isin([entry.term for entry in entries]))
+        return posts.select("message_id", once(kept).alias("terms")).where(F.size("terms") > 0)
+
 
 def split_ahead(posts: DataFrame) -> DataFrame:
     """Split each post into terms before it is matched, where `post_terms` would split each match.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wordwake.functions.text import terms
 from wordwake.functions.times import HOUR, floor_time, from_epoch_millis, utc_day
-from wordwake.operators.counts import StopList, mention_counts, post_terms, term_counts
+from wordwake.operators.counts import StopList, mention_counts, post_terms
 from wordwake.operators.joins import Lookup
 from wordwake.operators.matching import match_keywords
 from wordwake.operators.ranking import TOP, top_items, top_k
@@ -13,11 +13,13 @@ from wordwake.workspace import materialize
 
 # HyperLogLog sketches have 2**bits registers, for a standard error of 1.04 / sqrt(2**bits).
 _AUTHOR_SKETCH_BITS = 13
-_TERM_SKETCH_BITS = 11
+_TERM_SKETCH_BITS = 12
 
 # A frequent-items sketch fills 3/4 of its slots, and errs by at most 3.5 / slots of all it has seen.
 _SKETCH_LOAD = 0.75
 _SKETCH_ERROR = 3.5
+# The map tasks' sketches of one keyword are merged in this many groups before those are merged in turn.
+_MERGE_GROUPS = 64
 
 _QUANTILES = {"p50_ms": 0.5, "p90_ms": 0.9, "p99_ms": 0.99}
 # A quantile's position is off by at most one part in this many.
@@ -49,47 +51,59 @@ def reach(sketches: DataFrame) -> DataFrame:
 def heavy_connections(
     posts: DataFrame, keywords: DataFrame, stop: StopList, k: int = TOP, error: float = 0.005, slots: int = 2**15
 ) -> DataFrame:
-    """Each keyword's `k` most frequent terms from a sketch of `slots` counters: ``word, rank, term, estimate``.
+    """Each keyword's `k` most frequent terms from sketches of `slots` counters: ``word, rank, term, estimate``.
 
-    Every estimate is within `error` times the keyword's posts. The sketch's own bound depends on how
-    long those posts are, so it is checked per keyword, and one that misses it is counted exactly.
+    Every estimate is within `error` times the keyword's posts. A sketch errs by a share of all the terms that it
+    sees, so a first pass measures each keyword's posts, and one with long posts deals its terms over more sketches.
     """
-    capacity = int(slots * _SKETCH_LOAD)
-    split = match_keywords(posts.select("text"), keywords).select("word", terms("text").alias("terms"))
-    # A post's shares add up to 1 before its stop words are taken out.
-    share = F.try_divide(F.lit(1), F.size("terms")).alias("share")
-    sketched = (
-        stop.remove_from(split.select("word", share, F.explode_outer("terms").alias("term")).dropna())
-        .groupBy("word")
+    texts, capacity = posts.select("text"), int(slots * _SKETCH_LOAD)
+    # A sketch may leave out a term that is up to twice as frequent as its error.
+    needed = F.ceil(F.avg(F.size(terms("text"))) * 2 * _SKETCH_ERROR / (slots * error))
+    measured = materialize(match_keywords(texts, keywords).groupBy("word").agg(needed.alias("sketches")))
+
+    sketch_no = F.pmod(F.xxhash64("term"), "sketches").alias("sketch_no")
+    group = F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("group")
+    # Where all terms are that rare, any will do, so a few are kept beside each sketch to fill the list.
+    lot, lots = F.pmod(F.hash("term"), F.lit(k)).alias("lot"), [f"lot_{n}" for n in range(k)]
+    merged = (
+        post_terms(match_keywords(texts, measured), stop)
+        .select("word", "term", sketch_no, group, lot)
+        .groupBy("word", "sketch_no", "group")
         .agg(
-            F.call_function("approx_top_k", F.col("term"), F.lit(k), F.lit(capacity)).alias("heaviest"),
-            F.count("*").alias("seen"),
-            F.sum("share").alias("posts_at_least"),
+            F.call_function("approx_top_k_accumulate", F.col("term"), F.lit(capacity)).alias("sketch"),
+            *[F.max(F.when(F.col("lot") == n, F.col("term"))).alias(name) for n, name in enumerate(lots)],
         )
+        .groupBy("word", "sketch_no")
+        .agg(
+            F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(capacity)).alias("sketch"),
+            F.array_compact(F.array(*map(F.max, lots))).alias("spare"),
+        )
+        .withColumn("heaviest", F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(k)))
     )
-    worst_error = F.col("seen") * _SKETCH_ERROR / slots
-    within_bound = (worst_error <= error * F.col("posts_at_least")) & (F.size("heaviest") == k)
-    checked = materialize(sketched.withColumn("good", (F.col("seen") <= capacity) | within_bound))
-    counts = checked.where("good").select("word", F.inline("heaviest").alias("term", "total"))
-    unsure = checked.where(~F.col("good")).select("word")
-    if not unsure.isEmpty():
-        counts = counts.unionByName(term_counts(match_keywords(posts.select("text"), unsure), stop))
+    spare = F.array_except("spare", "heaviest.item")
+    rare = F.transform(spare, lambda term: F.struct(term.alias("item"), F.lit(1).cast("long").alias("count")))
+    counts = merged.select("word", F.inline(F.concat("heaviest", rare)).alias("term", "total"))
     return top_items(counts, "term", k).withColumnRenamed("total", "estimate")
 
 
 def connection_breadth(posts: DataFrame, stop: StopList) -> DataFrame:
     """For every term, its exact ``posts`` and an estimate of the distinct terms in them (``connections``).
 
-    Pairs of terms are never formed. Each post is sketched once and each of its terms takes the union
-    of those sketches, so the work grows with a post's length and not with its square.
+    Pairs of terms are never formed. Each distinct set of terms is sketched once and each of its terms takes the
+    union of those sketches, so the work grows with a post's length and not with its square or its replays.
     """
+    # Both groupings by the digest share one shuffle.
+    digest = F.unhex(F.sha2(F.array_join(F.sort_array("terms"), " "), 256)).alias("digest")
+    term_sets = stop.term_lists(posts).groupBy(digest).agg(F.count("*").alias("posts"), F.first("terms").alias("terms"))
+    # A sketch that was merged with itself estimates from its registers alone, not from the order they were set in.
+    union = F.hll_union_agg("sketch")
     return (
-        post_terms(posts.select("message_id", "text"), stop)
-        .groupBy("message_id")
+        term_sets.select("digest", "posts", F.explode("terms").alias("term"))
+        .groupBy("digest", "posts")
         .agg(F.collect_list("term").alias("terms"), F.hll_sketch_agg("term", _TERM_SKETCH_BITS).alias("sketch"))
-        .select(F.explode("terms").alias("term"), "sketch")
+        .select(F.explode("terms").alias("term"), "posts", "sketch")
         .groupBy("term")
-        .agg(F.count("*").alias("posts"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("connections"))
+        .agg(F.sum("posts").alias("posts"), F.hll_sketch_estimate(F.hll_union(union, union)).alias("connections"))
     )
 
 

@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import copy
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
@@ -14,6 +15,11 @@ HOT_KEY_ROWS_SETTING = "spark.wordwake.hotKeyRows"
 _DEFAULTS = {BROADCAST_BYTES_SETTING: 32 * 2**20, HOT_KEY_ROWS_SETTING: 1_000_000}
 
 _SLOT_BYTES = 8
+_MOST_LITERALS = 1000
+# A stream cannot be counted ahead of time, so every key of a stream gets this many slices.
+_STREAM_SLICES = 16
+
+_KEY, _SLICES, _SALT = "_wordwake_key", "_wordwake_slices", "_wordwake_salt"
 
 
 class Lookup:
@@ -44,14 +50,15 @@ class Lookup:
         """A lookup over some of the columns. ``new="old"`` takes a column under another name."""
         return self.bounding(self.rows.select(*columns, *[F.col(old).alias(new) for new, old in renamed.items()]))
 
+    def literals(self) -> list[Row] | None:
+        """The rows, if they are few and small enough to be written into an expression."""
+        return self.rows.collect() if self.is_small and self.count <= _MOST_LITERALS else None
+
     def join(self, rows: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(lookup, keys, how)`` for inner, left, semi and anti joins."""
         keys = [keys] if isinstance(keys, str) else list(keys)
         if self.is_small:
             return rows.join(F.broadcast(self.rows), keys, how)
-        if rows.isStreaming:
-            # A stream cannot be counted ahead of time; its intake cap bounds a hot key instead.
-            return rows.join(self.rows.hint("merge"), keys, how)
         salts = _Salts(rows, keys)
         return salts.join(salts.spread(rows), self.rows, how)
 
@@ -81,8 +88,8 @@ class RepeatedJoin:
             return lookup.join(self._rows, self._key)
         if self._salts is None:
             self._salts = _Salts(self._rows, [self._key])
-            spread = self._salts.spread(self._rows).repartition(self._key, "_salt")
-            self._partitioned = spread.sortWithinPartitions(self._key, "_salt").persist()
+            spread = self._salts.spread(self._rows).repartition(self._key, _SALT)
+            self._partitioned = spread.sortWithinPartitions(self._key, _SALT).persist()
             # The planner learns how a cache is partitioned only once it is filled.
             self._partitioned.count()
         return self._salts.join(self._partitioned, lookup.rows, "inner")
@@ -96,24 +103,31 @@ class _Salts:
     """
 
     def __init__(self, rows: DataFrame, keys: list[str]):
-        self._keys = keys
-        slices = F.ceil(F.count("*") / _setting(rows.sparkSession, HOT_KEY_ROWS_SETTING)).cast("int")
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(slices.alias("_slices"))
-        self._hot = Lookup.stored(sizes.where(F.col("_slices") > 1))
+        self._keys, self._hot = keys, None
+        if not rows.isStreaming:
+            slices = F.ceil(F.count("*") / _setting(rows.sparkSession, HOT_KEY_ROWS_SETTING)).cast("int")
+            sizes = rows.groupBy(F.xxhash64(*keys).alias(_KEY)).agg(slices.alias(_SLICES))
+            self._hot = Lookup.stored(sizes.where(F.col(_SLICES) > 1))
 
     def spread(self, rows: DataFrame) -> DataFrame:
-        """Put each row into one slice of its key, as ``_salt``."""
-        return self._salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), "_slices"))
+        """Put each row into one slice of its key."""
+        # Spark hashes neither maps nor variants.
+        unhashable = re.search(r"map<|variant", rows.schema.simpleString())
+        content = F.struct(rows["*"]).cast("string") if unhashable else F.struct(rows["*"])
+        return self._salted(rows, F.pmod(F.hash(F.spark_partition_id(), content), _SLICES))
 
     def join(self, spread: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
         """Join spread rows with a lookup, whose rows are copied to every slice of their key."""
-        copies = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-        return spread.join(copies.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+        copies = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
+        return spread.join(copies.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
 
     def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
-        hot = F.broadcast(self._hot.rows) if self._hot.is_small else self._hot.rows
-        sized = rows.withColumn("_key", F.xxhash64(*self._keys)).join(hot, "_key", "left")
-        return sized.fillna({"_slices": 1}).select(*rows.columns, salt.alias("_salt"))
+        if self._hot is None:
+            sized = rows.withColumn(_SLICES, F.lit(_STREAM_SLICES))
+        else:
+            hot = F.broadcast(self._hot.rows) if self._hot.is_small else self._hot.rows
+            sized = rows.withColumn(_KEY, F.xxhash64(*self._keys)).join(hot, _KEY, "left")
+        return sized.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).withColumn(_SALT, salt).drop(_KEY, _SLICES)
 
 
 def _setting(spark: SparkSession, name: str) -> int:

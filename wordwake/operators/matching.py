@@ -1,10 +1,13 @@
 """Finding the keywords that a post mentions. A keyword matches a post if they share a token."""
 
+import json
+from collections import defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordwake.functions.documents import once
 from wordwake.functions.text import tokens
 from wordwake.operators.joins import Lookup
 from wordwake.workspace import materialize
@@ -43,6 +46,30 @@ class Matcher:
             hits = self._index.join(numbered.select("_row", token), "_token").join(numbered, "_row")
         return hits.where(is_first_hit).drop("_row", "_token", "_tokens", "_earlier")
 
+    def tracked_matches(self, posts: DataFrame) -> DataFrame:
+        """For keywords with periods, the matches whose period holds the post's ``arrived_at``.
+
+        A period includes ``valid_from`` and excludes ``valid_to``, which is null while it is open.
+        """
+        return self.matches(posts).where(is_within(F.col("arrived_at"), F.col("valid_from"), F.col("valid_to")))
+
+    def matching_posts(self, posts: DataFrame) -> DataFrame:
+        """The posts that mention a keyword, each once, with the sorted list of its keywords as ``words``.
+
+        A short index is looked up within the row, with no shuffle. The matches of a long one are grouped
+        by post, so the rows of `posts` must differ, for instance by an id.
+        """
+        entries = self._index.literals()
+        if not entries:
+            return self.matches(posts).groupBy(*posts.columns).agg(F.sort_array(F.collect_list("word")).alias("words"))
+        words_of = defaultdict(list)
+        for entry in entries:
+            words_of[entry["_token"]].append(entry["word"])
+        index = F.from_json(F.lit(json.dumps(words_of)), "map<string, array<string>>")
+        hits = F.filter(self._tokenizer("text"), lambda token: token.isin(list(words_of)))
+        words = F.sort_array(F.array_distinct(F.flatten(F.transform(hits, lambda token: index[token]))))
+        return posts.withColumn("words", once(words)).where(F.size("words") > 0)
+
 
 def match_keywords(posts: DataFrame, keywords: DataFrame, tokenizer: Tokenizer = tokens) -> DataFrame:
     """Every post once per distinct keyword that it mentions, with the keyword as ``word``."""
@@ -50,12 +77,8 @@ def match_keywords(posts: DataFrame, keywords: DataFrame, tokenizer: Tokenizer =
 
 
 def match_tracked(posts: DataFrame, periods: DataFrame) -> DataFrame:
-    """Match each post against the keywords whose period holds its ``arrived_at``.
-
-    A period includes ``valid_from`` and excludes ``valid_to``, which is null while it is open.
-    """
-    in_force = is_within(F.col("arrived_at"), F.col("valid_from"), F.col("valid_to"))
-    return match_keywords(posts, periods).where(in_force)
+    """Match each post against the keywords whose period holds its ``arrived_at``."""
+    return Matcher.of(periods).tracked_matches(posts)
 
 
 def is_within(instant: Column, valid_from: Column, valid_to: Column) -> Column:
@@ -64,12 +87,8 @@ def is_within(instant: Column, valid_from: Column, valid_to: Column) -> Column:
 
 
 def matching_posts(posts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """The posts that mention a keyword, each once, with the sorted list of its keywords as ``words``.
-
-    The rows of `posts` must differ, for instance by an id.
-    """
-    matches = match_keywords(posts, keywords)
-    return matches.groupBy(*posts.columns).agg(F.sort_array(F.collect_list("word")).alias("words"))
+    """`Matcher.matching_posts` for some keywords."""
+    return Matcher.of(keywords).matching_posts(posts)
 
 
 def query_hits(posts: DataFrame, queries: DataFrame) -> DataFrame:

@@ -9,15 +9,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordwake.functions.documents import decode_sealed, json_string, once, unseal
+from wordwake.functions.documents import as_written, decode_sealed, json_string, once, unchecked, unseal
 from wordwake.functions.text import ascii_only, has_dangling_hash, hashtags, place_label, trim_space
 from wordwake.functions.times import from_epoch_millis, from_feed_time, hour_label, utc_day
 
 # The parts of a feed document that are read. A variant keeps a value's JSON type, and tells a key
-# with a null value from a missing key.
-FEED_FIELDS = (
-    "created_at variant, id_str string, text variant, timestamp_ms variant, place variant, delete variant"
-)
+# with a null value from a missing key. It refuses repeated keys, so only leaves are variants.
+FEED_FIELDS = """
+    created_at variant, id_str string, text variant, timestamp_ms variant,
+    place struct<name: variant, country_code: variant>, delete struct<status: struct<id_str: string>>
+"""
 FLAT_FIELDS = "text string, hashtags array<string>, place string, time string"
 
 USABLE = "usable"
@@ -25,12 +26,18 @@ USABLE = "usable"
 
 def decode_feed(messages: DataFrame) -> DataFrame:
     """Add ``document``, the `FEED_FIELDS` of each payload; null if it is not one valid JSON object."""
-    payload = F.col("_trimmed")
+    payload, decoded = F.col("_trimmed"), F.col("_decoded")
+    # Valid JSON fails the typed decoding if, say, its place is a string. Only such payloads are read again.
+    untyped = F.when(F.col("_typed").isNull(), unseal(decode_sealed(payload, "place string"), payload))
+    place = F.when(F.col("_untyped.place").startswith("{"), unchecked(decoded)["place"])
+    salvaged = F.when(F.col("_untyped").isNotNull(), unchecked(decoded).withField("place", place))
     return (
         messages.withColumn("_trimmed", trim_space("payload"))
         .withColumn("_decoded", once(decode_sealed(payload, FEED_FIELDS)))
-        .withColumn("document", once(unseal(F.col("_decoded"), payload)))
-        .drop("_trimmed", "_decoded")
+        .withColumn("_typed", once(unseal(decoded, payload)))
+        .withColumn("_untyped", once(untyped))
+        .withColumn("document", once(F.coalesce("_typed", salvaged)))
+        .drop("_trimmed", "_decoded", "_typed", "_untyped")
     )
 
 
@@ -63,16 +70,14 @@ def parse_raw(messages: DataFrame) -> DataFrame:
         .when(F.col("place_name").isNull() | F.col("country_code").isNull(), "no_place")
     )
     usable = F.col("reject_reason").isNull()
-    # As text, a bare 5.0 would pass for 5.
-    is_fraction = F.schema_of_variant("document.timestamp_ms").startswith("DECIMAL")
     return fields.withColumn("reject_reason", reason).select(
         *messages.drop("payload").columns,
         "reject_reason",
         F.when(usable, F.lower("text")).alias("text"),
         F.when(usable, F.lower(place_label("place_name", "country_code"))).alias("place"),
-        F.when(usable & ~is_fraction, from_epoch_millis(F.col("timestamp_ms"))).alias("posted_at"),
+        F.when(usable, from_epoch_millis(F.col("timestamp_ms"))).alias("posted_at"),
         document_field("id_str"),
-        F.try_variant_get("document.delete", "$.status.id_str", "string").alias("deletes"),
+        F.col("document.delete.status.id_str").alias("deletes"),
     )
 
 
@@ -129,6 +134,12 @@ def containing_any(posts: DataFrame, fragments: Sequence[str]) -> DataFrame:
     return posts.where(F.array_contains(F.array(F.lit(False), *found), True))
 
 
+def messages_containing_any(messages: DataFrame, fragments: Sequence[str]) -> DataFrame:
+    """`containing_any` for messages of any shape whose payload is a JSON object with a ``text`` string."""
+    texts = decode_feed(messages).withColumn("text", once(json_string(F.col("document.text"))))
+    return containing_any(texts, fragments).select(messages.columns)
+
+
 def posting_times(posts: DataFrame) -> DataFrame:
     """Each archived post's two time fields as timestamps, and the hour that it is filed under."""
     times = posts.select(
@@ -158,14 +169,11 @@ def hashtag_audit(posts: DataFrame) -> DataFrame:
 
 
 def _feed_fields(messages: DataFrame) -> DataFrame:
-    def place_part(path: str) -> Column:
-        return json_string(F.try_variant_get("document.place", path, "variant"))
-
     fields = F.struct(
         json_string(F.col("document.text")).alias("text"),
-        place_part("$.name").alias("place_name"),
-        place_part("$.country_code").alias("country_code"),
-        document_field("timestamp_ms"),
+        json_string(F.col("document.place.name")).alias("place_name"),
+        json_string(F.col("document.place.country_code")).alias("country_code"),
+        as_written(F.col("document.timestamp_ms"), "timestamp_ms", F.col("payload")).alias("timestamp_ms"),
     )
     return decode_feed(messages).withColumn("_fields", once(fields)).select("*", "_fields.*").drop("_fields")
 

@@ -39,6 +39,11 @@ def second_degree(connections: DataFrame, seeds: DataFrame, k: int = TOP) -> Dat
     """
     first = materialize(top_items(for_words(connections, seeds), "term", k))
     second = top_items(for_words(connections, first.select(F.col("term").alias("word"))), "term", k)
+    return follow_on(first, second)
+
+
+def follow_on(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The `second_degree` paths from some `top_items` of terms to those that the terms have as words."""
     paths = first.join(second.toDF("term", "rank2", "term2", "total2"), "term", "left")
     return paths.select(*first.columns, F.zeroifnull("rank2").alias("rank2"), "term2", "total2")
 
@@ -82,6 +87,28 @@ def keyword_report(connections: DataFrame, places: DataFrame, seeds: DataFrame,
     return report.select("word", *charts)
 
 
+def report_entries(report: DataFrame) -> DataFrame:
+    """Take a `keyword_report` apart into ``word, kind, via, rank, item, total``.
+
+    ``via`` is the connection that a drill-down opens. A word with empty charts gets one row of the kind ``none``.
+    """
+
+    def entries(chart: Column, kind: str, via: Column, item: str, total: str) -> Column:
+        return F.transform(chart, lambda point, n: _entry(F.lit(kind), via, n + 1, point[item], point[total]))
+
+    drilldowns = F.transform("drilldown", lambda one: entries(one["data"], "drilldown", one["name"], "term", "count"))
+    listed = F.concat(
+        entries(F.col("connections"), "connection", F.lit(""), "name", "y"),
+        entries(F.col("places"), "place", F.lit(""), "name", "y"),
+        F.flatten(drilldowns),
+    )
+    return report.select("word", F.inline_outer(listed)).fillna({"kind": "none", "via": "", "rank": 0})
+
+
+def _entry(*values: Column) -> Column:
+    return F.struct(*[value.alias(name) for value, name in zip(values, ("kind", "via", "rank", "item", "total"))])
+
+
 def _chart_point(item: str, drilldown: Column) -> Column:
     return F.struct(F.col(item).alias("name"), F.col("total").alias("y"), drilldown.alias("drilldown"))
 

@@ -48,11 +48,12 @@ FROM feed_messages
 
 
 def stream_unique_posts(spark: SparkSession, folder: str) -> DataFrame:
-    """The first delivery of each post of the feed, read back from the topic it was passed on to."""
-    unique = FolderTopic(new_folder(spark, "unique"), file_format="parquet")
-    replay(Dataset(spark, folder)["feed_messages"], partial(feed.pass_on_once, spark, posts=unique))
+    """The earliest delivery of each post of the feed, read back from the topics it was passed on to."""
+    unique, corrections = (FolderTopic(new_folder(spark, name), file_format="parquet") for name in ("unique", "earlier"))
+    job = partial(feed.pass_on_once, spark, posts=unique, corrections=corrections)
+    replay(Dataset(spark, folder)["feed_messages"], job)
     fields = map(posts.document_field, ["id_str", "text"])
-    return posts.decode_feed(unique.read(spark)).select("message_id", "arrived_at", *fields)
+    return feed.earliest_deliveries(unique.read(spark), corrections.read(spark)).select("message_id", "arrived_at", *fields)
 
 
 STREAM_UNIQUE_POSTS_SQL = f"""{sql.WITH_DEFINITIONS}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordwake.functions.text import words
 from wordwake.functions.word_boundaries import boundary_tokens
 from wordwake.operators import matching
 from wordwake.operators.keywords import tracking_periods
@@ -26,6 +27,14 @@ def match_word_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     return matches.select("post_id", "word").distinct()
 
 
+def match_multilingual_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every keyword that each post mentions, for keywords and posts in many scripts, spaced or not."""
+    data = Dataset(spark, folder)
+    keywords = data["multilingual_keywords"].select(F.explode(words("words")).alias("word")).distinct()
+    matches = matching.match_keywords(data["multilingual_posts"], keywords, boundary_tokens)
+    return matches.select("post_id", "word").distinct()
+
+
 def matching_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The flat posts that mention a keyword, each with the keywords it matched."""
     data = Dataset(spark, folder)

@@ -55,7 +55,7 @@ FROM {sql.top_ten("place_totals", "place")} best
 def second_degree_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Each typed word's top ten terms with their own top ten, counted from the flat posts."""
     strongest = materialize(top_items(counts.term_counts(spark, folder), "term"))
-    return reports.second_degree(strongest, Dataset(spark, folder).typed_keywords())
+    return reports.follow_on(reports.for_words(strongest, Dataset(spark, folder).typed_keywords()), strongest)
 
 
 SECOND_DEGREE_CONNECTIONS_SQL = f"""{sql.WITH_DEFINITIONS}, best AS {sql.top_ten("term_totals", "term")}

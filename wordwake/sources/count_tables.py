@@ -1,14 +1,19 @@
 """The two tables that every counting job fills: connections and places per keyword."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from contextlib import ExitStack
+from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwake.functions.times import HOUR
+from wordwake.functions.times import MICROS
 from wordwake.operators.counts import stack_kinds
 from wordwake.operators.expiry import COUNT_TTL_SECONDS, has_lapsed, merge_runs, run_pieces
+from wordwake.operators.joins import Lookup
+from wordwake.operators.ranking import TOP, ranked_view
+from wordwake.operators.reports import for_words
 from wordwake.sources import schemas
 from wordwake.sources.files import Folder
 from wordwake.sources.tables import Change, Manifest, Table
@@ -20,6 +25,43 @@ def totals_table(spark: SparkSession, path: str, schema: str, totals: Sequence[s
     return Table(spark, path, schema, merge=dict.fromkeys(totals, F.sum))
 
 
+class RankedView:
+    """A table of growing totals in leaderboard order, so that a lookup reads only the rows that it shows.
+
+    Whatever holds a rank can only give way to something stronger, so of two rows for a rank the greater is the
+    newer, and a refresh writes just the words that have changed.
+    """
+
+    def __init__(self, counts: Table, item: str, path: str):
+        self._counts, self._item = counts, item
+        schema = f"word string, rank bigint, entry struct<total: bigint, {item}: string>"
+        self._ranks = Table(counts.spark, path, schema, merge={"entry": F.max})
+
+    def refresh(self, changed: DataFrame | None = None) -> None:
+        """Catch up with the counts. If they have had just one upsert since, it touched only the `changed` words."""
+        version, shown = self._counts.manifest().version, self._shown_version()
+        if shown == version:
+            return
+        counts, write = self._counts.read(version), self._ranks.replace
+        if changed is not None and shown == version - 1:
+            counts, write = for_words(counts, changed.select("word").distinct()), self._ranks.upsert
+        ranked = ranked_view(counts, self._item).withColumn("entry", F.struct("total", self._item))
+        write(ranked.sortWithinPartitions("word", "rank"), counts_version=version)
+
+    def read(self) -> DataFrame:
+        """``word, rank, <item>, total`` as of the last refresh."""
+        return self._ranks.read().select("word", "rank", f"entry.{self._item}", "entry.total")
+
+    def contenders(self, k: int = TOP) -> DataFrame:
+        """Counts that include each word's top `k`: just those if the view is up to date, and otherwise all."""
+        if self._shown_version() != self._counts.manifest().version:
+            return self._counts.read()
+        return self.read().where(F.col("rank") <= k).drop("rank")
+
+    def _shown_version(self) -> int | None:
+        return self._ranks.manifest().notes.get("counts_version")
+
+
 class CountTables:
     """Never-expiring totals. `period` declares a leading key column, for tables that are time series."""
 
@@ -29,11 +71,22 @@ class CountTables:
         lead = f"{period}, " if period else ""
         self.connections = totals_table(spark, f"{path}/connections", lead + schemas.CONNECTIONS)
         self.places = totals_table(spark, f"{path}/places", lead + schemas.PLACES)
+        self.ranked_connections = RankedView(self.connections, "term", f"{path}/ranked_connections")
+        self.ranked_places = RankedView(self.places, "place", f"{path}/ranked_places")
 
     def read(self) -> DataFrame:
         """Both tables as ``kind, word, item, total``."""
         return stack_kinds(self.connections.read(), self.places.read())
 
+    def contenders(self, k: int = TOP, at: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+        """Connections and places that include each word's top `k`. Nothing lapses, so the time is irrelevant."""
+        return self.ranked_connections.contenders(k), self.ranked_places.contenders(k)
+
+    def refresh_views(self, changed: DataFrame | None = None) -> None:
+        """`RankedView.refresh` for both tables."""
+        self.ranked_connections.refresh(changed)
+        self.ranked_places.refresh(changed)
+
     def recreate(self) -> None:
         """Drop both tables, whether or not they exist, and leave them empty and readable."""
         self.connections.recreate()
@@ -43,47 +96,55 @@ class CountTables:
 class ExpiringTable:
     """Totals per word and item that lapse once the key has been idle for `ttl` seconds.
 
-    The table's clock is the latest arrival it was told of, not the wall clock, so a replay gives the
-    same counts as the live run did. A lapsed run stays on file, unseen by readers, for another
-    `disorder` seconds, in case a post that was overtaken on the way still joins it to a later run.
-    The table therefore holds the recently active keys only, however long the job runs.
+    The table's clock is the latest arrival it was told of, not the wall clock, so a replay gives the same
+    counts as the live run did. A batch only adds its own pieces of runs, which readers join up. Once per
+    `ttl`, a sweep moves the lapsed runs to `removals`; with `prompt`, each goes there as soon as it lapses.
+
+    A post that comes late, by however much, takes the runs that it touches back out of `removals`. So the
+    order of delivery never changes a count.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        item: str,
-        ttl: int = COUNT_TTL_SECONDS,
-        disorder: int = 0,
-        log_removals: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, path: str, item: str, ttl: int = COUNT_TTL_SECONDS, prompt: bool = False):
         schema = f"word string, {item} string, first_seen timestamp, last_seen timestamp, total bigint"
-        self._keys, self._ttl, self._disorder = ["word", item], ttl, disorder
-        self._runs = Table(spark, f"{path}/live", schema)
-        self.removals = Table(spark, f"{path}/removals", schema) if log_removals else None
+        self._keys, self._ttl, self._prompt = ["word", item], ttl, prompt
+        self._pieces = Table(spark, f"{path}/live", schema, merge={"total": F.sum}, cancels="total")
+        self.removals = Table(spark, f"{path}/removals", schema, merge={"total": F.sum}, cancels="total")
 
     def manifest(self) -> Manifest:
         """The latest version of the live totals."""
-        return self._runs.manifest()
+        return self._pieces.manifest()
 
-    def upsert(self, events: DataFrame, clock: int, change: Change, **notes) -> None:
-        """Count events by ``arrived_at``, move the clock (epoch microseconds) on, and expire idle keys."""
+    def upsert(self, events: DataFrame, arrivals: tuple[int, int], change: Change, **notes) -> None:
+        """Count events by ``arrived_at``. `arrivals` are their batch's first and last, in epoch microseconds."""
         current = self.manifest()
         if current.holds(change):
             return
-        clock = max(clock, current.notes.get("clock", clock))
-        pieces = self._runs.read().unionByName(run_pieces(events, self._keys, self._ttl))
-        runs = merge_runs(pieces, self._keys, self._ttl)
-        gone = has_lapsed("last_seen", F.timestamp_micros(F.lit(clock)), self._ttl + self._disorder)
-        notes |= {"clock": clock, "ttl": self._ttl}
-        if self.removals is None:
-            self._runs.replace(runs.where(~gone), change, **notes)
-            return
-        # Notices go first: a retry can work them out again only while the old totals are in place.
-        with cached(runs):
-            self.removals.upsert(runs.where(gone), change)
-            self._runs.replace(runs.where(~gone), change, **notes)
+        earliest, latest = arrivals
+        notes = dict.fromkeys(["clock", "swept_at", "logged_at"], earliest) | current.notes | notes
+        clock = max(latest, notes["clock"])
+        sweeping = clock >= notes["swept_at"] + self._ttl * MICROS
+        gone = has_lapsed("last_seen", _instant(clock), self._ttl)
+
+        with ExitStack() as caches:
+            live, removed = [run_pieces(events, self._keys, self._ttl)], []
+            if earliest < notes["logged_at"]:
+                reopened = caches.enter_context(cached(self._touched_removals(live[0], earliest, notes["log_version"])))
+                live, removed = [*live, reopened], [_negated(reopened)]
+            if sweeping or self._prompt:
+                pieces = reduce(DataFrame.unionByName, live, self._pieces.read())
+                if not sweeping:
+                    pieces = Lookup(pieces.where(gone).select(*self._keys)).join(pieces, self._keys, "left_semi")
+                runs = caches.enter_context(cached(merge_runs(pieces, self._keys, self._ttl)))
+                live = [runs.where(~gone)] if sweeping else [*live, _negated(pieces), runs.where(~gone)]
+                removed.append(runs.where(gone))
+                notes |= {"logged_at": clock, "swept_at": clock if sweeping else notes["swept_at"]}
+
+            # The removals go first: a retry can work them out again only while the old pieces are in place.
+            if removed:
+                self.removals.upsert(self._net(removed), change)
+            notes |= {"clock": clock, "ttl": self._ttl, "log_version": self.removals.manifest().version}
+            write = self._pieces.replace if sweeping else self._pieces.upsert
+            write(self._net(live), change, **notes)
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The live totals: ``word, <item>, total, last_seen``.
@@ -91,41 +152,51 @@ class ExpiringTable:
         The table's clock stands still while no posts arrive. With `now`, keys lapse meanwhile too.
         """
         current = self.manifest()
-        live = self._runs.read(current.version).where(~self._has_lapsed(current, now))
-        return live.select(*self._keys, "total", "last_seen")
+        runs = self._runs(self._pieces.read(current.version), current, now)
+        return runs.where(~F.col("expired")).select(*self._keys, "total", "last_seen")
 
     def history(self) -> DataFrame:
-        """Every run, live or removed, and whether it has ``expired``. Needs `log_removals`."""
-        if self.removals is None:
-            raise ValueError("this table keeps no log of removals")
-        # Each batch adds one version to both tables, so equal numbers give a consistent pair.
+        """Every run, live or removed, and whether it has ``expired``."""
         current = self.manifest()
-        pieces = self._runs.read(current.version).unionByName(self.removals.read(current.version))
-        return merge_runs(pieces, self._keys, self._ttl).withColumn("expired", self._has_lapsed(current))
+        removed = self.removals.read(current.notes.get("log_version", 0)).withColumn("expired", F.lit(True))
+        return self._runs(self._pieces.read(current.version), current).unionByName(removed)
 
     def recreate(self) -> None:
-        """Drop the totals, the log of removals and the clock."""
-        if self.removals is not None:
-            self.removals.recreate()
-        self._runs.recreate()
+        """Drop the totals, the removals and the clock."""
+        self.removals.recreate()
+        self._pieces.recreate()
+
+    def _touched_removals(self, pieces: DataFrame, earliest: int, version: int) -> DataFrame:
+        recent = self.removals.read(version).where(~has_lapsed("last_seen", _instant(earliest), self._ttl))
+        spans = pieces.groupBy(*self._keys).agg(F.min("first_seen").alias("_from"), F.max("last_seen").alias("_to"))
+        apart = has_lapsed("last_seen", F.col("_from"), self._ttl) | has_lapsed("_to", F.col("first_seen"), self._ttl)
+        return Lookup(spans).join(recent, self._keys).where(~apart).drop("_from", "_to")
+
+    def _net(self, changes: list[DataFrame]) -> DataFrame:
+        return self._pieces.merged(reduce(DataFrame.unionByName, changes)) if len(changes) > 1 else changes[0]
 
-    def _has_lapsed(self, version: Manifest, now: datetime | None = None) -> Column:
-        """Whether a run has lapsed, by the writer's time-to-live and the later of its clock and `now`."""
-        clock = F.greatest(F.timestamp_micros(F.lit(version.notes.get("clock", 0))), F.lit(now))
-        return has_lapsed("last_seen", clock, version.notes.get("ttl", self._ttl))
+    def _runs(self, pieces: DataFrame, version: Manifest, now: datetime | None = None) -> DataFrame:
+        """Runs go by the writer's time-to-live, and are ``expired`` by the later of its clock and `now`."""
+        ttl, clock = version.notes.get("ttl", self._ttl), F.greatest(_instant(version.notes.get("clock", 0)), F.lit(now))
+        return merge_runs(pieces, self._keys, ttl).withColumn("expired", has_lapsed("last_seen", clock, ttl))
 
 
 class ExpiringCountTables:
     """A connection and a place `ExpiringTable` side by side."""
 
-    def __init__(self, spark: SparkSession, path: str, ttl: int = COUNT_TTL_SECONDS, disorder: int = HOUR):
-        self.connections = ExpiringTable(spark, f"{path}/connections", "term", ttl, disorder)
-        self.places = ExpiringTable(spark, f"{path}/places", "place", ttl, disorder)
+    def __init__(self, spark: SparkSession, path: str, ttl: int = COUNT_TTL_SECONDS):
+        self.connections = ExpiringTable(spark, f"{path}/connections", "term", ttl)
+        self.places = ExpiringTable(spark, f"{path}/places", "place", ttl)
 
     def read(self) -> DataFrame:
-        """The live rows of both tables as ``kind, word, item, total, last_seen``."""
+        """The rows of both tables that are live at the latest arrival, as ``kind, word, item, total, last_seen``."""
         return stack_kinds(self.connections.read(), self.places.read())
 
+    def contenders(self, k: int = TOP, at: datetime | None = None) -> tuple[DataFrame, DataFrame]:
+        """Connections and places that include each word's top `k`: all that are live `at` a time, by default now."""
+        at = at or datetime.now(timezone.utc)
+        return self.connections.read(at), self.places.read(at)
+
     def recreate(self) -> None:
         """Drop both tables, whether or not they exist, and leave them empty and readable."""
         self.connections.recreate()
@@ -141,3 +212,11 @@ def open_counts(spark: SparkSession, path: str) -> CountTables | ExpiringCountTa
 
 def _holds_expiring_counts(spark: SparkSession, path: str) -> bool:
     return Folder(spark, path).has("connections/live")
+
+
+def _instant(micros: int) -> Column:
+    return F.timestamp_micros(F.lit(micros))
+
+
+def _negated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("total", -F.col("total"))

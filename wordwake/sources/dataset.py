@@ -23,12 +23,12 @@ TABLE_SCHEMAS = {
     "stored_queries": schemas.STORED_QUERIES,
     "stored_connections": schemas.STORED_CONNECTIONS,
     "stored_places": schemas.STORED_PLACES,
+    "multilingual_posts": schemas.MULTILINGUAL_POSTS,
+    "multilingual_keywords": schemas.MULTILINGUAL_KEYWORDS,
 }
-_POST_TABLES = {"flat_posts", "feed_messages", "archived_posts"}
 _CONTROL_TABLES = {"keyword_requests", "keyword_resets", "stop_lines", "feed_boxes"}
 
 _BYTES_WORTH_A_TASK = 2**17
-_SMALLEST_SPLIT_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -39,21 +39,11 @@ class Dataset:
     folder: str
 
     def __getitem__(self, table: str) -> DataFrame:
-        """A table, partitioned to suit its size. A large table is simply scanned.
-
-        Spark gives each few megabytes of files to one task, which leaves most cores idle while a small
-        post table is tokenized, so such a table is dealt out first. A tiny control table stays in one
-        partition, where grouping it needs no shuffle.
-        """
+        """A table. A tiny control table stays in one partition, where grouping it needs no shuffle."""
         folder, name = Folder(self.spark, self.folder), f"{table}.parquet"
         rows = self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(folder / name)
         if table in _CONTROL_TABLES and folder.size(name) <= _BYTES_WORTH_A_TASK:
             return rows.coalesce(1)
-        if table in _POST_TABLES:
-            size, cores = folder.size(name), self.spark.sparkContext.defaultParallelism
-            tasks, splits = min(size // _BYTES_WORTH_A_TASK, cores), size // _SMALLEST_SPLIT_BYTES + 1
-            if tasks >= 2 * splits:
-                return rows.repartition(tasks, rows.columns[0])
         return rows
 
     def as_topic(self, table: str) -> FolderTopic:

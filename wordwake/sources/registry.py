@@ -45,6 +45,11 @@ class KeywordRegistry:
         if self.version():
             self._close_periods()
 
+    def withdraw(self, entries: DataFrame) -> None:
+        """End some of the entries at the instant they began, as if they had never been requested."""
+        at_once = F.struct(F.col("sent_at").alias("reset_at"), F.lit(None).cast("long").alias("reset_id"))
+        self._entries.upsert(entries.withColumn("ended", at_once))
+
     def version(self) -> int:
         """A number that names the registry's present state, to read the same state again later."""
         return self._entries.manifest().version

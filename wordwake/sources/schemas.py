@@ -21,6 +21,8 @@ KEYWORD_RESETS = "reset_id bigint, reset_at timestamp"
 STOP_LINES = "line_no bigint, line string"
 FEED_BOXES = "box_id bigint, west double, south double, east double, north double"
 STORED_QUERIES = "query_id bigint, word string"
+MULTILINGUAL_POSTS = "post_id bigint, text string"
+MULTILINGUAL_KEYWORDS = "request_id bigint, words string"
 
 # Totals are read as 64-bit numbers even where they were stored with 32, so adding to them is safe.
 CONNECTIONS = "word string, term string, total bigint"

@@ -15,16 +15,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wordwake.operators.joins import Lookup
 from wordwake.sources.files import Folder
 
 # When this many parts of one tier have piled up, they are merged into one part of the next tier.
 PARTS_PER_TIER = 8
-# A replaced part stays on disk for this many versions, for readers that are still using it.
+# A replaced part or manifest stays on disk for this many versions, for readers that are still using it.
 VERSIONS_KEPT = 20
 
 # The tier of a whole table's part, which later upserts never rewrite.
 _BASE_TIER = -1
+_MANIFESTS = "_manifests"
 
 
 class Change(NamedTuple):
@@ -54,6 +54,7 @@ class Table:
     `merge` maps each value column to the aggregate that combines two rows with the same key; all
     other columns form the key. An upsert writes only its own rows and the merging happens on
     reading, so the cost of a batch does not grow with the table. Without `merge`, rows just add up.
+    With `cancels`, a row vanishes when that column merges to 0, so upserting its negative takes it out.
     """
 
     def __init__(
@@ -64,17 +65,18 @@ class Table:
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        cancels: str | None = None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._merge = merge or {}
+        self._merge, self._cancels = merge or {}, cancels
         self._format = file_format
         self._partition_by = list(partition_by)
         self._data = Folder(spark, path)
-        self._manifests = Folder(spark, self._data / "_manifests")
+        self._manifests = Folder(spark, self._data / _MANIFESTS)
         self._last_seen = Manifest()
-        # The parts that this object wrote, each with the last version that needed it.
-        self._own_parts: dict[str, int] = {}
+        # The parts and manifests that this object wrote, each with the last version that needed it.
+        self._own_files: dict[str, int] = {}
 
     def manifest(self, version: int | None = None) -> Manifest:
         """The latest version, or a given one. Version 0 is the table before its first write."""
@@ -94,9 +96,11 @@ class Table:
         """The rows of the latest version, or of a given one."""
         return self._read_parts(list(self.manifest(version).parts))
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The rows that have one of some keys. They are picked out before anything is merged."""
-        return self._read_parts(list(self.manifest().parts), keys)
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """Rows of this table's shape with each key once."""
+        keys = [name for name in self.schema.names if name not in self._merge]
+        rows = rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in self._merge.items()])
+        return rows.where(F.col(self._cancels) != 0) if self._cancels else rows
 
     def replace(self, rows: DataFrame, change: Change | None = None, **notes: Any) -> None:
         """Make `rows` the whole table. `notes` are kept with the version."""
@@ -124,13 +128,8 @@ class Table:
         self._commit(Manifest(self.manifest().version), {}, None, {})
 
     def _latest_version(self) -> int:
-        """The manifests are listed only once; a long-running job then just looks for the next one."""
-        version = self._last_seen.version
-        if not version and (name := self._manifests.last_match("[0-9]*.json")):
-            version = int(name.removesuffix(".json"))
-        while self._manifests.has(_manifest_name(version + 1)):
-            version += 1
-        return version
+        name = self._manifests.last_match("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _merge_piled_parts(self, parts: dict[str, int]) -> dict[str, int]:
         tier = 0
@@ -141,41 +140,42 @@ class Table:
             parts[self._write(self._read_parts(piled).sortWithinPartitions(self.schema.names[0]))] = tier
         return parts
 
-    def _read_parts(self, parts: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    def _read_parts(self, parts: list[str]) -> DataFrame:
         if parts:
             rows = self.spark.read.load([self._data / part for part in parts], self._format, self.schema)
         else:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
             rows = self.spark.range(1).select(*nulls).limit(0)
-        if parts and wanted is not None:
-            rows = Lookup(wanted).join(rows, wanted.columns, "left_semi")
         if self._merge and len(parts) > 1:
-            keys = [name for name in self.schema.names if name not in self._merge]
-            rows = rows.groupBy(*keys).agg(*[combine(name).alias(name) for name, combine in self._merge.items()])
+            rows = self.merged(rows)
         return rows.select(*self.schema.names)
 
     def _write(self, rows: DataFrame) -> str:
         part = f"part-{uuid.uuid4().hex}"
         typed = rows.select(*[F.col(column.name).cast(column.dataType) for column in self.schema])
         typed.write.save(self._data / part, self._format, partitionBy=self._partition_by, ignoreNullFields=False)
-        self._own_parts[part] = self._last_seen.version + 1
+        self._own_files[part] = self._last_seen.version + 1
         return part
 
     def _commit(self, current: Manifest, parts: dict[str, int], change: Change | None, notes: dict) -> None:
         changes = current.changes | ({change.source: change.number} if change else {})
         new = Manifest(current.version + 1, parts, changes, current.notes | notes)
+        # A writer that has fallen far behind could otherwise take the name of a manifest that is gone by now.
+        if self._latest_version() != current.version:
+            raise FileExistsError(f"another writer has changed {self._data.path}")
         self._manifests.write_text(_manifest_name(new.version), json.dumps(asdict(new)))
+        self._own_files[f"{_MANIFESTS}/{_manifest_name(new.version)}"] = new.version
         self._last_seen = new
-        self._remove_old_parts(new)
-
-    def _remove_old_parts(self, latest: Manifest) -> None:
-        """Remove parts that this very object wrote and that recent versions no longer list."""
-        for part, last_listed in list(self._own_parts.items()):
-            if part in latest.parts:
-                self._own_parts[part] = latest.version
-            elif last_listed + VERSIONS_KEPT < latest.version:
-                self._data.remove(part)
-                del self._own_parts[part]
+        self._remove_old_files(new)
+
+    def _remove_old_files(self, latest: Manifest) -> None:
+        """Remove what this very object wrote and recent versions no longer need."""
+        for name, last_needed in list(self._own_files.items()):
+            if name in latest.parts:
+                self._own_files[name] = latest.version
+            elif last_needed + VERSIONS_KEPT < latest.version:
+                self._data.remove(name)
+                del self._own_files[name]
 
 
 def replace_table(

@@ -2,7 +2,7 @@
 
 import uuid
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,11 +17,14 @@ from wordwake.sources.tables import Change
 class Topic(Protocol):
     """An append-only series of messages with a declared schema."""
 
+    # Whether a stream takes whole files at a time, and so cannot stop after a number of messages.
+    whole_files: ClassVar[bool]
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages so far."""
 
-    def stream(self, spark: SparkSession, intake_cap: int | None = None) -> DataFrame:
-        """The messages as a stream. `intake_cap` limits a batch: in files for a folder, else in messages."""
+    def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
+        """The messages as a stream. A batch has at most `limit` of the `whole_files`, or else of the messages."""
 
     def publish(self, rows: DataFrame, change: Change | None = None) -> None:
         """Append one message per row."""
@@ -41,14 +44,15 @@ class FolderTopic:
     path: str
     schema: str = schemas.MESSAGES
     file_format: str = "json"
+    whole_files: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.load(self.path, self.file_format, self.schema, recursiveFileLookup=True)
+        return self._checked(spark.read.load(self.path, self.file_format, self.schema, recursiveFileLookup=True))
 
-    def stream(self, spark: SparkSession, intake_cap: int | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
         Folder(spark, self.path).create()
-        cap = {"maxFilesPerTrigger": intake_cap} if intake_cap else {}
-        return spark.readStream.load(self.path, self.file_format, self.schema, recursiveFileLookup=True, **cap)
+        options = {"recursiveFileLookup": True} | ({"maxFilesPerTrigger": limit} if limit else {})
+        return self._checked(spark.readStream.load(self.path, self.file_format, self.schema, **options))
 
     def publish(self, rows: DataFrame, change: Change | None = None, rows_per_file: int = 0) -> None:
         """Append the rows all at once. A named change is published only the first time."""
@@ -63,6 +67,13 @@ class FolderTopic:
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format(self.file_format).options(path=self.path, **LOSSLESS_JSON)
 
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """Bare payloads also read as JSON rows, but without a time, and no job would count them."""
+        if self.file_format != "json" or "arrived_at" not in rows.columns:
+            return rows
+        advice = f"a row in {self.path} has no arrived_at; open a folder of bare payloads as lines:FOLDER"
+        return rows.withColumn("arrived_at", F.coalesce("arrived_at", F.raise_error(advice)))
+
 
 @dataclass(frozen=True)
 class LinesTopic:
@@ -73,12 +84,13 @@ class LinesTopic:
 
     path: str
     schema: str = schemas.MESSAGES
+    whole_files: ClassVar[bool] = True
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._decode(self._lines.read(spark))
 
-    def stream(self, spark: SparkSession, intake_cap: int | None = None) -> DataFrame:
-        return self._decode(self._lines.stream(spark, intake_cap))
+    def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
+        return self._decode(self._lines.stream(spark, limit))
 
     def publish(self, rows: DataFrame, change: Change | None = None) -> None:
         self._lines.publish(self._encode(rows), change)
@@ -109,6 +121,7 @@ class KafkaTopic:
     servers: str
     name: str
     schema: str = schemas.MESSAGES
+    whole_files: ClassVar[bool] = False
 
     # A message id holds the record's offset above this many bits of partition number.
     PARTITION_BITS = 16
@@ -116,8 +129,8 @@ class KafkaTopic:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.decode(spark.read.format("kafka").options(**self._connection, subscribe=self.name).load())
 
-    def stream(self, spark: SparkSession, intake_cap: int | None = None) -> DataFrame:
-        cap = {"maxOffsetsPerTrigger": intake_cap} if intake_cap else {}
+    def stream(self, spark: SparkSession, limit: int | None = None) -> DataFrame:
+        cap = {"maxOffsetsPerTrigger": limit} if limit else {}
         reader = spark.readStream.format("kafka").options(**self._connection, **cap)
         return self.decode(reader.options(subscribe=self.name, startingOffsets="earliest").load())
 
@@ -156,3 +169,8 @@ def open_topic(address: str, schema: str = schemas.MESSAGES) -> Topic:
     if kind == "parquet":
         return FolderTopic(location, schema, "parquet")
     return FolderTopic(address, schema)
+
+
+def holds_json_lines(topic: Topic) -> bool:
+    """Whether a topic is a folder of files with one JSON document per line."""
+    return isinstance(topic, LinesTopic) or isinstance(topic, FolderTopic) and topic.file_format == "json"

@@ -12,7 +12,8 @@ from wordwake.sources.count_tables import CountTables
 from wordwake.sources.tables import Change, Table
 from wordwake.sources.topics import FolderTopic, Topic
 from wordwake.streaming.feed import SET_ASIDE_MESSAGES, archive, clean, collect
-from wordwake.streaming.runner import StreamOptions, start_batches, wait_for
+from wordwake.streaming.intake import follow
+from wordwake.streaming.runner import StreamOptions, wait_for
 from wordwake.workspace import cached
 
 
@@ -36,10 +37,11 @@ class ReportChain:
     def run(self, feed: Topic, options: StreamOptions) -> None:
         """Bring every stage up to date with the feed, one after the other, and rewrite the report."""
         spark, options = self._spark, replace(options, interval=None)
+        copying = replace(options, intake_cap=None)
         wait_for(collect(spark, feed, options.stage("collect"), posts=self.posts, set_aside=self.set_aside))
-        wait_for(archive(spark, self.posts, options.stage("archive"), folder=self.archive_folder))
-        wait_for(clean(spark, self.archive_folder, options.stage("clean"), cleaned=self.cleaned))
-        wait_for(start_batches(self.cleaned.stream(spark, options.intake_cap), self._count, options.stage("count")))
+        wait_for(archive(spark, self.posts, copying.stage("archive"), folder=self.archive_folder))
+        wait_for(clean(spark, self.archive_folder, copying.stage("clean"), cleaned=self.cleaned))
+        wait_for(follow(spark, self.cleaned, self._count, options.stage("count")))
         top_terms = top_items(self.counts.connections.read(), "term", self._k)
         self.report.replace(stack_kinds(top_terms, top_items(self.counts.places.read(), "place", self._k)))
 

@@ -6,11 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordwake.functions.times import utc_day
 from wordwake.operators.joins import Lookup
-from wordwake.operators.posts import classify_feed, clean_messages
+from wordwake.operators.posts import classify_feed, clean_messages, decode_feed
 from wordwake.sources import schemas
 from wordwake.sources.tables import Change
 from wordwake.sources.topics import Topic
-from wordwake.streaming.runner import StreamOptions, start, start_batches
+from wordwake.streaming.intake import follow
+from wordwake.streaming.runner import StreamOptions, file_limit, open_stream, start, start_batches
 from wordwake.workspace import cached
 
 ARCHIVED_MESSAGES = f"{schemas.MESSAGES}, arrival_day date"
@@ -27,12 +28,12 @@ def collect(
             posts.publish(messages.where(F.col("kind") == "post").drop("kind"), change)
             set_aside.publish(messages.where(F.col("kind") != "post"), change)
 
-    return start_batches(feed.stream(spark, options.intake_cap), route, options)
+    return follow(spark, feed, route, options)
 
 
 def archive(spark: SparkSession, source: Topic, options: StreamOptions, *, folder: str) -> StreamingQuery:
     """Copy every message, valid or not, to Parquet files partitioned by UTC ``arrival_day``."""
-    dated = source.stream(spark, options.intake_cap).withColumn("arrival_day", utc_day("arrived_at"))
+    dated = open_stream(spark, source, options).withColumn("arrival_day", utc_day("arrived_at"))
     return start(dated.writeStream.format("parquet").partitionBy("arrival_day").option("path", folder), options)
 
 
@@ -43,36 +44,51 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean(spark: SparkSession, folder: str, options: StreamOptions, *, cleaned: Topic) -> StreamingQuery:
     """Follow an archive and publish its new posts as flat posts."""
-    cap = {"maxFilesPerTrigger": options.intake_cap} if options.intake_cap else {}
+    cap = {"maxFilesPerTrigger": files} if (files := file_limit(options)) else {}
     messages = spark.readStream.load(folder, "parquet", ARCHIVED_MESSAGES, **cap).drop("arrival_day")
     return start(cleaned.writer(clean_messages(messages).withColumnRenamed("time", "time_ms")), options)
 
 
-def pass_on_once(spark: SparkSession, feed: Topic, options: StreamOptions, *, posts: Topic) -> StreamingQuery:
-    """Publish the first delivery of each ``id_str``, however much later it comes again.
+def pass_on_once(
+    spark: SparkSession, feed: Topic, options: StreamOptions, *, posts: Topic, corrections: Topic | None = None
+) -> StreamingQuery:
+    """Publish each ``id_str`` to `posts` once, however much later it comes again. Posts without an id are all kept.
+
+    The earliest delivery so far is the one passed on. Should a still earlier one turn up afterwards, it goes to
+    `corrections`, so no consumer counts the post twice, and `earliest_deliveries` lets it supersede the other.
 
-    Posts without an id are all kept. Spark's own de-duplication would keep an arbitrary delivery of a
-    batch and not the earliest. So the state store holds each post's first delivery, without its payload,
-    and a batch gets the messages together with the ids of those that have just come first.
+    Spark's own de-duplication would keep an arbitrary delivery of a batch. So the state store holds each post's
+    earliest one, without its payload, and a batch gets the messages together with the ids of the new leaders.
     """
-    messages = feed.stream(spark, options.intake_cap)
+    messages = open_stream(spark, feed, options)
     anonymous = F.when(F.col("document.id_str").isNull(), F.col("message_id"))
     # In a stream, the current time is the time of the batch, and stays the same if the batch is retried.
-    first_deliveries = (
+    leaders = (
         classify_feed(messages)
         .where(F.col("kind") == "post")
         .withColumn("batch", F.current_timestamp())
         .groupBy("document.id_str", anonymous)
-        .agg(F.min(F.struct("batch", "arrived_at", "message_id")).alias("first"))
+        .agg(F.min(F.struct("arrived_at", "message_id", "batch")).alias("first"), F.min("batch").alias("since"))
         .where(F.col("first.batch") == F.current_timestamp())
-        .select(F.col("first.message_id").alias("first_id"))
+        .select(F.col("first.message_id").alias("first_id"), (F.col("since") == F.col("first.batch")).alias("is_new"))
     )
 
     def forward(batch: DataFrame, change: Change) -> None:
         with cached(batch):
-            first_ids = Lookup(batch.select(F.col("first_id").alias("message_id")).dropna())
-            delivered = batch.where(F.col("first_id").isNull()).drop("first_id")
-            posts.publish(first_ids.join(delivered, "message_id", "left_semi").distinct(), change)
-
-    both = messages.unionByName(first_deliveries, allowMissingColumns=True)
+            first_ids = Lookup(batch.select(F.col("first_id").alias("message_id"), "is_new").dropna())
+            delivered = batch.where(F.col("first_id").isNull()).drop("first_id", "is_new")
+            leading = first_ids.join(delivered, "message_id").distinct()
+            posts.publish(leading.where("is_new").drop("is_new"), change)
+            if corrections:
+                corrections.publish(leading.where(~F.col("is_new")).drop("is_new"), change)
+
+    both = messages.unionByName(leaders, allowMissingColumns=True)
     return start_batches(both, forward, options, output_mode="update")
+
+
+def earliest_deliveries(posts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What `pass_on_once` published, decoded, with each post's earliest delivery whatever the batching was."""
+    passed, better = (decode_feed(rows).withColumn("_id", F.col("document.id_str")) for rows in (posts, corrections))
+    best = Lookup(better.groupBy("_id").agg(F.min(F.struct("arrived_at", "message_id", "payload")).alias("first")))
+    standing = best.select("_id").join(passed, "_id", "left_anti").drop("_id")
+    return standing.unionByName(decode_feed(best.rows.select("first.*")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwake.functions.times import DAY, add_seconds, floor_time
+from wordwake.functions.times import DAY, MICROS, add_seconds, floor_time
 from wordwake.operators.counts import EVERY_POST, StopList, split_ahead, term_counts
 from wordwake.operators.keywords import automatic_requests
 from wordwake.operators.matching import Matcher, match_tracked
@@ -12,38 +12,43 @@ from wordwake.operators.ranking import TOP, strongest_first, top_k
 from wordwake.sources import schemas
 from wordwake.sources.count_tables import totals_table
 from wordwake.sources.registry import KeywordRegistry
-from wordwake.sources.tables import Change
+from wordwake.sources.tables import Change, Table
 from wordwake.sources.topics import Topic
-from wordwake.streaming.runner import StreamOptions, start_batches
-from wordwake.workspace import cached
+from wordwake.streaming.intake import follow
+from wordwake.streaming.runner import StreamOptions
+from wordwake.workspace import materialize
 
 
 def register_requests(
     spark: SparkSession, requests: Topic, options: StreamOptions, *, registry: KeywordRegistry
 ) -> StreamingQuery:
     """Add the words of every request on the keyword topic to the registry."""
-    return start_batches(requests.stream(spark, options.intake_cap), registry.register, options)
+    return follow(spark, requests, registry.register, options)
 
 
 class AutoExpansion:
     """Count some seed words, and at each UTC midnight start tracking their top connections as well.
 
     An added word goes into the registry as an automatic request and has no history: it counts the
-    posts from its midnight on. Midnights are those of the posts' arrival times, so a replay adds the
-    same words as the live run did, as long as batches come in order of arrival.
+    posts from its midnight on. Midnights are those of the posts' arrival times. A post that is delivered
+    after its midnight may change the choice made then. Words are added or withdrawn accordingly and recounted
+    from the stored texts, so the order of delivery never changes the result.
     """
 
     def __init__(self, seeds: DataFrame, stop: StopList, registry: KeywordRegistry, output: str, k: int = TOP):
         spark = seeds.sparkSession
         self._seeds, self._stop, self._registry, self._k = seeds, stop, registry, k
         self._seed_matcher = Matcher.of(seeds)
-        self._seed_counts = totals_table(spark, f"{output}/seed_counts", schemas.CONNECTIONS)
+        self._posts = Table(spark, f"{output}/posts", "arrived_at timestamp, text string")
+        self._seed_counts = totals_table(spark, f"{output}/seed_counts", f"day_end bigint, {schemas.CONNECTIONS}")
         # This table also holds each word's number of posts, under the term EVERY_POST.
-        self._added_counts = totals_table(spark, f"{output}/added_counts", schemas.CONNECTIONS)
+        self._added_counts = Table(
+            spark, f"{output}/added_counts", schemas.CONNECTIONS, merge={"total": F.sum}, cancels="total"
+        )
 
     def start(self, posts: Topic, options: StreamOptions) -> StreamingQuery:
         """Follow a topic of flat posts."""
-        return start_batches(posts.stream(self._seeds.sparkSession, options.intake_cap), self._count, options)
+        return follow(self._seeds.sparkSession, posts, self._count, options)
 
     def added_words(self) -> DataFrame:
         """Each added word with ``added_at``, its ``posts`` since then and their distinct ``connections``."""
@@ -61,36 +66,66 @@ class AutoExpansion:
 
     def connections(self) -> DataFrame:
         """``word, term, total`` for the seeds and the added words."""
-        return self._seed_counts.read().union(self._added_counts.read().where(F.col("term") != EVERY_POST))
+        of_seeds = self._seed_counts.read().groupBy("word", "term").agg(F.sum("total").alias("total"))
+        return of_seeds.union(self._added_counts.read().where(F.col("term") != EVERY_POST))
 
     def _count(self, batch: DataFrame, change: Change) -> None:
-        # The seeds' counts are written last, so a retry still finds them as they were before this batch.
-        counted = self._seed_counts.manifest()
-        if counted.holds(change):
+        # The added words' counts are written last, so a retry still finds the notes from before this batch.
+        before = self._added_counts.manifest()
+        if before.holds(change):
             return
         day_end = F.unix_seconds(add_seconds(floor_time("arrived_at", DAY), DAY)).alias("day_end")
         posts = batch.select("arrived_at", "text", day_end)
-        day_ends = sorted({*posts.agg(F.collect_set("day_end")).first()[0], *counted.notes.get("open_day", [])})
-        with cached(term_counts(self._seed_matcher.matches(posts), self._stop, by=["day_end"])) as daily:
-            if passed := day_ends[:-1]:
-                self._registry.register(self._new_requests(daily, passed), change)
-            matches = match_tracked(split_ahead(posts), self._added_periods())
-            self._added_counts.upsert(term_counts(matches, self._stop, mark_posts=True), change)
-            totals = daily.groupBy("word", "term").agg(F.sum("total").alias("total"))
-            self._seed_counts.upsert(totals, change, open_day=day_ends[-1:])
-
-    def _new_requests(self, daily: DataFrame, midnights: list[int]) -> DataFrame:
-        """Request each seed's top terms at each midnight. A day without posts changes no ranking."""
-        so_far = daily.unionByName(self._seed_counts.read(), allowMissingColumns=True)
+        if not (touched := posts.agg(F.collect_set("day_end")).first()[0]):
+            return
+        self._posts.upsert(posts, change)
+        self._seed_counts.upsert(term_counts(self._seed_matcher.matches(posts), self._stop, by=["day_end"]), change)
+
+        known = before.notes.get("day_ends", [])
+        day_ends = sorted({*known, *touched})
+        # A day without posts changes no ranking, so its midnight is left out.
+        if unsettled := [midnight for midnight in day_ends[:-1] if midnight >= min(touched + known[-1:])]:
+            self._choose_words(unsettled, change)
+
+        old, new = before.notes.get("registry_version", 0), self._registry.version()
+        counts = self._counts(posts, self._added_periods(old))
+        if new != old:
+            counts = counts.union(self._recount(new, old, sign=1)).union(self._recount(old, new, sign=-1))
+        self._added_counts.upsert(self._added_counts.merged(counts), change, registry_version=new, day_ends=day_ends)
+
+    def _choose_words(self, midnights: list[int], change: Change) -> None:
+        """Make each seed's top terms, and no others, the automatic requests of each midnight."""
         standings = (
-            so_far.withColumn("midnight", F.explode(F.lit(midnights)))
-            .where(F.col("day_end").isNull() | (F.col("day_end") <= F.col("midnight")))
+            self._seed_counts.read()
+            .withColumn("midnight", F.explode(F.lit(midnights)))
+            .where(F.col("day_end") <= F.col("midnight"))
             .groupBy("word", "midnight", "term")
             .agg(F.sum("total").alias("total"))
         )
         leaders = top_k(standings, ["word", "midnight"], strongest_first("term"), self._k)
-        found = leaders.select(F.col("term").alias("word"), "midnight").distinct()
-        return automatic_requests(found.join(self._seeds, "word", "left_anti"), F.timestamp_seconds("midnight"))
+        found = leaders.select(F.col("term").alias("word"), F.timestamp_seconds("midnight").alias("sent_at"))
+        chosen = materialize(found.distinct().join(self._seeds, "word", "left_anti"))
+
+        at_midnight = F.unix_micros("sent_at").isin([midnight * MICROS for midnight in midnights])
+        withdrawn = F.col("ended.reset_at").eqNullSafe(F.col("sent_at"))
+        standing = self._registry.entries().where(at_midnight & ~F.col("typed") & ~withdrawn)
+        if not (mistaken := standing.join(chosen, chosen.columns, "left_anti")).isEmpty():
+            self._registry.withdraw(mistaken)
+        if not (missing := chosen.join(standing, chosen.columns, "left_anti")).isEmpty():
+            # A word that was withdrawn needs a request of a new id to come back.
+            fresh_id = F.xxhash64("request_id", F.lit(change.number))
+            self._registry.register(automatic_requests(missing, F.col("sent_at")).withColumn("request_id", fresh_id))
+
+    def _recount(self, version: int, other: int, sign: int) -> DataFrame:
+        """What all stored posts count for the periods that one version of the registry has and another lacks."""
+        periods = materialize(self._added_periods(version).subtract(self._added_periods(other)))
+        since = periods.agg(F.unix_micros(F.min("valid_from"))).first()[0]
+        posts = self._posts.read().where(F.col("arrived_at") >= F.timestamp_micros(F.lit(since)))
+        return self._counts(posts, periods).withColumn("total", sign * F.col("total"))
+
+    def _counts(self, posts: DataFrame, periods: DataFrame) -> DataFrame:
+        return term_counts(match_tracked(split_ahead(posts), periods), self._stop, mark_posts=True)
 
-    def _added_periods(self) -> DataFrame:
-        return self._registry.periods().where(F.col("degree") > 0)
+    def _added_periods(self, version: int | None = None) -> DataFrame:
+        periods = self._registry.periods(version)
+        return periods.where((F.col("degree") > 0) & ~F.col("valid_to").eqNullSafe(F.col("valid_from")))

@@ -15,32 +15,25 @@ from wordwake.workspace import new_folder
 
 StreamingJob = Callable[[Topic, StreamOptions], StreamingQuery | Sequence[StreamingQuery] | None]
 
-# A paced replay adds receivers until it can clear its messages in about this long.
-BACKLOG_SECONDS = 40
-
 _MOST_ROWS_PER_CORE = 2_000_000
 _FILES_PER_CORE = 2
 _FEWEST_ROWS_PER_FILE = 6000
 
 
 def replay(
-    messages: DataFrame,
-    job: StreamingJob,
-    runs: int = 2,
-    time: str = "arrived_at",
-    files_per_batch: int | None = None,
+    messages: DataFrame, job: StreamingJob, runs: int = 2, time: str = "arrived_at", intake_cap: int | None = None
 ) -> None:
-    """Pass the messages, unchanged, through a job in at least `runs` consecutive spans of their arrival time.
+    """Pass the messages, unchanged, through a job in at least `runs` consecutive spans of about equally many.
 
     The spans are written in one pass and then appear one by one in a topic of the replay's own. Each time,
     the job is started, catches up and stops, so every run after the first resumes from the checkpoint. A large
-    table gets more spans. With `files_per_batch` a span may take several batches, in no particular order.
+    table gets more spans. With an `intake_cap` a span may take several batches.
     """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    second = F.unix_seconds(time)
-    first, last, count = messages.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second)), F.count("*")).first()
+    cores, count = messages.sparkSession.sparkContext.defaultParallelism, messages.count()
     runs = max(runs, math.ceil(count / (cores * _MOST_ROWS_PER_CORE)))
-    spans = messages.withColumn("span", F.floor((second - first) * runs / (last + 1 - first)))
+    instant = F.unix_micros(time)
+    ends = messages.agg(F.percentile_approx(instant, [(run + 1) / runs for run in range(runs)])).first()[0] or [0]
+    spans = messages.withColumn("span", F.size(F.filter(F.lit(ends), lambda end: end < instant)))
     # A span may lie in a few of the input's splits; files of even size give its batch to all cores.
     rows_per_file = max(count // (runs * cores * _FILES_PER_CORE), _FEWEST_ROWS_PER_FILE)
 
@@ -53,26 +46,16 @@ def replay(
                 folder.rename(waiting, f"span-{run}")
             else:
                 topic.publish(messages.limit(0))
-            wait_for(job(topic, StreamOptions(checkpoint, files_per_batch)) or [])
+            wait_for(job(topic, StreamOptions(checkpoint, intake_cap)) or [])
 
 
 def replay_paced(
-    messages: DataFrame,
-    job: Callable[[Topic, StreamOptions], StreamingQuery],
-    seconds: int,
-    rate: int,
-    receivers: int | None = None,
+    messages: DataFrame, job: Callable[[Topic, StreamOptions], StreamingQuery], rate: int, seconds: int
 ) -> None:
-    """Pass all the messages through a job that starts a batch every `seconds` of wall-clock time.
-
-    Each of the `receivers` takes in at most `rate` messages a second. By default there is one for every
-    `BACKLOG_SECONDS` worth of messages, as an operator would add receivers to clear a long backlog.
-    """
-    receivers = receivers or max(1, math.ceil(messages.count() / (rate * BACKLOG_SECONDS)))
-    files_per_batch = min(receivers, messages.sparkSession.sparkContext.defaultParallelism)
+    """Let a job that starts a batch every `seconds` of wall-clock time work off the messages at `rate` a second."""
     with _own_topic(messages) as (topic, checkpoint):
-        topic.publish(messages, rows_per_file=receivers * rate * seconds // files_per_batch)
-        query = job(topic, StreamOptions(checkpoint, files_per_batch, f"{seconds} seconds"))
+        topic.publish(messages)
+        query = job(topic, StreamOptions(checkpoint, rate * seconds, f"{seconds} seconds"))
         try:
             query.processAllAvailable()
         finally:

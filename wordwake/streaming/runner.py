@@ -5,32 +5,49 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordwake.sources.files import Folder
 from wordwake.sources.tables import Change, Table
+from wordwake.sources.topics import Topic
+from wordwake.workspace import temporary_steps
+
+BatchHandler = Callable[[DataFrame, Change], None]
 
 
 @dataclass(frozen=True)
 class StreamOptions:
     """How a streaming job runs.
 
-    `checkpoint` is the folder with its restart state. `intake_cap` limits one batch, in the topic's
-    own unit. With an `interval` such as ``"5 seconds"`` the job runs until it is stopped; without
-    one it stops when it has caught up.
+    `checkpoint` is the folder with its restart state. `intake_cap` is the most messages in one batch, and
+    `files_per_batch` the most files of a folder that are taken up at once. With an `interval` such as
+    ``"5 seconds"`` the job runs until it is stopped; without one it stops when it has caught up.
     """
 
     checkpoint: str
     intake_cap: int | None = None
     interval: str | None = None
+    files_per_batch: int | None = None
 
     def stage(self, name: str) -> "StreamOptions":
         """The options for one of several queries that make up a job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
+def open_stream(spark: SparkSession, topic: Topic, options: StreamOptions) -> DataFrame:
+    """A topic as a stream, for jobs that use Spark's state store or its file sink."""
+    return topic.stream(spark, file_limit(options) if topic.whole_files else options.intake_cap)
+
+
+def file_limit(options: StreamOptions) -> int | None:
+    """The most files in a batch of a job that cannot split them."""
+    if options.intake_cap:
+        raise ValueError("this job takes whole files from a folder: limit its files per batch, or read from Kafka")
+    return options.files_per_batch
+
+
 def start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -38,7 +55,7 @@ def start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, Change], None], options: StreamOptions, output_mode: str = "append"
+    stream: DataFrame, handle: BatchHandler, options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Call `handle` with each batch and the `Change` to write it under.
 
@@ -50,7 +67,8 @@ def start_batches(
         return json.loads(Folder(stream.sparkSession, options.checkpoint).read_text("metadata"))["id"]
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, Change(query_id(), batch_id))
+        with temporary_steps(stream.sparkSession):
+            handle(batch, Change(query_id(), batch_id))
 
     return start(stream.writeStream.outputMode(output_mode).foreachBatch(handle_batch), options)
 
@@ -64,9 +82,10 @@ def start_upserts(totals: DataFrame, table: Table, options: StreamOptions) -> St
     return start(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), options)
 
 
-def latest_arrival(batch: DataFrame) -> int | None:
-    """The greatest ``arrived_at`` of a batch in epoch microseconds; None if the batch is empty."""
-    return batch.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+def arrival_span(batch: DataFrame) -> tuple[int, int] | None:
+    """The least and the greatest ``arrived_at`` of a batch in epoch microseconds; None if the batch is empty."""
+    earliest, latest = batch.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()
+    return None if latest is None else (earliest, latest)
 
 
 def wait_for(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:

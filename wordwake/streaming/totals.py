@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordwake.operators.counts import StopList, merge_counts, place_counts, place_mentions, post_terms
+from wordwake.operators.counts import StopList, place_mentions, post_terms
 from wordwake.operators.matching import Matcher, match_keywords
 from wordwake.operators.posts import parse_raw, usable_posts
 from wordwake.sources import schemas
 from wordwake.sources.count_tables import ExpiringTable, totals_table
 from wordwake.sources.tables import Change, Table
 from wordwake.sources.topics import Topic
-from wordwake.streaming.runner import StreamOptions, latest_arrival, start_batches, start_upserts
+from wordwake.streaming.intake import follow
+from wordwake.streaming.runner import StreamOptions, arrival_span, open_stream, start_batches, start_upserts
 from wordwake.workspace import cached
 
+# A post's deliveries are dealt over this many slices of the state, each of which gets the post's notice.
+_DELIVERY_SLICES = 16
+
 
 def running_table(spark: SparkSession, path: str) -> Table:
     """The table of `running_counts`. Totals only grow, so of two rows for a key the larger is the newer."""
@@ -26,7 +30,7 @@ def running_counts(
 ) -> StreamingQuery:
     """Keep never-expiring connection totals in the state store, and upsert those that a batch changes."""
     totals = (
-        post_terms(match_keywords(posts.stream(spark, options.intake_cap), keywords), stop)
+        post_terms(match_keywords(open_stream(spark, posts, options), keywords), stop)
         .groupBy("word", "term")
         .agg(
             F.count("*").alias("total"),
@@ -44,51 +48,39 @@ def expiring_counts(
     matcher = Matcher.of(keywords)
 
     def count(batch: DataFrame, change: Change) -> None:
-        if (clock := latest_arrival(batch)) is not None:
-            places.upsert(place_mentions(matcher.matches(batch)), clock, change)
+        if arrivals := arrival_span(batch):
+            places.upsert(place_mentions(matcher.matches(batch)), arrivals, change)
 
-    return start_batches(posts.stream(spark, options.intake_cap), count, options)
+    return follow(spark, posts, count, options)
 
 
 class RetractingCounts:
     """Place counts of the raw feed from which a post is taken out again when its delete notice comes.
 
-    ``total`` counts the posts that stand and ``deleted`` the others. A ledger remembers what each post
-    added, for notices that come later, and the notices are kept for posts that come later.
+    ``total`` counts the posts that stand and ``deleted`` the others. Mentions and notices meet in a
+    stream-stream join, whichever comes first, so a batch looks up only its own ids in the state store.
     """
 
     def __init__(self, keywords: DataFrame, output: str):
-        self._spark = spark = keywords.sparkSession
-        self._matcher = Matcher.of(keywords)
-        self.places = totals_table(
-            spark, f"{output}/places", f"{schemas.PLACES}, deleted bigint", ["total", "deleted"]
-        )
-        self._ledger = Table(spark, f"{output}/ledger", f"id_str string, {schemas.PLACES}")
-        self._notices = Table(spark, f"{output}/notices", "id_str string")
+        self._spark, self._matcher = keywords.sparkSession, Matcher.of(keywords)
+        schema = f"{schemas.PLACES}, deleted bigint"
+        self.places = totals_table(self._spark, f"{output}/places", schema, ["total", "deleted"])
 
     def start(self, feed: Topic, options: StreamOptions) -> StreamingQuery:
         """Follow a topic that holds both posts and notices."""
-        return start_batches(feed.stream(self._spark, options.intake_cap), self._apply, options)
-
-    def _apply(self, batch: DataFrame, change: Change) -> None:
-        with (
-            cached(parse_raw(batch).select("reject_reason", "id_str", "deletes", "text", "place")) as parsed,
-            cached(place_counts(self._matcher.matches(usable_posts(parsed)), by=["id_str"])) as mentions,
-        ):
-            noticed = parsed.select(F.col("deletes").alias("id_str")).dropna().distinct()
-            known = self._notices.rows_for(noticed.union(mentions.select("id_str").dropna()))
-            with cached(noticed.join(known, "id_str", "left_anti")) as new_notices:
-                # The totals go first, because they are worked out from the other two tables as they were.
-                self.places.upsert(self._differences(mentions, known, new_notices), change)
-                self._ledger.upsert(mentions.dropna(subset="id_str"), change)
-                self._notices.upsert(new_notices, change)
-
-    def _differences(self, mentions: DataFrame, known: DataFrame, new_notices: DataFrame) -> DataFrame:
-        """Count every new mention, then move the withdrawn ones, new or old, from total to deleted."""
-        withdrawn = (
-            mentions.dropna(subset="id_str")
-            .join(known.union(new_notices), "id_str", "left_semi")
-            .unionByName(self._ledger.rows_for(new_notices))
+        parsed = parse_raw(open_stream(self._spark, feed, options))
+        own_slice = F.pmod(F.hash("message_id"), F.lit(_DELIVERY_SLICES)).alias("slice")
+        mentions = self._matcher.matches(usable_posts(parsed)).select("id_str", own_slice, "word", "place")
+        notices = parsed.select(F.col("deletes").alias("id_str")).dropna().dropDuplicates()
+        every_slice = F.explode(F.sequence(F.lit(0), F.lit(_DELIVERY_SLICES - 1)))
+        withdrawn = mentions.join(notices.withColumn("slice", every_slice), ["id_str", "slice"])
+        changes = mentions.withColumns({"total": F.lit(1), "deleted": F.lit(0)}).unionByName(
+            withdrawn.withColumns({"total": F.lit(-1), "deleted": F.lit(1)})
         )
-        moved = withdrawn.withColumns({"total": -F.col("total"), "deleted": F.col("total")})
-        return merge_counts(mentions.drop("id_str"), moved.drop("id_str"), ["word", "place"])
+        return start_batches(changes, self._apply, options)
+
+    def _apply(self, changes: DataFrame, change: Change) -> None:
+        with cached(self.places.merged(changes)) as sums:
+            # Spark commits its state only as the rows are read, even those of a batch that the table has already.
+            sums.count()
+            self.places.upsert(sums, change)

@@ -1,10 +1,13 @@
 """The live counting jobs: posts are matched against a registry that may change while they run.
 
-The registry is read anew for every batch. A post counts for the words that were tracked at its own
-arrival, so the totals do not depend on where batches begin and end.
+The registry is checked for changes before every batch. A post counts for the words that were tracked at
+its own arrival, so the totals do not depend on where batches begin and end.
 """
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordwake.operators.counts import (
@@ -15,16 +18,17 @@ from wordwake.operators.counts import (
     post_terms,
     term_counts,
 )
-from wordwake.operators.matching import match_tracked
+from wordwake.operators.matching import Matcher
 from wordwake.operators.posts import parse_raw, reject_counts, usable_posts
 from wordwake.operators.ranking import TOP, top_items
 from wordwake.sources import schemas
 from wordwake.sources.count_tables import CountTables, ExpiringCountTables, totals_table
 from wordwake.sources.registry import KeywordRegistry
 from wordwake.sources.tables import Change, Manifest, Table
-from wordwake.sources.topics import Topic
-from wordwake.streaming.runner import StreamOptions, latest_arrival, start_batches
-from wordwake.workspace import cached
+from wordwake.sources.topics import FolderTopic, Topic
+from wordwake.streaming.intake import follow
+from wordwake.streaming.runner import StreamOptions, arrival_span, start, wait_for
+from wordwake.workspace import cached, checkpoint
 
 
 def reject_table(spark: SparkSession, output: str) -> Table:
@@ -34,25 +38,34 @@ def reject_table(spark: SparkSession, output: str) -> Table:
 
 
 def track_raw(
-    spark: SparkSession, feed: Topic, options: StreamOptions, *, registry: KeywordRegistry, output: str
+    spark: SparkSession,
+    feed: Topic,
+    options: StreamOptions,
+    *,
+    registry: KeywordRegistry,
+    output: str,
+    ranked: bool = False,
 ) -> StreamingQuery:
     """Keep lasting hashtag and place counts of raw JSON posts in the `CountTables` at `output`.
 
-    Unusable messages never fail the job; they are tallied in `reject_table`.
+    Unusable messages never fail the job; they are tallied in `reject_table`. With `ranked`, every batch also
+    brings the tables' ranked views up to date.
     """
-    tables, rejects = CountTables(spark, output), reject_table(spark, output)
+    tables, rejects, tracked = CountTables(spark, output), reject_table(spark, output), _TrackedWords(registry)
 
     def count(batch: DataFrame, change: Change) -> None:
-        version = _registry_version(registry, tables.connections.manifest(), change)
+        version = tracked.version_for(tables.connections.manifest(), change)
         with (
             cached(parse_raw(batch).select("arrived_at", "reject_reason", "text", "place")) as parsed,
-            cached(_tracked_matches(usable_posts(parsed), registry, version)) as matches,
+            cached(tracked.matches(usable_posts(parsed), version)) as matches,
         ):
             tables.connections.upsert(hashtag_counts(matches), change, registry_version=version)
             tables.places.upsert(place_counts(matches), change)
             rejects.upsert(reject_counts(parsed), change)
+            if ranked:
+                tables.refresh_views(matches)
 
-    return start_batches(feed.stream(spark, options.intake_cap), count, options)
+    return follow(spark, feed, count, options)
 
 
 def track_clean(
@@ -65,47 +78,60 @@ def track_clean(
     tables: ExpiringCountTables,
 ) -> StreamingQuery:
     """Keep word and place counts of flat posts, which vanish once their key has been idle for long enough."""
+    tracked = _TrackedWords(registry)
 
     def count(batch: DataFrame, change: Change) -> None:
-        if (clock := latest_arrival(batch)) is None:
+        if (arrivals := arrival_span(batch)) is None:
             return
-        version = _registry_version(registry, tables.connections.manifest(), change)
-        with cached(_tracked_matches(batch, registry, version)) as matches:
-            tables.connections.upsert(post_terms(matches, stop), clock, change, registry_version=version)
-            tables.places.upsert(place_mentions(matches), clock, change)
+        version = tracked.version_for(tables.connections.manifest(), change)
+        with cached(tracked.matches(batch, version)) as matches:
+            tables.connections.upsert(post_terms(matches, stop), arrivals, change, registry_version=version)
+            tables.places.upsert(place_mentions(matches), arrivals, change)
 
-    return start_batches(posts.stream(spark, options.intake_cap), count, options)
+    return follow(spark, posts, count, options)
 
 
 class Leaderboard:
-    """The `k` other words most posted with each tracked keyword, readable after every batch.
+    """The `k` other words most posted with each tracked keyword, kept up to date by two queries.
 
-    Totals only grow, so only the present leaders and the pairs in the batch can lead afterwards. Just
-    those are ranked, from exact totals, however long the full count table has become.
+    The first matches the posts and publishes each batch's counts. The second adds those up in the state store,
+    which touches only the batch's own pairs, and rewrites `leaders` after each of its batches. Totals only grow,
+    so only the present leaders and those pairs have to be ranked, however long the history has become.
     """
 
     def __init__(self, registry: KeywordRegistry, stop: StopList, output: str, k: int = TOP):
-        self._registry, self._stop, self._k = registry, stop, k
-        self.totals = totals_table(registry.spark, f"{output}/connections", schemas.CONNECTIONS)
+        self._spark, self._tracked, self._stop, self._k = registry.spark, _TrackedWords(registry), stop, k
+        self._increments = FolderTopic(f"{output}/increments", schemas.CONNECTIONS, "parquet")
         self.leaders = Table(registry.spark, f"{output}/leaders", "word string, rank int, term string, total bigint")
 
-    def start(self, posts: Topic, options: StreamOptions) -> StreamingQuery:
+    def start(self, posts: Topic, options: StreamOptions) -> list[StreamingQuery]:
         """Follow a topic of flat posts."""
-        return start_batches(posts.stream(self._registry.spark, options.intake_cap), self._refresh, options)
+        counting = follow(self._spark, posts, self._count, options.stage("count"))
+        if not options.interval:
+            wait_for(counting)
+        totals = self._increments.stream(self._spark).groupBy("word", "term").agg(F.sum("total").alias("total"))
+        return [counting, start(totals.writeStream.outputMode("update").foreachBatch(self._rank), options.stage("rank"))]
+
+    def _count(self, batch: DataFrame, change: Change) -> None:
+        self._increments.publish(term_counts(self._tracked.matches(batch), self._stop, include_self=False), change)
+
+    def _rank(self, changed: DataFrame, _: int) -> None:
+        contenders = changed.unionByName(self.leaders.read().drop("rank"))
+        latest = contenders.groupBy("word", "term").agg(F.max("total").alias("total"))
+        self.leaders.replace(top_items(latest, "term", self._k))
 
-    def _refresh(self, batch: DataFrame, change: Change) -> None:
-        version = _registry_version(self._registry, self.totals.manifest(), change)
-        matches = _tracked_matches(batch, self._registry, version)
-        with cached(term_counts(matches, self._stop, include_self=False)) as counts:
-            self.totals.upsert(counts, change, registry_version=version)
-            contenders = counts.select("word", "term").union(self.leaders.read().select("word", "term"))
-            self.leaders.replace(top_items(self.totals.rows_for(contenders), "term", self._k), change)
 
+class _TrackedWords:
+    """Matches posts against a registry, whose index is rebuilt only when it has changed."""
 
-def _tracked_matches(posts: DataFrame, registry: KeywordRegistry, version: int) -> DataFrame:
-    return match_tracked(posts, registry.periods(version)).select("word", "arrived_at", "text", "place")
+    def __init__(self, registry: KeywordRegistry):
+        self._registry = registry
+        self._matcher = lru_cache(maxsize=1)(lambda version: Matcher.of(checkpoint(registry.periods(version))))
 
+    def matches(self, posts: DataFrame, version: int | None = None) -> DataFrame:
+        matcher = self._matcher(self._registry.version() if version is None else version)
+        return matcher.tracked_matches(posts).select("word", "arrived_at", "text", "place")
 
-def _registry_version(registry: KeywordRegistry, first_table: Manifest, change: Change) -> int:
-    """The latest registry version, or the one that a half-written batch began with, so its tables agree."""
-    return first_table.notes["registry_version"] if first_table.holds(change) else registry.version()
+    def version_for(self, first_table: Manifest, change: Change) -> int:
+        """The latest registry version, or the one that a half-written batch began with, so its tables agree."""
+        return first_table.notes["registry_version"] if first_table.holds(change) else self._registry.version()

@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordwake.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_paths: ContextVar[list[str]] = ContextVar("temporary_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every machine can reach. Only a local session may go without the setting."""
@@ -45,9 +50,23 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "step")
     rows.write.parquet(path, partitionBy=list(partition_by))
+    _temporary_paths.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Once the block has succeeded, remove the tables that `materialize` wrote in it."""
+    paths: list[str] = []
+    token = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(token)
+    for parent, _, name in (path.rpartition("/") for path in paths):
+        Folder(spark, parent).remove(name)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached while they feed several writes. Lost blocks are recomputed from lineage."""
