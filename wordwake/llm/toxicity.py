@@ -10,11 +10,12 @@ import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwake.llm.blocks import Block, binary_array, bounds_of, list_array, owners_of, per_text, ranges, struct_array
@@ -42,10 +43,11 @@ _WordScores = Callable[[pa.BinaryArray], np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A kernel expansion over landmarks, and the `slopes` and `offset` that turn its evidence into log odds."""
+    """A kernel expansion over landmarks, and the `slopes` and `offset` that turn its `evidence` into log odds."""
 
     landmarks: Landmarks
     coefficients: np.ndarray
+    bias: float = 0.0
     slopes: np.ndarray = field(default_factory=lambda: np.zeros(_WORST_SENTENCES + 1))
     offset: float = 0.0
 
@@ -53,14 +55,19 @@ class ToxicityModel:
         """What each word adds to the margin of its sentence."""
         return self.landmarks.expansion(words, self.coefficients)
 
+    def evidence(self, worst: pa.StructArray) -> np.ndarray:
+        """Per text, its number of sentences and its worst margins. Those level off once the machine is sure."""
+        margins = worst.field("sums").flatten().to_numpy().reshape(len(worst), -1) + self.bias
+        return np.column_stack([np.log1p(worst.field("sentences")), np.tanh(margins)])
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, for each whole ``text``. A null text is empty."""
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def compute(block: Block) -> pa.Array:
             model = shared.value
-            evidence = _worst_sentences(block, model.word_scores).field("evidence").flatten().to_numpy()
-            return pa.array(sigmoid((evidence.reshape(len(block), -1) * model.slopes).sum(axis=1) + model.offset))
+            evidence = model.evidence(_worst_sentences(block, model.word_scores))
+            return pa.array(sigmoid((evidence * model.slopes).sum(axis=1) + model.offset))
 
         return docs.withColumn("score", per_text(compute, "double", _BLOCK_BYTES))
 
@@ -89,8 +96,8 @@ def fit(
     examples: DataFrame,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     landmarks: int = LANDMARKS,
-    cost: float = 0.03,
-    passes: int = 3,
+    cost: float = 0.01,
+    passes: int = 2,
 ) -> ToxicityModel:
     """Train on a bounded sample of ``text, label``, where a text is a sentence or a whole document.
 
@@ -108,20 +115,19 @@ def fit(
 
         word_scores, harmless = _stem_scores(texts, toxic / total), set()
         for _ in range(passes):
-            worst = _collect_worst(texts, word_scores)
-            harmful = sorted({(row.sentence, row.word) for row in worst if row.label == 1})
-            harmless |= {(row.sentence, row.word) for row in worst if row.label != 1}
+            labels, worst = _collect_worst(texts, word_scores)
+            picks = list(zip(worst.field("sentence").to_pylist(), worst.field("word").to_pylist()))
+            harmful, harmless = sorted(set(compress(picks, labels))), harmless | set(compress(picks, ~labels))
             chosen = Landmarks(kernel, _commonest_words([harmful, harmless], landmarks // 2))
             sentences = [sentence for sentence, _ in sorted(harmless) + harmful] + _disguised(harmful)
             whitening = chosen.whitening()
             features = _nystrom_features(spark, sentences, chosen, whitening)
-            weights, _ = support_vector_machine(features, np.arange(len(sentences)) >= len(harmless), cost)
-            model = ToxicityModel(chosen, whitening @ weights)
+            weights, bias = support_vector_machine(features, np.arange(len(sentences)) >= len(harmless), cost)
+            model = ToxicityModel(chosen, whitening @ weights, bias)
             word_scores = model.word_scores
 
-        worst = _collect_worst(texts, word_scores)
-    evidence, labels = np.array([row.evidence for row in worst]), np.array([row.label == 1 for row in worst])
-    slopes, offset = platt_scaling(evidence, labels)
+        labels, worst = _collect_worst(texts, word_scores)
+    slopes, offset = platt_scaling(model.evidence(worst), labels)
     return replace(model, slopes=slopes, offset=offset)
 
 
@@ -159,22 +165,23 @@ def _subdivided(bounds: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _worst_sentences(block: Block, word_scores: _WordScores) -> pa.StructArray:
-    """Each text's worst ``sentence``, that one's worst ``word``, and the ``evidence`` that its score rests on."""
+    """Each text's worst ``sentence``, that one's worst ``word``, and the highest ``sums`` of its ``sentences``."""
     words, sentences, texts = _sentences(block)
     encoded = words.dictionary_encode()
     scores = word_scores(encoded.dictionary)[encoded.indices.to_numpy()]
-    margins, texts = np.add.reduceat(scores, sentences[:-1]), np.searchsorted(sentences, texts)
+    sums, texts = np.add.reduceat(scores, sentences[:-1]), np.searchsorted(sentences, texts)
 
-    ranked, counts = _ranked(margins, texts), np.diff(texts)
-    evidence = np.column_stack([np.zeros((len(block), _WORST_SENTENCES)), np.log1p(counts)])
+    ranked, counts = _ranked(sums, texts), np.diff(texts)
+    highest = np.zeros((len(block), _WORST_SENTENCES))
     for rank in range(_WORST_SENTENCES):
-        evidence[counts > rank, rank] = margins[ranked[texts[:-1][counts > rank] + rank]]
+        highest[counts > rank, rank] = sums[ranked[texts[:-1][counts > rank] + rank]]
 
     worst = ranked[texts[:-1][counts > 0]]
     members, bounds = ranges(sentences[worst], np.diff(sentences)[worst]), bounds_of(np.diff(sentences)[worst])
     places = pa.array(np.cumsum(counts > 0) - 1, mask=counts == 0)
     return struct_array(
-        evidence=pa.array(list(evidence)),
+        sums=pa.array(list(highest)),
+        sentences=counts,
         sentence=pc.binary_join(list_array(words.take(members), bounds), b" ").take(places).fill_null(b""),
         word=words.take(members[_ranked(scores[members], bounds)[bounds[:-1]]]).take(places).fill_null(b""),
     )
@@ -185,11 +192,11 @@ def _ranked(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.lexsort((-values, owners_of(bounds)))
 
 
-def _collect_worst(texts: DataFrame, word_scores: _WordScores) -> list[Row]:
-    kind = "evidence array<double>, sentence binary, word binary"
+def _collect_worst(texts: DataFrame, word_scores: _WordScores) -> tuple[np.ndarray, pa.StructArray]:
+    kind = "sums array<double>, sentences long, sentence binary, word binary"
     worst = per_text(lambda block: _worst_sentences(block, word_scores), kind, _BLOCK_BYTES)
-    rows = texts.select("label", worst.alias("worst")).select("label", "worst.*")
-    return sorted(Row(**row) for row in rows.toArrow().to_pylist())
+    labels, found = texts.select(F.col("label").eqNullSafe(1), worst).toArrow().columns
+    return labels.to_numpy(), found.combine_chunks()
 
 
 def _stem_scores(texts: DataFrame, toxic_share: float) -> _WordScores:
