@@ -58,7 +58,8 @@ def test_an_author_counts_once_at_each_level_of_the_rollup(archive, rain):
     box = (0, 0, 1, 1)
     posts = archive(post(1, None, box), post(2, None, box, "Bergen"), post(3, None, box, "Rome", "IT", user=2))
     found = geography.country_rollup(posts, rain)
-    assert rows(found, "level", "posts", "authors") == [("all", 3, 2), ("country", 1, 1), ("country", 2, 1), *[("place", 1, 1)] * 3]
+    expected = [("all", 3, 2), ("country", 1, 1), ("country", 2, 1), *[("place", 1, 1)] * 3]
+    assert rows(found, "level", "posts", "authors") == expected
 
 
 def test_namesakes_and_lost_letters_collide(archive):

@@ -294,7 +294,7 @@ def test_paced_batches_take_the_oldest_messages_in_turn(spark, rain, output):
 
 
 def test_the_cap_binds_in_one_large_file_and_a_retry_keeps_it(spark, raw, options):
-    backlog = spark.range(20_500).select(F.col("id").alias("message_id"), F.timestamp_seconds(-F.col("id")).alias("arrived_at"))
+    backlog = spark.range(20_500).select("id", F.timestamp_seconds(-F.col("id"))).toDF("message_id", "arrived_at")
     raw.publish(backlog.coalesce(1))
     taken = {}
 
@@ -313,10 +313,11 @@ def test_the_cap_binds_in_the_counting_jobs(spark, raw, flat, options, registry,
     request_words(registry, "rain")
     raw.publish(messages(spark, [payload("rain")] * 3).coalesce(1))
     flat.publish(flat_posts(spark, [(0, "rain", "Oslo")] * 3).coalesce(1))
-    capped, expiring = replace(options, intake_cap=2), ExpiringCountTables(spark, f"{output}/clean")
+    capped, stop = replace(options, intake_cap=2), stop_list(spark)
+    expiring = ExpiringCountTables(spark, f"{output}/clean")
     jobs = [
         tracking.track_raw(spark, raw, capped.stage("raw"), registry=registry, output=f"{output}/raw"),
-        tracking.track_clean(spark, flat, capped.stage("clean"), registry=registry, stop=stop_list(spark), tables=expiring),
+        tracking.track_clean(spark, flat, capped.stage("clean"), registry=registry, stop=stop, tables=expiring),
         windows.interval_counts(spark, flat, capped.stage("intervals"), keywords=rain, output=f"{output}/intervals"),
     ]
     wait_for(jobs)

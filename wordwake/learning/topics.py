@@ -6,6 +6,8 @@ expectation-maximisation over all posts and all their terms. The model is a tabl
 which each iteration joins with the posts; only the topics' totals leave the executors.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -47,12 +49,13 @@ def learn_topics(
                 sums = [F.sum(name).alias(name) for name in names]
                 counts = shared_out.withColumn("term", F.explode("terms")).groupBy("term")
                 model = _model(counts.agg(F.count("*").alias("posts"), *sums), names)
-            shares = F.array(*names)
-            topic = (F.array_position(shares, F.array_max(shares)) - 1).cast("int").alias("topic")
-            assigned = _shares(by_term.join(model), names).select("message_id", topic, F.array_max(shares).alias("weight"))
-            assigned = materialize(assigned)
+            weight = F.array_max(F.array(*names))
+            topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
+            shares = _shares(by_term.join(model), names)
+            assigned = materialize(shares.select("message_id", topic.alias("topic"), weight.alias("weight")))
 
-    saved = replace_table(model.rows.select("term", "posts", F.array(*names).alias("log_probability")), f"{output}/model")
+    fitted = model.rows.select("term", "posts", F.array(*names).alias("log_probability"))
+    saved = replace_table(fitted, f"{output}/model")
     strengths = saved.read().select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
     replace_table(top_k(strengths, ["topic"], strongest_first("term", "log_probability")), f"{output}/top_terms")
     return assigned
@@ -61,7 +64,7 @@ def learn_topics(
 def _model(counts: DataFrame, names: list[str]) -> Lookup:
     """Turn each term's expected count in each topic into its log probability there."""
     stored = Lookup(materialize(counts))
-    totals = F.lit([total or 1.0 for total in stored.rows.agg(*[F.sum(F.col(name) + _SMOOTHING) for name in names]).first()])
+    totals = F.lit(list(stored.rows.agg(*[F.zeroifnull(F.sum(F.col(name) + _SMOOTHING)) for name in names]).first()))
     log_probabilities = {name: F.log((F.col(name) + _SMOOTHING) / totals[n]) for n, name in enumerate(names)}
     return stored.bounding(stored.rows.withColumns(log_probabilities))
 
@@ -69,7 +72,7 @@ def _model(counts: DataFrame, names: list[str]) -> Lookup:
 def _shares(evidence: DataFrame, names: list[str]) -> DataFrame:
     """Each post's share in each topic, from the model's rows for its terms."""
 
-    def each(value) -> dict[str, Column]:
+    def each(value: Callable[[Column], Column]) -> dict[str, Column]:
         return {name: value(F.col(name)) for name in names}
 
     say = F.col("posts") / (F.col("posts") + _HALF_SAY_POSTS)

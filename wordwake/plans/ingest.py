@@ -49,11 +49,13 @@ FROM feed_messages
 
 def stream_unique_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest delivery of each post of the feed, read back from the topics it was passed on to."""
-    unique, corrections = (FolderTopic(new_folder(spark, name), file_format="parquet") for name in ("unique", "earlier"))
+    output = new_folder(spark, "unique")
+    unique, corrections = (FolderTopic(f"{output}/{name}", file_format="parquet") for name in ("posts", "corrections"))
     job = partial(feed.pass_on_once, spark, posts=unique, corrections=corrections)
     replay(Dataset(spark, folder)["feed_messages"], job)
     fields = map(posts.document_field, ["id_str", "text"])
-    return feed.earliest_deliveries(unique.read(spark), corrections.read(spark)).select("message_id", "arrived_at", *fields)
+    earliest = feed.earliest_deliveries(unique.read(spark), corrections.read(spark))
+    return earliest.select("message_id", "arrived_at", *fields)
 
 
 STREAM_UNIQUE_POSTS_SQL = f"""{sql.WITH_DEFINITIONS}

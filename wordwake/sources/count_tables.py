@@ -177,7 +177,8 @@ class ExpiringTable:
 
     def _runs(self, pieces: DataFrame, version: Manifest, now: datetime | None = None) -> DataFrame:
         """Runs go by the writer's time-to-live, and are ``expired`` by the later of its clock and `now`."""
-        ttl, clock = version.notes.get("ttl", self._ttl), F.greatest(_instant(version.notes.get("clock", 0)), F.lit(now))
+        ttl = version.notes.get("ttl", self._ttl)
+        clock = F.greatest(_instant(version.notes.get("clock", 0)), F.lit(now))
         return merge_runs(pieces, self._keys, ttl).withColumn("expired", has_lapsed("last_seen", clock, ttl))
 
 

@@ -110,7 +110,8 @@ class Leaderboard:
         if not options.interval:
             wait_for(counting)
         totals = self._increments.stream(self._spark).groupBy("word", "term").agg(F.sum("total").alias("total"))
-        return [counting, start(totals.writeStream.outputMode("update").foreachBatch(self._rank), options.stage("rank"))]
+        ranking = start(totals.writeStream.outputMode("update").foreachBatch(self._rank), options.stage("rank"))
+        return [counting, ranking]
 
     def _count(self, batch: DataFrame, change: Change) -> None:
         self._increments.publish(term_counts(self._tracked.matches(batch), self._stop, include_self=False), change)
