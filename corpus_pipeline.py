@@ -1,8 +1,8 @@
 """From raw documents to a token store: filter, de-duplicate, decontaminate, mix and encode.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folder. Every stage but the last returns
-rows of `docs` with all their columns unchanged, whatever those are called, and no rows for no rows. The
-operators' docstrings say what becomes of nulls, ties and repeated rows.
+rows of `docs` with all their columns unchanged, whatever those are called, and no rows for no rows.
+Every stage reads whole texts of any length.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,34 @@ from wordwake.workspace import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, too short or too repetitive, and all those of a rejected source."""
+    """Drop documents that are null, empty, too short or too repetitive, and all those of a rejected source.
+
+    A row without a source is judged alone. Ids play no part, so repeated rows stay or go together.
+    """
     return keep_passing(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 3-word SimHash fingerprints link at up to 2 bits."""
+    """Keep the first document of each group whose 3-word SimHash fingerprints link at up to 2 bits.
+
+    Null and empty texts form one group. Null ids come last, and of repeated rows or ids exactly one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more is taken from the folder's benchmark."""
+    """Drop documents of which a twentieth or more is taken from the folder's benchmark.
+
+    Null and empty texts stay. Ids play no part, so repeated rows stay or go together.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, drop and shuffle documents, so that a source's share follows the square root of its size."""
+    """Repeat, drop and shuffle documents, so that a source's share follows the square root of its size.
+
+    Null is a source like any other, and repeated rows get equally many copies.
+    """
     return mixing.resample(docs, mixing.tempered_weights(docs))
 
 
@@ -41,7 +53,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Store every copy's token ids and read them back.
 
     The store is laid out by ``doc_id``. A trainer that fetches its documents by ascending ``shuffle_key``
-    sees them in the order that the mixing gave them.
+    sees them in the order that the mixing gave them. Null ids come first, every repeated row is stored, and
+    a null or empty text holds the end id alone.
     """
     numbered = rank_all(materialize(stored_tokens(docs)), "doc_id", [F.col("start")])
     return numbered.withColumn("shuffle_key", mixing.shuffle_key(F.col("doc_id"), F.col("rank") - 1)).drop("rank")

@@ -18,11 +18,12 @@ _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def prose(seed: int, words: int) -> str:
     """Sentences of invented words."""
     draw = random.Random(seed)
-    pieces = [
-        "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4))) + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0]
-        for _ in range(words)
-    ]
-    return "".join(pieces).strip()
+
+    def word() -> str:
+        letters = "".join(draw.choices(_SYLLABLES, k=draw.randint(1, 4)))
+        return letters + draw.choices([" ", ", ", ". ", ".\n"], [30, 2, 2, 1])[0]
+
+    return "".join(word() for _ in range(words)).strip()
 
 
 def lowered(text: str | None) -> str:

@@ -27,7 +27,8 @@ def plain_contamination(data, items, window=13):
     sizes = set(map(len, windows))
 
     def summary(words):
-        spans = [(n, n + size) for size in sizes for n in range(len(words) - size + 1) if words[n : n + size] in windows]
+        spans = [(n, n + size) for size in sizes for n in range(len(words) - size + 1)]
+        spans = [(start, end) for start, end in spans if words[start:end] in windows]
         hit = len({n for start, end in spans for n in range(start, end)})
         ids = {str(n) for start, end in spans for n in windows[words[start:end]] if n is not None}
         return len(words), hit, sorted(ids), hit > 0 and 20 * hit >= len(words)
@@ -50,7 +51,8 @@ def test_it_equals_brute_force_however_the_benchmark_is_cut(spark, block_bytes):
         return "".join(draw.choice(["a", "B", "b", "é"]) + draw.choice(" -_\n") for _ in range(words))
 
     items = [(n, babble(draw.randint(4, 14))) for n in range(30)]
-    items += [(2, prose(1, 90)[:200]), (None, prose(3, 20)), (40, None), (41, "..."), (42, "one"), (43, "so on " * 9)] * 2
+    items += [(2, prose(1, 90)[:200]), (None, prose(3, 20)), (40, None), (41, "...")]
+    items += [(42, "one"), (43, "so on " * 9)] * 2
     data = numbered(babble(draw.randrange(60)) for _ in range(300)) + odd_rows()
     docs = with_clashes(documents(spark, data), "matches n_hit")
     found = contamination(docs, frame(spark, ITEMS, items), window=6, block_bytes=block_bytes)

@@ -64,9 +64,10 @@ def test_it_learns_word_order(spark):
     def counting(seed):
         return [f"w{(seed + step) % 20}" for step in range(60)]
 
-    model = LanguageModel.fit(documents(spark, numbered(f"{n} " + " ".join(counting(n)) for n in range(1500))).repartition(2))
+    training = numbered(f"{n} " + " ".join(counting(n)) for n in range(1500))
+    model = LanguageModel.fit(documents(spark, training).repartition(2))
     texts = [" ".join(counting(3)), " ".join(random.Random(0).sample(counting(3), 60))]
-    (_, base, ordered), (_, same_base, shuffled) = rows(model.score(documents(spark, numbered(texts))), "doc_id", "base_score", "score")
+    (*_, base, ordered), (*_, same_base, shuffled) = rows(model.score(documents(spark, numbered(texts))))
     assert base == pytest.approx(same_base)
     assert shuffled < base < ordered - 30
 
@@ -80,4 +81,5 @@ def test_the_masses_are_those_of_all_words_and_one_unseen_word_per_shape(spark):
 def test_empty_tables(spark):
     model = LanguageModel.fit(documents(spark, []))
     assert model.score(documents(spark, [])).count() == 0
-    assert rows(model.score(documents(spark, numbered([None, "a"]))), "n_tokens", "n_known", "base_score") == [(1, 0, 0), (2, 0, 0)]
+    scores = model.score(documents(spark, numbered([None, "a"])))
+    assert rows(scores, "n_tokens", "n_known", "base_score") == [(1, 0, 0), (2, 0, 0)]

@@ -37,7 +37,8 @@ def test_the_log_densities_equal_the_textbook_formula(spark):
 
 
 def test_odd_rows_odd_labels_and_clashing_columns(spark):
-    labels = frame(spark, LABELS, [(9001, 0), (9007, 0), (9008, 1), (9008, 0), (9009, 1), (9004, None), (None, 1), (5, 7)])
+    usable, unusable = [(9001, 0), (9007, 0), (9008, 1), (9008, 0), (9009, 1)], [(9004, None), (None, 1), (5, 7)]
+    labels = frame(spark, LABELS, usable + unusable)
     scores = rows(score_quality(with_clashes(documents(spark, odd_rows()), "score label features"), labels))
     assert len(scores) == len(odd_rows())
     assert all(0 <= score <= 1 for _, score in scores)

@@ -23,7 +23,8 @@ def plain_statistics(text):
 
 def test_statistics_equal_brute_force(spark):
     draw = random.Random(0)
-    texts = ["".join(draw.choices(["a ", "b ", "A", "\n", "\r\n", " ", "#", "é"], k=draw.randrange(80))) for _ in range(400)]
+    pieces = ["a ", "b ", "A", "\n", "\r\n", " ", "#", "é"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(80))) for _ in range(400)]
     data = numbered(texts) + odd_rows()
     expected = in_order((doc_id, *plain_statistics(text)) for doc_id, text, _ in data)
     assert rows(with_statistics(documents(spark, data)), "doc_id", *BASE) == expected
@@ -34,7 +35,8 @@ def test_a_value_at_a_limit_passes(spark):
     twice = "a b c d e {} a b c d e".format
     texts = [" ".join(filler[:9]), " ".join(filler[:10]), twice(" ".join(filler)), twice(" ".join(filler[1:]))]
     judged = judge(with_statistics(documents(spark, numbered(texts, None))))
-    assert rows(judged, "doc_id", "base_failed", "kept") == [(0, True, False), (1, False, True), (2, False, True), (3, True, False)]
+    expected = [(0, True, False), (1, False, True), (2, False, True), (3, True, False)]
+    assert rows(judged, "doc_id", "base_failed", "kept") == expected
 
 
 @pytest.fixture(scope="module")
@@ -59,12 +61,13 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the
 def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     draw = random.Random(1)
     sizes = [draw.randint(1, 200) for _ in range(4000)]
-    tallies = frame(spark, "documents long, failed long", [(n, draw.binomialvariate(n, draw.betavariate(2, 8))) for n in sizes])
-    assert beta_prior(tallies) == pytest.approx((2, 8), rel=0.1)
+    tallies = [(n, draw.binomialvariate(n, draw.betavariate(2, 8))) for n in sizes]
+    assert beta_prior(frame(spark, "documents long, failed long", tallies)) == pytest.approx((2, 8), rel=0.1)
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    docs = with_clashes(documents(spark, odd_rows() + numbered([prose(5, 40)] * 9) + numbered([prose(6, 40)] * 9, "b")), "kept host n_words")
+    sound = numbered([prose(5, 40)] * 9, "a") + numbered([prose(6, 40)] * 9, "b")
+    docs = with_clashes(documents(spark, odd_rows() + sound), "kept host n_words")
     kept = keep_passing(docs)
     assert kept.columns == docs.columns
     ids = [None, None, 9006, 9008, 9008, 9009, 9009]

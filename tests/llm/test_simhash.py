@@ -55,9 +55,10 @@ def test_no_link_is_lost_even_in_crowded_buckets(spark, max_distance, crowd):
     draw = random.Random(max_distance)
     centres = [0, 2**64 - 1, draw.getrandbits(64), draw.getrandbits(64)]
     bits = [0, 1, 20, 21, 22, 30, 31, 32, 33, 42, 43, 62, 63]
-    values = {signed(draw.choice(centres) ^ sum(1 << n for n in draw.sample(bits, draw.randrange(5)))) for _ in range(400)}
+    flips = [sum(1 << n for n in draw.sample(bits, draw.randrange(5))) for _ in range(400)]
+    values = {signed(draw.choice(centres) ^ flip) for flip in flips}
     expected = [pair for pair in combinations(sorted(values), 2) if distance(*pair) <= max_distance]
-    assert rows(links(frame(spark, "fingerprint long", [(value,) for value in values]), max_distance, crowd)) == expected
+    assert rows(links(frame(spark, "fingerprint long", zip(values)), max_distance, crowd)) == expected
 
 
 def test_exactly_one_row_of_each_component_stays(spark):

@@ -60,7 +60,8 @@ def test_it_equals_brute_force_over_several_files_and_despite_collisions(spark,
     pages = [(n, "ftp://" + "".join(address(draw.randint(1, 5)))) for n in range(1500)]
     index = DigestIndex.build(frame(spark, RULES, rules), file_bytes=2000, digest_bits=digest_bits)
     assert len(index.files) > 1
-    assert rows(judge_urls(frame(spark, PAGES, pages), index), *JUDGED) == [(n, *plain_verdict(url, rules)) for n, url in pages]
+    expected = [(n, *plain_verdict(url, rules)) for n, url in pages]
+    assert rows(judge_urls(frame(spark, PAGES, pages), index), *JUDGED) == expected
 
 
 def test_unusable_rules_and_empty_tables(spark):

@@ -1,11 +1,7 @@
 """Running NumPy code over a text column, a bounded block of whole texts at a time."""
 
-import io
-import weakref
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from wordwake.sources.files import Folder
-from wordwake.workspace import new_folder
+from wordwake.llm.executors import supply_package
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -143,23 +138,3 @@ def per_text(compute: Callable[[Block], pa.Array], kind: str, block_bytes: int =
     supply_package(SparkSession.active())
     # Keeps the optimizer from copying the call into the filters that it pushes down.
     return F.arrow_udf(run, kind).asNondeterministic()(text_bytes())
-
-
-def supply_package(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
-    if spark.sparkContext in _supplied_contexts:
-        return
-    package, folder = Path(__file__).parents[1], Folder(spark, new_folder(spark, "code"))
-    # A package that was itself imported from an archive has come through --py-files.
-    if package.is_dir():
-        folder.write_bytes("wordwake-tasks.zip", _zipped(package.rglob("*.py"), package.parent))
-        spark.sparkContext.addPyFile(f"{folder.uri()}/wordwake-tasks.zip")
-    _supplied_contexts.add(spark.sparkContext)
-
-
-def _zipped(files: Iterable[Path], root: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for file in files:
-            archive.write(file, file.relative_to(root))
-    return content.getvalue()

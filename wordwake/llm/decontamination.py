@@ -39,9 +39,10 @@ def contamination(
     - ``n_words``, the ``n_hit`` words in any match, the ``longest_match`` and the sorted ``item_ids``.
     - ``contaminated``: some words are hit, and at least `percent` of them.
 
-    Null texts have no words, on either side. Each row is judged on its own text, whatever its id. A repeated
-    item counts once, and one with a null id hits words but is left out of ``item_ids``. An empty benchmark
-    hits nothing. Columns with the added names are replaced.
+    Null and empty texts have no words, on either side. Each row is judged on its own whole text, however long
+    and whatever its id, so repeated rows stay and no rows give no rows. A repeated item counts once, and one
+    with a null id hits words but is left out of ``item_ids``. An empty benchmark hits nothing. Columns with
+    the added names are replaced.
 
     Each task builds suffix arrays over shards of its documents and binary-searches the benchmark's suffixes
     in them, so the corpus is not shuffled. The benchmark is measured and sent out in blocks of about

@@ -54,8 +54,8 @@ class Encoder:
 
     @cached_property
     def _drops_white_space(self) -> bool:
-        whole, apart = ([_SPACING_PROBE], _SPACING_PROBE.split())
-        return self._tokenize(pa.array(whole, pa.binary())).flatten() == self._tokenize(pa.array(apart, pa.binary())).flatten()
+        ids = self._tokenize(pa.array([_SPACING_PROBE, *_SPACING_PROBE.split()], pa.binary()))
+        return ids[:1].flatten() == ids[1:].flatten()
 
     def _recall(self, words: pa.BinaryArray) -> pa.ListArray:
         places = pc.index_in(self._words, words)
@@ -66,7 +66,8 @@ class Encoder:
 
         recent = pa.concat_arrays([words, self._words.filter(places.is_null())])
         kept = np.searchsorted(np.cumsum(pc.binary_length(recent).to_numpy()), _CACHE_BYTES)
-        self._words, self._word_ids = recent[:kept], pa.concat_arrays([ids, self._word_ids.filter(places.is_null())])[:kept]
+        recent_ids = pa.concat_arrays([ids, self._word_ids.filter(places.is_null())])
+        self._words, self._word_ids = recent[:kept], recent_ids[:kept]
         return ids
 
     def _tokenize(self, texts: pa.BinaryArray) -> pa.ListArray:

@@ -18,18 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.llm.blocks import (
-    Block,
-    blocks,
-    bounds_of,
-    list_array,
-    owners_of,
-    per_text,
-    struct_array,
-    supply_package,
-    text_bytes,
-)
+from wordwake.llm.blocks import Block, blocks, bounds_of, list_array, owners_of, per_text, struct_array, text_bytes
 from wordwake.llm.columns import uniform
+from wordwake.llm.executors import supply_package
 from wordwake.llm.log_bilinear import LogBilinear
 from wordwake.workspace import materialize
 
@@ -71,7 +62,8 @@ class Lexicon:
             contexts[:, distance] = np.where(started, np.roll(symbols, distance + 1), _END_SYMBOL)
         counts = np.insert(np.append(self.counts, -1)[ranks], words.bounds[1:], self.ends)
         rare = ranks == len(self.words)
-        return Tokens(symbols, contexts, counts, bounds, list_array(words.values.filter(rare), bounds_of(rare)[words.bounds]))
+        rare_words = list_array(words.values.filter(rare), bounds_of(rare)[words.bounds])
+        return Tokens(symbols, contexts, counts, bounds, rare_words)
 
 
 @dataclass(frozen=True)
@@ -108,7 +100,7 @@ class LanguageModel:
 
         Each task trains on its own documents, and Spark averages the results (McDonald et al., 2010). At most
         `broadcast_words` counts are sent to the tasks; that changes no score as long as it covers the
-        `symbol_words`. An empty corpus gives a model that knows no word.
+        `symbol_words`. Equally common words are taken in byte order. An empty corpus gives a model without words.
         """
         supply_package(docs.sparkSession)
         texts = docs.select(text_bytes().alias("text"))
@@ -120,8 +112,8 @@ class LanguageModel:
         totals = [F.count("*").alias("words"), F.sum("count").alias("tokens")]
         summary = counts.groupBy("shape", grade.alias("grade")).agg(*totals).toArrow().to_pandas()
         at_least = summary.groupby("grade")["words"].sum().iloc[::-1].cumsum()
-        too_common = max(at_least.index[at_least > broadcast_words], default=-1)
-        common = counts.where(grade > int(too_common)).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
+        left_out = int(max(at_least.index[at_least > broadcast_words], default=-1))
+        common = counts.where(grade > left_out).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
 
         own = common.slice(0, symbol_words).to_pandas()
         masses = np.bincount(summary["shape"], summary["tokens"] + _SMOOTHING * summary["words"], _SHAPES)
@@ -139,11 +131,11 @@ class LanguageModel:
         return cls(counts, int(summary["tokens"].sum()), int(summary["words"].sum()), lexicon, network)
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, n_tokens, n_known, base_score, score`` for every row, from its whole text.
+        """``doc_id, n_tokens, n_known, base_score, score`` for every row, from its whole text, however long.
 
         ``score`` is the model's log10 probability, and ``base_score`` that of the unigram counts with a half added
         to each. A null text is empty, so it is the end token alone. Repeated rows and null ids stay as they are,
-        and other columns are ignored.
+        other columns are ignored, and no rows give no rows.
 
         Only the words that the lexicon lacks are joined with the counts, and none of those is common.
         """

@@ -24,7 +24,8 @@ def mix(docs: DataFrame, weights: DataFrame, total: float | None = None, seed: i
     result is sorted. Columns with those names are replaced.
 
     The draw follows from the seed and ``doc_id``, or the text where the id is null. So reruns, retries and
-    repeated rows draw alike, and raising a weight only adds copies. Null and empty texts count like any other.
+    repeated rows draw alike, and raising a weight only adds copies. Null, empty and long texts each count
+    as one document. Without rows, or without a positive weight, the result is empty.
     """
     mixed, name = _replicate(docs, weights, total, seed)
     return with_fields(mixed, F.col(name)).drop(name)
@@ -55,7 +56,8 @@ def source_rates(docs: DataFrame, weights: DataFrame, total: float | None = None
     all_documents, all_weight = sources.agg(*sums).first()
     share = weight / (all_weight or 1)
     rows = (all_documents or 0) if total is None else total
-    return sources.select("source", "documents", share.alias("share"), (share * rows / F.col("documents")).alias("rate"))
+    rate = share * rows / F.col("documents")
+    return sources.select("source", "documents", share.alias("share"), rate.alias("rate"))
 
 
 def shuffle_key(identity: Column, copy: Column, seed: int = SEED) -> Column:

@@ -8,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.llm.blocks import supply_package
 from wordwake.llm.columns import known_labels
+from wordwake.llm.executors import supply_package
 from wordwake.llm.statistics import with_statistics
 from wordwake.workspace import materialize
 
@@ -56,9 +56,9 @@ class Discriminant:
 def score_quality(docs: DataFrame, labels: DataFrame, label: str = "quality") -> DataFrame:
     """Learn from the labelled documents and return ``doc_id, score`` for every row. The texts are read once.
 
-    A score depends on the text alone, so repeated rows get the same one, and a null text that of an empty one.
-    Rows with a null id are scored but not learned from. Other columns are ignored. See `known_labels` for
-    odd labels, and `fit` for too few.
+    A score depends on the whole text alone, however long, so repeated rows get the same one, and a null text that
+    of an empty one. Rows with a null id are scored but not learned from. Other columns are ignored, and no rows
+    give no rows. See `known_labels` for null, repeated and conflicting labels, and `fit` for too few.
     """
     measured = materialize(with_statistics(docs.select("doc_id", "text")).drop("text"))
     model = fit(measured.join(known_labels(labels, label), "doc_id"))

@@ -47,8 +47,9 @@ def judge(measured: DataFrame, host: str = "source", rules: Rules = Rules()) ->
 
     A row is kept unless it is too short or too repetitive (``base_failed``), or its host is rejected by
     `host_verdicts`. A row without a host has no ``host_rate`` and is judged alone. Null and empty texts are
-    too short, repeated rows each count, and a value exactly at a limit passes. Columns with the added names
-    are replaced. The rows are stored once, so drop the columns that are not needed first.
+    too short, and none is too long. Repeated rows each count, a value exactly at a limit passes, and no rows
+    give no rows. Columns with the added names are replaced. The rows are stored once, so drop the columns that
+    are not needed first.
     """
     measured = materialize(measured)
     key, verdict = scratch_name("host"), scratch_name("verdict")

@@ -30,7 +30,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Fingerprints are linked if they differ in `max_distance` bits at most, and ``component_id`` is the smallest
     id that a chain of links reaches. Null and blank texts have the fingerprint 0 and are linked like any other.
     Repeated rows stay repeated. A null id names no component, so one with no other id has a null
-    ``component_id``. Other columns are ignored.
+    ``component_id``. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
     prints = docs.select(F.col("doc_id").alias("member"), fingerprint(shingle_words).alias("fingerprint"))
     grouped = _with_first_member(prints, max_distance)
@@ -56,6 +56,7 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     """The 64 bits that are set in more than half of the XXH64 hashes of the shingles of ``text``.
 
     A to Z are lower-cased, and words are separated by ASCII white space. A shorter text is one shingle.
+    A bit whose votes tie is 0.
     """
 
     def compute(block: Block) -> pa.Array:

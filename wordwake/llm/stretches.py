@@ -35,8 +35,8 @@ def cut(block: Block, size: int) -> pa.RecordBatch:
     reported once, and its ``end`` is that of the last repeat.
     """
     data, bounds = np.frombuffer(block.data + bytes(size), np.uint8), block.bounds
-    steps = range(0, len(data) - size + 1, _STEP_WINDOWS)
-    anchors = np.concatenate([first + _anchors(data[first : first + _STEP_WINDOWS + size - 1], size) for first in steps])
+    steps, step_bytes = range(0, len(data) - size + 1, _STEP_WINDOWS), _STEP_WINDOWS + size - 1
+    anchors = np.concatenate([first + _anchors(data[first : first + step_bytes], size) for first in steps])
 
     borders = np.concatenate([[True], anchors[1:] != anchors[:-1]])
     borders[bounds] = borders[np.maximum(bounds - size + 1, 0)] = True

@@ -18,14 +18,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyarrow.fs import FileSystem
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordwake.llm.blocks import blocks, bounds_of, per_text, portions, supply_package, text_bytes
+from wordwake.llm.blocks import blocks, bounds_of, per_text, portions, text_bytes
 from wordwake.llm.columns import bounded_sample
 from wordwake.llm.encoder import Encoder
+from wordwake.llm.executors import files_under, supply_package
 from wordwake.sources.files import Folder
 
 DICTIONARY_BYTES = 112 * 2**10
@@ -61,9 +61,9 @@ class TokenStore:
     ) -> "TokenStore":
         """Encode every whole text, followed by `end_id`, into a new store in ascending ``doc_id`` order.
 
-        A null text is empty and so holds the end id alone. Null ids come first. Every repeated row is stored, and
-        texts with the same id are ordered by their hash. Other columns are ignored. No rows make an empty store.
-        Only the dictionary comes from a sample, of at most `sample_documents` texts.
+        A null text is empty and so holds the end id alone, and no text is cut short. Null ids come first. Every
+        repeated row is stored, and texts with the same id are ordered by their hash. Other columns are ignored.
+        No rows make an empty store. Only the dictionary comes from a sample, of at most `sample_documents` texts.
 
         Every task attempt writes a file of its own, and the index names only those of the attempts that Spark
         committed, so a lost executor does no harm.
@@ -81,7 +81,8 @@ class TokenStore:
         uri = shards.uri()
 
         # Repeated rows tie. Their input partition lets the sort split even a great many of them.
-        rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), F.spark_partition_id().alias("split"))
+        split = F.spark_partition_id().alias("split")
+        rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), split)
         order = ["doc_id", F.xxhash64("text"), "split"]
         ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         index = ordered.mapInArrow(lambda batches: _write_shard(batches, shared.value, dictionary, uri), _INDEX)
@@ -146,9 +147,8 @@ def _write_shard(
     compressor = zstandard.ZstdCompressor(
         _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
-    files, folder = FileSystem.from_uri(uri)
     file, start = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin", 0
-    with files.open_output_stream(f"{folder}/{file}") as shard:
+    with files_under(uri).open_output_stream(file) as shard:
         shard.write(_header(dictionary))
         for batch in chain([first], batches):
             for rows, block in blocks(batch["text"], _BLOCK_BYTES):
@@ -168,12 +168,13 @@ def _write_shard(
                 yield pa.record_batch(entries)
 
 
-def _read_frames(batches: Iterator[pa.RecordBatch], dictionary: bytes, id_type: str, uri: str) -> Iterator[pa.RecordBatch]:
+def _read_frames(
+    batches: Iterator[pa.RecordBatch], dictionary: bytes, id_type: str, uri: str
+) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
-    files, folder = FileSystem.from_uri(uri)
-    header = _header(dictionary)
+    files, header = files_under(uri), _header(dictionary)
     for run in chain.from_iterable(map(_adjacent_runs, batches)):
-        with files.open_input_file(f"{folder}/{run['file'][0]}") as shard:
+        with files.open_input_file(run["file"][0].as_py()) as shard:
             if shard.read_at(len(header), 0) != header:
                 raise ValueError(f"{run['file'][0]} was not written with this store's dictionary")
             for some in portions(run["n_bytes"].to_numpy(), _READ_BYTES):

@@ -77,8 +77,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Learn from at most `examples_per_class` documents of each label, and return ``doc_id, score`` for every row.
 
-    A score depends on the text alone, so repeated rows get the same one. Rows with a null id are scored but not
-    learned from. Other columns are ignored. See `known_labels` for odd labels, and `fit` for too few.
+    A score depends on the whole text alone, however long, so repeated rows get the same one, and a null text that
+    of an empty one. Rows with a null id are scored but not learned from. Other columns are ignored, and no rows
+    give no rows. See `known_labels` for null, repeated and conflicting labels, and `fit` for too few.
     """
     labelled = materialize(known_labels(labels, label).join(docs.select("doc_id").distinct(), "doc_id"))
     sizes = Counter(dict(labelled.groupBy("label").count().collect()))

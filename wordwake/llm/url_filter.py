@@ -9,13 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.llm.blocks import bounds_of, list_array, ranges, struct_array, supply_package
+from wordwake.llm.blocks import bounds_of, list_array, ranges, struct_array
 from wordwake.llm.columns import scratch_name, with_fields
+from wordwake.llm.executors import files_under, supply_package
 from wordwake.sources.files import Folder
 from wordwake.workspace import materialize, new_folder
 
@@ -105,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: DigestIndex, blocklist: DigestIndex | No
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#`` and has A to Z lower-cased; the path runs on to
     ``?`` or ``#``. Both are empty for a null URL and for one without ``://``, which is therefore allowed. Every
-    row is judged alone, so repeats stay. Columns with the added names are replaced.
+    row is judged alone and on its whole URL, so repeats stay and no rows give no rows. Columns with the added
+    names are replaced.
     """
     parts = r"://([^/?#]*)([^?#]*)"
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), parts, group) for group in (1, 2))
@@ -130,8 +131,7 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
     """Every attempt writes under a name of its own, and only a finished one reports it."""
     if batches := list(batches):
         entries, file = pa.concat_batches(batches), f"digests-{uuid.uuid4().hex}.arrow"
-        files, folder = FileSystem.from_uri(uri)
-        with files.open_output_stream(f"{folder}/{file}") as sink, pa.ipc.new_file(sink, entries.schema) as writer:
+        with files_under(uri).open_output_stream(file) as sink, pa.ipc.new_file(sink, entries.schema) as writer:
             writer.write_batch(entries)
         yield pa.record_batch({"file": [file]})
 
