@@ -15,8 +15,6 @@ WHITE_SPACE = b" \t\n\v\f\r"
 
 BLOCK_BYTES = 2**20
 
-_supplied_contexts = weakref.WeakSet()
-
 
 @dataclass(frozen=True)
 class Pieces:
