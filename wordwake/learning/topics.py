@@ -16,7 +16,7 @@ from wordwake.operators.counts import StopList
 from wordwake.operators.joins import Lookup, RepeatedJoin
 from wordwake.operators.ranking import strongest_first, top_k
 from wordwake.sources.tables import replace_table
-from wordwake.workspace import cached, materialize
+from wordwake.workspace import cached, materialize, temporary_steps
 
 _SMOOTHING = 0.1
 # A term in this many posts has half its full say. A rarer one mostly repeats where its own posts stand.
@@ -37,28 +37,35 @@ def learn_topics(
     with cached(bags.repartition("message_id")) as bags:
         # The planner learns how a cache is partitioned only once it is filled.
         bags.count()
-        occurrences = bags.select("message_id", F.explode("terms").alias("term"))
-        # At first, each term's posts are dealt to the topics in random proportions.
-        draws = [F.pmod(F.xxhash64("term", F.lit(f"{seed} {name}")), F.lit(1000)) / 500 for name in names]
-        dealt = [(F.count("*") * draw / topics).alias(name) for draw, name in zip(draws, names)]
-        model = _model(occurrences.groupBy("term").agg(F.count("*").alias("posts"), *dealt), names)
-
-        with RepeatedJoin(occurrences, "term") as by_term:
-            for _ in range(iterations):
-                shared_out = bags.join(_shares(by_term.join(model), names), "message_id")
-                sums = [F.sum(name).alias(name) for name in names]
-                counts = shared_out.withColumn("term", F.explode("terms")).groupBy("term")
-                model = _model(counts.agg(F.count("*").alias("posts"), *sums), names)
-            weight = F.array_max(F.array(*names))
-            topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
-            shares = _shares(by_term.join(model), names)
-            assigned = materialize(shares.select("message_id", topic.alias("topic"), weight.alias("weight")))
-
-    fitted = model.rows.select("term", "posts", F.array(*names).alias("log_probability"))
-    saved = replace_table(fitted, f"{output}/model")
-    strengths = saved.read().select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
-    replace_table(top_k(strengths, ["topic"], strongest_first("term", "log_probability")), f"{output}/top_terms")
-    return assigned
+        with temporary_steps(posts.sparkSession):
+            fitted = _fit(bags, names, iterations, seed).withColumn("log_probability", F.array(*names))
+            saved = replace_table(fitted.drop(*names), f"{output}/model").read()
+        strengths = saved.select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
+        replace_table(top_k(strengths, ["topic"], strongest_first("term", "log_probability")), f"{output}/top_terms")
+
+        columns = {name: F.col("log_probability")[n] for n, name in enumerate(names)}
+        shares = _shares(Lookup(saved).join(_occurrences(bags), "term").withColumns(columns), names)
+        weight = F.array_max(F.array(*names))
+        topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
+        return materialize(shares.select("message_id", topic.alias("topic"), weight.alias("weight")))
+
+
+def _fit(bags: DataFrame, names: list[str], iterations: int, seed: int) -> DataFrame:
+    """Each ``term`` with its number of ``posts`` and its log probability in every topic."""
+    # At first, each term's posts are dealt to the topics in random proportions.
+    draws = [F.pmod(F.xxhash64("term", F.lit(f"{seed} {name}")), F.lit(1000)) / 500 for name in names]
+    dealt = [(F.count("*") * draw / len(names)).alias(name) for draw, name in zip(draws, names)]
+    model = _model(_occurrences(bags).groupBy("term").agg(F.count("*").alias("posts"), *dealt), names)
+    sums = [F.sum(name).alias(name) for name in names]
+    with RepeatedJoin(_occurrences(bags), "term") as occurrences:
+        for _ in range(iterations):
+            shared_out = _occurrences(bags.join(_shares(occurrences.join(model), names), "message_id"))
+            model = _model(shared_out.groupBy("term").agg(F.count("*").alias("posts"), *sums), names)
+    return model.rows
+
+
+def _occurrences(bags: DataFrame) -> DataFrame:
+    return bags.withColumn("term", F.explode("terms")).drop("terms")
 
 
 def _model(counts: DataFrame, names: list[str]) -> Lookup:

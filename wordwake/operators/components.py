@@ -9,7 +9,7 @@ from wordwake.operators.association import mutual_connections
 from wordwake.operators.edges import both_ways, compose, merge_nodes
 from wordwake.operators.joins import Lookup
 from wordwake.operators.ranking import TOP
-from wordwake.workspace import materialize
+from wordwake.workspace import materialize, temporary_steps
 
 
 def topic_components(connections: DataFrame, k: int = TOP) -> DataFrame:
@@ -36,15 +36,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     is in the first few, and even one long chain takes only logarithmically many.
     """
     contractions: list[Lookup] = []
-    for step in count():
-        links = materialize(links.where(F.col("a") != F.col("b")))
-        lowest = F.min(F.least(_ticket("a", step), _ticket("b", step)))["node"].alias("leader")
-        contraction = Lookup.stored(both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest))
-        if not contraction.count:
-            break
-        contractions.append(contraction)
-        ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-        links = merge_nodes(links, contraction).select(*ends).distinct()
+    with temporary_steps(links.sparkSession):
+        for step in count():
+            links = materialize(links.where(F.col("a") != F.col("b")))
+            lowest = F.min(F.least(_ticket("a", step), _ticket("b", step)))["node"].alias("leader")
+            contraction = Lookup.stored(both_ways(links).groupBy(F.col("a").alias("node")).agg(lowest))
+            if not contraction.count:
+                break
+            contractions.append(contraction)
+            ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+            links = merge_nodes(links, contraction).select(*ends).distinct()
     return compose(contractions or [contraction]).rows
 
 
