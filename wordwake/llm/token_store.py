@@ -35,7 +35,8 @@ _MAGIC = b"WWTOKS01"
 _LEVEL = 3
 _BLOCK_BYTES = 8 * 2**20
 _READ_BYTES = 2**20
-_SAMPLE_IDS = 4096
+# Longer texts are not sampled. They gain little from a dictionary, and leaving them out bounds the sample's size.
+_SAMPLED_BYTES = 2**14
 _INDEX = "doc_id long, file string, offset long, n_bytes long, n_tokens long, start_in_file long"
 
 
@@ -63,7 +64,7 @@ class TokenStore:
 
         A null text is empty and so holds the end id alone, and no text is cut short. Null ids come first. Every
         repeated row is stored, and texts with the same id are ordered by their hash. Other columns are ignored.
-        No rows make an empty store. Only the dictionary comes from a sample, of at most `sample_documents` texts.
+        No rows make an empty store. Only the dictionary comes from a sample, of at most `sample_documents` short texts.
 
         Every task attempt writes a file of its own, and the index names only those of the attempts that Spark
         committed, so a lost executor does no harm.
@@ -123,10 +124,9 @@ class TokenStore:
 
 
 def _train_dictionary(docs: DataFrame, encoder: Broadcast, documents: int, size: int) -> bytes:
-    sample = bounded_sample(docs.select("text"), documents, docs.count())
-    serialized = per_text(
-        lambda block: pa.array([ids[-_SAMPLE_IDS:].tobytes() for ids in encoder.value.encode(block)]), "binary"
-    )
+    short = docs.select("text").where(F.octet_length("text") <= _SAMPLED_BYTES)
+    sample = bounded_sample(short, documents, docs.count())
+    serialized = per_text(lambda block: pa.array([ids.tobytes() for ids in encoder.value.encode(block)]), "binary")
     arrays = sorted(bytes(row[0]) for row in sample.select(serialized).collect())
     try:
         return zstandard.train_dictionary(size, arrays, k=256, d=6, level=_LEVEL).as_bytes()
