@@ -46,7 +46,9 @@ class LogBilinear:
         """The weights after one AdaGrad pass over chunks of (contexts, symbols), and the number of symbols."""
         random = np.random.default_rng(seed)
         pool = random.choice(len(self._unigram), _NOISE_POOL, p=self._unigram)
-        weights, squares, size, seen = self.weights.copy(), np.ones_like(self.weights), _FIRST_BATCH, 0
+        # An unpickled array has a dtype object of its own, with which np.add.at is many times slower.
+        weights = self.weights.astype(np.float32)
+        squares, size, seen = np.ones_like(weights), _FIRST_BATCH, 0
         for contexts, symbols in chunks:
             waiting = random.permutation(len(symbols))
             while len(waiting):
@@ -69,7 +71,8 @@ class LogBilinear:
         log_noise = float(np.log(noise.shape[1]))
 
         pull, sections = np.zeros_like(predicted), []
-        for table, true, false in (outputs, symbols, noise), (class_outputs, self._classes[symbols], self._classes[noise]):
+        contrasts = [(outputs, symbols, noise), (class_outputs, self._classes[symbols], self._classes[noise])]
+        for table, true, false in contrasts:
             right, wrong = table.take(true, axis=0), table.take(false, axis=0)
             missed = sigmoid(np.einsum("nd,nd->n", predicted, right) - log_noise)[:, None] - 1
             fooled = sigmoid(grouped @ wrong.mT - log_noise)
@@ -99,7 +102,9 @@ class LogBilinear:
         return predicted
 
 
-def _log_softmax(predicted: np.ndarray, vectors: np.ndarray, masses: np.ndarray, chosen: np.ndarray | int) -> np.ndarray:
+def _log_softmax(
+    predicted: np.ndarray, vectors: np.ndarray, masses: np.ndarray, chosen: np.ndarray | int
+) -> np.ndarray:
     scores = vectors @ predicted.T
     scores += np.log(masses, dtype=scores.dtype)[:, None]
     scores -= scores.max(axis=0)
