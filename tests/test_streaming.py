@@ -326,8 +326,21 @@ def test_the_cap_binds_in_the_counting_jobs(spark, raw, flat, options, registry,
         assert [rows(spark.read.parquet(part), "total") for part in parts] == [[(2,)], [(1,)]]
 
 
-def test_a_job_that_takes_whole_files_refuses_a_cap_in_messages(spark, raw, options, output):
-    with pytest.raises(ValueError, match="whole files"):
+def test_the_cap_binds_in_a_job_with_a_file_sink_and_can_be_lifted(spark, raw, options, output):
+    def batch_sizes(cap, first_id):
+        raw.publish(messages(spark, ["same"] * 3, first_id).coalesce(1))
+        queries = feed.archive(spark, raw, replace(options, intake_cap=cap), folder=output)
+        wait_for(queries)
+        return [progress.numInputRows for progress in queries[-1].recentProgress]
+
+    assert (batch_sizes(2, first_id=1), batch_sizes(None, first_id=4)) == ([2, 1], [3])
+    assert rows(feed.read_archive(spark, output), "message_id") == [(n,) for n in range(1, 7)]
+
+
+def test_a_relay_is_not_put_in_front_of_a_job_that_has_read_the_folder_itself(spark, raw, options, output):
+    raw.publish(messages(spark, ["once"]))
+    wait_for(feed.archive(spark, raw, options, folder=output))
+    with pytest.raises(ValueError, match="began without an intake cap"):
         feed.archive(spark, raw, replace(options, intake_cap=2), folder=output)
 
 

@@ -17,6 +17,7 @@ from wordwake.sources.tables import Change
 class Topic(Protocol):
     """An append-only series of messages with a declared schema."""
 
+    schema: str
     # Whether a stream takes whole files at a time, and so cannot stop after a number of messages.
     whole_files: ClassVar[bool]
 

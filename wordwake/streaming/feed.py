@@ -10,8 +10,8 @@ from wordwake.operators.posts import classify_feed, clean_messages, decode_feed
 from wordwake.sources import schemas
 from wordwake.sources.tables import Change
 from wordwake.sources.topics import Topic
-from wordwake.streaming.intake import follow
-from wordwake.streaming.runner import StreamOptions, file_limit, open_stream, start, start_batches
+from wordwake.streaming.intake import follow, start_on
+from wordwake.streaming.runner import Queries, StreamOptions, start, start_batches
 from wordwake.workspace import cached
 
 ARCHIVED_MESSAGES = f"{schemas.MESSAGES}, arrival_day date"
@@ -31,10 +31,14 @@ def collect(
     return follow(spark, feed, route, options)
 
 
-def archive(spark: SparkSession, source: Topic, options: StreamOptions, *, folder: str) -> StreamingQuery:
+def archive(spark: SparkSession, source: Topic, options: StreamOptions, *, folder: str) -> Queries:
     """Copy every message, valid or not, to Parquet files partitioned by UTC ``arrival_day``."""
-    dated = open_stream(spark, source, options).withColumn("arrival_day", utc_day("arrived_at"))
-    return start(dated.writeStream.format("parquet").partitionBy("arrival_day").option("path", folder), options)
+
+    def begin(messages: DataFrame) -> StreamingQuery:
+        dated = messages.withColumn("arrival_day", utc_day("arrived_at"))
+        return start(dated.writeStream.format("parquet").partitionBy("arrival_day").option("path", folder), options)
+
+    return start_on(spark, source, begin, options)
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,15 +47,15 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str, options: StreamOptions, *, cleaned: Topic) -> StreamingQuery:
-    """Follow an archive and publish its new posts as flat posts."""
-    cap = {"maxFilesPerTrigger": files} if (files := file_limit(options)) else {}
+    """Follow an archive, file by file, and publish its new posts as flat posts."""
+    cap = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
     messages = spark.readStream.load(folder, "parquet", ARCHIVED_MESSAGES, **cap).drop("arrival_day")
     return start(cleaned.writer(clean_messages(messages).withColumnRenamed("time", "time_ms")), options)
 
 
 def pass_on_once(
     spark: SparkSession, feed: Topic, options: StreamOptions, *, posts: Topic, corrections: Topic | None = None
-) -> StreamingQuery:
+) -> Queries:
     """Publish each ``id_str`` to `posts` once, however much later it comes again. Posts without an id are all kept.
 
     The earliest delivery so far is the one passed on. Should a still earlier one turn up afterwards, it goes to
@@ -60,18 +64,6 @@ def pass_on_once(
     Spark's own de-duplication would keep an arbitrary delivery of a batch. So the state store holds each post's
     earliest one, without its payload, and a batch gets the messages together with the ids of the new leaders.
     """
-    messages = open_stream(spark, feed, options)
-    anonymous = F.when(F.col("document.id_str").isNull(), F.col("message_id"))
-    # In a stream, the current time is the time of the batch, and stays the same if the batch is retried.
-    leaders = (
-        classify_feed(messages)
-        .where(F.col("kind") == "post")
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("document.id_str", anonymous)
-        .agg(F.min(F.struct("arrived_at", "message_id", "batch")).alias("first"), F.min("batch").alias("since"))
-        .where(F.col("first.batch") == F.current_timestamp())
-        .select(F.col("first.message_id").alias("first_id"), (F.col("since") == F.col("first.batch")).alias("is_new"))
-    )
 
     def forward(batch: DataFrame, change: Change) -> None:
         with cached(batch):
@@ -82,8 +74,11 @@ def pass_on_once(
             if corrections:
                 corrections.publish(leading.where(~F.col("is_new")).drop("is_new"), change)
 
-    both = messages.unionByName(leaders, allowMissingColumns=True)
-    return start_batches(both, forward, options, output_mode="update")
+    def begin(messages: DataFrame) -> StreamingQuery:
+        both = messages.unionByName(_new_leaders(messages), allowMissingColumns=True)
+        return start_batches(both, forward, options, output_mode="update")
+
+    return start_on(spark, feed, begin, options)
 
 
 def earliest_deliveries(posts: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -92,3 +87,17 @@ def earliest_deliveries(posts: DataFrame, corrections: DataFrame) -> DataFrame:
     best = Lookup(better.groupBy("_id").agg(F.min(F.struct("arrived_at", "message_id", "payload")).alias("first")))
     standing = best.select("_id").join(passed, "_id", "left_anti").drop("_id")
     return standing.unionByName(decode_feed(best.rows.select("first.*")))
+
+
+def _new_leaders(messages: DataFrame) -> DataFrame:
+    anonymous = F.when(F.col("document.id_str").isNull(), F.col("message_id"))
+    # In a stream, the current time is the time of the batch, and stays the same if the batch is retried.
+    return (
+        classify_feed(messages)
+        .where(F.col("kind") == "post")
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("document.id_str", anonymous)
+        .agg(F.min(F.struct("arrived_at", "message_id", "batch")).alias("first"), F.min("batch").alias("since"))
+        .where(F.col("first.batch") == F.current_timestamp())
+        .select(F.col("first.message_id").alias("first_id"), (F.col("since") == F.col("first.batch")).alias("is_new"))
+    )

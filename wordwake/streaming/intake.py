@@ -3,7 +3,7 @@
 import json
 import math
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wordwake.operators.ranking import rank_all
 from wordwake.sources.files import Folder
 from wordwake.sources.tables import Change
-from wordwake.sources.topics import Topic
-from wordwake.streaming.runner import BatchHandler, StreamOptions, start_batches
+from wordwake.sources.topics import FolderTopic, Topic
+from wordwake.streaming.runner import BatchHandler, Queries, StreamOptions, start_batches, wait_for
 from wordwake.workspace import materialize, temporary_steps
 
 # A batch's change number holds the number of its delivery above this many bits for its place in it.
@@ -25,13 +25,36 @@ def follow(spark: SparkSession, topic: Topic, handle: BatchHandler, options: Str
     """`start_batches` on a topic, with at most ``options.intake_cap`` messages in a batch.
 
     Kafka applies the cap itself. A folder delivers whole files, so their messages are queued by time and id
-    and handed on a batch at a time, each when the job's interval next comes round.
+    and handed on a batch at a time, one in each of the job's intervals.
     """
     if not topic.whole_files:
         return start_batches(topic.stream(spark, options.intake_cap), handle, options)
     return start_batches(topic.stream(spark, options.files_per_batch), _Intake(spark, handle, options).take, options)
 
 
+def start_on(
+    spark: SparkSession, topic: Topic, begin: Callable[[DataFrame], StreamingQuery], options: StreamOptions
+) -> Queries:
+    """Like `follow`, for a job that needs the stream itself because it uses Spark's state store or file sink.
+
+    To cap a folder, a relay rewrites its messages as files of one batch each, and the job takes one file at a time.
+    """
+    if not topic.whole_files:
+        return begin(topic.stream(spark, options.intake_cap))
+    state = Folder(spark, options.checkpoint)
+    if not state.has("relay"):
+        if not options.intake_cap:
+            return begin(topic.stream(spark, options.files_per_batch))
+        if state.has("offsets"):
+            raise ValueError("this job began without an intake cap, so only its files per batch can be limited now")
+
+    queue = FolderTopic(state / "queue", topic.schema, "parquet")
+    relay = follow(spark, topic, lambda batch, change: queue.publish(batch.coalesce(1), change), options.stage("relay"))
+    if not options.interval:
+        wait_for(relay)
+    return [relay, begin(queue.stream(spark, 1))]
+
+
 class _Intake:
     def __init__(self, spark: SparkSession, handle: BatchHandler, options: StreamOptions):
         self._spark, self._handle, self._options = spark, handle, options

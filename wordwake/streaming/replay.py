@@ -1,7 +1,7 @@
 """Running a streaming job over stored messages, to backfill its tables or to try out new keywords."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordwake.sources.files import Folder
 from wordwake.sources.topics import FolderTopic, Topic
-from wordwake.streaming.runner import StreamOptions, wait_for
+from wordwake.streaming.runner import Queries, StreamOptions, wait_for
 from wordwake.workspace import new_folder
 
-StreamingJob = Callable[[Topic, StreamOptions], StreamingQuery | Sequence[StreamingQuery] | None]
+StreamingJob = Callable[[Topic, StreamOptions], Queries | None]
 
 _MOST_ROWS_PER_CORE = 2_000_000
 _FILES_PER_CORE = 2

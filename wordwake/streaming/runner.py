@@ -5,16 +5,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wordwake.sources.files import Folder
 from wordwake.sources.tables import Change, Table
-from wordwake.sources.topics import Topic
 from wordwake.workspace import temporary_steps
 
 BatchHandler = Callable[[DataFrame, Change], None]
+Queries = StreamingQuery | Sequence[StreamingQuery]
 
 
 @dataclass(frozen=True)
@@ -36,18 +36,6 @@ class StreamOptions:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
 
-def open_stream(spark: SparkSession, topic: Topic, options: StreamOptions) -> DataFrame:
-    """A topic as a stream, for jobs that use Spark's state store or its file sink."""
-    return topic.stream(spark, file_limit(options) if topic.whole_files else options.intake_cap)
-
-
-def file_limit(options: StreamOptions) -> int | None:
-    """The most files in a batch of a job that cannot split them."""
-    if options.intake_cap:
-        raise ValueError("this job takes whole files from a folder: limit its files per batch, or read from Kafka")
-    return options.files_per_batch
-
-
 def start(writer: DataStreamWriter, options: StreamOptions) -> StreamingQuery:
     """Start a query, or resume it from its checkpoint."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
@@ -88,7 +76,7 @@ def arrival_span(batch: DataFrame) -> tuple[int, int] | None:
     return None if latest is None else (earliest, latest)
 
 
-def wait_for(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
+def wait_for(queries: Queries) -> None:
     """Wait until all queries of a job have ended. If one fails, stop the others and raise its error."""
     running = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:

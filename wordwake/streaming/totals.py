@@ -11,8 +11,8 @@ from wordwake.sources import schemas
 from wordwake.sources.count_tables import ExpiringTable, totals_table
 from wordwake.sources.tables import Change, Table
 from wordwake.sources.topics import Topic
-from wordwake.streaming.intake import follow
-from wordwake.streaming.runner import StreamOptions, arrival_span, open_stream, start_batches, start_upserts
+from wordwake.streaming.intake import follow, start_on
+from wordwake.streaming.runner import Queries, StreamOptions, arrival_span, start_batches, start_upserts
 from wordwake.workspace import cached
 
 # A post's deliveries are dealt over this many slices of the state, each of which gets the post's notice.
@@ -27,18 +27,22 @@ def running_table(spark: SparkSession, path: str) -> Table:
 
 def running_counts(
     spark: SparkSession, posts: Topic, options: StreamOptions, *, keywords: DataFrame, stop: StopList, output: str
-) -> StreamingQuery:
+) -> Queries:
     """Keep never-expiring connection totals in the state store, and upsert those that a batch changes."""
-    totals = (
-        post_terms(match_keywords(open_stream(spark, posts, options), keywords), stop)
-        .groupBy("word", "term")
-        .agg(
-            F.count("*").alias("total"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
+
+    def begin(stream: DataFrame) -> StreamingQuery:
+        totals = (
+            post_terms(match_keywords(stream, keywords), stop)
+            .groupBy("word", "term")
+            .agg(
+                F.count("*").alias("total"),
+                F.min("arrived_at").alias("first_seen"),
+                F.max("arrived_at").alias("last_seen"),
+            )
         )
-    )
-    return start_upserts(totals, running_table(spark, output), options)
+        return start_upserts(totals, running_table(spark, output), options)
+
+    return start_on(spark, posts, begin, options)
 
 
 def expiring_counts(
@@ -66,18 +70,23 @@ class RetractingCounts:
         schema = f"{schemas.PLACES}, deleted bigint"
         self.places = totals_table(self._spark, f"{output}/places", schema, ["total", "deleted"])
 
-    def start(self, feed: Topic, options: StreamOptions) -> StreamingQuery:
+    def start(self, feed: Topic, options: StreamOptions) -> Queries:
         """Follow a topic that holds both posts and notices."""
-        parsed = parse_raw(open_stream(self._spark, feed, options))
+
+        def begin(messages: DataFrame) -> StreamingQuery:
+            return start_batches(self._changes(parse_raw(messages)), self._apply, options)
+
+        return start_on(self._spark, feed, begin, options)
+
+    def _changes(self, parsed: DataFrame) -> DataFrame:
         own_slice = F.pmod(F.hash("message_id"), F.lit(_DELIVERY_SLICES)).alias("slice")
         mentions = self._matcher.matches(usable_posts(parsed)).select("id_str", own_slice, "word", "place")
         notices = parsed.select(F.col("deletes").alias("id_str")).dropna().dropDuplicates()
         every_slice = F.explode(F.sequence(F.lit(0), F.lit(_DELIVERY_SLICES - 1)))
         withdrawn = mentions.join(notices.withColumn("slice", every_slice), ["id_str", "slice"])
-        changes = mentions.withColumns({"total": F.lit(1), "deleted": F.lit(0)}).unionByName(
+        return mentions.withColumns({"total": F.lit(1), "deleted": F.lit(0)}).unionByName(
             withdrawn.withColumns({"total": F.lit(-1), "deleted": F.lit(1)})
         )
-        return start_batches(changes, self._apply, options)
 
     def _apply(self, changes: DataFrame, change: Change) -> None:
         with cached(self.places.merged(changes)) as sums:
