@@ -2,10 +2,13 @@
 
 import json
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass, replace
 from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -70,6 +73,15 @@ def start_upserts(totals: DataFrame, table: Table, options: StreamOptions) -> St
     return start(totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)), options)
 
 
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Make a batch's independent writes at once. In a small batch each mostly waits for planning and for files."""
+    # The threads inherit the query's job group, so that stopping the query cancels their jobs too.
+    targets = [inheritable_thread_target(spark)(write) for write in writes]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        for outcome in [pool.submit(copy_context().run, target) for target in targets]:
+            outcome.result()
+
+
 def arrival_span(batch: DataFrame) -> tuple[int, int] | None:
     """The least and the greatest ``arrived_at`` of a batch in epoch microseconds; None if the batch is empty."""
     earliest, latest = batch.agg(F.unix_micros(F.min("arrived_at")), F.unix_micros(F.max("arrived_at"))).first()

@@ -24,10 +24,10 @@ from wordwake.operators.ranking import TOP, top_items
 from wordwake.sources import schemas
 from wordwake.sources.count_tables import CountTables, ExpiringCountTables, totals_table
 from wordwake.sources.registry import KeywordRegistry
-from wordwake.sources.tables import Change, Manifest, Table
+from wordwake.sources.tables import Change, Table
 from wordwake.sources.topics import FolderTopic, Topic
 from wordwake.streaming.intake import follow
-from wordwake.streaming.runner import StreamOptions, arrival_span, start, wait_for
+from wordwake.streaming.runner import StreamOptions, arrival_span, side_by_side, start, wait_for
 from wordwake.workspace import cached, checkpoint
 
 
@@ -54,14 +54,17 @@ def track_raw(
     tables, rejects, tracked = CountTables(spark, output), reject_table(spark, output), _TrackedWords(registry)
 
     def count(batch: DataFrame, change: Change) -> None:
-        version = tracked.version_for(tables.connections.manifest(), change)
+        version = tracked.version_for(tables, change)
         with (
             cached(parse_raw(batch).select("arrived_at", "reject_reason", "text", "place")) as parsed,
             cached(tracked.matches(usable_posts(parsed), version)) as matches,
         ):
-            tables.connections.upsert(hashtag_counts(matches), change, registry_version=version)
-            tables.places.upsert(place_counts(matches), change)
-            rejects.upsert(reject_counts(parsed), change)
+            side_by_side(
+                spark,
+                lambda: tables.connections.upsert(hashtag_counts(matches), change, registry_version=version),
+                lambda: tables.places.upsert(place_counts(matches), change, registry_version=version),
+                lambda: rejects.upsert(reject_counts(parsed), change),
+            )
             if ranked:
                 tables.refresh_views(matches)
 
@@ -78,15 +81,18 @@ def track_clean(
     tables: ExpiringCountTables,
 ) -> StreamingQuery:
     """Keep word and place counts of flat posts, which vanish once their key has been idle for long enough."""
-    tracked = _TrackedWords(registry)
+    tracked, connections, places = _TrackedWords(registry), tables.connections, tables.places
 
     def count(batch: DataFrame, change: Change) -> None:
         if (arrivals := arrival_span(batch)) is None:
             return
-        version = tracked.version_for(tables.connections.manifest(), change)
+        version = tracked.version_for(tables, change)
         with cached(tracked.matches(batch, version)) as matches:
-            tables.connections.upsert(post_terms(matches, stop), arrivals, change, registry_version=version)
-            tables.places.upsert(place_mentions(matches), arrivals, change)
+            side_by_side(
+                spark,
+                lambda: connections.upsert(post_terms(matches, stop), arrivals, change, registry_version=version),
+                lambda: places.upsert(place_mentions(matches), arrivals, change, registry_version=version),
+            )
 
     return follow(spark, posts, count, options)
 
@@ -133,6 +139,9 @@ class _TrackedWords:
         matcher = self._matcher(self._registry.version() if version is None else version)
         return matcher.tracked_matches(posts).select("word", "arrived_at", "text", "place")
 
-    def version_for(self, first_table: Manifest, change: Change) -> int:
+    def version_for(self, tables: CountTables | ExpiringCountTables, change: Change) -> int:
         """The latest registry version, or the one that a half-written batch began with, so its tables agree."""
-        return first_table.notes["registry_version"] if first_table.holds(change) else self._registry.version()
+        for written in (tables.connections.manifest(), tables.places.manifest()):
+            if written.holds(change):
+                return written.notes["registry_version"]
+        return self._registry.version()
