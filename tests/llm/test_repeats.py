@@ -3,8 +3,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import rows
+from tests.helpers import plan, rows
 from tests.llm.corpora import documents, in_order, numbered, odd_rows, prose, with_clashes
 from wordwake.llm.repeats import remove_repeats, without_repeats
 from wordwake.llm.suffix_index import SuffixIndex
@@ -57,5 +58,18 @@ def test_batches_merge_geometrically_and_an_index_can_be_reopened(spark, tmp_pat
         assert rows(without_repeats(documents(spark, data), index, crowd)) == expected
 
 
+def test_levels_are_scanned_and_merged_without_a_shuffle(spark, tmp_path, monkeypatch):
+    index, shuffles, write = SuffixIndex(spark, str(tmp_path), buckets=2), [], DataFrameWriter.__init__
+
+    def watching(writer, written):
+        shuffles.append(plan(written).count(") Exchange"))
+        write(writer, written)
+
+    index.add(documents(spark, numbered([prose(1, 200)])))
+    monkeypatch.setattr(DataFrameWriter, "__init__", watching)
+    index.add(documents(spark, numbered([prose(1, 200)])))
+    assert dict(zip(["sort", "scan", "merge"], shuffles)) == {"sort": 1, "scan": 0, "merge": 0}
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, []), batches=2).count() == 0

@@ -6,8 +6,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordwake.llm.blocks import Block, portions, struct_array, supply_package, text_bytes
+from wordwake.llm.blocks import Block, portions, struct_array, text_bytes
 from wordwake.llm.columns import covered, document_key, let, merged_spans, span
+from wordwake.llm.executors import supply_package
 from wordwake.llm.stretches import shared_parts
 from wordwake.llm.suffix_index import MIN_BYTES, SuffixIndex
 from wordwake.workspace import materialize, new_folder
@@ -34,8 +35,9 @@ def without_repeats(docs: DataFrame, index: SuffixIndex, crowd: int = CROWD) ->
     the removed ``spans`` and the ``kept`` bytes. All occurrences go, within a text and overlapping ones too, and
     no match crosses from one text into the next. A cut may split a UTF-8 character.
 
-    A null text is empty. Each row is a document of its own whatever its id, so repeated rows remove each other.
-    Other columns are ignored. `crowd` is the most stretches that one task compares; it never changes the result.
+    A null text is empty, and a long one is read whole. Each row is a document of its own, even with a null or
+    repeated id, so repeated rows remove each other. Other columns are ignored, and no rows give no rows.
+    `crowd` is the most stretches of one head that a single task compares; it never changes the result.
     """
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
     matches = index.matches()
@@ -49,7 +51,7 @@ def without_repeats(docs: DataFrame, index: SuffixIndex, crowd: int = CROWD) ->
     spans = wholly.unionByName(_partly_repeated(variants, texts, index.min_bytes, crowd))
     cuts = spans.groupBy("document").agg(merged_spans(F.collect_set("span")).alias("spans"))
     removed = F.coalesce("spans", F.array())
-    return texts.join(cuts, "document", "left").select(
+    return texts.join(_splittable(cuts, "document"), "document", "left").select(
         F.col("document")["doc_id"].alias("doc_id"),
         F.length("text").cast("long").alias("n_bytes"),
         covered(removed).alias("n_removed"),
@@ -62,7 +64,7 @@ def _partly_repeated(variants: DataFrame, texts: DataFrame, size: int, crowd: in
     """The repeated spans of stretches that occur once, found by comparing them with the others of their head."""
     heads = variants.groupBy("head").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
     contested = heads.where((F.col("variants") > 1) & (F.col("fewest") == 1))
-    places = materialize(variants.join(contested, "head").select("head", "variants", "example.*"))
+    places = materialize(variants.join(_splittable(contested, "head"), "head").select("head", "variants", "example.*"))
 
     def fetched(some: DataFrame) -> DataFrame:
         stretch = F.substring("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
@@ -97,11 +99,17 @@ def _compare_windows(stretches: DataFrame, size: int) -> DataFrame:
     return windows.join(materialize(repeated), "window", "left_semi").drop("window")
 
 
+def _splittable(aggregate: DataFrame, key: str) -> DataFrame:
+    """Spark splits a join's skewed keys only if both sides are shuffled for it, so undo the aggregate's layout."""
+    return aggregate.repartition(F.xxhash64(key))
+
+
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes before, between and after ordered, disjoint spans."""
 
     def gaps(cuts: Column) -> Column:
-        starts, ends = F.array_prepend(cuts["end"], F.lit(0).cast("long")), F.array_append(cuts["start"], F.length(text).cast("long"))
+        starts = F.array_prepend(cuts["end"], F.lit(0).cast("long"))
+        ends = F.array_append(cuts["start"], F.length(text).cast("long"))
         return F.zip_with(
             starts, ends, lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
         )

@@ -3,7 +3,6 @@
 import json
 import uuid
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordwake.llm import stretches
-from wordwake.llm.blocks import blocks, struct_array, supply_package, text_bytes
+from wordwake.llm.blocks import blocks, struct_array, text_bytes
 from wordwake.llm.columns import document_key, scratch_name
+from wordwake.llm.executors import supply_package
 from wordwake.sources.files import Folder
 
 MIN_BYTES = 400
@@ -52,13 +52,12 @@ class SuffixIndex:
         found = f"matches-{uuid.uuid4().hex}"
         self._merge_scan(fresh).write.parquet(self._folder / found, compression="zstd")
 
-        merging, batches = [fresh], 1
-        for name, size in reversed(self.levels.items()):
-            if size == batches:
-                merging, batches = [*merging, name], 2 * batches
-        top = self._merge(merging) if batches > 1 else fresh
+        levels, top, batches = dict(self.levels), fresh, 1
+        while batches in levels.values():
+            smallest, _ = levels.popitem()
+            top, batches = self._merge(smallest, top), 2 * batches
+        levels[top] = batches
 
-        levels = {name: size for name, size in self.levels.items() if name not in merging} | {top: batches}
         matches = [*self._matches, found]
         state = {"min_bytes": self.min_bytes, "buckets": self._buckets, "levels": levels, "matches": matches}
         self._folder.write_text(f"state-{len(matches):08d}.json", json.dumps(state))
@@ -76,23 +75,31 @@ class SuffixIndex:
         size = self.min_bytes
         supply_package(self._spark)
         texts = batch.select(document_key().alias("document"), text_bytes().alias("text"))
-        return texts.mapInArrow(lambda parts: _sampled_suffixes(parts, size), _SUFFIXES).repartition(self._buckets, *_KEY)
+        suffixes = texts.mapInArrow(lambda parts: _sampled_suffixes(parts, size), _SUFFIXES)
+        return suffixes.repartition(self._buckets, *_KEY)
 
     def _merge_scan(self, fresh: str) -> DataFrame:
         """The new suffixes whose head is not alone, and the old ones that were alone until now."""
-        new = self._read_level(fresh)
-        met = [self._read_level(name).join(new.hint("merge"), _KEY, "left_semi") for name in self.levels]
-        old = [suffixes.withColumn("old", F.col("copies")) for suffixes in met]
-        together = reduce(DataFrame.union, old, new.withColumn("old", F.lit(0).cast("long")))
         head = Window.partitionBy(*_KEY)
-        reported = (F.col("old") > 0) & (F.sum("old").over(head) > 1)
-        newly = (F.sum("copies").over(head) > 1) & ~reported
-        return together.withColumn("newly", newly).where("newly").select("head", "place")
-
-    def _merge(self, names: list[str]) -> str:
-        """All places of a repeated head are among the matches by now, so the merged level needs only one."""
-        suffixes = reduce(DataFrame.union, map(self._read_level, names)).where(F.col("salt") == 0)
-        return self._write_level(suffixes.groupBy(*_KEY).agg(F.sum("copies").alias("copies"), F.min("place").alias("place")))
+        first = F.row_number().over(head.orderBy("copies")) == 1
+        nothing_old = {"old": F.lit(0), "old_place": F.lit(None)}
+        scan = self._read_level(fresh).withColumns({"new": F.sum("copies").over(head), "first": first, **nothing_old})
+        for name in self.levels:
+            level = self._heads(name).toDF(*_KEY, "more", "other_place")
+            met = {"old": F.col("old") + F.zeroifnull("more"), "old_place": F.coalesce("old_place", "other_place")}
+            scan = scan.join(level.hint("merge"), _KEY, "left").withColumns(met).drop("more", "other_place")
+        places = F.array("place", F.when(F.col("first") & (F.col("old") == 1), F.col("old_place")))
+        return scan.where(F.col("new") + F.col("old") > 1).select("head", F.explode(places).alias("place")).dropna()
+
+    def _merge(self, older: str, newer: str) -> str:
+        additions = self._heads(newer).toDF(*_KEY, "more", "other_place")
+        both = self._heads(older).join(additions.hint("merge"), _KEY, "full")
+        copies, place = F.zeroifnull("copies") + F.zeroifnull("more"), F.coalesce("place", "other_place")
+        return self._write_level(both.select(*_KEY, copies.alias("copies"), place.alias("place")))
+
+    def _heads(self, name: str) -> DataFrame:
+        """A level with one place per head. All the places of a repeated head are among the matches already."""
+        return self._read_level(name).groupBy(*_KEY).agg(F.sum("copies").alias("copies"), F.min("place").alias("place"))
 
     def _write_level(self, suffixes: DataFrame) -> str:
         name, table = f"level-{uuid.uuid4().hex}", scratch_name("suffixes")
