@@ -107,12 +107,11 @@ def _splittable(aggregate: DataFrame, key: str) -> DataFrame:
 def _outside(text: Column, spans: Column) -> Column:
     """The bytes before, between and after ordered, disjoint spans."""
 
-    def gaps(cuts: Column) -> Column:
-        starts = F.array_prepend(cuts["end"], F.lit(0).cast("long"))
-        ends = F.array_append(cuts["start"], F.length(text).cast("long"))
-        return F.zip_with(
-            starts, ends, lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
-        )
+    def gaps(own: Column) -> Column:
+        starts = F.array_prepend(own["spans"]["end"].cast("array<int>"), F.lit(0))
+        ends = F.array_append(own["spans"]["start"].cast("array<int>"), F.length(own["text"]))
+        return F.zip_with(starts, ends, lambda start, end: F.substring(own["text"], start + 1, end - start))
 
+    pieces = let(F.struct(text.alias("text"), spans.alias("spans")), gaps)
     # Casting between binary and string keeps the bytes as they are, and only strings can be joined.
-    return F.array_join(let(spans, gaps).cast("array<string>"), "").cast("binary")
+    return F.array_join(pieces.cast("array<string>"), "").cast("binary")
