@@ -1,11 +1,12 @@
 import random
+import re
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
 
-from tests.helpers import frame, rows
+from tests.helpers import frame, plan, rows, settings
 from tests.llm.corpora import documents, in_order, lowered, numbered, odd_rows, prose, with_clashes, words_of
 from wordwake.llm.simhash import drop_near_duplicates, links, near_duplicates
 
@@ -68,6 +69,8 @@ def test_exactly_one_row_of_each_component_stays(spark):
     assert kept.columns == docs.columns
     ids = [None, None, -(2**62), 7, 9001, 9004, 9005, 9006, 9007, 9008, 9009]
     assert rows(kept, "doc_id", "member") == [(n, "mine") for n in ids]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert len(re.findall(r"Exchange\nInput .*(row|valueSet)#", plan(kept))) == 1
 
 
 def test_empty_table(spark):

@@ -45,11 +45,11 @@ def drop_near_duplicates(
     The smallest id stays. Null ids come last, and a hash of the row decides between equal ones.
     """
     content = F.xxhash64(F.struct("*").cast("string")).alias("content")
-    member = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", content).alias("member")
-    prints = materialize(docs.select(member, fingerprint(shingle_words).alias("fingerprint")))
-    staying = _first_members(prints, max_distance).where(F.col("own") == F.col("first"))
-    rows = docs.select(member, F.struct("*").alias("row")).dropDuplicates(["member"])
-    return rows.join(staying.select(F.col("first").alias("member")), "member", "left_semi").select("row.*")
+    key = [F.col("doc_id").isNull().alias("unnamed"), F.zeroifnull("doc_id").alias("number"), content]
+    prints = docs.select(F.struct(*key).alias("member"), fingerprint(shingle_words).alias("fingerprint"))
+    staying = _first_members(prints, max_distance).where(F.col("own") == F.col("first")).select("first.*")
+    rows = docs.select(*key, F.struct("*").alias("row")).dropDuplicates(staying.columns)
+    return rows.join(staying, staying.columns).select("row.*")
 
 
 def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
