@@ -32,8 +32,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Repeated rows stay repeated. A null id names no component, so one with no other id has a null
     ``component_id``. Texts of any length are read whole, other columns are ignored, and no rows give no rows.
     """
-    prints = docs.select(F.col("doc_id").alias("member"), fingerprint(shingle_words).alias("fingerprint"))
-    grouped = _with_first_member(prints, max_distance)
+    prints = materialize(docs.select(F.col("doc_id").alias("member"), fingerprint(shingle_words).alias("fingerprint")))
+    # Both sides are stored tables, so Spark is free to split the rows of a common fingerprint over many tasks.
+    grouped = prints.join(materialize(_first_members(prints, max_distance).drop("own")), "fingerprint")
     return grouped.select(F.col("member").alias("doc_id"), "fingerprint", F.col("first").alias("component_id"))
 
 
@@ -130,11 +131,6 @@ def _guesses(probes: DataFrame, segments: Sequence[range], max_distance: int) ->
     return tried.withColumn("rest", F.explode("rests")).select("fingerprint", other.alias("other"))
 
 
-def _with_first_member(prints: DataFrame, max_distance: int) -> DataFrame:
-    prints = materialize(prints)
-    return Lookup(materialize(_first_members(prints, max_distance).drop("own"))).join(prints, "fingerprint")
-
-
 def _first_members(prints: DataFrame, max_distance: int) -> DataFrame:
     """Per distinct ``fingerprint``, its ``own`` smallest ``member`` and the ``first`` one of its component."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("member").alias("own")))
