@@ -6,12 +6,14 @@ import pytest
 from tests.helpers import frame, plan, rows
 from tests.llm.corpora import in_order, lowered, with_clashes
 from wordwake.llm.queries import URL_RULES
-from wordwake.llm.url_filter import DigestIndex, judge_urls
+from wordwake.llm.url_filter import MAX_INDEX_BYTES, DigestIndex, judge_urls
 
 RULES = "host string, path string, verdict string"
 PAGES = "page_id long, url string"
 JUDGED = ("page_id", "host", "path", "rule", "verdict")
 
+either_size = pytest.mark.parametrize("max_bytes", [MAX_INDEX_BYTES, 10], ids=["replicated", "too_large_to_replicate"])
+
 
 def plain_verdict(url, rules):
     host, path = re.match(r"([^/?#]*)([^?#]*)", (url or "").partition("://")[2]).groups()
@@ -25,7 +27,8 @@ def plain_verdict(url, rules):
     return host, path, rule, verdict
 
 
-def test_hand_worked_urls(spark):
+@either_size
+def test_hand_worked_urls(spark, max_bytes):
     # All addresses are made up.
     cases = [
         ("HTTP://Blog.Example.ORG/es/x?y#z", "blog.example.org", "/es/x", "example.org/es/", "block"),
@@ -43,14 +46,15 @@ def test_hand_worked_urls(spark):
         (None, "", "", None, "allow"),
     ]
     pages = with_clashes(frame(spark, PAGES, [(None, case[0]) for case in cases]), "host rule verdict")
-    blocklist = DigestIndex.build(frame(spark, RULES, [("Spam.example.com", None, "block")]))
-    judged = judge_urls(pages, DigestIndex.build(frame(spark, RULES, URL_RULES)), blocklist)
+    blocklist = DigestIndex.build(frame(spark, RULES, [("Spam.example.com", None, "block")]), max_bytes)
+    judged = judge_urls(pages, DigestIndex.build(frame(spark, RULES, URL_RULES), max_bytes), blocklist)
     assert rows(judged, "url", *JUDGED[1:]) == in_order(cases)
-    assert "Exchange" not in plan(judged)
+    assert ("Exchange" not in plan(judged)) == blocklist.replicated == (max_bytes == MAX_INDEX_BYTES)
 
 
+@either_size
 @pytest.mark.parametrize("digest_bits", [64, 3])
-def test_it_equals_brute_force_over_several_files_and_despite_collisions(spark, digest_bits):
+def test_it_equals_brute_force_over_several_files_and_despite_collisions(spark, digest_bits, max_bytes):
     draw = random.Random(digest_bits)
 
     def address(labels):
@@ -58,7 +62,7 @@ def test_it_equals_brute_force_over_several_files_and_despite_collisions(spark,
 
     rules = [(*address(draw.randint(2, 4)), draw.choice(["allow", "block"])) for _ in range(300)]
     pages = [(n, "ftp://" + "".join(address(draw.randint(1, 5)))) for n in range(1500)]
-    index = DigestIndex.build(frame(spark, RULES, rules), file_bytes=2000, digest_bits=digest_bits)
+    index = DigestIndex.build(frame(spark, RULES, rules), max_bytes, file_bytes=2000, digest_bits=digest_bits)
     assert len(index.files) > 1
     expected = [(n, *plain_verdict(url, rules)) for n, url in pages]
     assert rows(judge_urls(frame(spark, PAGES, pages), index), *JUDGED) == expected
@@ -70,6 +74,7 @@ def test_unusable_rules_and_empty_tables(spark):
     assert judge_urls(frame(spark, PAGES, []), index).count() == 0
 
 
-def test_a_list_too_large_for_the_executors_is_refused(spark):
-    with pytest.raises(ValueError, match="on every executor"):
-        DigestIndex.build(frame(spark, RULES, URL_RULES), max_bytes=10)
+def test_a_list_too_large_for_the_executors_is_not_sent_to_them(spark):
+    index = DigestIndex.build(frame(spark, RULES, URL_RULES), max_bytes=10)
+    assert not any(file.name in sent for file in index.files for sent in spark.sparkContext.listFiles)
+    assert judge_urls(frame(spark, PAGES, []), index).count() == 0

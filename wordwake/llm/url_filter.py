@@ -3,8 +3,11 @@
 import math
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import compress
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from wordwake.llm.blocks import bounds_of, list_array, ranges, struct_array
 from wordwake.llm.columns import scratch_name, with_fields
 from wordwake.llm.executors import files_under, supply_package
+from wordwake.operators.joins import Lookup
 from wordwake.sources.files import Folder
 from wordwake.workspace import materialize, new_folder
 
@@ -25,24 +29,35 @@ _FILE_BYTES = 64 * 2**20
 _ENTRY_OVERHEAD_BYTES = 13
 
 
+class DigestFile(NamedTuple):
+    """One file of an index, and the range of its digests."""
+
+    name: str
+    least: int
+    greatest: int
+
+
 @dataclass(frozen=True)
 class DigestIndex:
     """A list of hosts with path prefixes, in files that each hold one range of its sorted 64-bit XXH64 digests.
 
-    Each executor fetches the files to its disk once. Its tasks map them into memory and share the pages, so
-    a list of hundreds of millions of entries takes no heap, and the URLs are never shuffled. A URL is probed
-    once for each of the entries' `shapes`: a number of host labels with a length of path.
+    Each executor fetches the files of a `replicated` index to its disk once. Its tasks map them into memory and
+    share the pages, so a list of hundreds of millions of entries takes no heap, and the URLs are never shuffled.
+    A larger index stays at `uri`, and the probes are sorted by digest, so that a task needs one file at a time.
+    A URL is probed once for each of the entries' `shapes`: a number of host labels with a length of path.
     """
 
-    files: tuple[str, ...]
+    uri: str
+    files: tuple[DigestFile, ...]
     shapes: list[list[int]]
     digest_bits: int
+    replicated: bool
 
     @classmethod
     def build(
         cls, rules: DataFrame, max_bytes: int = MAX_INDEX_BYTES, file_bytes: int = _FILE_BYTES, digest_bits: int = 64
     ) -> "DigestIndex":
-        """Index rules of ``host, path, verdict``. Fails if they measure more than an executor may hold.
+        """Index rules of ``host, path, verdict``. They are replicated if they measure `max_bytes` at most.
 
         A null path is empty and fits every path; any other starts with ``/``. Rules without a host, or with a
         verdict other than ``allow`` and ``block``, are ignored. Of equal rules, ``block`` wins.
@@ -59,8 +74,6 @@ class DigestIndex:
             F.coalesce(F.sum(F.octet_length(entry) + _ENTRY_OVERHEAD_BYTES), F.lit(0)),
             F.collect_set(F.array(F.size(F.split("host", r"\.")), F.length("path"))),
         ).first()
-        if size > max_bytes:
-            raise ValueError(f"the list would take {size} bytes on every executor, more than {max_bytes}")
 
         supply_package(spark)
         folder = Folder(spark, new_folder(spark, "url-index"))
@@ -70,15 +83,36 @@ class DigestIndex:
             entries.select(_digest(entry, digest_bits).alias("digest"), entry.alias("entry"), "blocks")
             .repartitionByRange(max(1, math.ceil(size / file_bytes)), "digest")
             .sortWithinPartitions("digest")
-            .mapInArrow(lambda batches: _write_file(batches, uri), "file string")
+            .mapInArrow(lambda batches: _write_file(batches, uri), "name string, least long, greatest long")
         )
-        files = tuple(row.file for row in written.collect())
-        for file in files:
-            spark.sparkContext.addFile(f"{uri}/{file}")
-        return cls(files, sorted(shapes), digest_bits)
+        files, replicated = tuple(DigestFile(*row) for row in written.collect()), size <= max_bytes
+        if replicated:
+            for file in files:
+                spark.sparkContext.addFile(f"{uri}/{file.name}")
+        return cls(uri, files, sorted(shapes), digest_bits, replicated)
 
-    def longest_fit(self, host: Column, path: Column) -> Column:
-        """The longest ``entry`` that fits and whether it ``blocks``, or null. A tie goes to ``block``."""
+    def with_longest_fit(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the longest ``entry`` that fits a row's ``host`` and ``path`` and whether it ``blocks``, or null.
+
+        A tie goes to ``block``. Where the probes have to travel, each distinct one does so once, so a host with
+        most of the URLs burdens no single task.
+        """
+        if self.replicated:
+            fits = F.arrow_udf(self._mapped_search(), "array<struct<length: int, blocks: boolean, entry: string>>")
+            return rows.withColumn(name, F.array_max(fits(self._probes(F.col("host"), F.col("path")))))
+
+        key = scratch_name("address")
+        rows, address = rows.withColumn(key, F.struct("host", "path")), F.col(key)
+        addresses = materialize(rows.select(key).distinct())
+        probes = addresses.select(key, F.inline(self._probes(address["host"], address["path"])))
+        asked = probes.select("digest", "entry").distinct().orderBy("digest")
+        confirmed = Lookup(materialize(asked.mapInArrow(self._search_in_order, "entry string, blocks boolean")))
+        longest = F.max(F.struct(F.length("entry").alias("length"), "blocks", "entry")).alias(name)
+        fitting = materialize(confirmed.join(probes, "entry").groupBy(key).agg(longest))
+        return Lookup(fitting).join(rows, key, "left").drop(key)
+
+    def _probes(self, host: Column, path: Column) -> Column:
+        """The ``digest`` and text of each ``entry`` that would fit, were it listed."""
 
         def probe(shape: Column) -> Column:
             domain = F.call_function("substring_index", host, F.lit("."), -shape[0])
@@ -86,15 +120,28 @@ class DigestIndex:
             return F.struct(_digest(entry, self.digest_bits).alias("digest"), entry.alias("entry"))
 
         shapes = F.from_json(F.lit(str(self.shapes)), "array<array<int>>")
-        probes = F.transform(F.filter(shapes, lambda shape: shape[1] <= F.length(path)), probe)
+        return F.transform(F.filter(shapes, lambda shape: shape[1] <= F.length(path)), probe)
 
+    def _mapped_search(self) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
         def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            arrays = [pa.ipc.open_file(pa.memory_map(SparkFiles.get(file))).get_batch(0) for file in self.files]
+            arrays = [pa.ipc.open_file(pa.memory_map(SparkFiles.get(file.name))).get_batch(0) for file in self.files]
             for batch in batches:
                 yield _listed(batch, arrays)
 
-        fits = F.arrow_udf(run, "array<struct<length: int, blocks: boolean, entry: string>>")
-        return F.array_max(fits(probes))
+        return run
+
+    def _search_in_order(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        @lru_cache(maxsize=1)
+        def read(file: DigestFile) -> pa.RecordBatch:
+            with files_under(self.uri).open_input_file(file.name) as source:
+                return pa.ipc.open_file(source).get_batch(0)
+
+        for batch in batches:
+            digests = batch["digest"].to_numpy()
+            firsts = np.searchsorted(digests, [file.least for file in self.files], "left")
+            lasts = np.searchsorted(digests, [file.greatest for file in self.files], "right")
+            found, blocks = _search(digests, batch["entry"], map(read, compress(self.files, firsts < lasts)))
+            yield pa.record_batch({"entry": batch["entry"], "blocks": blocks}).filter(found)
 
 
 def judge_urls(pages: DataFrame, rules: DigestIndex, blocklist: DigestIndex | None = None) -> DataFrame:
@@ -114,17 +161,15 @@ def judge_urls(pages: DataFrame, rules: DigestIndex, blocklist: DigestIndex | No
 
     rule, listed = scratch_name("rule"), scratch_name("listed")
     unlisted = F.lit(None).cast("struct<blocks: boolean, entry: string>")
-    fits = {
-        rule: rules.longest_fit(F.col("host"), F.col("path")),
-        listed: blocklist.longest_fit(F.col("host"), F.col("path")) if blocklist else unlisted,
-    }
+    pages = rules.with_longest_fit(pages, rule)
+    pages = blocklist.with_longest_fit(pages, listed) if blocklist else pages.withColumn(listed, unlisted)
     blocked = F.coalesce(F.col(rule)["blocks"], F.col(listed)["blocks"])
     outcome = F.struct(
         F.col(rule)["entry"].alias("rule"),
         F.col(listed)["entry"].alias("listed"),
         F.when(blocked, "block").otherwise("allow").alias("verdict"),
     )
-    return with_fields(pages.withColumns(fits), outcome).drop(rule, listed)
+    return with_fields(pages, outcome).drop(rule, listed)
 
 
 def _write_file(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
@@ -133,14 +178,21 @@ def _write_file(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
         entries, file = pa.concat_batches(batches), f"digests-{uuid.uuid4().hex}.arrow"
         with files_under(uri).open_output_stream(file) as sink, pa.ipc.new_file(sink, entries.schema) as writer:
             writer.write_batch(entries)
-        yield pa.record_batch({"file": [file]})
+        yield pa.record_batch({"name": [file], "least": entries["digest"][:1], "greatest": entries["digest"][-1:]})
 
 
 def _listed(candidates: pa.ListArray, arrays: list[pa.RecordBatch]) -> pa.ListArray:
-    """Those of each URL's candidates whose digest is in an array, next to the very same string."""
+    """Those of each URL's candidates that are in an array."""
     probes = candidates.flatten()
-    digests, entries = probes.field("digest").to_numpy(), probes.field("entry")
-    found, blocks = np.zeros((2, len(probes)), bool)
+    entries = probes.field("entry")
+    found, blocks = _search(probes.field("digest").to_numpy(), entries, arrays)
+    hits = struct_array(length=pc.utf8_length(entries), blocks=blocks, entry=entries).filter(found)
+    return list_array(hits, bounds_of(found)[bounds_of(candidates.value_lengths().to_numpy())])
+
+
+def _search(digests: np.ndarray, entries: pa.Array, arrays: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each digest is in an array, next to the very same string, and whether that entry blocks."""
+    found, blocks = np.zeros((2, len(digests)), bool)
     for array in arrays:
         keys = array["digest"].to_numpy()
         inside = np.flatnonzero((keys[0] <= digests) & (digests <= keys[-1]))
@@ -149,8 +201,7 @@ def _listed(candidates: pa.ListArray, arrays: list[pa.RecordBatch]) -> pa.ListAr
         asked, stored = np.repeat(inside, counts), array.take(ranges(low, counts))
         confirmed = pc.equal(entries.take(asked), stored["entry"]).to_numpy(False)
         found[asked[confirmed]], blocks[asked[confirmed]] = True, stored["blocks"].to_numpy(False)[confirmed]
-    hits = struct_array(length=pc.utf8_length(entries), blocks=blocks, entry=entries).filter(found)
-    return list_array(hits, bounds_of(found)[bounds_of(candidates.value_lengths().to_numpy())])
+    return found, blocks
 
 
 def _digest(entry: Column, bits: int) -> Column:
