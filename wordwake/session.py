@@ -14,6 +14,11 @@ _STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression adds a good part of a second to each batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every sort and aggregate of every task clears a page first, by default of up to 64 MiB, however small the batch.
+    "spark.buffer.pageSize": "2m",
+    # A batch generates more classes than the default cache holds, and an isolated stream compiles them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _SQL_DEFAULTS = {
