@@ -57,6 +57,17 @@ def test_it_catches_disguised_insults_anywhere_and_leaves_clean_texts_alone(spar
     assert [score >= 0.3 for _, score in scores] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_it_learns_an_insult_that_only_ever_comes_with_a_commoner_one(spark):
+    def abusive(n):
+        return with_word(n, "idiot") + "\n" + (with_word(500 + n, "worthless") if n % 2 else prose(500 + n, 60))
+
+    examples = [(abusive(n), 1) if n % 3 == 0 else (prose(n, 120), 0) for n in range(300)]
+    model = fit(frame(spark, "text string, label int", examples))
+    texts = [with_word(1000 + n, "worthless", 120) for n in range(10)] + [prose(2000 + n, 120) for n in range(10)]
+    scores = rows(model.score(documents(spark, numbered(texts))), "doc_id", "score")
+    assert [score >= 0.3 for _, score in scores] == [True] * 10 + [False] * 10
+
+
 def test_a_bounded_sample_is_enough(spark):
     texts = [with_word(n, INSULTS[n % 4]) if n % 5 == 0 else prose(n, 60) for n in range(600)]
     labels = frame(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(400)])

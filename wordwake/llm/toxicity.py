@@ -35,10 +35,13 @@ _BLOCK_BYTES = 8 * 2**20
 _STEM_BYTES = (4, 6, _WORD_BYTES)
 _SEED_STEMS = 20_000
 _WORST_SENTENCES = 3
+_HARSH_QUANTILE, _MILD_QUANTILE = 0.99, 0.1
 _LONG_WORD_BYTES = 8
 _PUNCTUATION = string.punctuation.encode()
 
 _WordScores = Callable[[pa.BinaryArray], np.ndarray]
+# A sentence and its worst word.
+_Witness = tuple[bytes, bytes]
 
 
 @dataclass(frozen=True)
@@ -103,8 +106,8 @@ def fit(
     """Train on a bounded sample of ``text, label``, where a text is a sentence or a whole document.
 
     A document's label is passed on to its sentences as in multiple-instance learning (Andrews et al., 2002). Each
-    pass takes the worst-looking sentence of every text, with the text's label, and refits. Clean sentences
-    accumulate as hard cases, and toxic ones are also shown with a character slipped into their worst word.
+    pass takes the worst-looking sentences of every text (see `_witnesses`), with the text's label, and refits. Clean
+    ones accumulate as hard cases, and toxic ones are also shown with a character slipped into their worst word.
     Without examples of both classes, every text scores the smoothed share of toxic ones: 0.5 if there are none.
     """
     spark = examples.sparkSession
@@ -116,9 +119,8 @@ def fit(
 
         word_scores, harmless = _stem_scores(texts, toxic / total), set()
         for _ in range(passes):
-            labels, worst = _collect_worst(texts, word_scores)
-            picks = list(zip(worst.field("sentence").to_pylist(), worst.field("word").to_pylist()))
-            harmful, harmless = sorted(set(compress(picks, labels))), harmless | set(compress(picks, ~labels))
+            harmful, hard = _witnesses(*_collect_worst(texts, word_scores))
+            harmless.update(hard)
             chosen = Landmarks(kernel, _commonest_words([harmful, harmless], landmarks // 2))
             sentences = [sentence for sentence, _ in sorted(harmless) + harmful] + _disguised(harmful)
             whitening = chosen.whitening()
@@ -166,35 +168,53 @@ def _subdivided(bounds: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _worst_sentences(block: Block, word_scores: _WordScores) -> pa.StructArray:
-    """Each text's worst ``sentence``, that one's worst ``word``, and the highest ``sums`` of its ``sentences``."""
+    """Each text's number of ``sentences``, and the ``sums``, ``wordings`` and worst ``words`` of the worst ones."""
     words, sentences, texts = _sentences(block)
     encoded = words.dictionary_encode()
     scores = word_scores(encoded.dictionary)[encoded.indices.to_numpy()]
     sums, texts = np.add.reduceat(scores, sentences[:-1]), np.searchsorted(sentences, texts)
 
     ranked, counts = _ranked(sums, texts), np.diff(texts)
-    highest = np.zeros((len(block), _WORST_SENTENCES))
-    for rank in range(_WORST_SENTENCES):
-        highest[counts > rank, rank] = sums[ranked[texts[:-1][counts > rank] + rank]]
+    ranks = np.arange(_WORST_SENTENCES)
+    present = ranks < counts[:, None]
+    worst = ranked[(texts[:-1, None] + ranks)[present]]
+    highest = np.zeros(present.shape)
+    highest[present] = sums[worst]
 
-    worst = ranked[texts[:-1][counts > 0]]
     members, bounds = ranges(sentences[worst], np.diff(sentences)[worst]), bounds_of(np.diff(sentences)[worst])
-    places = pa.array(np.cumsum(counts > 0) - 1, mask=counts == 0)
+    listed = bounds_of(present.sum(axis=1))
     return struct_array(
         sums=pa.array(list(highest)),
         sentences=counts,
-        sentence=pc.binary_join(list_array(words.take(members), bounds), b" ").take(places).fill_null(b""),
-        word=words.take(members[_ranked(scores[members], bounds)[bounds[:-1]]]).take(places).fill_null(b""),
+        wordings=list_array(pc.binary_join(list_array(words.take(members), bounds), b" "), listed),
+        words=list_array(words.take(members[_ranked(scores[members], bounds)[bounds[:-1]]]), listed),
     )
 
 
+def _witnesses(toxic: np.ndarray, worst: pa.StructArray) -> tuple[list[_Witness], list[_Witness]]:
+    """The distinct sentences that stand for the toxic texts, and those that stand for the clean ones.
+
+    Every text gives its worst. A toxic text also gives its next worst, or an insult that mostly comes with a better
+    known one would never be learned. Since the scores were fitted to these very texts, it is not enough that they
+    outdo nearly all clean texts: they must also come at least halfway from there to the milder toxic ones.
+    """
+    sums = worst.field("sums").flatten().to_numpy().reshape(len(worst), -1)
+    harsh_clean, mild_toxic = np.quantile(sums[~toxic, 0], _HARSH_QUANTILE), np.quantile(sums[toxic, 0], _MILD_QUANTILE)
+    taken = toxic[:, None] & (sums > max(harsh_clean, (harsh_clean + mild_toxic) / 2))
+    taken[:, 0] = True
+    offered = map(zip, worst.field("wordings").to_pylist(), worst.field("words").to_pylist())
+    picks = [list(compress(pairs, wanted)) or [(b"", b"")] for pairs, wanted in zip(offered, taken)]
+    harmful, harmless = (sorted(set().union(*compress(picks, members))) for members in (toxic, ~toxic))
+    return harmful, harmless
+
+
 def _ranked(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The indices that put each group's highest values first."""
     return np.lexsort((-values, owners_of(bounds)))
 
 
 def _collect_worst(texts: DataFrame, word_scores: _WordScores) -> tuple[np.ndarray, pa.StructArray]:
-    kind = "sums array<double>, sentences long, sentence binary, word binary"
+    kind = "sums array<double>, sentences long, wordings array<binary>, words array<binary>"
     worst = per_text(lambda block: _worst_sentences(block, word_scores), kind, _BLOCK_BYTES)
     labels, found = texts.select(F.col("label").eqNullSafe(1), worst).toArrow().columns
     return labels.to_numpy(), found.combine_chunks()
@@ -233,7 +253,7 @@ def _commonest_words(classes: list, each: int) -> list[bytes]:
     return sorted({word for tally in tallies for word, _ in tally.most_common(each)})
 
 
-def _disguised(examples: list[tuple[bytes, bytes]]) -> list[bytes]:
+def _disguised(examples: list[_Witness]) -> list[bytes]:
     """The sentences with a stray character inside their worst word. In a long word it may hide a letter."""
     random = np.random.default_rng(0)
 
