@@ -5,16 +5,22 @@ rows of `docs` with all their columns unchanged, whatever those are called, and
 Every stage reads whole texts of any length.
 """
 
+import argparse
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordwake.llm import mixing
+from wordwake.llm.columns import row_order
 from wordwake.llm.decontamination import decontaminate
 from wordwake.llm.quality_rules import keep_passing
 from wordwake.llm.queries import read_table, stored_tokens
 from wordwake.llm.simhash import drop_near_duplicates
-from wordwake.operators.ranking import rank_all
-from wordwake.workspace import materialize
+from wordwake.session import build_session
+from wordwake.sources.files import Folder
+from wordwake.workspace import new_folder, temporary_steps
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,15 +55,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.resample(docs, mixing.tempered_weights(docs))
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Store every copy's token ids and read them back.
+def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Write every copy's token ids to a new `store`, by default in the shared folder, and read them back.
 
-    The store is laid out by ``doc_id``. A trainer that fetches its documents by ascending ``shuffle_key``
-    sees them in the order that the mixing gave them. Null ids come first, every repeated row is stored, and
-    a null or empty text holds the end id alone.
+    The store keeps the order of `docs`, so a trainer that reads the shards from front to back sees the documents
+    as the mixing shuffled them. Null ids and repeated rows are stored like any other, and a null or empty text
+    holds the end id alone.
     """
-    numbered = rank_all(materialize(stored_tokens(docs)), "doc_id", [F.col("start")])
-    return numbered.withColumn("shuffle_key", mixing.shuffle_key(F.col("doc_id"), F.col("rank") - 1)).drop("rank")
+    return stored_tokens(docs, store, row_order(docs))
 
 
 STAGES = [
@@ -69,9 +74,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the index of the token `store` that they write.
+
+    Each result is written to the shared folder and read again. A stage's working tables and its predecessor's
+    result go as soon as its own is complete, so copies of the corpus do not pile up.
+    """
+    stages = dict(STAGES) | ({"token_output": partial(write_tokens, store=store)} if store else {})
+    results = Folder(spark, new_folder(spark, "pipeline"))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for name, stage in stages.items():
+        with temporary_steps(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(results / name)
+        if previous:
+            results.remove(previous)
+        docs, previous = spark.read.schema(result.schema).parquet(results / name), name
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into a token store."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="new folder for the token store")
+    args = parser.parse_args(argv)
+    index = run(SparkSession.getActiveSession() or build_session(), args.corpus, args.store)
+    documents, tokens = index.agg(F.count("*"), F.sum("n_tokens")).first()
+    print(f"stored {tokens or 0} tokens of {documents} documents in {args.store}")
+
+
+if __name__ == "__main__":
+    main()

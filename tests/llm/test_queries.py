@@ -3,8 +3,10 @@
 import hashlib
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -19,7 +21,8 @@ from tests.llm.test_simhash import plain_components
 from tests.llm.test_token_store import tokenizer_file
 from tests.llm.test_url_filter import plain_verdict
 from wordwake.llm import queries
-from wordwake.workspace import materialize
+from wordwake.llm.token_store import TokenStore
+from wordwake.workspace import materialize, shared_folder
 
 
 @pytest.fixture(scope="module")
@@ -130,13 +133,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, items):
     assert sorted(n for n, _ in clean) == [row[0] for row in plain_contamination(distinct, items) if not row[-1]]
     assert len(raw) > len(sound) > len(distinct) > len(clean) == pytest.approx(len(mixed), rel=0.1)
     assert set(mixed) < set(clean)
-    assert [row.doc_id for row in docs.orderBy("shuffle_key").collect()] == [n for n, _ in mixed]
+    assert [row.doc_id for row in docs.orderBy("start").collect()] == [n for n, _ in mixed]
+
+
+def test_the_command_line_writes_a_store_and_leaves_no_copy_of_the_corpus(spark, data_dir, tmp_path, capsys):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    corpus_pipeline.main([str(data_dir / "sf0.001"), str(tmp_path)])
+
+    ids = [n for _, n in rows(TokenStore(spark, str(tmp_path)).index(), "start", "doc_id")]
+    assert f"of {len(ids)} documents" in capsys.readouterr().out
+    assert ids != sorted(ids)
+    assert not any("text" in pq.read_schema(file).names for file in set(shared.rglob("*.parquet")) - before)
 
 
 @pytest.mark.parametrize("empty", [True, False])
 def test_the_stages_take_odd_rows_clashing_columns_and_empty_tables(spark, folder, empty):
     data = [] if empty else odd_rows() + [(n, prose(n + 10, 40), "ab"[n % 2]) for n in range(30)]
-    docs = with_clashes(documents(spark, data), "kept fingerprint contaminated copy start rank")
+    docs = with_clashes(documents(spark, data), "kept fingerprint contaminated copy start rank place")
     for _, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, folder))
     assert (docs.count() > 0) == bool(data)

@@ -2,14 +2,18 @@ import os
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.helpers import settings
+from tests.helpers import rows, settings
 from tests.llm.corpora import documents, in_order, numbered, odd_rows, prose, with_clashes
+from wordwake.llm.columns import row_order
 from wordwake.llm.token_store import TokenStore
+from wordwake.workspace import materialize
 
 
 def tokenizer_file(name="word_bpe_49k.json"):
@@ -24,7 +28,7 @@ def ids_of(row):
 def test_round_trip_equals_the_tokenizer(spark, tmp_path, name, end_id):
     tricky = ["It 's ΣΑΣ e \u0301 İ's a<|endoftext|>b <|ENDOFTEXT|>", "1 23\u2003x\x1c\x85y  \n z", "# #"]
     data = odd_rows() + numbered(tricky + [prose(n, n) for n in range(200)])
-    docs = with_clashes(documents(spark, data), "ids start file split").repartition(3)
+    docs = with_clashes(documents(spark, data), "ids start file split place").repartition(3)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         TokenStore.write(docs, f"{tmp_path}/a store", tokenizer_file(name), end_id)
     store = TokenStore(spark, f"{tmp_path}/a store")
@@ -38,6 +42,28 @@ def test_round_trip_equals_the_tokenizer(spark, tmp_path, name, end_id):
     assert len(store.manifest["shard_tokens"]) > 1
 
 
+def stored_order(docs, path):
+    with settings(docs.sparkSession, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store = TokenStore.write(docs, str(path), tokenizer_file(), 2, order=row_order(docs))
+    return [n for _, n in rows(store.index(), "start", "doc_id")]
+
+
+def test_a_store_keeps_the_order_of_a_table_whatever_the_sizes_of_its_files(spark, tmp_path):
+    ids = [n * 37 % 101 for n in range(300)]
+    (tmp_path / "docs").mkdir()
+    for number, some in [(7, ids[:10]), (99_999, ids[10:50]), (100_000, ids[50:])]:
+        table = pa.table({"doc_id": some, "text": [prose(n, 30) for n in some]})
+        pq.write_table(table, tmp_path / f"docs/part-{number:05d}.parquet", row_group_size=20)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        assert stored_order(spark.read.parquet(f"{tmp_path}/docs"), tmp_path / "store") == ids
+
+
+def test_a_store_keeps_the_order_of_a_sorted_join(spark, tmp_path):
+    docs = materialize(documents(spark, numbered(prose(n, 5) for n in range(50))))
+    joined = docs.join(materialize(docs.select("doc_id")), "doc_id").orderBy(F.desc("doc_id"))
+    assert stored_order(joined, tmp_path) == list(reversed(range(50)))
+
+
 def test_one_short_document_is_one_small_frame(spark, tmp_path):
     docs = documents(spark, numbered(prose(n, 20) for n in range(3000)))
     store = TokenStore.write(docs, str(tmp_path), tokenizer_file(), 2, sample_documents=500, dictionary_bytes=8192)

@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,21 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def row_order(rows: DataFrame) -> Column:
+    """A key that keeps the order of a stored table or of a sorted result, also in a retried task.
+
+    Spark reads a table's files largest first, so their names have to put them back in sequence.
+    """
+    file, in_partition = F.substring_index(F.input_file_name(), "/", -1), F.monotonically_increasing_id()
+    in_table = F.struct(F.length(file), file, F.input_file_block_start(), in_partition)
+    try:
+        rows.select(in_table)
+    except AnalysisException:
+        # Joined rows do not come from any one file.
+        return in_partition
+    return in_table
+
+
 def uniform(*keys: Column | str) -> Column:
     """A draw from [0, 1) that the keys determine, so that a retried task draws the same."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)

@@ -71,16 +71,17 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return stored_tokens(read_table(spark, folder, "documents"))
 
 
-def stored_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write a token store in the shared folder and read back each document's position, length and checksum.
+def stored_tokens(
+    docs: DataFrame, path: str | None = None, order: Column | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write a token store and read back each document's position, length and checksum.
 
-    The tokenizer is in `tokenizer_dir`, by default the folder that the variable ``TOKENIZER_DIR`` names.
+    By default the store goes to a new `path` in the shared folder, its `order` is that of the ids, and
+    `tokenizer_dir` is the folder that the variable ``TOKENIZER_DIR`` names.
     """
     tokenizer = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{TOKENIZER_FILE}"
-    path = new_folder(docs.sparkSession, "tokens")
-    return TokenStore.write(docs, path, tokenizer, END_ID).read().select(
-        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "n_bytes"
-    )
+    store = TokenStore.write(docs, path or new_folder(docs.sparkSession, "tokens"), tokenizer, END_ID, order=order)
+    return store.read().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"), "n_bytes")
 
 
 def simhash_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,11 +59,12 @@ class TokenStore:
         end_id: int,
         sample_documents: int = SAMPLE_DOCUMENTS,
         dictionary_bytes: int = DICTIONARY_BYTES,
+        order: Column | None = None,
     ) -> "TokenStore":
-        """Encode every whole text, followed by `end_id`, into a new store in ascending ``doc_id`` order.
+        """Encode every whole text, followed by `end_id`, into a new store, ascending by `order` or else by ``doc_id``.
 
-        A null text is empty and so holds the end id alone, and no text is cut short. Null ids come first. Every
-        repeated row is stored, and texts with the same id are ordered by their hash. Other columns are ignored.
+        A null text is empty and so holds the end id alone, and no text is cut short. Nulls sort first. Every
+        repeated row is stored, and texts that tie are ordered by their hash. Other columns are ignored.
         No rows make an empty store. Only the dictionary comes from a sample, of at most `sample_documents` short texts.
 
         Every task attempt writes a file of its own, and the index names only those of the attempts that Spark
@@ -82,10 +83,11 @@ class TokenStore:
         uri = shards.uri()
 
         # Repeated rows tie. Their input partition lets the sort split even a great many of them.
-        split = F.spark_partition_id().alias("split")
-        rows = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"), split)
-        order = ["doc_id", F.xxhash64("text"), "split"]
-        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        split, doc_id = F.spark_partition_id().alias("split"), F.col("doc_id").cast("long")
+        place = (doc_id if order is None else order).alias("place")
+        rows = docs.select(doc_id, text_bytes().alias("text"), place, split)
+        keys = ["place", F.xxhash64("text"), "split"]
+        ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).select("doc_id", "text")
         index = ordered.mapInArrow(lambda batches: _write_shard(batches, shared.value, dictionary, uri), _INDEX)
         index.write.parquet(folder / "index")
 
