@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests.helpers import plan, rows
 from tests.llm.corpora import documents, in_order, numbered, odd_rows, prose, with_clashes
+from wordwake.llm import repeats
 from wordwake.llm.repeats import remove_repeats, without_repeats
 from wordwake.llm.suffix_index import SuffixIndex
 
@@ -58,6 +59,26 @@ def test_batches_merge_geometrically_and_an_index_can_be_reopened(spark, tmp_pat
         assert rows(without_repeats(documents(spark, data), index, crowd)) == expected
 
 
+def test_only_the_edges_of_a_crowded_passage_are_compared_window_by_window(spark, tmp_path, monkeypatch):
+    passage, windows = prose(77, 110), {}
+    texts = [prose(n, 80) + passage[n % 7 : len(passage) - n % 23] + prose(n + 500, 80) for n in range(100, 300)]
+    data = numbered(texts) + numbered(texts[:5])
+    index = SuffixIndex(spark, str(tmp_path), buckets=2)
+    index.add(documents(spark, data))
+
+    def count_windows(compare):
+        def counting(stretches, size):
+            windows[compare.__name__] = sum(len(row.stretch) - size + 1 for row in stretches.collect())
+            return compare(stretches, size)
+
+        monkeypatch.setattr(repeats, compare.__name__, counting)
+
+    count_windows(repeats._compare_runs)
+    count_windows(repeats._compare_windows)
+    assert rows(without_repeats(documents(spark, data), index, crowd=10)) == plain_removal(data, 400)
+    assert 0 < windows["_compare_windows"] < windows["_compare_runs"] / 4
+
+
 def test_levels_are_scanned_and_merged_without_a_shuffle(spark, tmp_path, monkeypatch):
     index, shuffles, write = SuffixIndex(spark, str(tmp_path), buckets=2), [], DataFrameWriter.__init__
 

@@ -17,6 +17,7 @@ BATCHES = 4
 CROWD = 50_000
 
 _STRETCHES_PER_STEP = 2048
+_WINDOWS_PER_RUN = 16
 _SPANS = "document struct<doc_id: long, text_hash: long>, span struct<start: long, end: long>"
 
 
@@ -40,15 +41,8 @@ def without_repeats(docs: DataFrame, index: SuffixIndex, crowd: int = CROWD) ->
     `crowd` is the most stretches of one head that a single task compares; it never changes the result.
     """
     texts = docs.select(document_key().alias("document"), text_bytes().alias("text"))
-    matches = index.matches()
-
-    copies = F.sum(F.when(F.col("end") > F.col("start") + F.col("length"), 2).otherwise(1)).alias("copies")
-    example = F.min(F.struct("document", "start", "lead", "length")).alias("example")
-    variants = materialize(matches.groupBy("head", "digest").agg(copies, example))
-    wholly = matches.join(variants.where(F.col("copies") > 1), "digest", "left_semi")
-    wholly = wholly.select("document", span(F.col("start"), F.col("end")).alias("span"))
-
-    spans = wholly.unionByName(_partly_repeated(variants, texts, index.min_bytes, crowd))
+    wholly, contested = _sort_out(index.matches())
+    spans = wholly.unionByName(_partly_repeated(contested, texts, index.min_bytes, crowd))
     cuts = spans.groupBy("document").agg(merged_spans(F.collect_set("span")).alias("spans"))
     removed = F.coalesce("spans", F.array())
     return texts.join(_splittable(cuts, "document"), "document", "left").select(
@@ -60,11 +54,24 @@ def without_repeats(docs: DataFrame, index: SuffixIndex, crowd: int = CROWD) ->
     )
 
 
-def _partly_repeated(variants: DataFrame, texts: DataFrame, size: int, crowd: int) -> DataFrame:
-    """The repeated spans of stretches that occur once, found by comparing them with the others of their head."""
+def _sort_out(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The spans of the stretches that are repeated as a whole, and the places that still have to be compared.
+
+    Those are one place for each of a head's ``variants``, if it has several and one of them occurs only once.
+    """
+    copies = F.sum(F.when(F.col("end") > F.col("start") + F.col("length"), 2).otherwise(1)).alias("copies")
+    example = F.min(F.struct("document", "start", "lead", "length")).alias("example")
+    variants = materialize(matches.groupBy("head", "digest").agg(copies, example))
+    wholly = matches.join(variants.where(F.col("copies") > 1), "digest", "left_semi")
+
     heads = variants.groupBy("head").agg(F.count("*").alias("variants"), F.min("copies").alias("fewest"))
     contested = heads.where((F.col("variants") > 1) & (F.col("fewest") == 1))
-    places = materialize(variants.join(_splittable(contested, "head"), "head").select("head", "variants", "example.*"))
+    places = variants.join(_splittable(contested, "head"), "head").select("head", "variants", "example.*")
+    return wholly.select("document", span(F.col("start"), F.col("end")).alias("span")), materialize(places)
+
+
+def _partly_repeated(places: DataFrame, texts: DataFrame, size: int, crowd: int) -> DataFrame:
+    """The repeated spans of stretches that occur once, found by comparing them with the others of their head."""
 
     def fetched(some: DataFrame) -> DataFrame:
         stretch = F.substring("text", (F.col("start") + 1).cast("int"), F.col("length").cast("int"))
@@ -75,7 +82,7 @@ def _partly_repeated(variants: DataFrame, texts: DataFrame, size: int, crowd: in
     groups = fetched(places.where(F.col("variants") <= crowd)).groupBy("head").agg(members).select("members")
     spans = groups.mapInArrow(lambda batches: _compare_groups(batches, size), _SPANS)
     crowded = places.where(F.col("variants") > crowd)
-    return spans if crowded.isEmpty() else spans.unionByName(_compare_windows(fetched(crowded), size))
+    return spans if crowded.isEmpty() else spans.unionByName(_compare_runs(fetched(crowded), size))
 
 
 def _compare_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
@@ -87,18 +94,50 @@ def _compare_groups(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa
             yield pa.record_batch({"document": documents, "span": spans}).filter(starts < ends)
 
 
+def _compare_runs(stretches: DataFrame, size: int) -> DataFrame:
+    """Split the stretches of crowded heads into short runs of windows, which spread over all tasks.
+
+    Runs are counted from the anchor, so equal windows lie in runs with the same *core*, the bytes that all of a
+    run's windows cover. With its core for a head, a run is sorted out as a stretch is. That leaves only the runs
+    at the very edge of a passage to be compared window by window.
+    """
+    stretches = materialize(stretches.select("document", F.col("start").alias("origin"), "lead", "stretch"))
+    width, lead, core = min(_WINDOWS_PER_RUN, size), F.col("lead").cast("int"), F.col("core")
+    last_window = F.length("stretch") - size
+    cores = F.sequence(lead % width, last_window + width - 1, F.lit(width))
+    first, end = F.greatest(core - width + 1, F.lit(0)), F.least(core, last_window) + size
+    runs = stretches.withColumn("core", F.explode(cores)).select(
+        "document",
+        _digest(core, F.lit(size - width + 1)).alias("head"),
+        _digest(first, end - first).alias("digest"),
+        (F.col("origin") + first).alias("start"),
+        (F.col("origin") + end).alias("end"),
+        first.alias("lead"),
+        (end - first).alias("length"),
+    )
+    wholly, contested = _sort_out(materialize(runs))
+    located = contested.withColumn("origin", F.col("start") - lead).join(stretches.drop("lead"), ["document", "origin"])
+    edges = located.withColumn("stretch", F.substring("stretch", lead + 1, F.col("length")))
+    return wholly.unionByName(_compare_windows(edges, size))
+
+
 def _compare_windows(stretches: DataFrame, size: int) -> DataFrame:
-    """Split the stretches of a crowded head into single windows, which spread over all tasks."""
+    """The spans of the single windows that occur more than once among these stretches."""
     windows = stretches.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("stretch") - size))).select(
         "document",
         span(F.col("start") + F.col("shift"), F.col("start") + F.col("shift") + size).alias("span"),
-        F.unhex(F.sha2(F.substring("stretch", F.col("shift") + 1, F.lit(size)), 256)).alias("window"),
+        _digest(F.col("shift"), F.lit(size)).alias("window"),
     )
     windows = materialize(windows)
     repeated = windows.groupBy("window").count().where(F.col("count") > 1)
     return windows.join(materialize(repeated), "window", "left_semi").drop("window")
 
 
+def _digest(offset: Column, length: Column) -> Column:
+    """128 bits of the SHA-256 of a part of ``stretch``."""
+    return F.substring(F.unhex(F.sha2(F.substring("stretch", offset + 1, length), 256)), 1, 16)
+
+
 def _splittable(aggregate: DataFrame, key: str) -> DataFrame:
     """Spark splits a join's skewed keys only if both sides are shuffled for it, so undo the aggregate's layout."""
     return aggregate.repartition(F.xxhash64(key))
