@@ -18,6 +18,7 @@ from wordwake.operators.keywords import typed_list
 from wordwake.operators.ranking import TOP
 from wordwake.plans.catalog import QUERIES
 from wordwake.session import build_session
+from wordwake.sources.archive import Archive
 from wordwake.sources.count_tables import ExpiringCountTables, open_counts
 from wordwake.sources.registry import KeywordRegistry
 from wordwake.sources.schemas import ARCHIVED_POSTS, FLAT_POSTS, KEYWORD_REQUESTS
@@ -46,6 +47,14 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     wait_for(feed.archive(spark, open_topic(args.feed), _stream_options(args), folder=args.output))
 
 
+def purge(spark: SparkSession, args: Namespace) -> None:
+    """Take deleted posts out of an archive, and print the replaced files that are left for you to erase."""
+    messages = Archive(spark, args.archive)
+    messages.purge()
+    for name in messages.retired_files():
+        print(f"{args.archive.rstrip('/')}/{name}")
+
+
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Turn a folder tree of raw JSON-lines posts into flat posts."""
     report = archives.clean_archive(spark, args.input, args.output)
@@ -167,6 +176,7 @@ _ARGUMENTS = {
     "--requests": {"required": True, "help": "topic of keyword requests"},
     "--registry": {"required": True, "help": "folder of the keyword registry"},
     "--counts": {"required": True, "help": "folder of the count tables"},
+    "--archive": {"required": True, "help": "folder that the archive command writes"},
     "--input": {"required": True, "help": "folder to read"},
     "--output": {"required": True, "help": "where to write"},
     "--checkpoint": {"required": True, "help": "folder for the job's restart state"},
@@ -187,6 +197,7 @@ _COMMANDS = {
     collect: f"--feed --posts --set-aside {_STREAMING}",
     dedupe: f"--feed --posts --corrections {_STREAMING}",
     archive: f"--feed --output {_STREAMING}",
+    purge: "--archive",
     clean: "--input --output",
     subset: "--posts --output words",
     compact: "--input --output",

@@ -9,10 +9,12 @@ from wordwake.jobs import archives
 from wordwake.operators import posts
 from wordwake.plans import shared_sql as sql
 from wordwake.sources import schemas
+from wordwake.sources.archive import Archive
 from wordwake.sources.dataset import Dataset
-from wordwake.sources.topics import FolderTopic
+from wordwake.sources.topics import FolderTopic, Topic
 from wordwake.streaming import feed
 from wordwake.streaming.replay import replay
+from wordwake.streaming.runner import StreamOptions, wait_for
 from wordwake.workspace import new_folder
 
 # The default topic of `extract_topic_subset`.
@@ -47,6 +49,30 @@ FROM feed_messages
 """
 
 
+def purge_deleted_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed messages that are left in an archive which is purged of deleted posts after each instalment."""
+    path = new_folder(spark, "purge")
+    archive = Archive(spark, path)
+
+    def add_and_purge(topic: Topic, options: StreamOptions) -> None:
+        wait_for(feed.archive(spark, topic, options, folder=path))
+        archive.purge()
+
+    replay(Dataset(spark, folder)["feed_messages"], add_and_purge)
+    return archive.read().select("message_id", "arrival_day", "arrived_at", "payload")
+
+
+PURGE_DELETED_POSTS_SQL = f"""{sql.WITH_DEFINITIONS},
+named AS (
+    SELECT message_id, arrived_at, {sql.string_at("$.id_str")} AS post,
+           {sql.string_at("$.delete.status.id_str")} AS deletes
+    FROM feed)
+SELECT message_id, named.arrived_at::DATE AS arrival_day, named.arrived_at, payload
+FROM named JOIN feed_messages USING (message_id)
+WHERE named.deletes IS NOT NULL OR NOT EXISTS (FROM named AS notices WHERE notices.deletes = named.post)
+"""
+
+
 def stream_unique_posts(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest delivery of each post of the feed, read back from the topics it was passed on to."""
     output = new_folder(spark, "unique")

@@ -92,12 +92,13 @@ def runs(events: str, keys: str, seconds: int = 1200, time: str = "arrived_at")
         FROM (SELECT *, {time} >= lag({time}) {in_order} + INTERVAL {seconds} SECOND AS restarts FROM {events}))"""
 
 
-def documents(messages: str) -> str:
-    """Each message with ``doc``, its payload if that is a JSON object, and the fields that jobs read."""
+def string_at(path: str) -> str:
+    """The value at a path of ``doc``, if that is a JSON string."""
+    return f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN doc ->> '{path}' END"
 
-    def string_at(path: str) -> str:
-        return f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN doc ->> '{path}' END"
 
+def documents(messages: str) -> str:
+    """Each message with ``doc``, its payload if that is a JSON object, and the fields that jobs read."""
     return f"""(
         SELECT *, {string_at("$.text")} AS text, doc ->> '$.id_str' AS id_str,
                {ascii_only(f"{string_at('$.place.name')} || ', ' || {string_at('$.place.country_code')}")} AS label,

@@ -8,13 +8,13 @@ from wordwake.functions.times import utc_day
 from wordwake.operators.joins import Lookup
 from wordwake.operators.posts import classify_feed, clean_messages, decode_feed
 from wordwake.sources import schemas
+from wordwake.sources.archive import Archive
 from wordwake.sources.tables import Change
 from wordwake.sources.topics import Topic
 from wordwake.streaming.intake import follow, start_on
 from wordwake.streaming.runner import Queries, StreamOptions, start, start_batches
 from wordwake.workspace import cached
 
-ARCHIVED_MESSAGES = f"{schemas.MESSAGES}, arrival_day date"
 SET_ASIDE_MESSAGES = f"{schemas.MESSAGES}, kind string"
 
 
@@ -42,14 +42,13 @@ def archive(spark: SparkSession, source: Topic, options: StreamOptions, *, folde
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """The messages that `archive` has committed."""
-    return spark.read.schema(ARCHIVED_MESSAGES).parquet(folder)
+    """The messages that `archive` has committed and no purge has taken out."""
+    return Archive(spark, folder).read()
 
 
 def clean(spark: SparkSession, folder: str, options: StreamOptions, *, cleaned: Topic) -> StreamingQuery:
-    """Follow an archive, file by file, and publish its new posts as flat posts."""
-    cap = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
-    messages = spark.readStream.load(folder, "parquet", ARCHIVED_MESSAGES, **cap).drop("arrival_day")
+    """Follow an archive, file by file, and publish its new posts as flat posts. Purged ones are left out."""
+    messages = Archive(spark, folder).stream(options.files_per_batch).drop("arrival_day")
     return start(cleaned.writer(clean_messages(messages).withColumnRenamed("time", "time_ms")), options)
 
 
