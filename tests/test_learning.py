@@ -1,22 +1,25 @@
 """Each model against the naive answer on held-out data, and on inputs that leave it little to learn from."""
 
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import timedelta
+from pathlib import Path
 from statistics import mean
 
 import numpy as np
 import pytest
 
 from tests.brute_force import Tables, tokens
-from tests.helpers import at, flat_posts, frame, millis, rows, stop_list, word_frame
-from wordwake.learning import classifiers, vectors
+from tests.helpers import at, flat_posts, frame, millis, rows, settings, stop_list, word_frame
+from wordwake.learning import classifiers, topics, vectors
 from wordwake.learning.artifacts import load_model
 from wordwake.learning.forecast import forecast_volume
 from wordwake.learning.topics import learn_topics
+from wordwake.operators.joins import BROADCAST_BYTES_SETTING
 from wordwake.plans import learning
 from wordwake.plans.learning import TRAINING_CUTOFF
 from wordwake.sources import schemas
-from wordwake.sources.tables import Table
+from wordwake.sources.tables import Table, replace_table
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,21 @@ def pairs_within(groups: Counter) -> int:
     return sum(size * (size - 1) for size in groups.values())
 
 
+def random_posts(spark, count: int, words: int):
+    """Posts of twelve words each, made up for the test."""
+    choices = np.random.default_rng(0).integers(words, size=(count, 12))
+    return flat_posts(spark, [(0, " ".join(f"w{n}" for n in chosen), None) for chosen in choices])
+
+
+def shuffle_files(spark) -> dict[Path, int]:
+    sizes = {}
+    for folder in spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString():
+        for file in Path(folder).glob("*/shuffle_*.data"):
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+    return sizes
+
+
 def test_countries_beat_always_naming_the_commonest(spark, tables):
     result = rows(learning.learn_post_country(spark, tables.folder), "country_code", "predicted", "confidence")
     assert all(predicted and 0 <= confidence <= 1 for _, predicted, confidence in result)
@@ -101,6 +119,35 @@ def test_the_model_holds_every_term_however_many_and_however_rare(spark, tmp_pat
     assert np.exp(log_probabilities).sum(axis=0) == pytest.approx([1, 1, 1])
 
 
+def test_fitting_topics_keeps_little_on_disk_when_the_model_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    posts, earlier, used = random_posts(spark, 5000, words=500).coalesce(2), shuffle_files(spark), []
+
+    def measure_and_save(*arguments):
+        used.append(sum(size for file, size in shuffle_files(spark).items() if file not in earlier))
+        return replace_table(*arguments)
+
+    monkeypatch.setattr(topics, "replace_table", measure_and_save)
+    stop = stop_list(spark)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        assert learn_topics(posts, stop, str(tmp_path), iterations=4).count() == 5000
+    one_exchange = 2 * 500 * 20 * 8
+    assert 0 < max(used) < 4 * one_exchange
+
+
+def test_topics_do_not_depend_on_how_the_posts_are_cut_into_blocks(spark, tmp_path, monkeypatch):
+    posts = random_posts(spark, 300, words=400).coalesce(1)
+    whole = rows(learn_topics(posts, stop_list(spark), f"{tmp_path}/whole", topics=3, iterations=2))
+    monkeypatch.setattr(topics, "_OCCURRENCES_PER_BLOCK", 1000)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "45"}):
+        cut = rows(learn_topics(posts, stop_list(spark), f"{tmp_path}/cut", topics=3, iterations=2))
+    assert np.array(cut) == pytest.approx(np.array(whole), abs=1e-12)
+
+    model = rows(Table(spark, f"{tmp_path}/cut/model", "term string, log_probability array<double>").read())
+    ranked = [sorted(((logs[topic], term) for term, logs in model), reverse=True)[:10] for topic in range(3)]
+    expected = [(topic, rank, term) for topic in range(3) for rank, (_, term) in enumerate(ranked[topic], 1)]
+    assert rows(Table(spark, f"{tmp_path}/cut/top_terms", "topic int, rank int, term string").read()) == expected
+
+
 def test_related_words_are_together_more_often_than_chance(spark, tables):
     texts = [post["text"] for post in tables.flat if post["text"] is not None]
     posts_with = defaultdict(set)

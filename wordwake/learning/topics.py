@@ -2,26 +2,52 @@
 
 A post of a dozen words is mostly about one thing, so the model is a mixture of unigrams (Nigam et
 al., 2000) and not LDA, which is several times slower here and no better. It is fitted by
-expectation-maximisation over all posts and all their terms. The model is a table keyed by term,
-which each iteration joins with the posts; only the topics' totals leave the executors.
-"""
+expectation-maximisation over all posts and all their terms.
 
-from collections.abc import Callable
+Posts lie in *blocks* and terms in as many *shards*. In each iteration a block sends its terms' counts
+to their shards and gets their probabilities back, so a term travels once per block and not once per
+post. Only the topics' totals leave the executors. The loop runs on RDDs because their shuffle files
+can be released as soon as they have been read: two exchanges are on disk, however many iterations run.
+"""
 
-from pyspark.sql import Column, DataFrame
+import math
+import sys
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from wordwake.functions.documents import once
 from wordwake.operators.counts import StopList
-from wordwake.operators.joins import Lookup, RepeatedJoin
-from wordwake.operators.ranking import strongest_first, top_k
+from wordwake.operators.ranking import TOP, strongest_first, top_k
 from wordwake.sources.tables import replace_table
-from wordwake.workspace import cached, materialize, temporary_steps
+from wordwake.workspace import materialize, new_folder, temporary_steps
+
+# The tasks' functions travel with them, so the executors need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SMOOTHING = 0.1
 # A term in this many posts has half its full say. A rarer one mostly repeats where its own posts stand.
 _HALF_SAY_POSTS = 5
 
+_POSTS_PER_TASK = 400_000
+_OCCURRENCES_PER_BLOCK = 4_000_000
+
+_BLOCKS = "message_ids array<bigint>, sizes binary, codes binary, hashes binary, vocabulary array<string>"
+_MODEL = "term string, posts bigint, log_probability array<double>"
+_ASSIGNMENTS = "message_id bigint, topic int, weight double"
+
+# The posts' ids, their numbers of terms, those terms as positions in the vocabulary, and the vocabulary by shard.
+Block = tuple[pa.Array, np.ndarray, np.ndarray, dict[int, pa.Array]]
+# The terms, their numbers of posts, their smoothed counts by topic, and the positions of each block's terms.
+Shard = tuple[pa.Array, np.ndarray, np.ndarray, dict[int, np.ndarray]]
+
 
 def learn_topics(
     posts: DataFrame, stop: StopList, output: str, topics: int = 20, iterations: int = 8, seed: int = 0
@@ -31,64 +57,169 @@ def learn_topics(
     Terms with a ``#`` are hidden from the model, which describes every other term. It is saved under
     ``<output>/model``, and each topic's ten strongest terms under ``<output>/top_terms``.
     """
-    names = [f"topic_{topic}" for topic in range(topics)]
+    spark = posts.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(posts.count() / _POSTS_PER_TASK))
     visible = once(F.filter("terms", lambda term: ~term.contains("#"))).alias("terms")
-    bags = stop.term_lists(posts).select("message_id", visible).where(F.size("terms") > 0)
-    with cached(bags.repartition("message_id")) as bags:
-        # The planner learns how a cache is partitioned only once it is filled.
-        bags.count()
-        with temporary_steps(posts.sparkSession):
-            fitted = _fit(bags, names, iterations, seed).withColumn("log_probability", F.array(*names))
-            saved = replace_table(fitted.drop(*names), f"{output}/model").read()
-        strengths = saved.select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
-        replace_table(top_k(strengths, ["topic"], strongest_first("term", "log_probability")), f"{output}/top_terms")
-
-        columns = {name: F.col("log_probability")[n] for n, name in enumerate(names)}
-        shares = _shares(Lookup(saved).join(_occurrences(bags), "term").withColumns(columns), names)
-        weight = F.array_max(F.array(*names))
-        topic = (F.array_position(F.array(*names), weight) - 1).cast("int")
-        return materialize(shares.select("message_id", topic.alias("topic"), weight.alias("weight")))
-
-
-def _fit(bags: DataFrame, names: list[str], iterations: int, seed: int) -> DataFrame:
-    """Each ``term`` with its number of ``posts`` and its log probability in every topic."""
-    # At first, each term's posts are dealt to the topics in random proportions.
-    draws = [F.pmod(F.xxhash64("term", F.lit(f"{seed} {name}")), F.lit(1000)) / 500 for name in names]
-    dealt = [(F.count("*") * draw / len(names)).alias(name) for draw, name in zip(draws, names)]
-    model = _model(_occurrences(bags).groupBy("term").agg(F.count("*").alias("posts"), *dealt), names)
-    sums = [F.sum(name).alias(name) for name in names]
-    with RepeatedJoin(_occurrences(bags), "term") as occurrences:
-        for _ in range(iterations):
-            shared_out = _occurrences(bags.join(_shares(occurrences.join(model), names), "message_id"))
-            model = _model(shared_out.groupBy("term").agg(F.count("*").alias("posts"), *sums), names)
-    return model.rows
-
-
-def _occurrences(bags: DataFrame) -> DataFrame:
-    return bags.withColumn("term", F.explode("terms")).drop("terms")
-
-
-def _model(counts: DataFrame, names: list[str]) -> Lookup:
-    """Turn each term's expected count in each topic into its log probability there."""
-    stored = Lookup(materialize(counts))
-    totals = F.lit(list(stored.rows.agg(*[F.zeroifnull(F.sum(F.col(name) + _SMOOTHING)) for name in names]).first()))
-    log_probabilities = {name: F.log((F.col(name) + _SMOOTHING) / totals[n]) for n, name in enumerate(names)}
-    return stored.bounding(stored.rows.withColumns(log_probabilities))
-
-
-def _shares(evidence: DataFrame, names: list[str]) -> DataFrame:
-    """Each post's share in each topic, from the model's rows for its terms."""
-
-    def each(value: Callable[[Column], Column]) -> dict[str, Column]:
-        return {name: value(F.col(name)) for name in names}
-
-    say = F.col("posts") / (F.col("posts") + _HALF_SAY_POSTS)
-    return (
-        evidence.groupBy("message_id")
-        .agg(*[F.sum(say * F.col(name)).alias(name) for name in names])
-        .withColumn("best", F.array_max(F.array(*names)))
-        .withColumns(each(lambda score: F.exp(score - F.col("best"))))
-        .withColumn("all", sum(map(F.col, names)))
-        .withColumns(each(lambda odds: odds / F.col("all")))
-        .drop("best", "all")
+    bags = stop.term_lists(posts).select(F.col("message_id").cast("long"), visible).where(F.size("terms") > 0)
+    packed = bags.coalesce(tasks).mapInArrow(_pack_blocks, _BLOCKS).withColumn("id", F.monotonically_increasing_id())
+    as_frame, assignments = partial(spark.createDataFrame, verifySchema=False), new_folder(spark, "post-topics")
+
+    with temporary_steps(spark):
+        stored = materialize(packed)
+        numbers = {row.id: number for number, row in enumerate(sorted(stored.select("id").collect()))}
+        width = max(len(numbers), 1)
+        # The tag sorts a block before the shards' replies to it.
+        blocks = stored.rdd.map(lambda row: (numbers[row.id], (-1, _unpack(row, width)))).partitionBy(width)
+        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            dealt = stored.withColumn("draws", _draws(topics, seed)).rdd
+            shards, totals = _add_up(dealt.flatMap(lambda row: _first_counts(numbers[row.id], row, width)), width)
+            for _ in range(iterations):
+                shards, totals = _add_up(_share_out(blocks, shards, totals).flatMap(_expected_counts), width)
+
+            model = shards.values().flatMap(partial(_model_rows, totals=totals))
+            replace_table(as_frame(model, _MODEL), f"{output}/model")
+            leaders = as_frame(shards.values().flatMap(partial(_model_rows, totals=totals, strongest=TOP)), _MODEL)
+            strengths = leaders.select("term", F.posexplode("log_probability").alias("topic", "log_probability"))
+            top_terms = top_k(strengths, ["topic"], strongest_first("term", "log_probability"))
+            replace_table(top_terms, f"{output}/top_terms")
+
+            shared_out = _share_out(blocks, shards, totals)
+            as_frame(shared_out.values().flatMap(_likeliest), _ASSIGNMENTS).write.parquet(assignments)
+        finally:
+            blocks.unpersist()
+        shared_out.cleanShuffleDependencies(blocking=True)
+    return spark.read.schema(_ASSIGNMENTS).parquet(assignments)
+
+
+def _draws(topics: int, seed: int) -> Column:
+    """A number below 1000 for each term of a block and each topic. One string reaches Python faster than a list."""
+
+    def of(term: Column) -> Column:
+        hashes = [F.xxhash64(term, F.lit(f"{seed} topic_{topic}")) for topic in range(topics)]
+        return F.concat_ws(" ", *[F.pmod(value, F.lit(1000)).cast("string") for value in hashes])
+
+    return F.array_join(F.transform("vocabulary", of), " ")
+
+
+def _add_up(counts: RDD, width: int) -> tuple[RDD, np.ndarray]:
+    """Merge the blocks' counts into shards, and total each topic. The shuffles that led to the counts then go."""
+    shards = counts.groupByKey(width).mapValues(_merge)
+    totals = shards.values().map(lambda shard: shard[2].sum(axis=1)).sum()
+    counts.cleanShuffleDependencies(blocking=True)
+    return shards, totals
+
+
+def _share_out(blocks: RDD, shards: RDD, totals: np.ndarray) -> RDD:
+    """Each block with its posts' share in each topic. The shards' files go once their replies are written."""
+    replies = shards.flatMap(partial(_replies, totals=totals)).partitionBy(blocks.getNumPartitions())
+    replies.keys().take(1)
+    shards.cleanShuffleDependencies(blocking=True)
+    # Both sides are partitioned alike, so this takes no further shuffle.
+    return blocks.union(replies).groupByKey(blocks.getNumPartitions()).mapValues(_shares)
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    waiting, occurrences = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        occurrences += len(batch["terms"].flatten())
+        if occurrences >= _OCCURRENCES_PER_BLOCK:
+            yield _pack(pa.Table.from_batches(waiting))
+            waiting, occurrences = [], 0
+    if occurrences:
+        yield _pack(pa.Table.from_batches(waiting))
+
+
+def _pack(bags: pa.Table) -> pa.RecordBatch:
+    """Posts as one row. Its vocabulary is in the order of the terms' hashes, of which each shard takes a range."""
+    lists = bags["terms"].combine_chunks()
+    terms = lists.flatten().dictionary_encode()
+    hashes = np.array([zlib.crc32(term.encode()) for term in terms.dictionary.to_pylist()], np.uint32)
+    order = np.argsort(hashes, kind="stable")
+    codes = np.argsort(order).astype(np.int32)[terms.indices.to_numpy()]
+    return pa.record_batch(
+        {
+            "message_ids": pa.ListArray.from_arrays([0, len(bags)], bags["message_id"].combine_chunks()),
+            "sizes": [lists.value_lengths().to_numpy().tobytes()],
+            "codes": [codes.tobytes()],
+            "hashes": [hashes[order].tobytes()],
+            "vocabulary": pa.ListArray.from_arrays([0, len(order)], terms.dictionary.take(order)),
+        }
     )
+
+
+def _unpack(row: Row, width: int) -> Block:
+    shards, starts = np.unique(np.frombuffer(row.hashes, np.uint32).astype(np.int64) * width >> 32, return_index=True)
+    spans = zip(shards.tolist(), starts, [*starts[1:], None])
+    vocabulary = {shard: pa.array(row.vocabulary[start:end]) for shard, start, end in spans}
+    sizes, codes = np.frombuffer(row.sizes, np.int32), np.frombuffer(row.codes, np.int32)
+    return pa.array(row.message_ids, pa.int64()), sizes, codes, vocabulary
+
+
+def _first_counts(number: int, row: Row, width: int) -> Iterator[tuple]:
+    """At first, each term's posts are dealt to the topics in random proportions."""
+    *_, codes, vocabulary = _unpack(row, width)
+    posts = np.bincount(codes)
+    draws = np.fromstring(row.draws, np.int16, sep=" ").reshape(len(posts), -1).T
+    return _by_shard(number, vocabulary, posts, posts * (draws / 500) / len(draws))
+
+
+def _expected_counts(shared_out: tuple[int, tuple[Block, np.ndarray]]) -> Iterator[tuple]:
+    number, ((_, sizes, codes, vocabulary), shares) = shared_out
+    codes = codes.astype(np.intp)
+    counts = np.array([np.bincount(codes, np.repeat(share, sizes)) for share in shares])
+    return _by_shard(number, vocabulary, np.bincount(codes), counts)
+
+
+def _by_shard(number: int, vocabulary: dict[int, pa.Array], posts: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    end = 0
+    for shard, terms in vocabulary.items():
+        start, end = end, end + len(terms)
+        yield shard, (number, terms, posts[start:end], counts[:, start:end])
+
+
+def _merge(received: Iterable[tuple]) -> Shard:
+    """Add in the order of the blocks, so that a retried task rounds alike."""
+    numbers, vocabularies, posts, counts = zip(*sorted(received, key=itemgetter(0)))
+    terms = pa.concat_arrays(vocabularies).dictionary_encode()
+    codes = terms.indices.to_numpy()
+    sums = np.array([np.bincount(codes, np.concatenate(topic)) + _SMOOTHING for topic in zip(*counts)])
+    positions = np.split(codes, np.cumsum([len(vocabulary) for vocabulary in vocabularies]))
+    return terms.dictionary, np.bincount(codes, np.concatenate(posts)), sums, dict(zip(numbers, positions))
+
+
+def _replies(shard: tuple[int, Shard], totals: np.ndarray) -> Iterator[tuple]:
+    """For each block, its terms' log probabilities, weighted by their say."""
+    number, (_, posts, counts, positions) = shard
+    evidence = np.log(counts / totals[:, None]) * (posts / (posts + _HALF_SAY_POSTS))
+    return ((block, (number, evidence.take(own, axis=1))) for block, own in positions.items())
+
+
+def _shares(received: Iterable[tuple]) -> tuple[Block, np.ndarray]:
+    block, *replies = (content for _, content in sorted(received, key=itemgetter(0)))
+    _, sizes, codes, _ = block
+    starts, codes = np.cumsum(sizes) - sizes, codes.astype(np.intp)
+    shares = np.empty((len(replies[0]), len(sizes)))
+    for scores, evidence in zip(shares, zip(*replies)):
+        np.add.reduceat(np.concatenate(evidence).take(codes), starts, out=scores)
+    shares -= shares.max(axis=0)
+    np.exp(shares, out=shares)
+    shares /= shares.sum(axis=0)
+    return block, shares
+
+
+def _model_rows(shard: Shard, totals: np.ndarray, strongest: int | None = None) -> Iterator[tuple]:
+    """All of a shard's terms, or just those that are among its `strongest` in some topic, ties included."""
+    terms, posts, counts, _ = shard
+    logs = np.log(counts / totals[:, None])
+    if strongest:
+        kept = (logs >= np.sort(logs)[:, -strongest:].min(axis=1, keepdims=True)).any(axis=0)
+        terms, posts, logs = terms.filter(kept), posts[kept], logs[:, kept]
+    return zip(terms.to_pylist(), map(int, posts), (column.tolist() for column in logs.T))
+
+
+def _likeliest(shared_out: tuple[Block, np.ndarray]) -> Iterator[tuple]:
+    (message_ids, *_), shares = shared_out
+    weights = shares.max(axis=0)
+    return zip(message_ids.to_pylist(), (shares == weights).argmax(axis=0).tolist(), weights.tolist())
