@@ -2,8 +2,9 @@
 
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import partial
+from functools import cached_property, partial
 from pathlib import Path
+from time import sleep, time_ns
 from unittest.mock import patch
 
 import pytest
@@ -17,7 +18,7 @@ from wordwake.sources.files import Folder
 from wordwake.sources.registry import KeywordRegistry
 from wordwake.sources.tables import Table
 from wordwake.sources.topics import FolderTopic
-from wordwake.streaming import feed, totals, tracking, windows
+from wordwake.streaming import feed, intake, totals, tracking, windows
 from wordwake.streaming.chain import ReportChain
 from wordwake.streaming.intake import follow
 from wordwake.streaming.keywords import AutoExpansion
@@ -293,6 +294,22 @@ def test_paced_batches_take_the_oldest_messages_in_turn(spark, rain, output):
     assert (batches[2][1] - batches[0][1]).total_seconds() >= 2
 
 
+def test_a_slow_start_does_not_put_two_batches_into_one_interval(spark, monkeypatch):
+    class SlowStart(intake._Intake):
+        @cached_property
+        def _interval_millis(self):
+            sleep(4 - time_ns() / 10**9 % 4)
+            return 4000
+
+    def job(topic, options):
+        return follow(spark, topic, lambda *_: intervals.append(time_ns() // (4 * 10**9)), options)
+
+    intervals = []
+    monkeypatch.setattr(intake, "_Intake", SlowStart)
+    replay_paced(messages(spark, ["same"] * 8), job, rate=1, seconds=4)
+    assert len(intervals) == len(set(intervals)) == 2
+
+
 def test_the_cap_binds_in_one_large_file_and_a_retry_keeps_it(spark, raw, options):
     backlog = spark.range(20_500).select("id", F.timestamp_seconds(-F.col("id"))).toDF("message_id", "arrived_at")
     raw.publish(backlog.coalesce(1))
