@@ -81,6 +81,16 @@ def test_a_long_run_keeps_few_files_and_a_reader_that_fell_behind_catches_up(spa
     assert rows(table.read()) == [("rain", 8)]
 
 
+def test_a_staged_upsert_is_unseen_and_kept_until_it_is_committed(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "VERSIONS_KEPT", 0)
+    commit = table.stage(frame(spark, TOTALS, [("rain", 10)]))
+    for _ in range(2):
+        table.upsert(frame(spark, TOTALS, [("rain", 1)]))
+    assert rows(table.read()) == [("rain", 2)]
+    commit()
+    assert rows(table.read()) == [("rain", 12)]
+
+
 def test_recreated_tables_are_empty_and_forget_their_changes(spark, tmp_path):
     counts = CountTables(spark, str(tmp_path))
     counts.recreate()

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from dataclasses import replace
 from functools import cached_property, partial
 from pathlib import Path
+from threading import Event
 from time import sleep, time_ns
 from unittest.mock import patch
 
@@ -343,6 +344,28 @@ def test_the_cap_binds_in_the_counting_jobs(spark, raw, flat, options, registry,
         assert [rows(spark.read.parquet(part), "total") for part in parts] == [[(2,)], [(1,)]]
 
 
+def test_a_backlog_is_counted_side_by_side_and_committed_in_order(spark, flat, options, rain, output):
+    flat.publish(flat_posts(spark, [(time, "rain", "Oslo") for time in range(7)]))
+    run = partial(windows.interval_counts, spark, flat, replace(options, intake_cap=2), keywords=rain, output=output)
+    table, stage, last_is_written = windows.interval_table(spark, output), Table.stage, Event()
+
+    def second_is_overtaken_and_fails(self, counts, change):
+        if change.number == 1 and last_is_written.wait(60):
+            raise OSError("the machine went down")
+        commit = stage(self, counts, change)
+        if change.number == 3:
+            last_is_written.set()
+        return commit
+
+    with patch.object(Table, "stage", second_is_overtaken_and_fails):
+        with pytest.raises(StreamingQueryException, match="went down"):
+            wait_for(run())
+    assert rows(table.read()) == [(at(0), "rain", "oslo", 2)]
+    wait_for(run())
+    assert rows(table.read()) == [(at(0), "rain", "oslo", 5), (at(5), "rain", "oslo", 2)]
+    assert table.manifest().version == 4
+
+
 def test_the_cap_binds_in_a_job_with_a_file_sink_and_can_be_lifted(spark, raw, options, output):
     def batch_sizes(cap, first_id):
         raw.publish(messages(spark, ["same"] * 3, first_id).coalesce(1))
